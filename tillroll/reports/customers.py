@@ -11,17 +11,12 @@ from tillroll.operators.versions import newest
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import materialize
 from tillroll.sources.warehouse import Warehouse
-from tillroll.staging.current import current, live_orders, order_totals, sold_orders, with_current
+from tillroll.staging.current import current, customer_orders, live_orders, order_totals, sold_orders, with_current
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
 
-def customer_orders(feeds: Feeds) -> DataFrame:
-    """The live orders that say who placed them and when."""
-    return live_orders(feeds).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-
-
 def customer_lifetime_value(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
     """Store the customer mart: every customer, buyer or not, with orders, net sales, refunds and what is left.
 

@@ -7,7 +7,7 @@ product is then bounded by the calendar, however many lines that product has.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import unit_total
+from tillroll.functions.measures import money_or_zero, unit_total
 from tillroll.marts.facts import IS_AVAILABLE
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.sources.feeds import Feeds, Sources
@@ -15,6 +15,8 @@ from tillroll.staging.current import SHELF, sold_lines, stock_counts
 
 _PER_SHELF = "PARTITION BY store_id, product_id"
 _COVER_DAYS = 28
+# A product's rate of sale in all stores weighs as much as this many days of one store's own history.
+_PRIOR_DAYS = 14
 
 
 def stock_cover(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -110,18 +112,8 @@ def sell_through(spark: SparkSession, sources: Sources) -> DataFrame:
     Negative ``implied_receipts`` are a loss that sales do not explain. Counts without a quantity on
     hand are passed over.
     """
-    in_order = f"OVER ({_PER_SHELF} ORDER BY day)"
-    running = derive(_timeline(Feeds(spark, sources)), sold_to_date=f"coalesce(sum(units) {in_order}, 0)")
-    periods = running.where("quantity_on_hand IS NOT NULL").selectExpr(
-        *SHELF,
-        "snapshot_date",
-        f"lag(snapshot_date) {in_order} AS previous_date",
-        f"lag(quantity_on_hand) {in_order} AS opening_units",
-        "quantity_on_hand AS closing_units",
-        f"sold_to_date - lag(sold_to_date) {in_order} AS units_sold",
-    )
     return derive(
-        periods.where("previous_date IS NOT NULL"),
+        _between_counts(Feeds(spark, sources), "quantity_on_hand").drop("net_sales"),
         implied_receipts="closing_units - opening_units + units_sold",
         sell_through_rate="if(units_sold + closing_units > 0, units_sold / (units_sold + closing_units), NULL)",
     )
@@ -152,6 +144,65 @@ def stock_transfer_plan(spark: SparkSession, sources: Sources) -> DataFrame:
     return moves.where("from_store_id IS NOT NULL AND to_store_id IS NOT NULL")
 
 
+def estimate_lost_sales(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Estimate, per store and product that ran out, the units and net sales that were lost meanwhile.
+
+    The time between two counts is out of stock in full if both found nothing available, and by half
+    if one did. Demand is the pair's rate of sale while in stock, drawn towards the product's rate
+    in all stores where the pair has little history. Whatever sold although both counts were empty
+    was not lost. Lost units are valued at the product's average net price.
+    """
+    periods = derive(
+        _between_counts(Feeds(spark, sources), "quantity_available"),
+        days="datediff(snapshot_date, previous_date)",
+        share_out="(int(opening_units <= 0) + int(closing_units <= 0)) / 2",
+    )
+    shelves = summarize(
+        periods,
+        SHELF,
+        days_out="sum(days * share_out)",
+        days_in="sum(days * (1 - share_out))",
+        sold_while_in=unit_total("if(share_out < 1, units_sold, 0)"),
+        sold_while_out=unit_total("if(share_out = 1, units_sold, 0)"),
+        net_sales="sum(net_sales)",
+    )
+    all_stores = "OVER (PARTITION BY product_id)"
+    pooled = derive(
+        shelves,
+        product_rate=f"coalesce(try_divide(sum(sold_while_in) {all_stores}, sum(days_in) {all_stores}), 0)",
+        price=f"try_divide(double(sum(net_sales) {all_stores}), sum(sold_while_in + sold_while_out) {all_stores})",
+    )
+    rate = f"greatest((sold_while_in + {_PRIOR_DAYS} * product_rate) / (days_in + {_PRIOR_DAYS}), 0)"
+    return pooled.where("days_out > 0").selectExpr(
+        *SHELF,
+        "days_out",
+        f"{rate} AS daily_demand",
+        "sold_while_out",
+        "greatest(daily_demand * days_out - greatest(sold_while_out, 0), 0) AS lost_units",
+        f"{money_or_zero('lost_units * greatest(price, 0)')} AS lost_net_sales",
+    )
+
+
+def _between_counts(feeds: Feeds, quantity: str) -> DataFrame:
+    """For each two successive counts that give ``quantity``: both values, and the sales after the first up to the second."""
+    in_order = f"OVER ({_PER_SHELF} ORDER BY day)"
+    running = derive(
+        _timeline(feeds),
+        units_to_date=f"coalesce(sum(units) {in_order}, 0)",
+        net_to_date=f"coalesce(sum(net) {in_order}, 0)",
+    )
+    periods = running.where(f"{quantity} IS NOT NULL").selectExpr(
+        *SHELF,
+        "snapshot_date",
+        f"lag(snapshot_date) {in_order} AS previous_date",
+        f"lag({quantity}) {in_order} AS opening_units",
+        f"{quantity} AS closing_units",
+        f"units_to_date - lag(units_to_date) {in_order} AS units_sold",
+        f"net_to_date - lag(net_to_date) {in_order} AS net_sales",
+    )
+    return periods.where("previous_date IS NOT NULL")
+
+
 def _timeline(feeds: Feeds) -> DataFrame:
     """Per store and product, a row for each count and a row for each ``day`` with sales."""
     lines = sold_lines(feeds).where("store_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL")

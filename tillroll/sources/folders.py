@@ -53,6 +53,12 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in file_system.listStatus(location)}
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as Parquet to a path that must be new, and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, and keep them until the application ends.
 
@@ -61,10 +67,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    stored = write_table(rows, path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 @contextmanager

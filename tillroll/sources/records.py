@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.text import literal
-from tillroll.sources.folders import exists, shared_folder, unique_name
+from tillroll.sources.folders import exists, shared_folder, unique_name, write_table
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -30,12 +30,9 @@ def store_report(report: DataFrame, name: str, folder: str | None = None) -> Dat
     Earlier runs stay, so reading ``<folder>/<name>`` gives the whole history with a ``run`` column.
     The default folder is ``reports`` in the shared folder.
     """
-    spark = report.sparkSession
-    folder = folder or f"{shared_folder(spark)}/reports"
+    folder = folder or f"{shared_folder(report.sparkSession)}/reports"
     run = unique_name(datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f"))
-    path = f"{folder}/{name}/run={run}"
-    report.write.parquet(path)
-    return spark.read.schema(report.schema).parquet(path)
+    return write_table(report, f"{folder}/{name}/run={run}")
 
 
 class Journal:
