@@ -1,13 +1,16 @@
-"""Iterative graph algorithms. Every iteration is stored, which keeps plans short and survives lost executors."""
+"""Iterative graph algorithms. Progress is stored as it is made, which keeps plans short and outlives executors."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.frames import derive, stack, summarize
+from tillroll.operators.frames import stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.sources.folders import materialize
 
+# The iterations of one job share a single shuffle of the links.
+_ITERATIONS_PER_JOB = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``(a, b)`` with a ``component`` label: some node of its component.
@@ -39,27 +42,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, links: DataFrame, cliques: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:
-    """Weighted PageRank on an undirected graph. Returns ``nodes`` with a ``score``; the scores add up to 1.
+    """Weighted PageRank on an undirected graph: each ``item`` with its ``score``. The scores add up to 1.
 
     ``nodes`` has each ``item`` with its ``total_weight``, and ``links`` has ``(item, other, weight)``
     in both directions. ``cliques`` has ``(basket, item)`` and stands for a link of weight 1 between
-    any two items of a basket. Those links are never listed: a member receives what all members
-    give, less its own part. All three inputs are read in every iteration and should be stored.
+    any two items of a basket. Those links are never listed. Members pay into their basket's pot, and
+    each receives the whole pot less its own payment.
     """
     even_share = 1 / max(nodes.count(), 1)
-    scores = derive(nodes, score=f"{even_share}D")
-    for _ in range(iterations):
-        gifts = scores.selectExpr("item", "score / total_weight AS gift")
-        over_links = lookup(links, gifts, "item").selectExpr("other AS item", "gift * weight AS received")
-        members = lookup(cliques, gifts, "item")
-        pots = summarize(members, ["basket"], pot="sum(gift)")
-        within_cliques = lookup(members, pots, "basket").selectExpr("item", "pot - gift AS received")
-        scores = materialize(
-            summarize(
-                stack([nodes, over_links, within_cliques]),
-                ["item"],
-                total_weight="max(total_weight)",
-                score=f"{(1 - damping) * even_share}D + {damping}D * sum(received)",
-            )
+    to_pot = cliques.selectExpr("item", "basket", "1L AS weight")
+    own_payment = cliques.selectExpr("item", "item AS other", "-1L AS weight")
+    weighted = lookup(stack([links, to_pot, own_payment]), nodes, "item")
+    payments = materialize(weighted.selectExpr("item", "other", "basket", "weight / total_weight AS share"))
+
+    scores = nodes.selectExpr("item", f"{even_share}D AS score")
+    for iteration in range(1, iterations + 1):
+        paid = summarize(lookup(payments, scores, "item"), ["other", "basket"], amount="sum(score * share)")
+        scores = summarize(
+            paid.join(cliques, "basket", "left"),
+            ["coalesce(other, item) AS item"],
+            score=f"{(1 - damping) * even_share}D + {damping}D * sum(amount)",
         )
+        if iteration % _ITERATIONS_PER_JOB == 0:
+            scores = materialize(scores)
     return scores

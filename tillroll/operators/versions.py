@@ -4,7 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.frames import derive, summarize
+from tillroll.operators.frames import derive, stack, summarize
+
+_HOT_ROWS = 2_000
+_SAMPLE_SHARE = 0.01
+_MAX_HOT_KEYS = 50
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: str) -> DataFrame:
@@ -19,13 +23,28 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **meas
 
 
 def mark_newest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Keep all rows and add ``is_newest``, true for exactly one row per key, even among identical copies.
+    """Keep all rows and add ``is_newest``, true for exactly one row per id ``key``, even among identical copies.
 
-    A window over the key alone would sort a hot key in one task. So the rows that came from one
-    input partition compete first, and only their winners meet; the losers stay spread out.
+    A window over the key would sort a hot key in one task. So a hot key's rows first compete in
+    heats, one per input partition, and only the winners meet; the losers stay spread out.
     """
     greatest_first = ", ".join(f"{column} DESC" for column in order if column != key)
-    wins = f"row_number() OVER (PARTITION BY {key}, _heat ORDER BY {greatest_first}) = 1"
-    heats = derive(rows, _heat="spark_partition_id()")
-    final = derive(heats, _heat=f"if({wins}, -1, _heat)")
-    return derive(final, is_newest=f"_heat = -1 AND {wins}").drop("_heat")
+
+    def wins(*field: str) -> str:
+        return f"row_number() OVER (PARTITION BY {', '.join(field)} ORDER BY {greatest_first}) = 1"
+
+    is_hot = _hot_key_filter(rows, key)
+    ordinary = derive(rows.where(f"NOT {is_hot}"), is_newest=wins(key))
+    heats = derive(rows.where(is_hot), _heat="spark_partition_id()")
+    final = derive(heats, _heat=f"if({wins(key, '_heat')}, -1, _heat)")
+    return stack([ordinary, derive(final, is_newest=f"_heat = -1 AND {wins(key, '_heat')}").drop("_heat")])
+
+
+def _hot_key_filter(rows: DataFrame, key: str) -> str:
+    """A test for the keys that a sample shows to be hot. If they are too many to list, all keys count as hot."""
+    sampled = summarize(rows.select(key).sample(_SAMPLE_SHARE, seed=0), [key], seen="count(*)")
+    hot = sampled.where(f"seen >= {_HOT_ROWS * _SAMPLE_SHARE}").take(_MAX_HOT_KEYS + 1)
+    if len(hot) > _MAX_HOT_KEYS:
+        return "true"
+    tests = [f"{key} IS NULL" if value is None else f"{key} <=> {value}L" for value, _ in hot]
+    return f"({' OR '.join(tests) or 'false'})"

@@ -9,8 +9,8 @@ from tillroll.marts.tables import STORE_PERFORMANCE
 from tillroll.model import ORDERS
 from tillroll.operators.frames import stack, summarize
 from tillroll.plans.build import build, measure_relations
-from tillroll.quality.quarantine import split_sources
-from tillroll.sources.feeds import Sources
+from tillroll.quality.quarantine import accepted_in_folder, split_sources
+from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import new_folder
 from tillroll.sources.records import Journal
 from tillroll.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def promote_dev_to_prod(
         raise ValueError("Dev and prod must be different schemas.")
     if approved is None:
         approved = prod_schema is None
-    accepted = split_sources(spark, sources)
+    accepted = split_sources(Feeds(spark, sources), Warehouse.open(spark))
 
     def build_environment(environment: str, schema: str | None) -> DataFrame:
         warehouse = Warehouse.open(spark, schema)
@@ -67,12 +67,16 @@ def release(
     """
     journal = Journal(spark, f"{folder}/journal")
     screened = f"{folder}/screened"
-    jobs = {
-        "quarantine": lambda: split_sources(spark, sources, Warehouse.in_folder(spark, screened).name),
-        "build": lambda: build(spark, screened, schema, f"{folder}/reports", raise_on_failure=True, on_built=on_built),
-    }
-    for name, job in jobs.items():
-        journal.run_once(name, job)
+
+    def quarantine_job() -> None:
+        split_sources(Feeds(spark, sources), Warehouse.in_folder(spark, screened))
+
+    def build_job() -> None:
+        accepted = accepted_in_folder(spark, screened)
+        build(spark, accepted, schema, f"{folder}/reports", raise_on_failure=True, on_built=on_built)
+
+    journal.run_once("quarantine", quarantine_job)
+    journal.run_once("build", build_job)
     return journal.entries()
 
 

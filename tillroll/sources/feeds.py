@@ -54,7 +54,7 @@ class Feeds:
         if self._folder is None:
             return self._sources[source.raw_name]
         if path := self._parquet_path(source):
-            return self.spark.read.schema(source.raw_ddl).parquet(path)
+            return self.spark.read.schema(source.raw_ddl).parquet(path).selectExpr(*source.raw_columns)
         if path := self._find(f"{source.name}.csv", f"{source.raw_name}.csv"):
             return read_csv(self.spark, source, path)
         raise FileNotFoundError(f"{self._folder} holds neither {source.raw_name}.parquet nor {source.name}.csv")

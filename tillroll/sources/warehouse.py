@@ -1,7 +1,7 @@
 """One catalog schema, with tables that are replaced safely and views that follow them."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,7 +84,7 @@ class Warehouse:
         """The name under which SQL finds a relation of this schema."""
         return f"{self._schema}.{identifier(relation)}"
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full and return it as stored.
 
         An overwrite drops the old table before it writes, so a failure would leave nothing. The rows
@@ -94,7 +94,7 @@ class Warehouse:
         incoming, outgoing = name + _INCOMING, name + _OUTGOING
         self._settle(name)
         try:
-            rows.write.format("parquet").saveAsTable(self.qualified(incoming))
+            rows.write.format("parquet").partitionBy(*partition_by).saveAsTable(self.qualified(incoming))
             if name in self:
                 self._rename(name, outgoing)
             self._rename(incoming, name)
@@ -128,6 +128,10 @@ class Warehouse:
 
     def _rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        # Not every catalog tells a table's partitions that their files have moved with it.
+        description = self.spark.sql(f"DESCRIBE TABLE {self.qualified(new)}").collect()
+        if any(row.col_name == "# Partition Information" for row in description):
+            self.spark.sql(f"REPAIR TABLE {self.qualified(new)} SYNC PARTITIONS")
 
     def _drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE {self.qualified(table)}")

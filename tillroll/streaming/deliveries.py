@@ -28,20 +28,17 @@ class LiveDeliveries(StreamJob):
 
     inputs = {LANDED_LINES: LANDED_LINES_DDL}
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
-        arrival = by_month("loaded_at")
-        self.raw = {s: PartitionedLog(spark, f"{self.folder}/{s.raw_name}", s.raw_ddl, arrival) for s in SOURCES}
-        self.rejected = PartitionedLog(spark, f"{self.folder}/rejected_lines", REJECTED_LINES_DDL, arrival)
-        self.ledger = PartitionedLog(spark, f"{self.folder}/ledger", _LEDGER_DDL, by_month("last_loaded_at"))
+    @property
+    def ledger(self) -> PartitionedLog:
+        return PartitionedLog(self.spark, f"{self.folder}/ledger", _LEDGER_DDL, by_month("last_loaded_at"))
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         return landed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with pinned(self.spark, judge_lines(batch)) as judged:
-            additions = {log: loaded_rows(judged, source) for source, log in self.raw.items()}
-            additions[self.rejected] = rejected_lines(judged)
+            additions = {self._log(source.raw_name, source.raw_ddl): loaded_rows(judged, source) for source in SOURCES}
+            additions[self._log("rejected_lines", REJECTED_LINES_DDL)] = rejected_lines(judged)
             concurrently(self.spark, lambda log: log.append(additions[log], batch_id), additions)
             # The ledger comes last, so that it never lists a file whose rows are not stored yet.
             counts = {f"{status}_count": f"count_if(status = '{status}')" for status in _STATUSES}
@@ -52,6 +49,9 @@ class LiveDeliveries(StreamJob):
         counts = {f"{status}_count": f"sum({status}_count)" for status in _STATUSES}
         return summarize(self.ledger.read(), _FILE, **counts, last_loaded_at="max(last_loaded_at)")
 
+    def _log(self, name: str, ddl: str) -> PartitionedLog:
+        return PartitionedLog(self.spark, f"{self.folder}/{name}", ddl, by_month("loaded_at"))
+
     def _backfill_parts(self, history: tuple[DataFrame, ...], batches: int) -> list[str]:
         """Deal by file and not by time, so that every file stays whole."""
         return [f"pmod(xxhash64(file_name), {batches}) = {part}" for part in range(batches)]

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.concurrency import concurrently
 from tillroll.operators.arrivals import even_loads
 from tillroll.operators.frames import stack, summarize
+from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import exists, new_folder, pinned
+from tillroll.sources.partitioned import IDS_PER_BLOCK
 
 # State goes to RocksDB, where it may outgrow the heap, and a commit uploads only what changed.
 _STATE_SETTINGS = {
@@ -27,14 +29,25 @@ class StreamJob(ABC):
 
     The checkpoint lies in ``folder`` too, so a job made with the same folder resumes where the last
     one stopped. Spark then delivers the unfinished batch again, and :meth:`apply` must bear that.
+
+    ``tables`` holds the complete raw tables in which a job looks things up, if it does.
+    ``ids_per_block`` sets the partitions of a table that is kept by id.
     """
 
     # The tables that are read as streams, each with its declared schema.
     inputs: ClassVar[Mapping[str, str]]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        tables: Sources | None = None,
+        ids_per_block: int = IDS_PER_BLOCK,
+    ) -> None:
         self.spark = spark
+        self.tables = tables
+        self.ids_per_block = ids_per_block
         self.folder = folder or new_folder(spark, "stream")
         self.checkpoint = f"{self.folder}/checkpoint"
 
@@ -87,6 +100,12 @@ class StreamJob(ABC):
             self.catch_up(inbox)
         return self.result()
 
+    def _lookups(self) -> Feeds:
+        """The complete tables as they are now. They are opened anew for each batch."""
+        if self.tables is None:
+            raise ValueError(f"{type(self).__name__} needs the tables in which it looks things up.")
+        return Feeds(self.spark, self.tables)
+
     def _backfill_parts(self, history: tuple[DataFrame, ...], batches: int) -> list[str]:
         return even_loads(stack(table.select("loaded_at") for table in history), batches)
 

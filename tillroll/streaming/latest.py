@@ -11,11 +11,14 @@ from tillroll.model import INVENTORY, ORDERS, Source
 from tillroll.operators.frames import derive, stack
 from tillroll.operators.versions import newest
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.partitioned import IDS_PER_BLOCK, PartitionedTable, by_id_block
+from tillroll.sources.partitioned import PartitionedTable, by_id_block
 from tillroll.staging.current import SHELF, placed_counts
 from tillroll.staging.views import stage
 from tillroll.streaming.job import StreamJob
 
+# A store sends the count of all its products at once, so stock is laid out by store.
+_STORES_PER_BLOCK = 64
+
 _ORDERS_DDL = f"""
     order_id bigint, customer_id bigint, store_id bigint, channel string, order_date date, order_status string,
     loaded_at timestamp_ntz, first_loaded_at timestamp_ntz, delivery_count bigint,
@@ -33,10 +36,10 @@ class LiveOrders(StreamJob):
 
     inputs = {ORDERS.raw_name: ORDERS.raw_ddl}
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, ids_per_block: int = IDS_PER_BLOCK) -> None:
-        super().__init__(spark, folder)
-        by_order = by_id_block("order_id", ids_per_block)
-        self.table = PartitionedTable(spark, f"{self.folder}/current_orders", _ORDERS_DDL, by_order)
+    @property
+    def table(self) -> PartitionedTable:
+        by_order = by_id_block("order_id", self.ids_per_block)
+        return PartitionedTable(self.spark, f"{self.folder}/current_orders", _ORDERS_DDL, by_order)
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         return derive(orders.where("order_id IS NOT NULL"), first_loaded_at="loaded_at", delivery_count="1L")
@@ -53,10 +56,10 @@ class LiveStock(StreamJob):
 
     inputs = {INVENTORY.raw_name: INVENTORY.raw_ddl}
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, stores_per_block: int = 64) -> None:
-        super().__init__(spark, folder)
-        by_store = by_id_block("store_id", stores_per_block)
-        self.table = PartitionedTable(spark, f"{self.folder}/stock_position", _STOCK_DDL, by_store)
+    @property
+    def table(self) -> PartitionedTable:
+        by_store = by_id_block("store_id", _STORES_PER_BLOCK)
+        return PartitionedTable(self.spark, f"{self.folder}/stock_position", _STOCK_DDL, by_store)
 
     def prepare(self, inventory: DataFrame) -> DataFrame:
         return placed_counts(inventory)

@@ -8,7 +8,7 @@ from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup, near_ids
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import pinned
-from tillroll.sources.partitioned import IDS_PER_BLOCK, PartitionedTable, by_id_block, by_month
+from tillroll.sources.partitioned import PartitionedTable, by_id_block, by_month
 from tillroll.staging.current import SALES_MEASURES, order_totals
 from tillroll.staging.views import stage, staged
 from tillroll.streaming.job import IS_NEW_KEY, StreamJob, with_key_tallies
@@ -30,18 +30,17 @@ class LiveDailySales(StreamJob):
     inputs = {ORDER_ITEMS.raw_name: ORDER_ITEMS.raw_ddl}
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, tables: Sources, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self._tables = tables
+    @property
+    def table(self) -> PartitionedTable:
         ddl = f"{facts.DAILY_SALES_DDL}, batch_id bigint"
-        self.table = PartitionedTable(spark, f"{self.folder}/daily_sales", ddl, by_month("order_date"))
+        return PartitionedTable(self.spark, f"{self.folder}/daily_sales", ddl, by_month("order_date"))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         amounts = stage(lines, ORDER_ITEMS).select("order_id", *SALES_MEASURES.values())
         return with_key_tallies(amounts, "order_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = Feeds(self.spark, self._tables)
+        feeds = self._lookups()
         totals = order_totals(batch, order_count=f"bigint({IS_NEW_KEY})")
         orders = near_ids(staged(feeds, ORDERS), batch, "order_id")
         additions = facts.daily_totals(totals, orders, staged(feeds, STORES), staged(feeds, BRANDS))
@@ -61,13 +60,10 @@ class LiveReturnRates(StreamJob):
 
     inputs = {source.raw_name: source.raw_ddl for source in (ORDER_ITEMS, RETURNS)}
 
-    def __init__(
-        self, spark: SparkSession, tables: Sources, folder: str | None = None, ids_per_block: int = IDS_PER_BLOCK
-    ) -> None:
-        super().__init__(spark, folder)
-        self._tables = tables
-        by_product = by_id_block("product_id", ids_per_block)
-        self.table = PartitionedTable(spark, f"{self.folder}/return_rates", _RETURN_RATES_DDL, by_product)
+    @property
+    def table(self) -> PartitionedTable:
+        by_product = by_id_block("product_id", self.ids_per_block)
+        return PartitionedTable(self.spark, f"{self.folder}/return_rates", _RETURN_RATES_DDL, by_product)
 
     def prepare(self, lines: DataFrame, returns: DataFrame) -> DataFrame:
         sold = stage(lines, ORDER_ITEMS).select("product_id", "order_id", "quantity", "net_amount")
@@ -75,7 +71,7 @@ class LiveReturnRates(StreamJob):
         return stack([derive(sold, is_return="false"), derive(returned, is_return="true")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = Feeds(self.spark, self._tables)
+        feeds = self._lookups()
         lines, returns = batch.where("NOT is_return"), batch.where("is_return")
         orders = near_ids(staged(feeds, ORDERS), lines, "order_id")
         if batch_id == 0:
@@ -91,13 +87,13 @@ class LiveReturnRates(StreamJob):
 
 def stream_daily_sales(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:
     """Backfill :class:`LiveDailySales` with all order lines, and return the mart that it has kept."""
-    return LiveDailySales(spark, sources, folder).backfill(Feeds(spark, sources).raw(ORDER_ITEMS))
+    return LiveDailySales(spark, folder, sources).backfill(Feeds(spark, sources).raw(ORDER_ITEMS))
 
 
 def stream_return_rates(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:
     """Backfill :class:`LiveReturnRates` with all order lines and returns, and return the mart that it has kept."""
     feeds = Feeds(spark, sources)
-    return LiveReturnRates(spark, sources, folder).backfill(feeds.raw(ORDER_ITEMS), feeds.raw(RETURNS))
+    return LiveReturnRates(spark, folder, sources).backfill(feeds.raw(ORDER_ITEMS), feeds.raw(RETURNS))
 
 
 def _add_daily_sales(stored: DataFrame, additions: DataFrame) -> DataFrame:

@@ -43,10 +43,9 @@ class LineQuality(StreamJob):
     inputs = {ORDER_ITEMS.raw_name: ORDER_ITEMS.raw_ddl}
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, tables: Sources, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self._tables = tables
-        self.table = PartitionedTable(spark, f"{self.folder}/line_quality", _QUALITY_DDL, by_year("load_date"))
+    @property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/line_quality", _QUALITY_DDL, by_year("load_date"))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         findings = ["date(loaded_at) AS load_date", f"{has_unreadable_value(ORDER_ITEMS)} AS is_unreadable"]
@@ -56,7 +55,7 @@ class LineQuality(StreamJob):
         return with_key_tallies(judged, "order_item_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        products = Feeds(self.spark, self._tables).raw(PRODUCTS).selectExpr("product_id", "true AS is_known").distinct()
+        products = self._lookups().raw(PRODUCTS).selectExpr("product_id", "true AS is_known").distinct()
         lines = lookup(batch.where("rows_to_date IS NULL"), products, "product_id", "left")
         faults = lines.selectExpr("load_date", *(f"bigint({adds}) AS {name}" for name, adds in _QUALITY_COUNTS.items()))
         # Every row with an id was counted as a repeat. The first row of each new id is taken off again.
@@ -79,10 +78,13 @@ class UnmatchedLines(StreamJob):
 
     inputs = {source.raw_name: source.raw_ddl for source in (ORDER_ITEMS, ORDERS)}
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self.alerts = PartitionedLog(spark, f"{self.folder}/alerts", _ALERTS_DDL, by_year("loaded_at"))
-        self._headers = PartitionedLog(spark, f"{self.folder}/header_arrivals", _HEADERS_DDL, by_month("day"))
+    @property
+    def alerts(self) -> PartitionedLog:
+        return PartitionedLog(self.spark, f"{self.folder}/alerts", _ALERTS_DDL, by_year("loaded_at"))
+
+    @property
+    def _headers(self) -> PartitionedLog:
+        return PartitionedLog(self.spark, f"{self.folder}/header_arrivals", _HEADERS_DDL, by_month("day"))
 
     def prepare(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         lines, orders = (derive(feed, clock=_CLOCK).withWatermark("clock", _WAIT) for feed in (lines, orders))
@@ -118,7 +120,7 @@ class UnmatchedLines(StreamJob):
 
 def stream_line_quality(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:
     """Backfill :class:`LineQuality` with the whole line feed, and return the daily counts."""
-    return LineQuality(spark, sources, folder).backfill(Feeds(spark, sources).raw(ORDER_ITEMS))
+    return LineQuality(spark, folder, sources).backfill(Feeds(spark, sources).raw(ORDER_ITEMS))
 
 
 def stream_unmatched_lines(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:
