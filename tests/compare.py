@@ -1,12 +1,13 @@
 """Comparing DataFrames with plain SQL, and with each other."""
 
+from collections import Counter
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plain_sql import statement
 
@@ -48,3 +49,13 @@ def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files below a folder. Their names change whenever they are rewritten."""
     return {path.relative_to(folder) for path in folder.rglob("*.parquet")}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after ``collect`` it is the plan that was really run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def relation_types(spark: SparkSession, schema: str) -> Counter:
+    """How many tables and views a schema holds."""
+    return Counter(relation.tableType for relation in spark.catalog.listTables(schema))

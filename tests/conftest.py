@@ -1,13 +1,14 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
 from tillroll.session import open_session
+from tillroll.sources.folders import unique_name
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +59,24 @@ def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without a single row."""
     return made_up.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def schema() -> str:
+    """A schema name that no other test uses."""
+    return unique_name("test")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Change session settings until the end of the test."""
+    changed = []
+
+    def apply(settings: dict) -> None:
+        changed.extend(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)

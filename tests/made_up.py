@@ -133,6 +133,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows drawn from few values, so that ties, repeats and coincidences are common."""
     chance = random.Random(seed)
     tables = {source.raw_name: _messy_rows(chance, source) for source in SOURCES}
+    tables["raw_returns"] = [_tied_to_a_line(chance, row, tables["raw_order_items"]) for row in tables["raw_returns"]]
     files = [_messy_file(chance, source, number) for source in SOURCES for number in range(5)]
     return {**tables, LANDED_LINES: [line for lines in files for line in lines]}
 
@@ -153,6 +154,12 @@ def _messy_row(chance: random.Random, source: Source) -> tuple:
     return (*(_messy_value(chance, column) for column in source.columns), _arrival(chance))
 
 
+def _tied_to_a_line(chance: random.Random, refund: tuple, lines: Sequence[tuple]) -> tuple:
+    """Make most returns agree with some line about their order and product."""
+    line_id, order_id, product_id, *_ = chance.choice(lines)
+    return (refund[0], order_id, line_id, product_id, *refund[4:]) if chance.random() < 0.6 else refund
+
+
 def _arrival(chance: random.Random) -> datetime:
     """Near a change of the clocks or the edge of a load, and often exactly a day from another arrival."""
     anchor = chance.choice([datetime(2025, 3, 9, 2, 30), datetime(2025, 7, 1), datetime(2025, 12, 1), datetime(2025, 12, 16)])

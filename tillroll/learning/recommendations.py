@@ -101,7 +101,8 @@ def _unbought_favourites(history: DataFrame, tastes: DataFrame, charts: DataFram
     """
     readers = tastes.selectExpr("customer_id", "bought", f"explode(array(string(taste), {_EVERYONE})) AS chart")
     places = derive(readers, position=f"explode(sequence(1L, bought + {picks}))")
-    offered = places.join(charts, ["chart", "position"]).select(*_PURCHASE, "chart", "score")
+    # Spark's size estimate does not see what explode adds, so without the hint it might broadcast the places.
+    offered = places.join(charts.hint("merge"), ["chart", "position"]).select(*_PURCHASE, "chart", "score")
     return offered.join(history, _PURCHASE, "left_anti")
 
 

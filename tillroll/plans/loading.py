@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import concurrently
 from tillroll.functions.measures import unit_total
-from tillroll.model import SOURCES
+from tillroll.model import SOURCES, Source
 from tillroll.operators.frames import stack, summarize
-from tillroll.quality.profile import cell_values
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.deliveries import judge_lines, loaded_rows, rejected_lines
 from tillroll.sources.feeds import Feeds, Sources
@@ -41,7 +40,7 @@ def control_totals(spark: SparkSession, sources: Sources) -> DataFrame:
     feeds = Feeds(spark, sources)
     names = [(source.raw_name, column) for source in SOURCES for column in source.columns]
     columns = small_frame(spark, names, "table_name string, column_name string")
-    cells = stack(cell_values(feeds.raw(source), source) for source in SOURCES)
+    cells = stack(_cells(feeds.raw(source), source) for source in SOURCES)
     values = summarize(cells, [*columns.columns, "value"], frequency="count(*)")
     return summarize(
         stack([columns, values]),
@@ -63,3 +62,11 @@ def load_landed_files(spark: SparkSession, sources: Sources, schema: str | None
     tables = {source.raw_name: loaded_rows(judged, source) for source in SOURCES}
     Warehouse.open(spark, schema).replace_tables({**tables, "rejected_lines": rejected_lines(judged)})
     return judged.selectExpr("file_name", "line_no", "source_name", "status", "array_join(fields, '|') AS record")
+
+
+def _cells(raw: DataFrame, source: Source) -> DataFrame:
+    """One row for each cell of a raw table: ``table_name``, ``column_name`` and the ``value`` as text."""
+    cells = ", ".join(f"'{column}', string({column})" for column in source.columns)
+    return raw.selectExpr(
+        f"'{source.raw_name}' AS table_name", f"stack({len(source.columns)}, {cells}) AS (column_name, value)"
+    )

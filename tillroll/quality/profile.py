@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.model import SOURCES, Source
-from tillroll.operators.frames import stack, summarize
+from tillroll.operators.frames import stack
 from tillroll.sources.feeds import Feeds, Sources
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
@@ -16,25 +16,26 @@ def profile_sources(spark: SparkSession, sources: Sources) -> DataFrame:
     """Per source column: nulls, blanks, the longest value, and estimates of the distinct and the dominant values.
 
     It takes one scan. The estimates come from sketches of a fixed size, so no values are shuffled.
-    ``top_value`` is given only where a value fills more than half a percent of the rows.
+    ``top_value`` may be null where no value stands out from the rest.
     """
     feeds = Feeds(spark, sources)
-    profile = summarize(
-        stack(cell_values(feeds.raw(source), source) for source in SOURCES),
-        ["table_name", "column_name"],
-        row_count="count(*)",
-        null_count="count_if(value IS NULL)",
-        blank_count="count_if(trim(value) = '')",
-        max_length="bigint(max(length(value)))",
-        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg(nvl2(value, xxhash64(value), NULL), {_DISTINCT_PRECISION}))",
-        top=f"get(approx_top_k(value, 1, {_TRACKED_VALUES}), 0)",
-    )
-    return profile.selectExpr("* EXCEPT (top)", "top.item AS top_value", "top.count AS top_count")
-
-
-def cell_values(raw: DataFrame, source: Source) -> DataFrame:
-    """One row for each cell of a raw table: ``table_name``, ``column_name`` and the ``value`` as text."""
-    cells = ", ".join(f"'{column}', string({column})" for column in source.columns)
-    return raw.selectExpr(
-        f"'{source.raw_name}' AS table_name", f"stack({len(source.columns)}, {cells}) AS (column_name, value)"
-    )
+    return stack(_profile(feeds.raw(source), source) for source in SOURCES)
+
+
+def _profile(raw: DataFrame, source: Source) -> DataFrame:
+    columns = raw.selectExpr(f"array({', '.join(map(_column_profile, source.columns))}) AS profiles")
+    profiles = columns.selectExpr(f"'{source.raw_name}' AS table_name", "inline(profiles)")
+    return profiles.selectExpr("* EXCEPT (top)", "top.item AS top_value", "top.count AS top_count")
+
+
+def _column_profile(column: str) -> str:
+    text, if_filled = f"string({column})", f"FILTER (WHERE {column} IS NOT NULL)"
+    return f"""struct(
+        '{column}' AS column_name,
+        count(*) AS row_count,
+        count(*) - count({column}) AS null_count,
+        count_if(trim({text}) = '') AS blank_count,
+        bigint(max(length({text}))) AS max_length,
+        hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), {_DISTINCT_PRECISION}) {if_filled}) AS approx_distinct,
+        get(approx_top_k({text}, 1, {_TRACKED_VALUES}) {if_filled}, 0) AS top
+    )"""

@@ -8,10 +8,13 @@ from tillroll.functions.text import literal
 from tillroll.model import ORDER_ITEMS, PRODUCTS, STORES
 from tillroll.operators.frames import derive, summarize
 from tillroll.sources.feeds import Feeds, Sources
+from tillroll.sources.folders import materialize
 from tillroll.staging.current import current, live_orders, sold_orders, with_current
 
 # A quantile sketch of this accuracy is off by at most 0.1% of a group's orders, by rank.
 _QUANTILE_ACCURACY = 1000
+# An amount below this size keeps its cents on the way through a double.
+_EXACT_AS_DOUBLE = 10**13
 
 
 def daily_sales_trend(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -139,13 +142,30 @@ def approx_order_value_quantiles(spark: SparkSession, sources: Sources) -> DataF
     merged across tasks, so an online shop with half of all orders is never sorted in one place.
     """
     orders = sold_orders(Feeds(spark, sources)).where("net_sales IS NOT NULL")
-    summary = summarize(
-        orders,
-        ["store_id", "channel"],
-        order_count="count(*)",
-        min_value="min(net_sales)",
-        cuts=f"percentile_approx(net_sales, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
-        max_value="max(net_sales)",
+    values = orders.selectExpr("struct(store_id, channel) AS outlet", "net_sales")
+    summary = materialize(
+        summarize(
+            values,
+            ["outlet"],
+            order_count="count(*)",
+            min_value="min(net_sales)",
+            cuts=f"percentile_approx(net_sales, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
+            max_value="max(net_sales)",
+        )
     )
     quantiles = [f"cuts[{position}] AS {name}_value" for position, name in enumerate(("p50", "p90", "p99"))]
-    return summary.selectExpr("store_id", "channel", "order_count", "min_value", *quantiles, "max_value")
+    return _restore_digits(summary, values).selectExpr("outlet.*", "order_count", "min_value", *quantiles, "max_value")
+
+
+def _restore_digits(summary: DataFrame, values: DataFrame) -> DataFrame:
+    """The sketch works in doubles. Replace any cut that is too long for one by the order value that it stands for."""
+    if summary.where(f"exists(cuts, cut -> abs(cut) >= {_EXACT_AS_DOUBLE})").isEmpty():
+        return summary
+    cuts = summary.selectExpr("outlet", "explode(array_distinct(CAST(cuts AS array<double>))) AS rounded")
+    matches = derive(values, rounded="double(net_sales)").join(cuts, ["outlet", "rounded"])
+    originals = summarize(
+        summarize(matches, ["outlet", "rounded"], exact="min(net_sales)"),
+        ["outlet"],
+        original="map_from_entries(collect_list(struct(rounded, exact)))",
+    )
+    return derive(summary.join(originals, "outlet"), cuts="transform(cuts, cut -> original[double(cut)])")

@@ -7,11 +7,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.model import Source, is_id
 
-# RFC 4180: a quote is doubled, a backslash is plain text, and spaces belong to the value.
+# RFC 4180: a quote is doubled, no other character escapes anything, and spaces belong to the value.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
