@@ -18,12 +18,18 @@ NEW_YEAR = datetime(2024, 1, 1)
 
 _SCHEMAS = {
     source.raw_name: pa.schema(
-        [*((name, pa.int64() if is_id(name) else pa.string()) for name in source.columns), ("loaded_at", "timestamp[us]")]
+        {**{name: "int64" if is_id(name) else "string" for name in source.columns}, "loaded_at": "timestamp[us]"}
     )
     for source in SOURCES
 }
 _SCHEMAS[LANDED_LINES] = pa.schema(
-    {"file_name": "string", "line_no": "int64", "source_name": "string", "line_text": "string", "loaded_at": "timestamp[us]"}
+    {
+        "file_name": "string",
+        "line_no": "int64",
+        "source_name": "string",
+        "line_text": "string",
+        "loaded_at": "timestamp[us]",
+    }
 )
 
 TIDY_CSV = {
@@ -79,10 +85,11 @@ TIDY_CSV = {
 
 _AWKWARD = {
     "whole": ["0", "-1", "+2", " 3 ", "007", "", " ", "two", "2.0", "1e2", "1\n", "\t1", "٣", "1" * 19, "9" * 12],
-    "money": ["0", "-4.50", "+3", " 2.50 ", "1.005", "-1.005", "", ".5", "5.", "1e2", "19,90", "99999999.994", "99999999.995"],
-    "date": [" 2025-03-09 ", "1970-01-01", "2024-02-29", "2025-02-29", "0000-01-01", "2025-1-5", "2025", "", "2025-01-05T00"],
+    "money": "0|-4.50|+3| 2.50 |1.005|-1.005||.5|5.|1e2|19,90|99999999.994|99999999.995".split("|"),
+    "date": " 2025-03-09 |1970-01-01|2024-02-29|2025-02-29|0000-01-01|2025-1-5|2025||2025-01-05T00".split("|"),
 }
-_WORDS = ["Ana", " ana ", "ANA", "Zo\u00eb", "Zoe\u0308", "Li", 'O"Hara, Jr.', "back\\slash", "two\nlines", "", "  ", "n/a"]
+_WORDS = 'Ana| ana |ANA|Zoë|Zoë|Li|O"Hara, Jr.|back\\slash|two\nlines||  |n/a'.split("|")
+_ANCHORS = [datetime(2025, 3, 9, 2, 30), datetime(2025, 7, 1), datetime(2025, 12, 1), datetime(2025, 12, 16)]
 _ID_COUNTS = {
     "brand_id": 5,
     "store_id": 14,
@@ -162,7 +169,7 @@ def _tied_to_a_line(chance: random.Random, refund: tuple, lines: Sequence[tuple]
 
 def _arrival(chance: random.Random) -> datetime:
     """Near a change of the clocks or the edge of a load, and often exactly a day from another arrival."""
-    anchor = chance.choice([datetime(2025, 3, 9, 2, 30), datetime(2025, 7, 1), datetime(2025, 12, 1), datetime(2025, 12, 16)])
+    anchor = chance.choice(_ANCHORS)
     return anchor + timedelta(hours=chance.choice([-24, 0, 0.25, 12, 24, 48]), microseconds=chance.choice([0, 0, 1]))
 
 
@@ -176,7 +183,8 @@ def _messy_value(chance: random.Random, column: str) -> object:
         value = chance.choice(ALLOWED_VALUES[column])
         return chance.choice([value.upper(), f"{value} ", ""]) if odd else value
     if column not in VALUE_TYPES:
-        return chance.choice(_WORDS) if chance.random() < 0.6 and column != "sku" else f"{column} {chance.randrange(90)}"
+        is_word = chance.random() < 0.6 and column != "sku"
+        return chance.choice(_WORDS) if is_word else f"{column} {chance.randrange(90)}"
     if odd:
         return chance.choice(_AWKWARD[VALUE_TYPES[column]])
     if VALUE_TYPES[column] == "date":

@@ -33,7 +33,8 @@ def test_the_exit_status_tells_whether_the_checks_passed(spark, tidy, messy):
 
 def test_a_stream_follows_its_inbox(spark, tmp_path):
     made_up.write_file(tmp_path / "raw_orders" / "first.parquet", "raw_orders", made_up.tidy_tables()["raw_orders"])
-    assert main(["follow", "stream_current_orders", "--inbox", str(tmp_path), "--folder", f"{tmp_path}/job"], spark) == 0
+    places = ["--inbox", str(tmp_path), "--folder", f"{tmp_path}/job"]
+    assert main(["follow", "stream_current_orders", *places], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/job/current_orders").count() == 7
 
 
@@ -41,7 +42,11 @@ def test_another_process_rebuilds_the_same_schema(spark, tidy, schema, tmp_path)
     build(spark, tidy, schema, raise_on_failure=True)
     settings = ("spark.sql.warehouse.dir", "spark.sql.shuffle.partitions", "spark.driver.extraJavaOptions")
     options = " ".join(f"--conf '{name}={spark.conf.get(name)}'" for name in settings)
-    environment = {"PYTHONPATH": str(Path(tillroll.__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell"}
+    environment = {
+        **os.environ,
+        "PYTHONPATH": str(Path(tillroll.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell",
+    }
     command = [sys.executable, "-m", "tillroll", "build", "--sources", tidy, "--schema", schema]
-    run = subprocess.run(command, cwd=tmp_path, env=os.environ | environment, capture_output=True, text=True, timeout=600)
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
     assert run.returncode == 0, run.stderr[-3000:]

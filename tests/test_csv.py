@@ -9,7 +9,7 @@ from tests.compare import in_order, rows_of
 from tillroll.model import BRANDS
 from tillroll.plans.loading import load_landed_files
 from tillroll.sources.csv_files import read_csv, write_csv
-from tillroll.sources.deliveries import read_delivery_folder
+from tillroll.sources.feeds import Feeds
 from tillroll.sources.records import small_frame
 from tillroll.sources.warehouse import Warehouse
 
@@ -30,7 +30,8 @@ def test_every_character_survives_export_and_load(spark, tmp_path):
         return "".join(chance.choices(pieces, k=chance.randint(1, 5)))
 
     rows = [*((n, text(), text()) for n in range(2000)), (None, None, None), (-(2**63), "x" * 100_000, None)]
-    write_csv(small_frame(spark, rows, "brand_id bigint, brand_code string, brand_name string"), BRANDS, f"{tmp_path}/out")
+    brands = small_frame(spark, rows, "brand_id bigint, brand_code string, brand_name string")
+    write_csv(brands, BRANDS, f"{tmp_path}/out")
     assert rows_of(read_csv(spark, BRANDS, f"{tmp_path}/out").drop("loaded_at")) == in_order(rows)
 
 
@@ -64,10 +65,12 @@ def test_a_damaged_extract_fails_as_a_whole(spark, tmp_path, files):
 def test_the_lines_of_a_split_file_are_numbered_through(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
     lines = ["" if number % 50 == 0 else f"line {number}\r" for number in range(1, 202)]
+    (tmp_path / "deliveries").mkdir()
     for name in ("order_items_2026-01-08.csv", "orders.csv"):
-        (tmp_path / name).write_bytes("\n".join(lines).encode())
-    landed = read_delivery_folder(spark, str(tmp_path)).select("source_name", "line_no", "line_text")
-    assert rows_of(landed) == [(name, *line) for name in ("order_items", "orders") for line in enumerate(lines, start=1)]
+        (tmp_path / "deliveries" / name).write_bytes("\n".join(lines).encode())
+    landed = Feeds(spark, tmp_path).landed_lines().select("source_name", "line_no", "line_text")
+    numbered = list(enumerate(lines, start=1))
+    assert rows_of(landed) == [(name, *line) for name in ("order_items", "orders") for line in numbered]
 
 
 def test_deliveries_load_line_by_line_and_a_rerun_doubles_nothing(spark, tmp_path, schema):

@@ -122,7 +122,8 @@ def test_lost_sales_come_close_to_the_demand_that_was_turned_away(spark, tmp_pat
             lines.append(f"{len(lines)},{len(lines)},1,{sold},5.00,0")
             if offset % 7 == 0:
                 counts.append(f"{len(counts)},{store},1,{stock},0,{day}")
-    tables = {s.raw_name: made_up.parse(s, *rows) for s, rows in {ORDERS: orders, ORDER_ITEMS: lines, INVENTORY: counts}.items()}
+    feeds = {ORDERS: orders, ORDER_ITEMS: lines, INVENTORY: counts}
+    tables = {source.raw_name: made_up.parse(source, *rows) for source, rows in feeds.items()}
 
     estimate = estimate_lost_sales(spark, made_up.write(tmp_path, tables)).collect()
     assert sum(row.lost_units for row in estimate) == pytest.approx(turned_away, rel=0.1)

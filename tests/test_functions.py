@@ -69,9 +69,11 @@ def test_any_text_survives_as_a_literal(spark):
 @pytest.mark.parametrize("places", [2, 4])
 def test_ratios_are_rounded_once_and_half_away_from_zero(spark, places):
     chance = random.Random(places)
-    cents = [(201, 200), (-201, 200), (5700, -80000), (10000, 2000100), (0, 5), (10**28 + 1, 300), (10**16 - 1, 2 * 10**18)]
+    cents = [(201, 200), (-201, 200), (5700, -80000), (10000, 2000100), (0, 5)]
+    cents += [(10**28 + 1, 300), (10**16 - 1, 2 * 10**18)]
     cents += [(chance.randint(-(10**6), 10**6), chance.choice([-1, 1]) * chance.randint(1, 4000)) for _ in range(300)]
-    rows = small_frame(spark, [(Decimal(f"{n}e-2"), Decimal(f"{d}e-2")) for n, d in cents], "n decimal(38,2), d decimal(38,2)")
+    amounts = [(Decimal(f"{n}e-2"), Decimal(f"{d}e-2")) for n, d in cents]
+    rows = small_frame(spark, amounts, "n decimal(38,2), d decimal(38,2)")
 
     for n, d, ratio in rows.selectExpr("n", "d", rounded_ratio("n", "d", places)).collect():
         exact = Fraction(n) / Fraction(d) * 10**places

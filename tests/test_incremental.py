@@ -49,6 +49,10 @@ def test_a_refresh_restates_only_touched_months_and_survives_a_stop(spark, tidy,
     resumed.apply("second", *second)
     assert data_files(tmp_path / "daily_sales") == after
 
+    renamed = made_up.write(tmp_path / "renamed", made_up.tidy_tables(brands=["2,SOU,Southern"]))
+    DailySalesRefresh(spark, str(tmp_path), renamed).restate_brands()
+    assert rows_of(resumed.table.read().select("brand_name")) == [("North",), ("North",), ("Southern",)]
+
 
 def test_order_files_can_be_merged_in_any_order_and_twice(spark, tmp_path):
     def judged(name, *lines, day):
@@ -75,7 +79,8 @@ def test_order_files_can_be_merged_in_any_order_and_twice(spark, tmp_path):
 
 def test_a_late_version_splits_the_period_that_it_falls_into(spark, tmp_path):
     history = TierHistory(spark, str(tmp_path))
-    history.apply("first", raw(spark, CUSTOMERS, account("gold"), day=1).union(raw(spark, CUSTOMERS, account("gold"), day=9)))
+    first, resent = (raw(spark, CUSTOMERS, account("gold"), day=day) for day in (1, 9))
+    history.apply("first", first.union(resent))
     for name in ("late", "late_again"):
         history.apply(name, raw(spark, CUSTOMERS, account(""), day=5))
     assert rows_of(history.table.read()) == [

@@ -42,7 +42,8 @@ def test_return_probabilities_rank_and_add_up_well(spark, medium, tmp_path):
     scores = result.toArrow().to_pandas()
     returned = {row["order_item_id"] for row in sql_records(medium, "current_returns")}
     later = [line for line in sql_records(medium, "sold_lines") if (line["order_date"] or date.min) >= date(2025, 7, 1)]
-    assert rows_of(result.drop("return_probability")) == [(x["order_item_id"], x["order_item_id"] in returned) for x in later]
+    outcomes = [(line["order_item_id"], line["order_item_id"] in returned) for line in later]
+    assert rows_of(result.drop("return_probability")) == outcomes
 
     area = area_under_roc(scores.return_probability, scores.was_returned)
     assert area >= 0.63
@@ -73,7 +74,7 @@ def test_repeat_probabilities_are_good_and_ignore_later_orders(spark, medium):
     assert area_under_roc(scores.repeat_probability, scores.ordered_again) >= 0.78
     assert scores.repeat_probability.mean() == pytest.approx(scores.ordered_again.mean(), abs=0.07)
 
-    blind = predict_repeat_purchase(spark, without_later_sales(spark, medium)).select("customer_id", "repeat_probability")
+    blind = predict_repeat_purchase(spark, without_later_sales(spark, medium)).drop("past_orders", "ordered_again")
     assert dict(rows_of(blind)) == pytest.approx(scores.repeat_probability.to_dict(), abs=2e-6)
 
 

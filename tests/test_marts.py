@@ -12,7 +12,7 @@ from tillroll.marts import tables
 from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, STORES
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.warehouse import Warehouse
-from tillroll.staging.views import publish_view, stage, stg_order_items
+from tillroll.staging.views import publish_view, stage, stg_order_items, stg_orders
 
 
 def money(*amounts):
@@ -65,7 +65,8 @@ def test_an_order_and_its_line_sent_a_million_times_multiply_without_being_expan
     for source in (ORDERS, ORDER_ITEMS):
         first = feeds.raw(source).where(f"{source.id} = 1")
         sources[source.raw_name] = first.selectExpr("*", "explode(sequence(1, 1000000)) AS copy").drop("copy")
-    assert rows_of(tables.DAILY_SALES.rows(Feeds(spark, sources)).select("order_count", "unit_count")) == [(1, 2 * 10**12)]
+    mart = tables.DAILY_SALES.rows(Feeds(spark, sources))
+    assert rows_of(mart.select("order_count", "unit_count")) == [(1, 2 * 10**12)]
 
 
 def test_a_view_follows_its_raw_table(spark, tidy):
@@ -77,6 +78,21 @@ def test_a_view_follows_its_raw_table(spark, tidy):
     assert warehouse["stg_orders"].count() == 2
 
 
+def test_one_mart_can_be_rebuilt_in_a_named_schema(spark, tidy, schema):
+    tables.fct_store_performance(spark, tidy, schema)
+    warehouse = Warehouse(spark, schema)
+    raw_files = warehouse.replace_table("raw_orders", warehouse["raw_orders"].where("store_id = 10")).inputFiles()
+    assert tables.fct_store_performance(spark, warehouse, schema).count() == 1
+    assert warehouse["raw_orders"].inputFiles() == raw_files
+    assert stg_orders(spark, warehouse).count() == 2
+
+
+def test_a_raw_table_may_be_a_partitioned_folder(spark, tidy, tmp_path):
+    orders = Feeds(spark, tidy).raw(ORDERS)
+    orders.write.partitionBy("channel").parquet(f"{tmp_path}/raw_orders")
+    assert rows_of(stg_orders(spark, tmp_path)) == rows_of(stage(orders, ORDERS))
+
+
 def test_strict_staging_names_the_bad_value_even_if_its_column_is_not_read(spark, tidy, tmp_path):
     assert stg_order_items(spark, tidy, strict=True).count() == 7
     # The unreadable price is made up.

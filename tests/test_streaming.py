@@ -81,9 +81,26 @@ def test_an_alert_is_raised_as_soon_as_its_wait_is_over_and_never_taken_back(spa
     assert rows_of(job.result()) == [(2, 2, start)] * 2
 
 
-def test_a_second_backfill_is_refused(spark, tidy, tmp_path):
-    orders = Feeds(spark, tidy).raw(ORDERS)
-    LiveOrders(spark, str(tmp_path)).backfill(orders, batches=1)
-    with pytest.raises(FileExistsError):
-        LiveOrders(spark, str(tmp_path)).backfill(orders)
+def test_a_stopped_backfill_goes_on_where_it_was(spark, small, tmp_path):
+    applied = []
+
+    class Stumbling(LiveOrders):
+        def apply(self, batch, batch_id):
+            applied.append(batch_id)
+            if applied == [0, 1]:
+                raise RuntimeError("power cut")
+            super().apply(batch, batch_id)
+
+    orders = Feeds(spark, small).raw(ORDERS)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        Stumbling(spark, str(tmp_path)).backfill(orders)
+    for _ in range(2):
+        assert_matches_sql(Stumbling(spark, str(tmp_path)).backfill(orders), small, "order_deliveries")
+    assert applied == [0, 1, 1, 2]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_every_product_is_listed_before_anything_has_arrived(spark, tidy, tmp_path):
+    job = LiveReturnRates(spark, f"{tmp_path}/job", tidy)
+    job.catch_up(f"{tmp_path}/inbox")
+    assert rows_of(job.result().select("units_sold", "return_rate")) == [(0, None)] * 5

@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run(
-    spark: SparkSession, job: Callable[..., DataFrame], sources: Sources, output: str | None, show: int, **options: object
+    spark: SparkSession, job: Callable, sources: Sources, output: str | None, show: int, **options: object
 ) -> int:
     try:
         result = job(spark, sources, **options)

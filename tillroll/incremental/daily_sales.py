@@ -45,6 +45,10 @@ class DailySalesRefresh:
         """Take in the raw order and line rows of a named load, unless it has been applied."""
         self.journal.run_once(load, partial(self._apply, load, orders, lines))
 
+    def restate_brands(self) -> None:
+        """After a store has changed brand or a brand its name, redo all months from the stored order totals."""
+        self.table.replace(self._daily_sales(self._sales.read()), self.table.partitions())
+
     def _apply(self, load: str, orders: DataFrame, lines: DataFrame) -> None:
         arrivals = {self._orders: orders, self._lines: lines}
         concurrently(self.spark, lambda log: log.append(arrivals[log], load), arrivals)

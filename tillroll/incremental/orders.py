@@ -22,7 +22,7 @@ _PRECEDENCE = ("loaded_at", "source_file", "source_line", *ORDERS.columns)
 
 
 class OrderBook:
-    """One row per order in ``<folder>/orders``. Each row remembers where it came from, so the order of merges is free."""
+    """One row per order in ``<folder>/orders``. Rows remember their origin, so files may merge in any order."""
 
     def __init__(self, spark: SparkSession, folder: str, ids_per_block: int = IDS_PER_BLOCK) -> None:
         self.orders = PartitionedTable(spark, f"{folder}/orders", _ORDERS_DDL, by_id_block("order_id", ids_per_block))

@@ -78,7 +78,8 @@ def _chain_pattern(history: DataFrame, first_day: int, horizon_days: int) -> Dat
     )
     # Each past day speaks for the four weeks around its anniversary. The median ignores flash sales and outages.
     around_anniversary = f"sequence(day + {_YEAR_DAYS - _SMOOTHING_DAYS}, day + {_YEAR_DAYS + _SMOOTHING_DAYS})"
-    echoes = days.selectExpr(f"explode({around_anniversary}) AS day", "try_divide(chain_units, weekday_mean) AS strength")
+    strength = "try_divide(chain_units, weekday_mean) AS strength"
+    echoes = days.selectExpr(f"explode({around_anniversary}) AS day", strength)
     seasons = summarize(echoes, ["day"], season="nullif(median(strength), 0)")
     return (
         days.where(f"day > -{_LEVEL_DAYS}")
@@ -88,7 +89,7 @@ def _chain_pattern(history: DataFrame, first_day: int, horizon_days: int) -> Dat
 
 
 def _levels(history: DataFrame, pattern: DataFrame) -> DataFrame:
-    """Each series' ``level``: its recent share of the chain, times how the chain has been running against the pattern."""
+    """Each series' ``level``: its recent share of the chain, times how the chain has run against the pattern."""
     series = summarize(
         history,
         _SERIES,

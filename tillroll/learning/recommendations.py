@@ -48,7 +48,8 @@ def recommend_products(
     best_sellers = _best(candidates.where(f"chart = {_EVERYONE}"), picks)
     offers = stack([derive(chosen, is_model="true"), derive(best_sellers, is_model="false")])
     taken_up = offers.join(purchases.where("later"), _PURCHASE, "left_semi")
-    report_quality(taken_up.selectExpr("count_if(is_model) AS hits", "count_if(NOT is_model) AS best_seller_hits"), folder)
+    hits = taken_up.selectExpr("count_if(is_model) AS hits", "count_if(NOT is_model) AS best_seller_hits")
+    report_quality(hits, folder)
     return chosen
 
 
@@ -73,7 +74,7 @@ def _find_tastes(history: DataFrame) -> DataFrame:
 
 
 def _elect(votes: DataFrame, voter: str, weight: str) -> DataFrame:
-    """Per voter, the ``taste`` with the most weight, its share of the weight as ``clarity``, and the ``ballots`` cast."""
+    """Per voter, the heaviest ``taste``, its share of all weight as ``clarity``, and the ``ballots`` cast."""
     tallies = summarize(votes, [voter, "taste"], support=f"round(sum({weight}), 9)", ballots="count(*)")
     return summarize(
         tallies,
@@ -111,4 +112,5 @@ def _best(candidates: DataFrame, picks: int) -> DataFrame:
         summarize(candidates, _PURCHASE, score="max(score)"),
         place="row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)",
     )
-    return ranked.where(f"place <= {picks}").selectExpr("customer_id", "bigint(place) AS pick_rank", "product_id", "score")
+    chosen = ranked.where(f"place <= {picks}")
+    return chosen.selectExpr("customer_id", "bigint(place) AS pick_rank", "product_id", "score")

@@ -46,7 +46,7 @@ def segment_customers(
     rows = [(segment, *centre) for segment, centre in enumerate(centres)]
     small_frame(spark, rows, ddl).write.parquet(f"{folder}/model/centres")
 
-    choices = [f"struct({_distance(centre)} AS distance, {segment} AS segment)" for segment, centre in enumerate(centres)]
+    choices = [f"struct({_distance(centre)} AS distance, {segment} AS segment)" for segment, *centre in rows]
     assigned = derive(points, nearest=f"array_min(array({', '.join(choices)}))")
     unexplained = f"try_divide(sum(nearest.distance), sum({_distance([0.0] * len(_MEASURES))}))"
     report_quality(assigned.selectExpr("count(*) AS row_count", f"{unexplained} AS unexplained_share"), folder)

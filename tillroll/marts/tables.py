@@ -9,7 +9,7 @@ from tillroll.marts import facts
 from tillroll.model import BRANDS, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, STORES, Source
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.warehouse import Warehouse
-from tillroll.staging.views import staged, staging_schema
+from tillroll.staging.views import publish_views, staged
 
 
 @dataclass(frozen=True)
@@ -39,25 +39,25 @@ RETURN_RATES = Mart("fct_return_rates", facts.return_rates, (ORDER_ITEMS, ORDERS
 MARTS = (DAILY_SALES, STORE_PERFORMANCE, INVENTORY_AVAILABILITY, RETURN_RATES)
 
 
-def fct_daily_sales(spark: SparkSession, sources: Sources) -> DataFrame:
+def fct_daily_sales(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
     """Store the daily sales mart: one row per date, brand and channel. Refunds are not subtracted."""
-    return _build_alone(spark, sources, DAILY_SALES)
+    return _build_alone(spark, sources, DAILY_SALES, schema)
 
 
-def fct_store_performance(spark: SparkSession, sources: Sources) -> DataFrame:
+def fct_store_performance(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
     """Store the store mart: all-time sales and average order value per store."""
-    return _build_alone(spark, sources, STORE_PERFORMANCE)
+    return _build_alone(spark, sources, STORE_PERFORMANCE, schema)
 
 
-def fct_inventory_availability(spark: SparkSession, sources: Sources) -> DataFrame:
+def fct_inventory_availability(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
     """Store the inventory mart: every stock snapshot row, described and flagged as in stock or not."""
-    return _build_alone(spark, sources, INVENTORY_AVAILABILITY)
+    return _build_alone(spark, sources, INVENTORY_AVAILABILITY, schema)
 
 
-def fct_return_rates(spark: SparkSession, sources: Sources) -> DataFrame:
+def fct_return_rates(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
     """Store the return-rate mart: units returned over units sold per product."""
-    return _build_alone(spark, sources, RETURN_RATES)
+    return _build_alone(spark, sources, RETURN_RATES, schema)
 
 
-def _build_alone(spark: SparkSession, sources: Sources, mart: Mart) -> DataFrame:
-    return mart.publish(staging_schema(Feeds(spark, sources), mart.inputs))
+def _build_alone(spark: SparkSession, sources: Sources, mart: Mart, schema: str | None) -> DataFrame:
+    return mart.publish(publish_views(Feeds(spark, sources), mart.inputs, schema))

@@ -16,9 +16,8 @@ def loads_between(cutoffs: Sequence[str]) -> list[str]:
 
 
 def even_loads(rows: DataFrame, count: int) -> list[str]:
-    """Filters for ``count`` loads of about equal size. Rows that arrived together stay together."""
-    if count == 1:
-        return loads_between([])
-    shares = ", ".join(f"{step / count}D" for step in range(1, count))
-    (cutoffs,) = rows.selectExpr(f"CAST(percentile_approx(loaded_at, array({shares}), 100) AS array<string>)").first()
-    return loads_between(cutoffs or [])
+    """Filters for ``count`` consecutive loads that share out evenly the hours in which rows arrived."""
+    hours = rows.selectExpr("CAST(date(loaded_at) AS timestamp_ntz) + make_dt_interval(0, hour(loaded_at) + 1) AS ends")
+    shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
+    (ends,) = hours.distinct().selectExpr(f"CAST(percentile_approx(ends, array({shares})) AS array<string>)").first()
+    return loads_between(ends[:-1] if ends else [])

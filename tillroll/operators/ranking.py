@@ -46,5 +46,5 @@ def summarize_histogram(
     group = f"PARTITION BY {', '.join(keys)}"
     counted = f"sum(if({value} IS NULL, 0, frequency))"
     cumulative = derive(histogram, _upto=f"{counted} OVER ({group} ORDER BY {value})", _all=f"{counted} OVER ({group})")
-    cuts = {name: f"min({value}) FILTER (WHERE 100 * _upto >= {percent} * _all)" for name, percent in percentiles.items()}
+    cuts = {name: f"min({value}) FILTER (WHERE 100 * _upto >= {p} * _all)" for name, p in percentiles.items()}
     return summarize(cumulative, keys, **measures, **cuts)

@@ -24,7 +24,7 @@ def load_sources(spark: SparkSession, sources: Sources, schema: str | None = Non
     """Replace the eight raw tables of a schema with the sources, and return their :func:`control_totals`."""
     feeds = Feeds(spark, sources)
     warehouse = Warehouse.open(spark, schema)
-    concurrently(spark, lambda source: warehouse.replace_table(source.raw_name, feeds.raw(source)), SOURCES)
+    concurrently(spark, lambda source: feeds.load_into(warehouse, source), SOURCES)
     return control_totals(spark, warehouse)
 
 

@@ -29,7 +29,8 @@ marts AS (
     GROUP BY m.name
 ),
 mart_checks AS (
-    SELECT c.name, if(m.status = 'pass', c.status, 'skip') AS status FROM checks AS c JOIN marts AS m ON m.name = relation
+    SELECT c.name, if(m.status = 'pass', c.status, 'skip') AS status
+    FROM checks AS c JOIN marts AS m ON m.name = relation
 ),
 entries AS (
     SELECT DISTINCT relation AS name, 'source' AS kind, 'pass' AS status FROM checks WHERE relation LIKE 'raw%'

@@ -61,7 +61,10 @@ def audit_inventory_grain(spark: SparkSession, sources: Sources) -> DataFrame:
         on_hand=typed("quantity_on_hand"),
         reserved=typed("quantity_reserved"),
     )
-    varies = [f"(min({name}) IS DISTINCT FROM max({name}) OR count({name}) NOT IN (0, count(*)))" for name in ("on_hand", "reserved")]
+    varies = [
+        f"min({name}) IS DISTINCT FROM max({name}) OR count({name}) NOT IN (0, count(*))"
+        for name in ("on_hand", "reserved")
+    ]
     return summarize(
         rows,
         [*SHELF, "counted_on AS snapshot_date"],

@@ -137,7 +137,7 @@ def link_customer_accounts(spark: SparkSession, sources: Sources, placeholder_ab
             *(f"nullif(lower(trim({name})), '') AS {name}" for name in ("email", "first_name", "last_name", "city")),
         )
     )
-    parts = accounts.selectExpr("customer_id", "explode(array(array(email), array(first_name, last_name, city))) AS parts")
+    parts = derive(accounts, parts="explode(array(array(email), array(first_name, last_name, city)))")
     values = parts.where("array_compact(parts) = parts").selectExpr("customer_id", "to_json(parts) AS value")
     shared = summarize(values, ["value"], holders="count(*)", first_holder="min(customer_id)")
     # Tying each holder to the first one connects as much as all pairs would.

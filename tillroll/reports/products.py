@@ -21,7 +21,9 @@ def margin_after_returns(spark: SparkSession, sources: Sources) -> DataFrame:
     ``uncosted_lines`` says how many lines flatter the margin because their cost is not known.
     """
     feeds = Feeds(spark, sources)
-    sold = sold_lines(feeds).selectExpr("product_id", _SALES_MONTH, "net_amount", "quantity AS units", "true AS is_line")
+    sold = sold_lines(feeds).selectExpr(
+        "product_id", _SALES_MONTH, "net_amount", "quantity AS units", "true AS is_line"
+    )
     returned = current(feeds, RETURNS).selectExpr(
         "product_id", f"{month_of('return_date')} AS sales_month", "return_amount", "-quantity_returned AS units"
     )

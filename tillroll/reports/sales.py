@@ -93,10 +93,13 @@ def order_volume_anomalies(
         until=f"coalesce(lead(order_date) {in_order} - 1, {last})",
     )
     days = derive(spans, day="explode(sequence(unix_date(since), unix_date(until)))").selectExpr(
-        "brand_id", "date_from_unix_date(day) AS order_date", "if(day = unix_date(order_date), orders, 0) AS order_count"
+        "brand_id",
+        "date_from_unix_date(day) AS order_date",
+        "if(day = unix_date(order_date), orders, 0) AS order_count",
     )
     same_weekday = "PARTITION BY brand_id, weekday(order_date) ORDER BY order_date"
-    usual = derive(days, past=f"sort_array(collect_list(order_count) OVER ({same_weekday} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))")
+    eight_weeks = f"OVER ({same_weekday} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)"
+    usual = derive(days, past=f"sort_array(collect_list(order_count) {eight_weeks})")
     judged = derive(usual.where("size(past) = 8"), baseline="(past[3] + past[4]) / 2").drop("past")
     verdict = """CASE
         WHEN baseline < 5 THEN 'too_few'

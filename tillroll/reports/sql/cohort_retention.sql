@@ -1,6 +1,6 @@
 -- How many of each month's new buyers order in each later month.
 WITH placed AS (
-    SELECT customer_id, order_date, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
     FROM live_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ),
 sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY ALL)

@@ -107,7 +107,7 @@ def stock_at_sale(spark: SparkSession, sources: Sources, max_age_days: int = 14)
 
 
 def sell_through(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Between each two counts of a store's product: the units sold, their share of the stock, and what must have come in.
+    """Between each two counts of a store's product: units sold, their share of the stock, and what must have come in.
 
     Negative ``implied_receipts`` are a loss that sales do not explain. Counts without a quantity on
     hand are passed over.
@@ -184,7 +184,7 @@ def estimate_lost_sales(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def _between_counts(feeds: Feeds, quantity: str) -> DataFrame:
-    """For each two successive counts that give ``quantity``: both values, and the sales after the first up to the second."""
+    """For each two successive counts that give ``quantity``: both values, and the sales in between."""
     in_order = f"OVER ({_PER_SHELF} ORDER BY day)"
     running = derive(
         _timeline(feeds),

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.model import LANDED_LINES, LANDED_LINES_DDL, Source
 from tillroll.sources.csv_files import read_csv
-from tillroll.sources.folders import absolute, exists
+from tillroll.sources.deliveries import read_delivery_folder
+from tillroll.sources.folders import absolute, exists, materialize
 from tillroll.sources.warehouse import Warehouse
 
 Sources = str | os.PathLike | Warehouse | Mapping[str, DataFrame]
@@ -19,7 +20,8 @@ class Feeds:
     ``sources`` is one of:
 
     * a folder that holds, for each source, ``raw_orders.parquet``, ``raw_orders/`` (Parquet),
-      ``orders.csv`` or ``raw_orders.csv``, be it one file or a folder of files;
+      ``orders.csv`` or ``raw_orders.csv``, be it one file or a folder of files; files that wait
+      to be loaded lie in ``deliveries/``, or line by line in ``landed_lines.parquet``;
     * a :class:`Warehouse` that holds the raw tables;
     * a mapping from raw table name to DataFrame.
     """
@@ -40,16 +42,27 @@ class Feeds:
         """The lines of the delivered files that wait to be loaded."""
         if self._folder is None:
             return self._sources[LANDED_LINES]
-        path = self._find(LANDED_LINES) or f"{self._folder}/{LANDED_LINES}.parquet"
-        return self.spark.read.schema(LANDED_LINES_DDL).parquet(path)
+        if path := self._find(f"{LANDED_LINES}.parquet", LANDED_LINES):
+            return self.spark.read.schema(LANDED_LINES_DDL).parquet(path)
+        if path := self._find("deliveries"):
+            return materialize(read_delivery_folder(self.spark, path))
+        raise FileNotFoundError(f"{self._folder} holds neither {LANDED_LINES}.parquet nor deliveries")
 
-    def publish(self, source: Source, warehouse: Warehouse) -> None:
-        """Make a raw table known in a new schema: by reference if it is Parquet, else as a copy."""
-        if path := self._parquet_path(source):
-            warehouse.link_table(source.raw_name, source.raw_ddl, path)
-        else:
+    def load_into(self, warehouse: Warehouse, source: Source) -> None:
+        """Replace a schema's raw table with this one, unless this one is that very table."""
+        if not (isinstance(self._sources, Warehouse) and self._sources.name.lower() == warehouse.name.lower()):
             warehouse.replace_table(source.raw_name, self.raw(source))
 
+    def link_into(self, warehouse: Warehouse, source: Source) -> None:
+        """Make a raw table known in a new schema, without a copy wherever a catalog can point at it."""
+        name = source.raw_name
+        if isinstance(self._sources, Warehouse):
+            warehouse.replace_view(name, f"SELECT * FROM {self._sources.qualified(name)}")
+        elif path := self._parquet_path(source):
+            warehouse.link_table(name, source.raw_ddl, path)
+        else:
+            self.load_into(warehouse, source)
+
     def _open(self, source: Source) -> DataFrame:
         if self._folder is None:
             return self._sources[source.raw_name]

@@ -53,6 +53,21 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in file_system.listStatus(location)}
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a new path, which must be free."""
+    file_system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Cannot move {path} to {target}.")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet to a path that must be new, and return them as stored."""
     rows.write.parquet(path)

@@ -6,13 +6,14 @@ WITH layouts (source_name, column_list) AS (VALUES
     ('customers', 'customer_id brand_id first_name last_name email city province loyalty_tier signup_date'),
     ('orders', 'order_id customer_id store_id channel order_date order_status'),
     ('order_items', 'order_item_id order_id product_id quantity unit_price discount_amount'),
-    ('returns', 'return_id order_id order_item_id product_id return_date quantity_returned return_amount return_reason'),
+    ('returns',
+        'return_id order_id order_item_id product_id return_date quantity_returned return_amount return_reason'),
     ('inventory', 'inventory_id store_id product_id quantity_on_hand quantity_reserved snapshot_date')
 ),
 cleaned AS (
     SELECT
         *,
-        regexp_replace(if(line_no = 1 AND starts_with(line_text, chr(65279)), line_text[2:], line_text), '\r$', '') AS text
+        regexp_replace(if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text), '\r$', '') AS text
     FROM landed_lines
 ),
 split AS (

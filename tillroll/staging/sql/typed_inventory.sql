@@ -5,7 +5,8 @@ WITH stock AS (SELECT
          THEN try_cast(trim(r.quantity_on_hand, ' ') AS BIGINT) END AS quantity_on_hand,
     CASE WHEN regexp_full_match(r.quantity_reserved, ' *[+-]?[0-9]{1,18} *')
          THEN try_cast(trim(r.quantity_reserved, ' ') AS BIGINT) END AS quantity_reserved,
-    CASE WHEN regexp_full_match(r.snapshot_date, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *') AND trim(r.snapshot_date, ' ') >= '0001'
+    CASE WHEN regexp_full_match(r.snapshot_date, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *')
+          AND trim(r.snapshot_date, ' ') >= '0001'
          THEN try_cast(trim(r.snapshot_date, ' ') AS DATE) END AS snapshot_date,
     r AS delivered,
     row_number() OVER (

@@ -6,7 +6,8 @@ WITH lines AS (SELECT
     CASE WHEN regexp_full_match(r.unit_price, ' *[+-]?[0-9]+([.][0-9]+)? *')
          THEN try_cast(try_cast(trim(r.unit_price, ' ') AS DECIMAL(38, 2)) AS DECIMAL(10, 2)) END AS unit_price,
     CASE WHEN regexp_full_match(r.discount_amount, ' *[+-]?[0-9]+([.][0-9]+)? *')
-         THEN try_cast(try_cast(trim(r.discount_amount, ' ') AS DECIMAL(38, 2)) AS DECIMAL(10, 2)) END AS discount_amount,
+         THEN try_cast(try_cast(trim(r.discount_amount, ' ') AS DECIMAL(38, 2)) AS DECIMAL(10, 2))
+    END AS discount_amount,
     r AS delivered,
     order_item_id IS NOT NULL AND 1 = row_number() OVER (
         PARTITION BY order_item_id

@@ -42,60 +42,63 @@ def publish_view(warehouse: Warehouse, source: Source, strict: bool = False) ->
     return warehouse.replace_view(source.view_name, query)
 
 
-def staging_schema(feeds: Feeds, sources: Iterable[Source], strict: bool = False) -> Warehouse:
-    """A new schema with the given sources' raw tables and a staging view over each."""
-    warehouse = Warehouse.open(feeds.spark)
+def publish_views(feeds: Feeds, sources: Iterable[Source], schema: str | None, strict: bool = False) -> Warehouse:
+    """Load the sources into a schema and publish a view over each. A scratch schema only points at them."""
+    warehouse = Warehouse.open(feeds.spark, schema)
+    provide = feeds.load_into if schema else feeds.link_into
 
     def publish(source: Source) -> None:
-        feeds.publish(source, warehouse)
+        provide(warehouse, source)
         publish_view(warehouse, source, strict)
 
     concurrently(feeds.spark, publish, sources)
     return warehouse
 
 
-def stg_brands(spark: SparkSession, sources: Sources) -> DataFrame:
+def stg_brands(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
     """Publish the view of the brand master."""
-    return _single_view(spark, sources, BRANDS, strict=False)
+    return _single_view(spark, sources, BRANDS, schema, strict=False)
 
 
-def stg_stores(spark: SparkSession, sources: Sources, strict: bool = False) -> DataFrame:
+def stg_stores(spark: SparkSession, sources: Sources, schema: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the view of physical and online stores, with their opening dates."""
-    return _single_view(spark, sources, STORES, strict)
+    return _single_view(spark, sources, STORES, schema, strict)
 
 
-def stg_products(spark: SparkSession, sources: Sources, strict: bool = False) -> DataFrame:
+def stg_products(spark: SparkSession, sources: Sources, schema: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the view of the catalogue, with exact prices and costs."""
-    return _single_view(spark, sources, PRODUCTS, strict)
+    return _single_view(spark, sources, PRODUCTS, schema, strict)
 
 
-def stg_customers(spark: SparkSession, sources: Sources, strict: bool = False) -> DataFrame:
+def stg_customers(spark: SparkSession, sources: Sources, schema: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the view of customer accounts, with their tiers and sign-up dates."""
-    return _single_view(spark, sources, CUSTOMERS, strict)
+    return _single_view(spark, sources, CUSTOMERS, schema, strict)
 
 
-def stg_orders(spark: SparkSession, sources: Sources, strict: bool = False) -> DataFrame:
+def stg_orders(spark: SparkSession, sources: Sources, schema: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the view of order headers from all channels, cancelled ones included."""
-    return _single_view(spark, sources, ORDERS, strict)
+    return _single_view(spark, sources, ORDERS, schema, strict)
 
 
-def stg_order_items(spark: SparkSession, sources: Sources, strict: bool = False) -> DataFrame:
+def stg_order_items(
+    spark: SparkSession, sources: Sources, schema: str | None = None, strict: bool = False
+) -> DataFrame:
     """Publish the view of order lines, with exact gross and net amounts."""
-    return _single_view(spark, sources, ORDER_ITEMS, strict)
+    return _single_view(spark, sources, ORDER_ITEMS, schema, strict)
 
 
-def stg_returns(spark: SparkSession, sources: Sources, strict: bool = False) -> DataFrame:
+def stg_returns(spark: SparkSession, sources: Sources, schema: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the view of returns and their refunds."""
-    return _single_view(spark, sources, RETURNS, strict)
+    return _single_view(spark, sources, RETURNS, schema, strict)
 
 
-def stg_inventory(spark: SparkSession, sources: Sources, strict: bool = False) -> DataFrame:
+def stg_inventory(spark: SparkSession, sources: Sources, schema: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the view of stock snapshots, with the quantity that is free to sell."""
-    return _single_view(spark, sources, INVENTORY, strict)
+    return _single_view(spark, sources, INVENTORY, schema, strict)
 
 
-def _single_view(spark: SparkSession, sources: Sources, source: Source, strict: bool) -> DataFrame:
-    return staging_schema(Feeds(spark, sources), [source], strict)[source.view_name]
+def _single_view(spark: SparkSession, sources: Sources, source: Source, schema: str | None, strict: bool) -> DataFrame:
+    return publish_views(Feeds(spark, sources), [source], schema, strict)[source.view_name]
 
 
 def _typed_columns(source: Source) -> list[str]:

@@ -1,5 +1,7 @@
 """Loading CSV deliveries continuously, each exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import concurrently
@@ -52,9 +54,9 @@ class LiveDeliveries(StreamJob):
     def _log(self, name: str, ddl: str) -> PartitionedLog:
         return PartitionedLog(self.spark, f"{self.folder}/{name}", ddl, by_month("loaded_at"))
 
-    def _backfill_parts(self, history: tuple[DataFrame, ...], batches: int) -> list[str]:
-        """Deal by file and not by time, so that every file stays whole."""
-        return [f"pmod(xxhash64(file_name), {batches}) = {part}" for part in range(batches)]
+    def _backfill_part(self, history: Sequence[DataFrame], batches: int) -> str:
+        """Cut by file and not by time, so that every file stays whole."""
+        return f"pmod(xxhash64(file_name), {batches})"
 
 
 def stream_landed_files(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: the inbox, the checkpoint, and backfilling from stored history."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -10,18 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.concurrency import concurrently
 from tillroll.operators.arrivals import even_loads
-from tillroll.operators.frames import stack, summarize
+from tillroll.operators.frames import derive, stack, summarize
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import exists, new_folder, pinned
+from tillroll.sources.folders import exists, make_folder, move, new_folder, pinned
 from tillroll.sources.partitioned import IDS_PER_BLOCK
 
-# State goes to RocksDB, where it may outgrow the heap, and a commit uploads only what changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -65,19 +60,20 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Start the job. It looks for new files ``every`` so often, or else stops once it has caught up."""
-        limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-        streams = [
-            self.spark.readStream.schema(ddl).options(**limits).parquet(f"{inbox}/{name}")
-            for name, ddl in self.inputs.items()
-        ]
         writer = (
-            self.prepare(*streams)
+            self.prepare(*(self._read(inbox, name, max_batch_bytes) for name in self.inputs))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_pinned)
         )
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        # In RocksDB the state may outgrow the heap. A changelog makes commits cheap but must be
+        # replayed at each start, so it suits only a job that keeps running.
+        state_settings = {
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(bool(every)).lower(),
+        }
+        with _default_settings(self.spark, state_settings):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:
@@ -87,27 +83,47 @@ class StreamJob(ABC):
     def backfill(self, *history: DataFrame, batches: int = 3) -> DataFrame:
         """Feed stored tables, one per input, through the job in order of arrival, and return its result.
 
-        The history is dealt into ``<folder>/inbox`` in ``batches`` parts, and the job is resumed from
-        its checkpoint for each. Afterwards it can go on from that inbox.
+        The history is cut into ``batches`` parts. They land in ``<folder>/inbox`` one by one, and the
+        job resumes from its checkpoint for each. Called again with the same folder, a backfill goes on
+        with the parts that have not landed. Newer rows belong in the inbox.
         """
-        inbox = f"{self.folder}/inbox"
-        if exists(self.spark, inbox) or exists(self.spark, self.checkpoint):
-            raise FileExistsError(f"{self.folder} has been fed before; a second backfill would count rows twice.")
-        tables = dict(zip(self.inputs, history, strict=True))
-        for arrived in self._backfill_parts(history, batches):
-            parts = {f"{inbox}/{name}": table.where(arrived) for name, table in tables.items()}
-            concurrently(self.spark, lambda part: part[1].write.mode("append").parquet(part[0]), parts.items())
+        inbox, backlog = f"{self.folder}/inbox", f"{self.folder}/backlog"
+        if not exists(self.spark, inbox):
+            self._cut_into_parts(history, batches, backlog)
+        for part in range(batches):
+            for name in self.inputs:
+                if exists(self.spark, f"{backlog}/{name}/part={part}"):
+                    move(self.spark, f"{backlog}/{name}/part={part}", f"{inbox}/{name}/backfill_{part}")
             self.catch_up(inbox)
         return self.result()
 
+    def _read(self, inbox: str, name: str, max_batch_bytes: int | None) -> DataFrame:
+        make_folder(self.spark, f"{inbox}/{name}")
+        reader = self.spark.readStream.schema(self.inputs[name]).option("recursiveFileLookup", True)
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(f"{inbox}/{name}")
+
     def _lookups(self) -> Feeds:
         """The complete tables as they are now. They are opened anew for each batch."""
         if self.tables is None:
             raise ValueError(f"{type(self).__name__} needs the tables in which it looks things up.")
         return Feeds(self.spark, self.tables)
 
-    def _backfill_parts(self, history: tuple[DataFrame, ...], batches: int) -> list[str]:
-        return even_loads(stack(table.select("loaded_at") for table in history), batches)
+    def _cut_into_parts(self, history: Sequence[DataFrame], batches: int, backlog: str) -> None:
+        tables = dict(zip(self.inputs, history, strict=True))
+        part = self._backfill_part(history, batches)
+
+        def cut(name: str) -> None:
+            writer = derive(tables[name], part=part).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("part").parquet(f"{backlog}/{name}")
+
+        concurrently(self.spark, cut, tables)
+
+    def _backfill_part(self, history: Sequence[DataFrame], batches: int) -> str:
+        """The number of the part to which a row of the history belongs."""
+        loads = even_loads(stack(table.select("loaded_at") for table in history), batches)
+        return f"CASE {' '.join(f'WHEN {load} THEN {part}' for part, load in enumerate(loads))} END"
 
     def _apply_pinned(self, batch: DataFrame, batch_id: int) -> None:
         """Evaluate the batch once, and work on it in the caller's session, where adaptive execution is on."""

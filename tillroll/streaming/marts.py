@@ -1,13 +1,14 @@
 """The daily sales and return-rate marts, kept live. At any time they equal the batch marts of what has arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.marts import facts
 from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, STORES
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup, near_ids
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import pinned
+from tillroll.sources.folders import exists, pinned
 from tillroll.sources.partitioned import PartitionedTable, by_id_block, by_month
 from tillroll.staging.current import SALES_MEASURES, order_totals
 from tillroll.staging.views import stage, staged
@@ -65,6 +66,15 @@ class LiveReturnRates(StreamJob):
         by_product = by_id_block("product_id", self.ids_per_block)
         return PartitionedTable(self.spark, f"{self.folder}/return_rates", _RETURN_RATES_DDL, by_product)
 
+    def start(self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
+        """Start the job. Its first start lists every product, with nothing sold or returned yet."""
+        if not exists(self.spark, self.checkpoint):
+            feeds = self._lookups()
+            catalogue = staged(feeds, PRODUCTS).join(staged(feeds, BRANDS), "brand_id")
+            unmoved = facts.present_return_rates(derive(catalogue, **dict.fromkeys(facts.PRODUCT_MEASURES, "0L")))
+            self.table.replace(derive(unmoved, batch_id="-1L"))
+        return super().start(inbox, every, max_batch_bytes)
+
     def prepare(self, lines: DataFrame, returns: DataFrame) -> DataFrame:
         sold = stage(lines, ORDER_ITEMS).select("product_id", "order_id", "quantity", "net_amount")
         returned = stage(returns, RETURNS).select("product_id", "quantity_returned", "return_amount")
@@ -74,10 +84,6 @@ class LiveReturnRates(StreamJob):
         feeds = self._lookups()
         lines, returns = batch.where("NOT is_return"), batch.where("is_return")
         orders = near_ids(staged(feeds, ORDERS), lines, "order_id")
-        if batch_id == 0:
-            mart = facts.return_rates(lines, orders, returns, staged(feeds, PRODUCTS), staged(feeds, BRANDS))
-            self.table.replace(derive(mart, batch_id="0L"))
-            return
         with pinned(self.spark, facts.product_movements(lines, orders, returns)) as changes:
             self.table.merge_once(changes, _add_movements, batch_id)
 

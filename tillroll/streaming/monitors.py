@@ -7,7 +7,7 @@ from tillroll.model import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillroll.operators.frames import derive, repeat_rows, stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import pinned
+from tillroll.sources.folders import names_in, pinned
 from tillroll.sources.partitioned import PartitionedLog, PartitionedTable, by_month, by_year
 from tillroll.staging.views import stage
 from tillroll.streaming.job import IS_NEW_KEY, StreamJob, with_key_tallies
@@ -50,7 +50,7 @@ class LineQuality(StreamJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         findings = ["date(loaded_at) AS load_date", f"{has_unreadable_value(ORDER_ITEMS)} AS is_unreadable"]
         judged = stage(lines, ORDER_ITEMS, keep=findings).selectExpr(
-            "order_item_id", "product_id", "load_date", "is_unreadable", "coalesce(net_amount < 0, false) AS is_negative"
+            "order_item_id", "product_id", "load_date", "is_unreadable", "(net_amount < 0) IS TRUE AS is_negative"
         )
         return with_key_tallies(judged, "order_item_id")
 
@@ -101,8 +101,10 @@ class UnmatchedLines(StreamJob):
 
     def close(self) -> None:
         """When both feeds have ended for good, judge the lines that are still waiting."""
-        waiting = self.spark.read.format("statestore").load(self.checkpoint).selectExpr("key.*", "value.count AS copies")
-        with pinned(self.spark, waiting) as lines:
+        if not names_in(self.spark, f"{self.checkpoint}/commits"):
+            return
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        with pinned(self.spark, state.selectExpr("key.*", "value.count AS copies")) as lines:
             self.alerts.append(self._unmatched(lines), "closing")
 
     def result(self) -> DataFrame:
