@@ -8,7 +8,8 @@ from tillroll.marts import reconciliation, tables
 from tillroll.plans import build, loading
 from tillroll.quality import audits, consistency, lateness, quarantine, suites
 from tillroll.reports import baskets, customers, products, sales, stock
-from tillroll.staging import views
+from tillroll.sources.warehouse import Warehouse
+from tillroll.staging import snapshot, views
 from tillroll.streaming import deliveries, latest, marts, monitors
 
 # Jobs of one or a few Spark actions, which are tried on every data set.
@@ -96,6 +97,14 @@ def test_long_job_matches_its_sql(spark, messy, job):
     assert_matches_sql(job(spark, messy), messy, LONG_JOBS[job])
 
 
+def test_reports_read_a_snapshot_instead_of_the_raw_tables_and_give_the_same(spark, messy, schema):
+    assert_matches_sql(snapshot.snapshot_current_rows(spark, messy, schema), messy, "snapshot_sizes")
+    for report in (sales.daily_sales_trend, products.margin_after_returns, stock.sell_through):
+        result = report(spark, Warehouse(spark, schema))
+        assert all("/snapshot_" in file for file in result.inputFiles())
+        assert_matches_sql(result, messy, report.__name__)
+
+
 def test_the_messy_tables_give_every_statement_something_to_find(messy):
     names = [*(query.__name__ for query in QUERIES), *LONG_JOBS.values()]
     assert [name for name in names if not sql_result(messy, name)[1]] == []

@@ -62,8 +62,8 @@ def test_order_files_can_be_merged_in_any_order_and_twice(spark, tmp_path):
     # The short line is made up to be rejected.
     early = judged("early.csv", "001,1,10,store,2025-01-01,returned", "2,1,10,store,2025-01-01,returned", "3,1", day=1)
     late = judged("late.csv", "1,,10,store,2025-01-01,cancelled", day=2)
-    book = OrderBook(spark, str(tmp_path), ids_per_block=10)
-    book.seed(raw(spark, ORDERS, *(f"{n},1,10,store,2025-01-01,completed" for n in (1, 2, 50)), day=1))
+    book = OrderBook(spark, str(tmp_path))
+    book.seed(raw(spark, ORDERS, *(f"{n},1,10,store,2025-01-01,completed" for n in (1, 2, 10**12)), day=1))
     before = data_files(tmp_path / "orders")
     for delivery in (late, early, early):
         book.merge(delivery)
@@ -71,10 +71,11 @@ def test_order_files_can_be_merged_in_any_order_and_twice(spark, tmp_path):
     assert rows_of(book.read().select("order_id", "customer_id", "order_status", "source_file")) == [
         (1, None, "cancelled", "late.csv"),
         (2, 1, "returned", "early.csv"),
-        (50, 1, "completed", None),
+        (10**12, 1, "completed", None),
     ]
     assert rows_of(book.rejected.read().select("file_name", "line_no", "reason")) == [("early.csv", 4, "malformed")]
-    assert {path.parent.name for path in before & data_files(tmp_path / "orders")} == {"block_of_10=5"}
+    (untouched,) = before & data_files(tmp_path / "orders")
+    assert spark.read.parquet(f"{tmp_path}/orders/{untouched}").first().order_id == 10**12
 
 
 def test_a_late_version_splits_the_period_that_it_falls_into(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from tests.compare import data_files, relation_types, rows_of
 from tillroll.operators.frames import stack, summarize
 from tillroll.sources.folders import exists, pinned, shared_folder
-from tillroll.sources.partitioned import PartitionedLog, PartitionedTable, by_id_block
+from tillroll.sources.partitioned import ByIdBlock, PartitionedLog, PartitionedTable
 from tillroll.sources.records import Journal
 from tillroll.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def test_a_name_cannot_smuggle_sql(spark):
 
 
 def test_a_partitioned_table_rewrites_only_what_a_change_touches(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "id bigint", by_id_block("id", 10))
+    table = PartitionedTable(spark, str(tmp_path), "id bigint", ByIdBlock("id", min_width=10))
     table.replace(spark.range(30))
     before = data_files(tmp_path)
 
@@ -61,12 +61,31 @@ def test_a_partitioned_table_rewrites_only_what_a_change_touches(spark, tmp_path
 
     table.replace(spark.range(0), partitions=[0])
     assert table.read().count() == 2
-    with pytest.raises(ValueError, match="not partitioned by block_of_20"):
-        PartitionedTable(spark, str(tmp_path), "id bigint", by_id_block("id", 20)).read()
+
+
+def test_scattered_ids_make_few_partitions_and_a_table_keeps_its_first_layout(spark, tmp_path):
+    ids = spark.range(1000).selectExpr("xxhash64(id) AS id")
+    for changes in (ids, ids.limit(1)):
+        table = PartitionedTable(spark, str(tmp_path), "id bigint", ByIdBlock("id"))
+        table.merge(changes, lambda stored, new: stack([stored, new]).distinct())
+    assert table.read().count() == 1000
+    assert 1 < len(table.partitions()) < 8
+
+
+def test_a_partition_that_a_killed_writer_left_staged_is_not_lost(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint", ByIdBlock("id", min_width=10))
+    table.replace(spark.range(25))
+    staging = tmp_path / ".spark-staging-killed"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (tmp_path / "block_of_10=2").rename(staging / "block_of_10=2")
+
+    table.merge(spark.range(25, 26), lambda stored, new: stack([stored, new]).distinct())
+    assert table.read().count() == 26
 
 
 def test_a_half_stored_batch_is_completed_and_not_doubled(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "id bigint, n bigint, batch_id bigint", by_id_block("id", 2))
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, n bigint, batch_id bigint", ByIdBlock("id", min_width=2))
     batch = spark.range(4).selectExpr("id", "1L AS n")
 
     def add(stored, changes):
@@ -78,7 +97,7 @@ def test_a_half_stored_batch_is_completed_and_not_doubled(spark, tmp_path):
 
 
 def test_a_log_takes_each_batch_once(spark, tmp_path):
-    log = PartitionedLog(spark, str(tmp_path), "id bigint", by_id_block("id", 2))
+    log = PartitionedLog(spark, str(tmp_path), "id bigint", ByIdBlock("id", min_width=2))
     for batch in (0, 1, 1):
         log.append(spark.range(3), batch)
     assert log.read().count() == 6

@@ -72,7 +72,7 @@ class DailySalesRefresh:
         ):
             months = self._sales.partitions_of(stage(headers, ORDERS))
             restated = self._sold_orders(headers, rows_with_ids(all_lines, held, "order_item_id"))
-            untouched = self._sales.read(months).join(touched, "order_id", "left_anti")
+            untouched = self._sales.read_for_update(months).join(touched, "order_id", "left_anti")
             self._sales.replace(stack([untouched, restated]), months)
         return months
 

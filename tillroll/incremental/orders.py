@@ -9,7 +9,7 @@ from tillroll.operators.versions import newest
 from tillroll.sources.deliveries import REJECTED_LINES_DDL, judge_lines, loaded_rows, rejected_lines
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import new_folder, pinned
-from tillroll.sources.partitioned import IDS_PER_BLOCK, PartitionedTable, by_id_block, by_month
+from tillroll.sources.partitioned import ByIdBlock, PartitionedTable, by_month
 from tillroll.sources.records import Journal
 from tillroll.staging.views import stage
 
@@ -24,8 +24,8 @@ _PRECEDENCE = ("loaded_at", "source_file", "source_line", *ORDERS.columns)
 class OrderBook:
     """One row per order in ``<folder>/orders``. Rows remember their origin, so files may merge in any order."""
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_block: int = IDS_PER_BLOCK) -> None:
-        self.orders = PartitionedTable(spark, f"{folder}/orders", _ORDERS_DDL, by_id_block("order_id", ids_per_block))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.orders = PartitionedTable(spark, f"{folder}/orders", _ORDERS_DDL, ByIdBlock("order_id"))
         self.rejected = PartitionedTable(spark, f"{folder}/rejected_lines", REJECTED_LINES_DDL, by_month("loaded_at"))
         self._journal = Journal(spark, f"{folder}/journal")
 

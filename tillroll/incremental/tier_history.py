@@ -12,7 +12,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.versions import newest
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import new_folder
-from tillroll.sources.partitioned import IDS_PER_BLOCK, PartitionedLog, PartitionedTable, by_id_block
+from tillroll.sources.partitioned import ByIdBlock, PartitionedLog, PartitionedTable
 from tillroll.sources.records import Journal
 
 _HISTORY_DDL = """
@@ -28,8 +28,8 @@ class TierHistory:
     split a period, and what follows then depends on versions that changed nothing at their time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_block: int = IDS_PER_BLOCK) -> None:
-        by_customer = by_id_block("customer_id", ids_per_block)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        by_customer = ByIdBlock("customer_id")
         self.table = PartitionedTable(spark, f"{folder}/tier_history", _HISTORY_DDL, by_customer)
         self.journal = Journal(spark, f"{folder}/journal")
         self._versions = PartitionedLog(spark, f"{folder}/versions", CUSTOMERS.raw_ddl, by_customer)
@@ -40,10 +40,11 @@ class TierHistory:
 
     def _apply(self, load: str, customers: DataFrame) -> None:
         self._versions.append(customers, load)
-        blocks = self.table.partitions_of(customers)
         touched = customers.select("customer_id").distinct()
-        restated = tier_periods(lookup(self._versions.read(blocks), touched, "customer_id", "left_semi"))
-        self.table.replace(stack([lookup(self.table.read(blocks), touched, "customer_id", "left_anti"), restated]))
+        versions = self._versions.read(self._versions.partitions_of(customers))
+        periods = self.table.read_for_update(self.table.partitions_of(customers))
+        restated = tier_periods(lookup(versions, touched, "customer_id", "left_semi"))
+        self.table.replace(stack([lookup(periods, touched, "customer_id", "left_anti"), restated]))
 
 
 def customer_tier_history(

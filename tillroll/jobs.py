@@ -6,7 +6,7 @@ from tillroll.marts import reconciliation, tables
 from tillroll.plans import build, loading, release, trial
 from tillroll.quality import audits, consistency, lateness, profile, quarantine, suites
 from tillroll.reports import baskets, customers, products, sales, stock
-from tillroll.staging import views
+from tillroll.staging import snapshot, views
 from tillroll.streaming import deliveries, latest, marts, monitors
 
 JOBS = (
@@ -29,6 +29,7 @@ JOBS = (
     views.stg_order_items,
     views.stg_returns,
     views.stg_inventory,
+    snapshot.snapshot_current_rows,
     tables.fct_daily_sales,
     tables.fct_store_performance,
     tables.fct_inventory_availability,

@@ -8,7 +8,9 @@ from tillroll.operators.frames import stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.sources.folders import materialize
 
-# The iterations of one job share a single shuffle of the links.
+# Up to this many scores, of 16 bytes each, travel to the links, which then are never shuffled.
+_MAX_BROADCAST_NODES = 2_000_000
+# Beyond that, the iterations of one job share a single shuffle of the links.
 _ITERATIONS_PER_JOB = 4
 
 
@@ -49,7 +51,8 @@ def page_rank(
     any two items of a basket. Those links are never listed. Members pay into their basket's pot, and
     each receives the whole pot less its own payment.
     """
-    even_share = 1 / max(nodes.count(), 1)
+    node_count = nodes.count()
+    even_share = 1 / max(node_count, 1)
     to_pot = cliques.selectExpr("item", "basket", "1L AS weight")
     own_payment = cliques.selectExpr("item", "item AS other", "-1L AS weight")
     weighted = lookup(stack([links, to_pot, own_payment]), nodes, "item")
@@ -57,6 +60,8 @@ def page_rank(
 
     scores = nodes.selectExpr("item", f"{even_share}D AS score")
     for iteration in range(1, iterations + 1):
+        if node_count <= _MAX_BROADCAST_NODES:
+            scores = scores.hint("broadcast")
         paid = summarize(lookup(payments, scores, "item"), ["other", "basket"], amount="sum(score * share)")
         scores = summarize(
             paid.join(cliques, "basket", "left"),

@@ -48,6 +48,10 @@ class Feeds:
             return materialize(read_delivery_folder(self.spark, path))
         raise FileNotFoundError(f"{self._folder} holds neither {LANDED_LINES}.parquet nor deliveries")
 
+    def stored(self, name: str) -> DataFrame | None:
+        """A further table of the schema or mapping that holds the raw ones, if there is one of that name."""
+        return self._sources[name] if self._folder is None and name in self._sources else None
+
     def load_into(self, warehouse: Warehouse, source: Source) -> None:
         """Replace a schema's raw table with this one, unless this one is that very table."""
         if not (isinstance(self._sources, Warehouse) and self._sources.name.lower() == warehouse.name.lower()):

@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.text import literal
 from tillroll.operators.frames import derive
-from tillroll.sources.folders import names_in
+from tillroll.sources.folders import exists, move, names_in
 
-IDS_PER_BLOCK = 2**20
-_MAX_ID_PARTITIONS = 4096
+_ROWS_PER_BLOCK = 2**20
+_MAX_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -34,54 +34,75 @@ def by_year(moment: str) -> Partitioning:
 
 
 def by_month(date: str) -> Partitioning:
-    """One partition per month, such as ``month=202501``, and ``month=0`` for rows without a date."""
-    return Partitioning("month", f"coalesce(year({date}) * 100 + month({date}), 0)")
+    """One partition per month, such as ``month=202501``. Missing and implausible dates share ``month=0``."""
+    return Partitioning("month", f"if(year({date}) BETWEEN 2000 AND 2099, year({date}) * 100 + month({date}), 0)")
 
 
-def by_id_block(column: str, ids_per_block: int = IDS_PER_BLOCK) -> Partitioning:
+@dataclass(frozen=True)
+class ByIdBlock:
     """Neighbouring ids share a partition, so that a batch of recent ids touches few of them.
 
-    The blocks wrap around, which bounds the number of partitions however the ids are scattered.
-    Choose a block so large that the ids of the table's lifetime fill a few thousand at most.
+    The width of a block is chosen from a table's first rows, and is kept in the name of the
+    partition column. Blocks wrap around, which bounds the partitions however the table grows.
     """
-    block = f"coalesce({column}, 0) DIV {ids_per_block}"
-    return Partitioning(f"block_of_{ids_per_block}", f"int(pmod({block}, {_MAX_ID_PARTITIONS}))")
+
+    id_column: str
+    min_width: int = _ROWS_PER_BLOCK
+
+    def resolve(self, stored_column: str | None, rows: DataFrame) -> Partitioning:
+        """The partitioning of the stored table or, for a new one, a partitioning that suits the rows."""
+        width = int(stored_column.removeprefix("block_of_")) if stored_column else self._width_for(rows)
+        return Partitioning(f"block_of_{width}", f"int(pmod(coalesce({self.id_column}, 0) DIV {width}, {_MAX_BLOCKS}))")
+
+    def _width_for(self, rows: DataFrame) -> int:
+        """Stray ids at either end are ignored, and half of the blocks are left for growth."""
+        bulk = f"percentile_approx({self.id_column}, array(0.01, 0.99), 500)"
+        count, ends = rows.selectExpr("count(*)", bulk).first()
+        low, high = ends or (0, 0)
+        blocks = min(count // _ROWS_PER_BLOCK + 4, _MAX_BLOCKS // 2)
+        return max((high - low) // blocks, self.min_width)
 
 
 class _PartitionedFolder:
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partitioning: Partitioning) -> None:
+    def __init__(self, spark: SparkSession, path: str, ddl: str, layout: Partitioning | ByIdBlock) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(ddl)
-        self.partitioning = partitioning
+        self._layout = layout
 
     def partitions(self) -> set[int]:
         """The partitions that have been written."""
-        folders = [name.split("=", 1) for name in names_in(self.spark, self.path) if "=" in name]
-        if any(column != self.partitioning.column for column, _ in folders):
-            raise ValueError(f"{self.path} is not partitioned by {self.partitioning.column}.")
-        return {int(value) for _, value in folders}
+        return set(self._folders())
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions to which the rows belong. The partitioning bounds their number."""
-        return {partition for (partition,) in rows.selectExpr(self.partitioning.expression).distinct().collect()}
+        found = rows.selectExpr(self._partitioning(rows).expression).distinct()
+        return {partition for (partition,) in found.collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones. Other partitions are not even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        folders = [f"{self.path}/{self.partitioning.column}={partition}" for partition in sorted(wanted)]
+        wanted = [name for number, name in self._folders().items() if partitions is None or number in partitions]
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(wanted)))
+
+    def _folders(self) -> dict[int, str]:
+        return {int(name.split("=")[1]): name for name in names_in(self.spark, self.path) if "=" in name}
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each partition files of a good size, and a large partition several writers."""
-        column = self.partitioning.column
-        return derive(rows.to(self.schema), **{column: self.partitioning.expression}).hint("rebalance", column)
+    def _partitioning(self, rows: DataFrame) -> Partitioning:
+        if isinstance(self._layout, ByIdBlock):
+            stored_column = next((name.split("=")[0] for name in self._folders().values()), None)
+            self._layout = self._layout.resolve(stored_column, rows)
+        return self._layout
 
-    def _overwrite(self, rows: DataFrame, *nested: str) -> None:
+    def _arrange(self, rows: DataFrame) -> tuple[DataFrame, str]:
+        """The rows as they are stored, and their partition column. Rebalancing gives files of a good size."""
+        partitioning = self._partitioning(rows)
+        placed = derive(rows.to(self.schema), **{partitioning.column: partitioning.expression})
+        return placed.hint("rebalance", partitioning.column), partitioning.column
+
+    def _overwrite(self, rows: DataFrame, *partition_columns: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partitioning.column, *nested).parquet(self.path)
+        writer.partitionBy(*partition_columns).parquet(self.path)
 
 
 class PartitionedLog(_PartitionedFolder):
@@ -89,7 +110,8 @@ class PartitionedLog(_PartitionedFolder):
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Store the rows as the named batch."""
-        self._overwrite(derive(self._arrange(rows), batch=literal(str(batch))), "batch")
+        arranged, column = self._arrange(rows)
+        self._overwrite(derive(arranged, batch=literal(str(batch))), column, "batch")
 
 
 class PartitionedTable(_PartitionedFolder):
@@ -97,16 +119,29 @@ class PartitionedTable(_PartitionedFolder):
 
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Overwrite the partitions that the rows belong to, and empty those of ``partitions`` that get none."""
-        column = self.partitioning.column
+        arranged, column = self._arrange(rows)
         written = Observation()
-        self._overwrite(self._arrange(rows).observe(written, F.expr(f"collect_set({column}) AS partitions")))
+        self._overwrite(arranged.observe(written, F.expr(f"collect_set({column}) AS partitions")), column)
         for partition in set(partitions).difference(written.get["partitions"]):
             self.read(partitions=()).write.mode("overwrite").parquet(f"{self.path}/{column}={partition}")
 
+    def read_for_update(self, partitions: Collection[int]) -> DataFrame:
+        """The stored rows of partitions that are about to be rewritten. Only the table's writer may call this.
+
+        Spark swaps a partition in by removing the old folder and then moving the staged one. If the
+        last writer was killed between the two, that move is made now.
+        """
+        names = names_in(self.spark, self.path)
+        for staging in (f"{self.path}/{name}" for name in names if name.startswith(".spark-staging-")):
+            if exists(self.spark, f"{staging}/_SUCCESS"):
+                for name in names_in(self.spark, staging) - names_in(self.spark, self.path) - {"_SUCCESS"}:
+                    move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+        return self.read(partitions)
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the touched partitions with ``combine(stored rows, changes)``, which must be idempotent."""
         if touched := self.partitions_of(changes):
-            self.replace(combine(self.read(touched), changes))
+            self.replace(combine(self.read_for_update(touched), changes))
 
     def merge_once(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int
@@ -117,6 +152,7 @@ class PartitionedTable(_PartitionedFolder):
         replayed after a crash skips exactly the partitions that already hold it.
         """
         touched = self.partitions_of(changes)
-        if pending := touched - self.partitions_of(self.read(touched).where(f"batch_id >= {batch_id}")):
-            outstanding = changes.where(f"{self.partitioning.expression} IN ({', '.join(map(str, pending))})")
+        done = self.partitions_of(self.read_for_update(touched).where(f"batch_id >= {batch_id}"))
+        if pending := touched - done:
+            outstanding = changes.where(F.expr(self._partitioning(changes).expression).isin(pending))
             self.replace(derive(combine(self.read(pending), outstanding), batch_id=f"{batch_id}L"))

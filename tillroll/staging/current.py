@@ -2,8 +2,12 @@
 
 Feeds send a row again, unchanged or corrected. The staging views and marts keep all of those rows,
 so that the checks can see them. Reports and models start from the newest version only.
+If their sources are a snapshot, these rows are read from it instead of being worked out again.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 
 from tillroll.functions.typed import typed
@@ -26,6 +30,20 @@ SALES_MEASURES = {
 }
 
 
+def snapshot_name(fact: str) -> str:
+    """The table in which a snapshot keeps the current rows of a source, or one of the facts below."""
+    return f"snapshot_{fact}"
+
+
+def _unless_in_snapshot(compute: Callable[[Feeds], DataFrame]) -> Callable[[Feeds], DataFrame]:
+    @wraps(compute)
+    def read_or_compute(feeds: Feeds) -> DataFrame:
+        stored = feeds.stored(snapshot_name(compute.__name__))
+        return compute(feeds) if stored is None else stored
+
+    return read_or_compute
+
+
 def current_rows(raw: DataFrame, source: Source) -> DataFrame:
     """The newest of the given raw rows for each id, typed. Rows without an id are left out."""
     return stage(newest(raw.where(f"{source.id} IS NOT NULL"), [source.id], source.version_order), source)
@@ -33,7 +51,8 @@ def current_rows(raw: DataFrame, source: Source) -> DataFrame:
 
 def current(feeds: Feeds, source: Source) -> DataFrame:
     """The current rows of a source."""
-    return current_rows(feeds.raw(source), source)
+    stored = feeds.stored(snapshot_name(source.name))
+    return current_rows(feeds.raw(source), source) if stored is None else stored
 
 
 def with_current(rows: DataFrame, feeds: Feeds, source: Source, *columns: str, how: str = "inner") -> DataFrame:
@@ -51,6 +70,7 @@ def customer_orders(feeds: Feeds) -> DataFrame:
     return live_orders(feeds).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
 
 
+@_unless_in_snapshot
 def sold_lines(feeds: Feeds) -> DataFrame:
     """The current lines of live orders, each with its order's columns."""
     return lookup(current(feeds, ORDER_ITEMS), live_orders(feeds), "order_id")
@@ -68,6 +88,7 @@ def order_totals(lines: DataFrame, **measures: str) -> DataFrame:
     return summarize(lines, ["order_id"], **sums, **measures)
 
 
+@_unless_in_snapshot
 def sold_orders(feeds: Feeds) -> DataFrame:
     """The live orders that have lines, one row each, with the sales measures.
 
@@ -83,10 +104,8 @@ def placed_counts(raw_inventory: DataFrame) -> DataFrame:
     return dated.where("store_id IS NOT NULL AND product_id IS NOT NULL AND counted_on IS NOT NULL")
 
 
-def stock_counts(feeds: Feeds, **measures: str) -> DataFrame:
-    """The newest stock row per store, product and date, typed: a recount replaces the first count.
-
-    ``measures`` are further aggregates over the raw rows behind each count.
-    """
-    counts = newest(placed_counts(feeds.raw(INVENTORY)), [*SHELF, "counted_on"], INVENTORY.version_order, **measures)
-    return stage(counts, INVENTORY, keep=list(measures))
+@_unless_in_snapshot
+def stock_counts(feeds: Feeds) -> DataFrame:
+    """The newest stock row per store, product and date, typed: a recount replaces the first count."""
+    counts = newest(placed_counts(feeds.raw(INVENTORY)), [*SHELF, "counted_on"], INVENTORY.version_order)
+    return stage(counts, INVENTORY)

@@ -13,7 +13,6 @@ from tillroll.operators.arrivals import even_loads
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import exists, make_folder, move, new_folder, pinned
-from tillroll.sources.partitioned import IDS_PER_BLOCK
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,23 +25,15 @@ class StreamJob(ABC):
     one stopped. Spark then delivers the unfinished batch again, and :meth:`apply` must bear that.
 
     ``tables`` holds the complete raw tables in which a job looks things up, if it does.
-    ``ids_per_block`` sets the partitions of a table that is kept by id.
     """
 
     # The tables that are read as streams, each with its declared schema.
     inputs: ClassVar[Mapping[str, str]]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        tables: Sources | None = None,
-        ids_per_block: int = IDS_PER_BLOCK,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, tables: Sources | None = None) -> None:
         self.spark = spark
         self.tables = tables
-        self.ids_per_block = ids_per_block
         self.folder = folder or new_folder(spark, "stream")
         self.checkpoint = f"{self.folder}/checkpoint"
 

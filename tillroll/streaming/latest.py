@@ -11,7 +11,7 @@ from tillroll.model import INVENTORY, ORDERS, Source
 from tillroll.operators.frames import derive, stack
 from tillroll.operators.versions import newest
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.partitioned import PartitionedTable, by_id_block
+from tillroll.sources.partitioned import ByIdBlock, PartitionedTable
 from tillroll.staging.current import SHELF, placed_counts
 from tillroll.staging.views import stage
 from tillroll.streaming.job import StreamJob
@@ -38,8 +38,7 @@ class LiveOrders(StreamJob):
 
     @property
     def table(self) -> PartitionedTable:
-        by_order = by_id_block("order_id", self.ids_per_block)
-        return PartitionedTable(self.spark, f"{self.folder}/current_orders", _ORDERS_DDL, by_order)
+        return PartitionedTable(self.spark, f"{self.folder}/current_orders", _ORDERS_DDL, ByIdBlock("order_id"))
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         return derive(orders.where("order_id IS NOT NULL"), first_loaded_at="loaded_at", delivery_count="1L")
@@ -58,7 +57,7 @@ class LiveStock(StreamJob):
 
     @property
     def table(self) -> PartitionedTable:
-        by_store = by_id_block("store_id", _STORES_PER_BLOCK)
+        by_store = ByIdBlock("store_id", min_width=_STORES_PER_BLOCK)
         return PartitionedTable(self.spark, f"{self.folder}/stock_position", _STOCK_DDL, by_store)
 
     def prepare(self, inventory: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup, near_ids
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import exists, pinned
-from tillroll.sources.partitioned import PartitionedTable, by_id_block, by_month
+from tillroll.sources.partitioned import ByIdBlock, PartitionedTable, by_month
 from tillroll.staging.current import SALES_MEASURES, order_totals
 from tillroll.staging.views import stage, staged
 from tillroll.streaming.job import IS_NEW_KEY, StreamJob, with_key_tallies
@@ -63,8 +63,7 @@ class LiveReturnRates(StreamJob):
 
     @property
     def table(self) -> PartitionedTable:
-        by_product = by_id_block("product_id", self.ids_per_block)
-        return PartitionedTable(self.spark, f"{self.folder}/return_rates", _RETURN_RATES_DDL, by_product)
+        return PartitionedTable(self.spark, f"{self.folder}/return_rates", _RETURN_RATES_DDL, ByIdBlock("product_id"))
 
     def start(self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Start the job. Its first start lists every product, with nothing sold or returned yet."""
