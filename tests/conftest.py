@@ -7,22 +7,30 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.side_by_side import SideBySide
 from tillroll.session import open_session
 from tillroll.sources.folders import unique_name
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "alone: the test looks at the whole session, so no other may run beside it")
+    config.pluginmanager.register(SideBySide(), "side_by_side")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = open_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time shows up any step that reads loaded_at as a local instant.
             "spark.sql.session.timeZone": "America/Toronto",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         }
@@ -61,6 +69,12 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def data_sets(small: str, medium: str, messy: str, empty: str) -> dict[str, str]:
+    """The folders by name, for tests that run on several."""
+    return {"small": small, "medium": medium, "messy": messy, "empty": empty}
+
+
 @pytest.fixture
 def schema() -> str:
     """A schema name that no other test uses."""

@@ -87,8 +87,8 @@ LONG_JOBS = {
 
 @pytest.mark.parametrize("data", ["messy", "small", "empty"])
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_sql(spark, request, query, data):
-    folder = request.getfixturevalue(data)
+def test_query_matches_its_sql(spark, data_sets, query, data):
+    folder = data_sets[data]
     assert_matches_sql(query(spark, folder), folder, query.__name__)
 
 

@@ -14,13 +14,12 @@ from tillroll.reports.customers import approx_active_customers
 from tillroll.reports.sales import approx_order_value_quantiles
 from tillroll.reports.stock import estimate_lost_sales, stock_transfer_plan
 
+on_odd_and_large_data = pytest.mark.parametrize("data", ["messy", "medium"])
 
-@pytest.fixture(params=["messy", "medium"])
-def folder(request):
-    return request.getfixturevalue(request.param)
 
-
-def test_the_profile_is_exact_or_close(spark, folder):
+@on_odd_and_large_data
+def test_the_profile_is_exact_or_close(spark, data_sets, data):
+    folder = data_sets[data]
     columns = defaultdict(Counter)
     for cell in sql_records(folder, "raw_cells"):
         columns[cell["relation"], cell["column_name"]][cell["value"]] += 1
@@ -42,7 +41,9 @@ def test_empty_tables_are_profiled_too(spark, empty):
     assert [row[2:] for row in profile_sources(spark, empty).collect()] == [(0, 0, 0, None, 0, None, None)] * 53
 
 
-def test_active_customers_are_close_to_the_exact_counts(spark, folder):
+@on_odd_and_large_data
+def test_active_customers_are_close_to_the_exact_counts(spark, data_sets, data):
+    folder = data_sets[data]
     brands = {store["store_id"]: store["brand_id"] for store in sql_records(folder, "current_stores")}
     buyers = defaultdict(lambda: defaultdict(list))
     for order in sql_records(folder, "live_orders"):
@@ -60,7 +61,9 @@ def test_active_customers_are_close_to_the_exact_counts(spark, folder):
             assert estimate == pytest.approx(len(exact), rel=0.05, abs=2)
 
 
-def test_order_value_quantiles_are_real_values_of_about_the_right_rank(spark, folder):
+@on_odd_and_large_data
+def test_order_value_quantiles_are_real_values_of_about_the_right_rank(spark, data_sets, data):
+    folder = data_sets[data]
     orders = defaultdict(Counter)
     for line in sql_records(folder, "sold_lines"):
         if line["net_amount"] is not None:
@@ -86,7 +89,9 @@ def test_a_quantile_keeps_every_digit_of_a_mistyped_order(spark, tmp_path):
     assert row.p50_value * 100 == 223456789012345678 * 101
 
 
-def test_the_transfer_plan_moves_all_that_it_can_in_few_moves(spark, folder):
+@on_odd_and_large_data
+def test_the_transfer_plan_moves_all_that_it_can_in_few_moves(spark, data_sets, data):
+    folder = data_sets[data]
     surplus, need = defaultdict(Counter), defaultdict(Counter)
     for shelf in sql_records(folder, "stock_cover"):
         if shelf["quantity_available"] is not None:

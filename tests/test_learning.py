@@ -98,8 +98,8 @@ def test_the_forecast_beats_the_recent_mean_and_ignores_later_sales(spark, mediu
 
 
 @pytest.mark.parametrize("data", ["medium", "messy"])
-def test_everyone_gets_ten_new_products_and_they_beat_the_best_sellers(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_everyone_gets_ten_new_products_and_they_beat_the_best_sellers(spark, data_sets, data):
+    folder = data_sets[data]
     before, after, picks = defaultdict(set), defaultdict(set), defaultdict(list)
     for line in sql_records(folder, "sold_lines"):
         if None not in (line["customer_id"], line["product_id"], line["order_date"]):

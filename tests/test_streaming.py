@@ -97,7 +97,14 @@ def test_a_stopped_backfill_goes_on_where_it_was(spark, small, tmp_path):
     for _ in range(2):
         assert_matches_sql(Stumbling(spark, str(tmp_path)).backfill(orders), small, "order_deliveries")
     assert applied == [0, 1, 1, 2]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.alone
+def test_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, tmp_path):
+    before = spark.conf.getAll
+    LiveOrders(spark, f"{tmp_path}/job").catch_up(f"{tmp_path}/inbox")
+    assert spark.conf.getAll == before
+    assert "spark.sql.streaming.stateStore.providerClass" not in before
 
 
 def test_every_product_is_listed_before_anything_has_arrived(spark, tidy, tmp_path):

@@ -13,6 +13,11 @@ def unique_name(stem: str) -> str:
     return f"{stem}_{uuid.uuid4().hex[:16]}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This library's place in the folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
         folder = context.getCheckpointDir()

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,13 @@ from tillroll.concurrency import concurrently
 from tillroll.operators.arrivals import even_loads
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import exists, make_folder, move, new_folder, pinned
+from tillroll.sources.folders import exists, is_local, make_folder, move, new_folder, pinned
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Over the rows of one key in a batch from with_key_tallies: whether no earlier batch had the key.
+IS_NEW_KEY = "max(rows_to_date) = count_if(rows_to_date IS NULL)"
+
+# A stream copies the session's settings as it starts, so streams that borrow them must start in turn.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -58,13 +62,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_pinned)
         )
-        # In RocksDB the state may outgrow the heap. A changelog makes commits cheap but must be
-        # replayed at each start, so it suits only a job that keeps running.
-        state_settings = {
-            f"{_STATE_STORE}.providerClass": _ROCKSDB,
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(bool(every)).lower(),
-        }
-        with _default_settings(self.spark, state_settings):
+        with _STARTING, _default_settings(self.spark, _state_settings(self.spark, keeps_running=bool(every))):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:
@@ -132,8 +130,18 @@ def with_key_tallies(stream: DataFrame, key: str) -> DataFrame:
     return stack([stream, summarize(stream, [key], rows_to_date="count(*)")])
 
 
-# Over the rows of one key in a batch from with_key_tallies: whether no earlier batch had the key.
-IS_NEW_KEY = "max(rows_to_date) = count_if(rows_to_date IS NULL)"
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    store = "spark.sql.streaming.stateStore"
+    settings = {
+        # In RocksDB the state may outgrow the heap.
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # A changelog makes commits cheap, but must be replayed at every start.
+        f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+    }
+    if is_local(spark):
+        # Each partition is a store of its own, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @contextmanager

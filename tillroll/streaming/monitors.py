@@ -74,6 +74,9 @@ class UnmatchedLines(StreamJob):
     Lines wait in the state until the watermark of both feeds is a day past them. They are then held
     against the headers' arrivals, which are stored as one row per order and day. A stream-stream
     join would pair every line of a busy order with every copy of its header, all in one task.
+
+    Files must land in about the order of ``loaded_at``. A line that is a day behind both feeds has
+    missed the watermark: it is not judged, and shows in the query's ``numRowsDroppedByWatermark``.
     """
 
     inputs = {source.raw_name: source.raw_ddl for source in (ORDER_ITEMS, ORDERS)}
