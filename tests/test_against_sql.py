@@ -99,7 +99,13 @@ def test_long_job_matches_its_sql(spark, messy, job):
 
 def test_reports_read_a_snapshot_instead_of_the_raw_tables_and_give_the_same(spark, messy, schema):
     assert_matches_sql(snapshot.snapshot_current_rows(spark, messy, schema), messy, "snapshot_sizes")
-    for report in (sales.daily_sales_trend, products.margin_after_returns, stock.sell_through):
+    for report in (
+        sales.daily_sales_trend,
+        products.margin_after_returns,
+        products.return_reasons_and_lag,
+        customers.loyalty_channel_mix,
+        stock.sell_through,
+    ):
         result = report(spark, Warehouse(spark, schema))
         assert all("/snapshot_" in file for file in result.inputFiles())
         assert_matches_sql(result, messy, report.__name__)

@@ -1,5 +1,6 @@
 """Models learned from the sales history.
 
 Each job learns only from what is dated before the period that it scores. It stores its model under
-``<folder>/model`` and how well it did on that period under ``<folder>/quality``.
+``<folder>/model`` and how well it did on that period under ``<folder>/quality``. The folder must
+be new, so a model that is in use is never overwritten.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import literal
 from tillroll.learning.scoring import report_quality
-from tillroll.operators.frames import derive, stack, summarize
+from tillroll.operators.frames import count_off, derive, stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import running_totals
 from tillroll.sources.feeds import Feeds, Sources
@@ -101,8 +101,8 @@ def _unbought_favourites(history: DataFrame, tastes: DataFrame, charts: DataFram
     n + ``picks`` positions, so looking no further loses nothing.
     """
     readers = tastes.selectExpr("customer_id", "bought", f"explode(array(string(taste), {_EVERYONE})) AS chart")
-    places = derive(readers, position=f"explode(sequence(1L, bought + {picks}))")
-    # Spark's size estimate does not see what explode adds, so without the hint it might broadcast the places.
+    places = count_off(readers, f"bought + {picks}", "position")
+    # Spark's size estimate does not see rows multiply, so without the hint it might broadcast the places.
     offered = places.join(charts.hint("merge"), ["chart", "position"]).select(*_PURCHASE, "chart", "score")
     return offered.join(history, _PURCHASE, "left_anti")
 

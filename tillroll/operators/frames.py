@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_REPEAT_BLOCK = 10_000
+_BLOCK = 10_000
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -25,12 +25,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Undo a count: give each row as often as its column ``times`` says, which must be at least 1.
+def count_off(rows: DataFrame, up_to: str, column: str) -> DataFrame:
+    """Give each row once for every number from 1 to the expression ``up_to``, which must be at least 1.
 
-    The count is unrolled in blocks, so that a huge one neither builds a huge array nor stays in one task.
+    The numbers are unrolled in blocks, so that a huge count neither builds a huge array nor stays in one task.
     """
-    blocks = derive(rows, _start=f"explode(sequence(0L, {times} - 1, {_REPEAT_BLOCK}))")
+    blocks = derive(rows, _first=f"explode(sequence(1L, {up_to}, {_BLOCK}))")
     spread = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
-    copies = derive(spread, _copy=f"explode(sequence(1, least({times} - _start, {_REPEAT_BLOCK})))")
-    return copies.drop(times, "_start", "_copy")
+    numbers = f"explode(sequence(_first, least(_first + {_BLOCK - 1}, {up_to})))"
+    return derive(spread, **{column: numbers}).drop("_first")
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Undo a count: give each row as often as its column ``times`` says."""
+    return count_off(rows, times, "_copy").drop(times, "_copy")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.operators.frames import derive, stack, summarize
 
+# A key is hot from about this many rows, as estimated from a sample.
 _HOT_ROWS = 2_000
 _SAMPLE_SHARE = 0.01
 _MAX_HOT_KEYS = 50

@@ -7,11 +7,18 @@ from tillroll.model import CUSTOMERS, ORDER_ITEMS, RETURNS, STORES
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
-from tillroll.operators.versions import newest
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import materialize
 from tillroll.sources.warehouse import Warehouse
-from tillroll.staging.current import current, customer_orders, live_orders, order_totals, sold_orders, with_current
+from tillroll.staging.current import (
+    current,
+    customer_orders,
+    daily_tiers,
+    live_orders,
+    order_totals,
+    sold_orders,
+    with_current,
+)
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -73,11 +80,8 @@ def loyalty_channel_mix(spark: SparkSession, sources: Sources) -> DataFrame:
     walk-in account's timeline is no longer than the calendar.
     """
     feeds = Feeds(spark, sources)
-    versions = derive(feeds.raw(CUSTOMERS).where("customer_id IS NOT NULL"), day="date(loaded_at)")
     # The struct lets a version without a tier replace an earlier one that had a tier.
-    tiers = newest(versions, ["customer_id", "day"], CUSTOMERS.version_order).selectExpr(
-        "customer_id", "day", "struct(loyalty_tier) AS held"
-    )
+    tiers = daily_tiers(feeds).selectExpr("customer_id", "day", "struct(loyalty_tier) AS held")
     sales = summarize(
         sold_orders(feeds).where("order_date IS NOT NULL"),
         ["customer_id", "order_date AS day", "channel"],

@@ -19,11 +19,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
-def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A Parquet table, or no rows if nothing has been written to it yet."""
-    return spark.read.schema(ddl).parquet(*([path] if exists(spark, path) else []))
-
-
 def store_report(report: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Store a report as ``<folder>/<name>/run=<time and id>`` and return it as stored.
 
@@ -58,7 +53,9 @@ class Journal:
 
     def entries(self) -> DataFrame:
         """Everything recorded so far. Entries are never changed or removed."""
-        return read_if_present(self.spark, self.path, self.DDL)
+        if not exists(self.spark, self.path):
+            return small_frame(self.spark, [], self.DDL)
+        return self.spark.read.schema(self.DDL).parquet(self.path)
 
     def _record(self, step: str, outcome: str) -> None:
         small_frame(self.spark, [(step, outcome, datetime.now(UTC))], self.DDL).write.mode("append").parquet(self.path)

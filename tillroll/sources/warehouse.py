@@ -4,10 +4,11 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.concurrency import concurrently
 from tillroll.functions.text import literal
-from tillroll.sources.folders import absolute, exists, names_in, new_folder, unique_name
+from tillroll.sources.folders import absolute, names_in, new_folder, unique_name
 
 _INCOMING = "__incoming"
 _OUTGOING = "__outgoing"
@@ -51,22 +52,17 @@ class Warehouse:
     def in_folder(cls, spark: SparkSession, folder: str, name: str | None = None) -> "Warehouse":
         """A new schema kept in ``folder``, with the tables that an earlier process stored there.
 
-        A session without a metastore forgets its tables when it ends, and Spark refuses to create a
-        table over existing files. So each is declared in an empty place and then pointed at its files.
+        A session without a metastore forgets its schemas when it ends. This finds the tables again,
+        but not the views, which have no files.
         """
         name, folder = name or unique_name("run"), absolute(spark, folder)
-        tables = names_in(spark, folder)
+        tables = [entry for entry in names_in(spark, folder) if entry.isidentifier()]
         if not tables:
             spark.sql(f"CREATE SCHEMA {identifier(name)} LOCATION {literal(folder)}")
             return cls(spark, name)
         warehouse = cls.create(spark, name)
         for table in tables:
-            path = f"{folder}/{table}"
-            complete = exists(spark, f"{path}/_SUCCESS")
-            if complete or table.endswith(_INCOMING):
-                ddl = spark.read.parquet(path).schema.toDDL() if complete else "unfinished boolean"
-                spark.sql(f"CREATE TABLE {warehouse.qualified(table)} ({ddl}) USING parquet")
-                spark.sql(f"ALTER TABLE {warehouse.qualified(table)} SET LOCATION {literal(path)}")
+            warehouse._adopt(table, f"{folder}/{table}")
         spark.sql(f"ALTER SCHEMA {identifier(name)} SET LOCATION {literal(folder)}")
         return warehouse
 
@@ -88,15 +84,16 @@ class Warehouse:
         """Replace a table in full and return it as stored.
 
         An overwrite drops the old table before it writes, so a failure would leave nothing. The rows
-        go to a side table, which takes the name only when it is complete. The side names are fixed,
-        so the next write finishes off whatever a killed one left.
+        go to a side table, which takes the name only when it is complete. The catalog knows that side
+        table from the start, so the next write can finish off whatever a killed one left.
         """
-        incoming, outgoing = name + _INCOMING, name + _OUTGOING
+        incoming = unique_name(name + _INCOMING)
         self._settle(name)
         try:
-            rows.write.format("parquet").partitionBy(*partition_by).saveAsTable(self.qualified(incoming))
+            self._declare(incoming, rows.schema, partition_by)
+            rows.select(*self[incoming].columns).write.insertInto(self.qualified(incoming))
             if name in self:
-                self._rename(name, outgoing)
+                self._rename(name, name + _OUTGOING)
             self._rename(incoming, name)
         finally:
             self._settle(name)
@@ -115,16 +112,26 @@ class Warehouse:
         """Give a name to Parquet files that lie elsewhere. They are neither copied nor ever removed."""
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet OPTIONS (path {literal(path)})")
 
+    def _declare(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        columns = ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet {layout}")
+
+    def _adopt(self, table: str, path: str) -> None:
+        """Spark refuses to create a table over existing files, so it is declared elsewhere and then pointed at them."""
+        has_data = _INCOMING not in table and any(name[0] not in "_." for name in names_in(self.spark, path))
+        self._declare(table, self.spark.read.parquet(path).schema if has_data else StructType.fromDDL("unknown string"))
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {literal(path)}")
+
     def _settle(self, name: str) -> None:
         """Put the old table back if the new one never took its place, and drop the side tables."""
-        incoming, outgoing = name + _INCOMING, name + _OUTGOING
-        if outgoing in self:
-            if name in self:
-                self._drop(outgoing)
+        pattern = f"{name}{_INCOMING}*|{name}{_OUTGOING}"
+        side_tables = self.spark.sql(f"SHOW TABLES IN {self._schema} LIKE {literal(pattern)}")
+        for table in (row.tableName for row in side_tables.collect()):
+            if table.endswith(_OUTGOING) and name not in self:
+                self._rename(table, name)
             else:
-                self._rename(outgoing, name)
-        if incoming in self:
-            self._drop(incoming)
+                self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
     def _rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
@@ -132,6 +139,3 @@ class Warehouse:
         description = self.spark.sql(f"DESCRIBE TABLE {self.qualified(new)}").collect()
         if any(row.col_name == "# Partition Information" for row in description):
             self.spark.sql(f"REPAIR TABLE {self.qualified(new)} SYNC PARTITIONS")
-
-    def _drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE {self.qualified(table)}")

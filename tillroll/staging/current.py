@@ -11,7 +11,7 @@ from functools import wraps
 from pyspark.sql import DataFrame
 
 from tillroll.functions.typed import typed
-from tillroll.model import INVENTORY, IS_SALE, ORDER_ITEMS, ORDERS, RETURNS, Source
+from tillroll.model import CUSTOMERS, INVENTORY, IS_SALE, ORDER_ITEMS, ORDERS, RETURNS, Source
 from tillroll.operators.frames import derive, summarize
 from tillroll.operators.joins import lookup
 from tillroll.operators.versions import newest
@@ -76,6 +76,7 @@ def sold_lines(feeds: Feeds) -> DataFrame:
     return lookup(current(feeds, ORDER_ITEMS), live_orders(feeds), "order_id")
 
 
+@_unless_in_snapshot
 def returned_lines(feeds: Feeds) -> DataFrame:
     """The current lines that some return row names. Narrowing down first spares sorting out all the others."""
     named = feeds.raw(RETURNS).select("order_item_id")
@@ -98,6 +99,14 @@ def sold_orders(feeds: Feeds) -> DataFrame:
     return live_orders(feeds).join(order_totals(current(feeds, ORDER_ITEMS)), "order_id")
 
 
+@_unless_in_snapshot
+def daily_tiers(feeds: Feeds) -> DataFrame:
+    """For each ``day`` on which a customer's account arrived, the loyalty tier that it had by the end of that day."""
+    versions = derive(feeds.raw(CUSTOMERS).where("customer_id IS NOT NULL"), day="date(loaded_at)")
+    key = ["customer_id", "day"]
+    return newest(versions, key, CUSTOMERS.version_order).select(*key, "loyalty_tier")
+
+
 def placed_counts(raw_inventory: DataFrame) -> DataFrame:
     """The raw stock rows that name a store, a product and a date, with that date typed as ``counted_on``."""
     dated = derive(raw_inventory, counted_on=typed("snapshot_date"))

@@ -2,30 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.concurrency import concurrently
 from tillroll.model import INVENTORY, SOURCES
 from tillroll.operators.frames import stack
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import unique_name
 from tillroll.sources.warehouse import Warehouse
-from tillroll.staging.current import current, snapshot_name, sold_lines, sold_orders, stock_counts
+from tillroll.staging.current import (
+    current,
+    daily_tiers,
+    returned_lines,
+    snapshot_name,
+    sold_lines,
+    sold_orders,
+    stock_counts,
+)
+
+_FROM_RAW_ROWS = (daily_tiers, returned_lines, stock_counts)
+_FROM_CURRENT_ROWS = (sold_lines, sold_orders)
 
 
 def snapshot_current_rows(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
-    """Store the current rows, stock counts, sold lines and sold orders in a new schema, and count them.
+    """Store the current rows, and the facts that reports start from, in a schema of their own, and count them.
 
-    A report that gets this schema as its sources skips its largest shuffles. The schema must be
-    new, so that nobody who reads an existing one is served frozen rows without knowing.
+    A report or model that gets this schema as its sources skips its largest shuffles. A schema with
+    raw tables is refused, since its readers would be served frozen rows without knowing.
     """
     feeds = Feeds(spark, sources)
-    warehouse = Warehouse.create(spark, schema or unique_name("snapshot"))
-    concurrently(spark, lambda source: feeds.link_into(warehouse, source), SOURCES)
+    warehouse = Warehouse.open(spark, schema)
+    if any(source.raw_name in warehouse for source in SOURCES):
+        raise ValueError(f"{warehouse.name} holds raw tables. A snapshot needs a schema of its own.")
 
-    newest = {snapshot_name(source.name): current(feeds, source) for source in SOURCES if source is not INVENTORY}
-    newest[snapshot_name(stock_counts.__name__)] = stock_counts(feeds)
-    warehouse.replace_tables(newest)
-    sales = {snapshot_name(fact.__name__): fact(Feeds(spark, warehouse)) for fact in (sold_lines, sold_orders)}
-    warehouse.replace_tables(sales)
+    first = {snapshot_name(source.name): current(feeds, source) for source in SOURCES if source is not INVENTORY}
+    first |= {snapshot_name(fact.__name__): fact(feeds) for fact in _FROM_RAW_ROWS}
+    warehouse.replace_tables(first)
+    stored = Feeds(spark, {name: warehouse[name] for name in first})
+    second = {snapshot_name(fact.__name__): fact(stored) for fact in _FROM_CURRENT_ROWS}
+    warehouse.replace_tables(second)
     return stack(
-        warehouse[name].selectExpr(f"'{name}' AS relation", "count(*) AS row_count") for name in [*newest, *sales]
+        warehouse[name].selectExpr(f"'{name}' AS relation", "count(*) AS row_count") for name in [*first, *second]
     )

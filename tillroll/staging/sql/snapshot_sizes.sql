@@ -6,6 +6,9 @@ UNION ALL SELECT 'snapshot_customers', count(DISTINCT customer_id) FROM raw_cust
 UNION ALL SELECT 'snapshot_orders', count(DISTINCT order_id) FROM raw_orders
 UNION ALL SELECT 'snapshot_order_items', count(DISTINCT order_item_id) FROM raw_order_items
 UNION ALL SELECT 'snapshot_returns', count(DISTINCT return_id) FROM raw_returns
+UNION ALL SELECT 'snapshot_daily_tiers', count(DISTINCT (customer_id, loaded_at::DATE))
+    FROM raw_customers WHERE customer_id IS NOT NULL
+UNION ALL SELECT 'snapshot_returned_lines', count(*) FROM current_lines SEMI JOIN raw_returns USING (order_item_id)
 UNION ALL SELECT 'snapshot_stock_counts', count(*) FROM stock_counts
 UNION ALL SELECT 'snapshot_sold_lines', count(*) FROM sold_lines
 UNION ALL SELECT 'snapshot_sold_orders', count(DISTINCT order_id) FROM sold_lines

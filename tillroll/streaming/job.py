@@ -14,6 +14,7 @@ from tillroll.operators.arrivals import even_loads
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import exists, is_local, make_folder, move, new_folder, pinned
+from tillroll.sources.records import Journal
 
 # Over the rows of one key in a batch from with_key_tallies: whether no earlier batch had the key.
 IS_NEW_KEY = "max(rows_to_date) = count_if(rows_to_date IS NULL)"
@@ -77,8 +78,8 @@ class StreamJob(ABC):
         with the parts that have not landed. Newer rows belong in the inbox.
         """
         inbox, backlog = f"{self.folder}/inbox", f"{self.folder}/backlog"
-        if not exists(self.spark, inbox):
-            self._cut_into_parts(history, batches, backlog)
+        journal = Journal(self.spark, f"{self.folder}/journal")
+        journal.run_once("cut_history", lambda: self._cut_into_parts(history, batches, backlog))
         for part in range(batches):
             for name in self.inputs:
                 if exists(self.spark, f"{backlog}/{name}/part={part}"):
