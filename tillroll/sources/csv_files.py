@@ -16,11 +16,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file with line breaks inside quotes is read by one task, so exports are cut into files of about 100 MB.
+_ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, source: Source, path: str) -> None:
-    """Export a raw table's source columns to a new folder, one file per task."""
-    rows.select(*source.columns).write.options(**_DIALECT, quoteAll=True).csv(path)
+    """Export a raw table's source columns to a new folder."""
+    rows.select(*source.columns).write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, source: Source, path: str, multiline: bool = True) -> DataFrame:

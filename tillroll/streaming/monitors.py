@@ -1,11 +1,12 @@
 """Watching the order-line feed as it arrives: daily quality counts, and alerts on lines without a header."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.typed import has_unreadable_value
 from tillroll.model import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillroll.operators.frames import derive, repeat_rows, stack, summarize
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, near_ids
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import names_in, pinned
 from tillroll.sources.partitioned import PartitionedLog, PartitionedTable, by_month, by_year
@@ -115,12 +116,14 @@ class UnmatchedLines(StreamJob):
 
     def _unmatched(self, lines: DataFrame) -> DataFrame:
         """A header within 24 hours lies on the line's day, late on the day before, or early on the day after."""
-        probes = derive(lines, day="explode(array(date(loaded_at) - 1, date(loaded_at), date(loaded_at) + 1))")
-        headers = self._headers.read(self._headers.partitions_of(probes))
+        days = lines.selectExpr("explode(array(date(loaded_at) - 1, date(loaded_at) + 1)) AS day")
+        recent = near_ids(self._headers.read(self._headers.partitions_of(days)), lines, "order_id")
+        headers = recent.withColumnRenamed("order_id", "header_id")
         in_time = "first_at <= loaded_at + INTERVAL 24 HOURS AND last_at >= loaded_at - INTERVAL 24 HOURS"
-        met = probes.join(headers, ["order_id", "day"], "left")
-        verdicts = summarize(met, [*_ALERT, "copies"], matches=f"count_if({in_time})")
-        return repeat_rows(verdicts.where("matches = 0"), "copies")
+        for offset in (0, -1, 1):
+            matched = F.expr(f"order_id = header_id AND date_add(date(loaded_at), {offset}) = day AND {in_time}")
+            lines = lines.join(headers, matched, "left_anti")
+        return repeat_rows(lines, "copies")
 
 
 def stream_line_quality(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:
