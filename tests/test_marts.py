@@ -12,6 +12,7 @@ from tillroll.marts import tables
 from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, STORES
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.warehouse import Warehouse
+from tillroll.staging.snapshot import snapshot_current_rows
 from tillroll.staging.views import publish_view, stage, stg_order_items, stg_orders
 
 
@@ -87,6 +88,12 @@ def test_one_mart_can_be_rebuilt_in_a_named_schema(spark, tidy, schema):
     assert stg_orders(spark, warehouse).count() == 2
 
 
+def test_a_snapshot_is_not_put_beside_raw_tables(spark, tidy, schema):
+    stg_orders(spark, tidy, schema)
+    with pytest.raises(ValueError, match="schema of its own"):
+        snapshot_current_rows(spark, tidy, schema)
+
+
 def test_a_raw_table_may_be_a_partitioned_folder(spark, tidy, tmp_path):
     orders = Feeds(spark, tidy).raw(ORDERS)
     orders.write.partitionBy("channel").parquet(f"{tmp_path}/raw_orders")

@@ -19,8 +19,11 @@ from tillroll.sources.folders import materialize, new_folder, write_table
 from tillroll.staging.current import sold_orders, with_current
 
 _SERIES = ["brand_id", "channel"]
+# Fifty-two whole weeks, so that a day's anniversary falls on the same weekday.
 _YEAR_DAYS = 364
+# The season is read from this many days on either side of an anniversary.
 _SMOOTHING_DAYS = 14
+# How far back the level looks, and how far the plain mean that the forecast is held against.
 _LEVEL_DAYS = 84
 _BASELINE_DAYS = 28
 
