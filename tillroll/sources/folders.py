@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ def unique_name(stem: str) -> str:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,14 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may fall back on a temporary folder, since there all tasks share one disk.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/tillroll"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{(folder or _local_folder()).rstrip('/')}/tillroll"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -79,7 +76,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder. Whatever the block writes there is removed after it."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into the shared folder, and keep them until the application ends.
 
     Like a checkpoint this cuts lineage and outlives any executor. Being Parquet, the copy also lets
@@ -87,22 +95,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    stored = write_table(rows, path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return stored
+    rows.write.parquet(path, compression=compression)
+    _remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, but the copy can be joined or grouped on ``key`` without being shuffled.
+
+    Each task writes a file for every bucket that it has rows of, so this suits keys of which a task
+    has few. The catalog knows the table only for a moment.
+    """
+    spark = rows.sparkSession
+    path, table = new_folder(spark, "scratch"), unique_name("scratch")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=absolute(spark, path), compression="zstd")
+        _remove_at_exit(spark, path)
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 @contextmanager
 def pinned(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is read through ``spark`` and lasts only for the block."""
-    path = new_folder(spark, "scratch")
-    try:
+    with scratch_folder(spark) as path:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillroll-")
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
