@@ -1,5 +1,6 @@
 """Comparing DataFrames with plain SQL, and with each other."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from functools import cache
@@ -23,13 +24,13 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 @cache
-def sql_result(folder: str, name: str) -> tuple[list[str], list[tuple]]:
-    """The column names and the rows of a plain SQL statement over the tables in a folder."""
+def sql_result(folder: str, name: str, *further_packages: Path) -> tuple[dict[str, str], list[tuple]]:
+    """The columns with their types, and the rows, of a plain SQL statement over the tables in a folder."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        result = database.sql(statement(name))
-        return list(result.columns), in_order(result.fetchall())
+        result = database.sql(statement(name, *further_packages))
+        return dict(zip(result.columns, map(str, result.types), strict=True)), in_order(result.fetchall())
 
 
 def sql_records(folder: str, name: str) -> list[dict]:
@@ -38,10 +39,10 @@ def sql_records(folder: str, name: str) -> list[dict]:
     return [dict(zip(columns, row, strict=True)) for row in rows]
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
-    """The frame has the statement's columns and rows: floats to nine digits, all else exactly."""
-    columns, expected = sql_result(folder, name)
-    assert frame.columns == columns
+def assert_matches_sql(frame: DataFrame, folder: str, name: str, *further_packages: Path) -> None:
+    """The frame has the statement's columns, types and rows: floats to nine digits, all else exactly."""
+    columns, expected = sql_result(folder, name, *further_packages)
+    assert _comparable(frame.dtypes) == _comparable(columns.items())
     close = [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
     assert rows_of(frame) == close
 
@@ -59,3 +60,9 @@ def plan_of(frame: DataFrame) -> str:
 def relation_types(spark: SparkSession, schema: str) -> Counter:
     """How many tables and views a schema holds."""
     return Counter(relation.tableType for relation in spark.catalog.listTables(schema))
+
+
+def _comparable(columns: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Types in Spark's words. The two engines widen decimals differently, so only their places count."""
+    words = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+    return [(name, re.sub(r"\(\d+,", "(", words.get(kind.lower(), kind.lower()))) for name, kind in columns]

@@ -84,13 +84,16 @@ def schema() -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings until the end of the test."""
-    changed = []
+    before = {}
 
     def apply(settings: dict) -> None:
-        changed.extend(settings)
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -1,4 +1,4 @@
-"""Text expressions: literals, value lists and strict splitting of one CSV line."""
+"""Text expressions: literals, names, value lists and strict splitting of one CSV record."""
 
 from collections.abc import Iterable
 
@@ -13,6 +13,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted(column: str) -> str:
+    """Any column name as a SQL identifier."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def is_one_of(column: str, values: Iterable[str]) -> str:
     """Whether the column holds exactly one of the values; null for null."""
     return f"{column} IN ({', '.join(map(literal, values))})"
@@ -29,3 +34,8 @@ def csv_fields(line: str) -> str:
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
         WHEN {line} RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z' THEN transform({fields}, field -> {unquoted})
     END"""
+
+
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line is the proper beginning of a CSV record, up to a line break within a quoted field."""
+    return rf"""{line} || '"' RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z'"""

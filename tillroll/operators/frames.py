@@ -3,12 +3,19 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import quoted
+
 _BLOCK = 10_000
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, even if the name has spaces, dots or operators in it."""
+    return F.col(quoted(column))
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the key expressions and compute each named aggregate expression."""
     aggregates = [F.expr(f"{expression} AS {name}") for name, expression in measures.items()]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from tillroll.functions.text import quoted
 from tillroll.operators.frames import summarize
 
 # One-to-one functions for the two kinds of key, ids and text. Other keys are matched as they are.
@@ -28,7 +29,7 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") ->
     """
     key_types = (rows.schema[key].dataType, parents.schema[key].dataType)
     image = _KEY_IMAGES.get(key_types, "")
-    same_key = F.expr(f"{image}({key}) = {image}(_parent_key)")
+    same_key = F.expr(f"{image}({quoted(key)}) = {image}(_parent_key)")
     return rows.join(parents.withColumnRenamed(key, "_parent_key"), same_key, how).drop("_parent_key")
 
 

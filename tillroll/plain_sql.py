@@ -10,18 +10,22 @@ from functools import cache
 from pathlib import Path
 
 
-def statement(name: str) -> str:
-    """The named statement as one query, with the statements that it reads put in front of it."""
-    definitions = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_inputs(name))
+def statement(name: str, *further_packages: Path) -> str:
+    """The named statement as one query, with the statements that it reads put in front of it.
+
+    Statements are looked for in this package, and in any further ones that are laid out like it.
+    """
+    texts = _texts(Path(__file__).parent, *further_packages)
+    definitions = ",\n".join(f"{part} AS (\n{texts[part]})" for part in _with_inputs(name, texts))
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
 @cache
-def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def _texts(*packages: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for package in packages for path in package.glob("*/sql/*.sql")}
 
 
-def _with_inputs(name: str) -> list[str]:
+def _with_inputs(name: str, texts: dict[str, str]) -> list[str]:
     """The statement's name after those of all that it reads, directly or not."""
-    inputs = [other for other in re.findall(r"(?:FROM|JOIN) (\w+)", _texts()[name]) if other in _texts()]
-    return list(dict.fromkeys([*(part for other in inputs for part in _with_inputs(other)), name]))
+    inputs = [other for other in re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]) if other in texts]
+    return list(dict.fromkeys([*(part for other in inputs for part in _with_inputs(other, texts)), name]))

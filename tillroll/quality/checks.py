@@ -1,65 +1,75 @@
 """Checks for any relation and column. Each returns its violations, and passes if there are none.
 
-A null passes every check but :func:`not_null`.
+A column is given by its plain name, whatever characters that has. A null passes every check but
+:func:`not_null`.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.functions.text import is_one_of
-from tillroll.operators.frames import summarize
+from tillroll.operators.frames import named
 from tillroll.operators.joins import lookup
 from tillroll.sources.warehouse import Warehouse
 
 Relations = Mapping[str, DataFrame] | Warehouse
 
-# The checks that judge each row by itself, with the condition under which a row fails.
-ROW_FAILURES = {"not_null": "{column} IS NULL", "non_negative": "{column} < 0"}
+# The checks that judge each value by itself: the condition under which it fails, given the accepted values.
+_VALUE_TESTS: dict[str, Callable[[Column, Iterable], Column]] = {
+    "not_null": lambda value, _: value.isNull(),
+    "non_negative": lambda value, _: value < 0,
+    "accepted_values": lambda value, accepted: value.isNotNull() & ~value.isin(list(accepted)).eqNullSafe(True),
+}
 
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which the column is null."""
-    return rows.where(ROW_FAILURES["not_null"].format(column=column))
+    return rows.where(_VALUE_TESTS["not_null"](named(column), ()))
 
 
 def non_negative(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which the column is below zero."""
-    return rows.where(ROW_FAILURES["non_negative"].format(column=column))
+    return rows.where(_VALUE_TESTS["non_negative"](named(column), ()))
 
 
 def unique(rows: DataFrame, column: str) -> DataFrame:
     """Each ``failing_value`` that occurs more than once, with its ``row_count``."""
-    return _value_counts(rows.where(f"{column} IS NOT NULL"), column).where("row_count > 1")
+    return _value_counts(rows.where(named(column).isNotNull()), column).where("row_count > 1")
 
 
-def accepted_values(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
-    """Each ``failing_value`` that is not exactly one of ``values``, with its ``row_count``."""
-    return _value_counts(rows.where(f"NOT {is_one_of(column, values)}"), column)
+def accepted_values(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Each ``failing_value`` that is not exactly one of ``values``, with its ``row_count``.
+
+    The values may be of any type that the column has. An empty list accepts nothing.
+    """
+    return _value_counts(rows.where(_VALUE_TESTS["accepted_values"](named(column), values)), column)
 
 
 def relationships(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows whose value occurs in no row of the parent."""
-    known = parent.selectExpr(f"{parent_column} AS {column}").distinct()
-    return lookup(rows.where(f"{column} IS NOT NULL"), known, column, "left_anti")
+    known = parent.select(named(parent_column).alias(column)).distinct()
+    return lookup(rows.where(named(column).isNotNull()), known, column, "left_anti")
 
 
 @dataclass(frozen=True)
 class Check:
     """One declared check on one column.
 
-    ``name`` is that of a function in this module, or any name of yours together with a ``rule``:
-    a function of a DataFrame and a column name that returns the violations.
+    ``name`` is that of a function in this module, or any name of yours. Yours needs either
+    ``fails_when``, a SQL condition on one row, or a ``rule``: a function of a DataFrame and a column
+    name that returns the violations.
     """
 
     relation: str
     column: str
     name: str
-    values: tuple[str, ...] = ()
+    values: tuple[Hashable, ...] = ()
     parent: str | None = None
     parent_column: str | None = None
     rule: Callable[[DataFrame, str], DataFrame] | None = None
+    fails_when: str | None = None
 
     @property
     def label(self) -> str:
@@ -69,11 +79,27 @@ class Check:
     def reads(self) -> tuple[str, ...]:
         return (self.relation, self.parent) if self.parent else (self.relation,)
 
+    @property
+    def row_test(self) -> Column | None:
+        """The condition under which a row fails, if the check can judge each row by itself."""
+        if self.fails_when:
+            return F.expr(self.fails_when)
+        if self.rule is None and self.name in _VALUE_TESTS:
+            return _VALUE_TESTS[self.name](named(self.column), self.values)
+        return None
+
+    @property
+    def counts_values(self) -> bool:
+        """Whether a violation is a distinct value, and not a row."""
+        return self.name in ("unique", "accepted_values")
+
     def violations(self, relations: Relations) -> DataFrame:
         """What fails this check."""
         rows = relations[self.relation]
         if self.rule:
             return self.rule(rows, self.column)
+        if self.fails_when:
+            return rows.where(self.fails_when)
         match self.name:
             case "not_null":
                 return not_null(rows, self.column)
@@ -89,4 +115,4 @@ class Check:
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return summarize(rows, [f"{column} AS failing_value"], row_count="count(*)")
+    return rows.groupBy(named(column).alias("failing_value")).agg(F.count("*").alias("row_count"))
