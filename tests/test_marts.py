@@ -10,6 +10,7 @@ from tests import made_up
 from tests.compare import rows_of
 from tillroll.marts import tables
 from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, STORES
+from tillroll.reports.sales import daily_sales_trend, sales_cube
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.warehouse import Warehouse
 from tillroll.staging.snapshot import snapshot_current_rows
@@ -108,3 +109,12 @@ def test_strict_staging_names_the_bad_value_even_if_its_column_is_not_read(spark
     for view in (stg_order_items(spark, folder, strict=True), stage(raw, ORDER_ITEMS, strict=True)):
         with pytest.raises(SparkRuntimeException, match='raw_order_items.unit_price: "ten"'):
             view.count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [tables.fct_daily_sales, tables.fct_store_performance, tables.fct_return_rates, sales_cube, daily_sales_trend],
+)
+def test_huge_quantities_in_a_cancelled_order_overflow_nothing(spark, tidy, tmp_path, job):
+    huge = made_up.tidy_tables(order_items=[f"{n},6,201,{'9' * 18},1.00,0" for n in range(10, 20)])
+    assert rows_of(job(spark, made_up.write(tmp_path, huge))) == rows_of(job(spark, tidy))

@@ -10,7 +10,7 @@ from tillroll.marts.tables import DAILY_SALES, MARTS
 from tillroll.model import ORDER_ITEMS
 from tillroll.reports.products import top_products
 from tillroll.sources.feeds import Feeds
-from tillroll.staging.current import current
+from tillroll.staging.current import current, sold_products
 
 # Operators that pair everything, leave the JVM, funnel rows into one task, or broadcast whatever the size.
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition|BroadcastExchange"
@@ -43,3 +43,8 @@ def test_daily_sales_push_their_filter_and_columns_into_the_scans(spark, tidy):
 def test_copies_and_losers_are_dropped_before_the_shuffle(spark, tidy):
     assert "partial_max" in plan_of(current(Feeds(spark, tidy), ORDER_ITEMS))
     assert re.search("WindowGroupLimit .* Partial", plan_of(top_products(spark, tidy)))
+
+
+def test_basket_jobs_read_no_quantity_or_price(spark, tidy):
+    read = re.findall("ReadSchema: .*", plan_of(sold_products(Feeds(spark, tidy))))
+    assert len(read) == 2 and not re.search("quantity|unit_price|discount_amount", " ".join(read))

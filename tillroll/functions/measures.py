@@ -8,6 +8,11 @@ def unit_total(value: str) -> str:
     return f"coalesce(sum({value}), 0)"
 
 
+def wide_units(value: str) -> str:
+    """A whole number in a type whose sums cannot overflow. Cast back once the rows that do not count are gone."""
+    return f"CAST({value} AS decimal(28,0))"
+
+
 def money_total(value: str) -> str:
     """The sum of an amount; 0 without values."""
     return money_or_zero(f"sum({value})")

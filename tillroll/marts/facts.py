@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.measures import MONEY, money_or_zero, rounded_ratio
+from tillroll.functions.measures import MONEY, money_or_zero, rounded_ratio, wide_units
 from tillroll.model import IS_SALE
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup
@@ -44,7 +44,7 @@ def present_daily_sales(totals: DataFrame) -> DataFrame:
         "brand_name",
         "channel",
         "order_count",
-        "unit_count",
+        "bigint(unit_count) AS unit_count",
         *(f"CAST({amount} AS {MONEY}) AS {amount}" for amount in ("gross_sales", "total_discount", "net_sales")),
         "concat(string(order_date), '|', string(brand_id), '|', channel) AS daily_sales_key",
     )
@@ -58,7 +58,7 @@ def store_performance(order_items: DataFrame, orders: DataFrame, stores: DataFra
         "store_id",
         *attributes,
         "order_count",
-        "unit_count",
+        "bigint(unit_count) AS unit_count",
         "gross_sales",
         "net_sales",
         f"{rounded_ratio('net_sales', 'order_count', 2)} AS avg_order_value",
@@ -94,25 +94,24 @@ def return_rates(
     order_items: DataFrame, orders: DataFrame, returns: DataFrame, products: DataFrame, brands: DataFrame
 ) -> DataFrame:
     """Units sold and returned, net sales, refunds and the return rate of every product, sold or not."""
-    movements = product_movements(order_items, orders, returns)
-    return present_return_rates(lookup(products.join(brands, "brand_id"), movements, "product_id", "left"))
+    return present_return_rates(product_movements(order_items, orders, returns), products, brands)
 
 
 def product_movements(order_items: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Per product, what was sold and what came back. Returns count whatever became of their order."""
     sales = summarize(orders.where(IS_SALE), ["order_id"], copies="count(*)")
     sold = lookup(order_items, sales, "order_id").selectExpr(
-        "product_id", "quantity * copies AS units_sold", "net_amount * copies AS net_sales"
+        "product_id", f"{wide_units('quantity')} * copies AS units_sold", "net_amount * copies AS net_sales"
     )
     returned = returns.selectExpr("product_id", "quantity_returned AS units_returned", "return_amount")
     return summarize(stack([sold, returned]), ["product_id"], **{name: f"sum({name})" for name in PRODUCT_MEASURES})
 
 
-def present_return_rates(products: DataFrame) -> DataFrame:
-    """Give products and their movements the mart's columns. The rate is null while nothing is sold."""
-    filled = products.selectExpr(
+def present_return_rates(movements: DataFrame, products: DataFrame, brands: DataFrame) -> DataFrame:
+    """Give every product its movements and the mart's columns. The rate is null while nothing is sold."""
+    filled = lookup(products.join(brands, "brand_id"), movements, "product_id", "left").selectExpr(
         *PRODUCT_COLUMNS,
-        *(f"coalesce({units}, 0) AS {units}" for units in ("units_sold", "units_returned")),
+        *(f"coalesce(bigint({units}), 0) AS {units}" for units in ("units_sold", "units_returned")),
         *(f"{money_or_zero(amount)} AS {amount}" for amount in ("net_sales", "return_amount")),
     )
     return derive(filled, return_rate=rounded_ratio("units_returned", "units_sold", 4))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import money_or_zero, money_total, month_of, rounded_ratio, unit_total
+from tillroll.functions.measures import money_or_zero, money_total, month_of, rounded_ratio, unit_total, wide_units
 from tillroll.functions.text import literal
 from tillroll.model import ORDER_ITEMS, PRODUCTS, STORES
 from tillroll.operators.frames import derive, summarize
@@ -49,7 +49,7 @@ def sales_cube(spark: SparkSession, sources: Sources) -> DataFrame:
     the category varies within an order, so where it is left out, each order counts in its first one.
     """
     feeds = Feeds(spark, sources)
-    sums = {"unit_count": unit_total("quantity"), "net_sales": money_total("net_amount")}
+    sums = {"unit_count": unit_total(wide_units("quantity")), "net_sales": money_total("net_amount")}
     lines = with_current(current(feeds, ORDER_ITEMS), feeds, PRODUCTS, "category", how="left")
     parts = derive(
         summarize(lines, ["order_id", "category"], **sums),
@@ -68,7 +68,7 @@ def sales_cube(spark: SparkSession, sources: Sources) -> DataFrame:
         F.expr("if(grouping(category) = 1, sum(starting_here), sum(with_category)) AS order_count"),
         *(F.expr(f"sum({name}) AS {name}") for name in sums),
     )
-    return cube.select("rolled_up", *attributes, "order_count", *sums)
+    return cube.selectExpr("rolled_up", *attributes, "order_count", "bigint(unit_count) AS unit_count", "net_sales")
 
 
 def order_volume_anomalies(

@@ -5,11 +5,12 @@ so that the checks can see them. Reports and models start from the newest versio
 If their sources are a snapshot, these rows are read from it instead of being worked out again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame
 
+from tillroll.functions.measures import wide_units
 from tillroll.functions.typed import typed
 from tillroll.model import CUSTOMERS, INVENTORY, IS_SALE, ORDER_ITEMS, ORDERS, RETURNS, Source
 from tillroll.operators.frames import derive, summarize
@@ -55,9 +56,22 @@ def current(feeds: Feeds, source: Source) -> DataFrame:
     return current_rows(feeds.raw(source), source) if stored is None else stored
 
 
+def current_columns(feeds: Feeds, source: Source, columns: Sequence[str]) -> DataFrame:
+    """The id and the given source columns of the current rows, without reading any column after the last of them.
+
+    Versions compare from left to right, so later columns only decide between rows that agree in these.
+    """
+    rows = feeds.stored(snapshot_name(source.name))
+    if rows is None:
+        unread = source.columns[max(map(source.columns.index, [source.id, *columns])) + 1 :]
+        rows = current_rows(derive(feeds.raw(source), **dict.fromkeys(unread, "string(NULL)")), source)
+    return rows.select(source.id, *columns)
+
+
 def with_current(rows: DataFrame, feeds: Feeds, source: Source, *columns: str, how: str = "inner") -> DataFrame:
-    """Add columns of the current row of ``source`` that each row's foreign key names."""
-    return lookup(rows, current(feeds, source).selectExpr(source.id, *columns), source.id, how)
+    """Add columns, each ``name`` or ``name AS alias``, of the current row that each row's foreign key names."""
+    parents = current_columns(feeds, source, [column.split()[0] for column in columns])
+    return lookup(rows, parents.selectExpr(source.id, *columns), source.id, how)
 
 
 def live_orders(feeds: Feeds) -> DataFrame:
@@ -76,6 +90,14 @@ def sold_lines(feeds: Feeds) -> DataFrame:
     return lookup(current(feeds, ORDER_ITEMS), live_orders(feeds), "order_id")
 
 
+def sold_products(feeds: Feeds) -> DataFrame:
+    """The sold lines without their quantities and amounts, which then are neither read nor shuffled."""
+    lines = feeds.stored(snapshot_name(sold_lines.__name__))
+    if lines is None:
+        lines = lookup(current_columns(feeds, ORDER_ITEMS, ["order_id", "product_id"]), live_orders(feeds), "order_id")
+    return lines.select("order_item_id", "product_id", *ORDERS.columns)
+
+
 @_unless_in_snapshot
 def returned_lines(feeds: Feeds) -> DataFrame:
     """The current lines that some return row names. Narrowing down first spares sorting out all the others."""
@@ -84,9 +106,12 @@ def returned_lines(feeds: Feeds) -> DataFrame:
 
 
 def order_totals(lines: DataFrame, **measures: str) -> DataFrame:
-    """Per ``order_id``, the sales measures of typed lines (null without values) and any further ``measures``."""
+    """Per ``order_id``, the sales measures of typed lines (null without values) and any further ``measures``.
+
+    Units are summed as decimals, so that an order which is dropped later cannot overflow here.
+    """
     sums = {name: f"sum({column})" for name, column in SALES_MEASURES.items()}
-    return summarize(lines, ["order_id"], **sums, **measures)
+    return summarize(derive(lines, quantity=wide_units("quantity")), ["order_id"], **sums, **measures)
 
 
 @_unless_in_snapshot
@@ -96,7 +121,8 @@ def sold_orders(feeds: Feeds) -> DataFrame:
     Prefer this to :func:`sold_lines` when products do not matter. Lines are added up before they
     meet their header, so the join is one to one and orders can be counted without ``distinct``.
     """
-    return live_orders(feeds).join(order_totals(current(feeds, ORDER_ITEMS)), "order_id")
+    sold = live_orders(feeds).join(order_totals(current(feeds, ORDER_ITEMS)), "order_id")
+    return derive(sold, unit_count="bigint(unit_count)")
 
 
 @_unless_in_snapshot
