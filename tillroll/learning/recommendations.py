@@ -15,9 +15,11 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import running_totals
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import materialize, new_folder, write_table
-from tillroll.staging.current import sold_lines
+from tillroll.staging.current import sold_products
 
 _PURCHASE = ["customer_id", "product_id"]
+# Position n of a chart is copied about this many times divided by n.
+_TOP_COPIES = 256
 _PROPAGATION_STEPS = 2
 # The chart of all customers together, beside the chart of each taste.
 _EVERYONE = "'everyone'"
@@ -33,7 +35,7 @@ def recommend_products(
     counts the picks that were bought after the cutoff, beside those of the best sellers alone.
     """
     folder = folder or new_folder(spark, "recommendations")
-    lines = sold_lines(Feeds(spark, sources)).where("customer_id IS NOT NULL AND product_id IS NOT NULL")
+    lines = sold_products(Feeds(spark, sources)).where("customer_id IS NOT NULL AND product_id IS NOT NULL")
     last_day = f"DATE {literal(cutoff)}"
     purchases = materialize(
         summarize(lines, _PURCHASE, times=f"count_if(order_date <= {last_day})", later=f"any(order_date > {last_day})")
@@ -98,12 +100,15 @@ def _unbought_favourites(history: DataFrame, tastes: DataFrame, charts: DataFram
     """The top of each customer's two charts, less what they own.
 
     Someone who has bought n products finds their best ``picks`` new ones within the first
-    n + ``picks`` positions, so looking no further loses nothing.
+    n + ``picks`` positions, so looking no further loses nothing. Everyone reads the top positions,
+    so those are copied and their readers dealt out among the copies.
     """
     readers = tastes.selectExpr("customer_id", "bought", f"explode(array(string(taste), {_EVERYONE})) AS chart")
-    places = count_off(readers, f"bought + {picks}", "position")
+    copies = f"({_TOP_COPIES} DIV position + 1)"
+    places = derive(count_off(readers, f"bought + {picks}", "position"), copy=f"pmod(xxhash64(customer_id), {copies})")
+    copied = derive(charts, copy=f"explode(sequence(0L, {copies} - 1))")
     # Spark's size estimate does not see rows multiply, so without the hint it might broadcast the places.
-    offered = places.join(charts.hint("merge"), ["chart", "position"]).select(*_PURCHASE, "chart", "score")
+    offered = places.join(copied.hint("merge"), ["chart", "position", "copy"]).select(*_PURCHASE, "chart", "score")
     return offered.join(history, _PURCHASE, "left_anti")
 
 

@@ -3,6 +3,7 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack, summarize
 from tillroll.operators.joins import lookup
@@ -58,13 +59,16 @@ def page_rank(
     weighted = lookup(stack([links, to_pot, own_payment]), nodes, "item")
     payments = materialize(weighted.selectExpr("item", "other", "basket", "weight / total_weight AS share"))
 
+    members = cliques.selectExpr("basket AS pot", "item")
+    # A direct payment has no basket. It is dealt out by its receiver, or all of them would meet at the null key.
+    into_pot = F.expr("coalesce(basket, other) = pot AND basket IS NOT NULL")
     scores = nodes.selectExpr("item", f"{even_share}D AS score")
     for iteration in range(1, iterations + 1):
         if node_count <= _MAX_BROADCAST_NODES:
             scores = scores.hint("broadcast")
         paid = summarize(lookup(payments, scores, "item"), ["other", "basket"], amount="sum(score * share)")
         scores = summarize(
-            paid.join(cliques, "basket", "left"),
+            paid.join(members, into_pot, "left"),
             ["coalesce(other, item) AS item"],
             score=f"{(1 - damping) * even_share}D + {damping}D * sum(amount)",
         )
