@@ -126,6 +126,12 @@ def test_everyone_gets_ten_new_products_and_they_beat_the_best_sellers(spark, da
 
 def test_segments_are_tight_and_their_centres_are_stored(spark, medium, tmp_path):
     customers = segment_customers(spark, medium, folder=str(tmp_path)).toArrow().to_pandas()
+    lines = pd.DataFrame(sql_records(medium, "sold_lines")).dropna(subset=["customer_id", "order_date"])
+    expected = {
+        customer: ((date(2025, 12, 31) - own.order_date.max()).days, own.order_id.nunique(), own.net_amount.sum())
+        for customer, own in lines[lines.order_date <= date(2025, 12, 31)].groupby("customer_id")
+    }
+    assert {row[0]: row[1:4] for row in customers.itertuples(index=False)} == expected
     logs = np.log1p(customers[["recency_days", "order_count", "net_sales"]].astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(customers.segment).mean()

@@ -14,8 +14,6 @@ from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import materialize, new_folder, write_table
 from tillroll.staging.current import current, sold_lines, with_current
 
-# Nearly all returns come within this many days. A younger line cannot yet be called kept.
-_SETTLING_DAYS = 30
 # Every category and channel starts out as if one line in this many had come back.
 _PRIOR_LINES = 10
 # A product or customer counts as ordinary until its record outweighs this many expected returns.
@@ -83,11 +81,17 @@ def described_lines(feeds: Feeds) -> DataFrame:
 
 
 def predict_line_returns(
-    spark: SparkSession, sources: Sources, first_scored_day: str = "2025-07-01", folder: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    first_scored_day: str = "2025-07-01",
+    folder: str | None = None,
+    settling_days: int = 30,
 ) -> DataFrame:
     """Give every line sold from ``first_scored_day`` on its probability of return, beside what really happened.
 
-    The model sees only lines and returns dated before that day.
+    The model sees only lines and returns dated before that day. Nearly all returns come within
+    ``settling_days``, so a younger line cannot yet be called kept and is not learned from. With 0,
+    every earlier line is.
     """
     feeds = Feeds(spark, sources)
     folder = folder or new_folder(spark, "return_model")
@@ -95,7 +99,7 @@ def predict_line_returns(
     returns = summarize(current(feeds, RETURNS), ["order_item_id"], early_returns=f"count_if(return_date < {cutoff})")
     lines = materialize(described_lines(feeds).join(returns, "order_item_id", "left"))
 
-    settled = lines.where(f"order_date < {cutoff} - {_SETTLING_DAYS}")
+    settled = lines.where(f"order_date < {cutoff} - {settling_days}")
     model = ReturnModel.fit(derive(settled, came_back="coalesce(early_returns > 0, false)"), f"{folder}/model")
     scored = model.score(lines.where(f"order_date >= {cutoff}"))
     scores = write_table(
