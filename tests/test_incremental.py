@@ -1,13 +1,13 @@
 """Tables that are kept load by load end up right, and leave alone what a load does not touch."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tests import made_up
-from tests.compare import data_files, rows_of
-from tillroll.incremental.daily_sales import DailySalesRefresh
+from tests.compare import assert_matches_sql, data_files, in_order, rows_of
+from tillroll.incremental.daily_sales import DailySalesRefresh, refresh_daily_sales
 from tillroll.incremental.orders import OrderBook
 from tillroll.incremental.tier_history import TierHistory, customer_tier_history
 from tillroll.model import CUSTOMERS, LANDED_LINES_DDL, ORDER_ITEMS, ORDERS
@@ -100,3 +100,35 @@ def test_a_later_run_applies_what_has_arrived_since(spark, tmp_path):
 
     grown = known.union(raw(spark, CUSTOMERS, account("gold"), day=2))
     assert customer_tier_history(spark, {"raw_customers": grown}, cutoffs=[], folder=str(tmp_path)).count() == 2
+
+
+def test_refreshes_of_a_growing_feed_keep_each_row_once_and_leave_other_months_alone(spark, tmp_path):
+    tables, folder = made_up.tidy_tables(), tmp_path / "job"
+    # After the first run come a new order, then a copy at the very same instant, then a line stamped too early.
+    growth = [
+        (1, [], []),
+        (9, ["8,1,10,store,2024-09-01,completed"], ["8,8,100,1,1.00,0"]),
+        (9, [], ["8,8,100,1,1.00,0", "9,8,100,1,2.00,0"]),
+        (5, [], ["10,8,100,1,4.00,0"]),
+    ]
+    for run, (day, orders, lines) in enumerate(growth):
+        tables["raw_orders"] += made_up.parse(ORDERS, *orders, at=datetime(2025, 1, day))
+        tables["raw_order_items"] += made_up.parse(ORDER_ITEMS, *lines, at=datetime(2025, 1, day))
+        sources, may = made_up.write(tmp_path / str(run), tables), data_files(folder / "daily_sales" / "month=202405")
+        assert_matches_sql(refresh_daily_sales(spark, sources, [], str(folder)), sources, "current_daily_sales")
+        assert not run or data_files(folder / "daily_sales" / "month=202405") == may
+    for source in (ORDERS, ORDER_ITEMS):
+        log = spark.read.parquet(str(folder / source.name)).select(*source.raw_columns)
+        assert rows_of(log) == in_order(tables[source.raw_name])
+
+
+def test_the_versions_of_one_busy_hour_are_spread_over_tasks_and_kept_once(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    tiers = ["gold", "gold", "gold", "none", ""] * 60
+    moments = [datetime(2025, 1, 1) + timedelta(seconds=n) for n in range(len(tiers))]
+    rows = [made_up.parse(CUSTOMERS, account(tier), at=at)[0] for tier, at in zip(tiers, moments, strict=True)]
+    for known in (rows[:101], rows):
+        sources = made_up.write(tmp_path / str(len(known)), {"raw_customers": known})
+        history = customer_tier_history(spark, sources, folder=f"{tmp_path}/job")
+    assert_matches_sql(history, sources, "customer_tier_history")
+    assert spark.read.parquet(f"{tmp_path}/job/versions").count() == len(rows)

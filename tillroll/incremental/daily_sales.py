@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import concurrently
-from tillroll.incremental.loads import named_loads
+from tillroll.incremental.loads import apply_new_rows
 from tillroll.marts.facts import DAILY_GRAIN, DAILY_SALES_DDL, present_daily_sales
 from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, STORES
 from tillroll.operators.frames import stack, summarize
 from tillroll.operators.joins import rows_with_ids
+from tillroll.sources.copies import FeedCopy
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import new_folder, pinned
-from tillroll.sources.partitioned import PartitionedLog, PartitionedTable, by_month, by_year
+from tillroll.sources.partitioned import PartitionedTable, by_month, by_year
 from tillroll.sources.records import Journal
 from tillroll.staging.current import SALES_MEASURES, sold_orders, with_current
 from tillroll.staging.views import stage
@@ -37,14 +38,18 @@ class DailySalesRefresh:
         self.table = PartitionedTable(spark, f"{folder}/daily_sales", DAILY_SALES_DDL, by_month("order_date"))
         self.journal = Journal(spark, f"{folder}/journal")
         self._dimensions = Feeds(spark, dimensions)
-        self._orders = PartitionedLog(spark, f"{folder}/orders", ORDERS.raw_ddl, by_year("loaded_at"))
-        self._lines = PartitionedLog(spark, f"{folder}/order_items", ORDER_ITEMS.raw_ddl, by_year("loaded_at"))
+        self._orders = FeedCopy(spark, f"{folder}/orders", ORDERS.raw_ddl, by_year("loaded_at"))
+        self._lines = FeedCopy(spark, f"{folder}/order_items", ORDER_ITEMS.raw_ddl, by_year("loaded_at"))
         self._sales = PartitionedTable(spark, f"{folder}/order_sales", _ORDER_SALES_DDL, by_month("order_date"))
 
     def apply(self, load: str, orders: DataFrame, lines: DataFrame) -> None:
         """Take in the raw order and line rows of a named load, unless it has been applied."""
         self.journal.run_once(load, partial(self._apply, load, orders, lines))
 
+    def catch_up(self, orders: DataFrame, lines: DataFrame, cutoffs: Sequence[str] = ()) -> None:
+        """Apply the rows that the whole raw tables have gained since the last load."""
+        apply_new_rows({self._orders: orders, self._lines: lines}, cutoffs, self.journal, self.apply)
+
     def restate_brands(self) -> None:
         """After a store has changed brand or a brand its name, redo all months from the stored order totals."""
         self.table.replace(self._daily_sales(self._sales.read()), self.table.partitions())
@@ -94,10 +99,9 @@ def refresh_daily_sales(
 ) -> DataFrame:
     """Apply the orders and lines in loads that end at the ``cutoffs`` and at the present, and return the table.
 
-    The result is the daily sales mart over current rows. Loads that ``folder`` has seen are skipped.
+    The result is the daily sales mart over current rows. Rows that ``folder`` has seen are skipped.
     """
     feeds = Feeds(spark, sources)
     refresh = DailySalesRefresh(spark, folder or new_folder(spark, "daily_sales"), sources)
-    for load, (orders, lines) in named_loads([feeds.raw(ORDERS), feeds.raw(ORDER_ITEMS)], cutoffs):
-        refresh.apply(load, orders, lines)
+    refresh.catch_up(feeds.raw(ORDERS), feeds.raw(ORDER_ITEMS), cutoffs)
     return refresh.table.read()

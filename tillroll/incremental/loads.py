@@ -1,24 +1,30 @@
-"""Naming the loads of a growing feed, so that a journal can tell which are applied."""
+"""Cutting what growing feeds have gained into loads that a journal can tick off."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tillroll.operators.arrivals import loads_between
 from tillroll.operators.frames import stack
+from tillroll.sources.copies import FeedCopy
+from tillroll.sources.records import Journal
 
 
-def named_loads(tables: Sequence[DataFrame], cutoffs: Sequence[str]) -> Iterator[tuple[str, list[DataFrame]]]:
-    """Cut the tables at the cutoffs, and yield each load that has rows as its name and its part of each table.
+def apply_new_rows(
+    feeds: Mapping[FeedCopy, DataFrame], cutoffs: Sequence[str], journal: Journal, apply: Callable[..., None]
+) -> None:
+    """Cut the rows that the copies lack at the cutoffs, and call ``apply(name, *parts)`` for each load with rows.
 
-    A name is made of the load's last arrival and its size. A load that has grown since the last run
-    therefore gets a new name and is applied again, while an unchanged one is recognised.
+    Loads are numbered on from those that the journal shows as finished. So a load that was cut
+    short comes again under its old name, and replaces whatever it left.
     """
-    loads = loads_between(cutoffs)
-    names = [
-        f"date_format(max(loaded_at) FILTER (WHERE {load}), 'yyyyMMdd_HHmmss_') || count_if({load})" for load in loads
-    ]
-    arrivals = stack(table.select("loaded_at") for table in tables)
-    for name, load in zip(arrivals.selectExpr(*names).first(), loads, strict=True):
-        if name is not None:
-            yield name, [table.where(load) for table in tables]
+    finished = journal.entries().where("outcome = 'finished'").count()
+    numbers = count(finished)
+    with ExitStack() as held:
+        fresh = [held.enter_context(copy.unseen(feed, f"load_{finished}")) for copy, feed in feeds.items()]
+        for load in loads_between(cutoffs):
+            parts = [rows.where(load) for rows in fresh]
+            if not stack(parts).isEmpty():
+                apply(f"load_{next(numbers)}", *parts)

@@ -60,6 +60,7 @@ def merge_landed_orders(spark: SparkSession, sources: Sources, folder: str | Non
     book = OrderBook(spark, folder or new_folder(spark, "order_book"))
     book.seed(feeds.raw(ORDERS))
     with pinned(spark, judge_lines(feeds.landed_lines()).where(f"source_name = '{ORDERS.name}'")) as judged:
-        for arrived in even_loads(judged, passes):
-            book.merge(judged.where(arrived))
+        (backlog,) = even_loads([judged], passes)
+        for part in range(passes):
+            book.merge(backlog.where(f"part = {part}"))
     return book.read()

@@ -5,14 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.incremental.loads import named_loads
+from tillroll.incremental.loads import apply_new_rows
 from tillroll.model import CUSTOMERS
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.operators.versions import newest
+from tillroll.sources.copies import FeedCopy
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import new_folder
-from tillroll.sources.partitioned import ByIdBlock, PartitionedLog, PartitionedTable
+from tillroll.sources.folders import new_folder, pinned
+from tillroll.sources.partitioned import ByIdBlock, PartitionedTable
 from tillroll.sources.records import Journal
 
 _HISTORY_DDL = """
@@ -32,19 +33,24 @@ class TierHistory:
         by_customer = ByIdBlock("customer_id")
         self.table = PartitionedTable(spark, f"{folder}/tier_history", _HISTORY_DDL, by_customer)
         self.journal = Journal(spark, f"{folder}/journal")
-        self._versions = PartitionedLog(spark, f"{folder}/versions", CUSTOMERS.raw_ddl, by_customer)
+        self._versions = FeedCopy(spark, f"{folder}/versions", CUSTOMERS.raw_ddl, by_customer)
 
     def apply(self, load: str, customers: DataFrame) -> None:
         """Take in the raw customer rows of a named load, closing and opening periods of the customers in it."""
         self.journal.run_once(load, partial(self._apply, load, customers.where("customer_id IS NOT NULL")))
 
+    def catch_up(self, customers: DataFrame, cutoffs: Sequence[str] = ()) -> None:
+        """Apply the rows that the whole raw table has gained since the last load."""
+        apply_new_rows({self._versions: customers.where("customer_id IS NOT NULL")}, cutoffs, self.journal, self.apply)
+
     def _apply(self, load: str, customers: DataFrame) -> None:
         self._versions.append(customers, load)
         touched = customers.select("customer_id").distinct()
         versions = self._versions.read(self._versions.partitions_of(customers))
         periods = self.table.read_for_update(self.table.partitions_of(customers))
-        restated = tier_periods(lookup(versions, touched, "customer_id", "left_semi"))
-        self.table.replace(stack([lookup(periods, touched, "customer_id", "left_anti"), restated]))
+        # The slices are stored, since sampling could cut them differently each time that they are read.
+        with pinned(self.table.spark, _in_slices(lookup(versions, touched, "customer_id", "left_semi"))) as moments:
+            self.table.replace(stack([lookup(periods, touched, "customer_id", "left_anti"), _tier_periods(moments)]))
 
 
 def customer_tier_history(
@@ -52,24 +58,28 @@ def customer_tier_history(
 ) -> DataFrame:
     """Apply the customer rows in loads that end at the ``cutoffs`` and at the present, and return the history."""
     history = TierHistory(spark, folder or new_folder(spark, "tier_history"))
-    for load, (customers,) in named_loads([Feeds(spark, sources).raw(CUSTOMERS)], cutoffs):
-        history.apply(load, customers)
+    history.catch_up(Feeds(spark, sources).raw(CUSTOMERS), cutoffs)
     return history.table.read()
 
 
-def tier_periods(versions: DataFrame) -> DataFrame:
-    """Turn raw customer rows into periods. One starts with the first version and with each change of tier.
+def _in_slices(versions: DataFrame) -> DataFrame:
+    """The tier of each customer and moment, cut in that order into numbered slices of about equal size."""
+    moments = newest(versions, ["customer_id", "loaded_at"], CUSTOMERS.version_order)
+    ordered = moments.select("customer_id", "loaded_at", "loyalty_tier").repartitionByRange("customer_id", "loaded_at")
+    return derive(ordered, slice="spark_partition_id()")
+
 
-    An account that is sent again with every sale would not fit one window. So versions are compared
-    within their hour, and a second window over one row per hour ties the hours together.
+def _tier_periods(moments: DataFrame) -> DataFrame:
+    """Turn sliced moments into periods. One starts with a customer's first moment and with each change of tier.
+
+    An account that is sent again with every sale would not fit one window. So moments are compared
+    within their slice, and a second window over one row per slice ties the slices together.
     """
-    in_hour = "OVER (PARTITION BY customer_id, hour ORDER BY loaded_at)"
-    moments = newest(versions, ["customer_id", "loaded_at"], CUSTOMERS.version_order).selectExpr(
-        "customer_id", "loaded_at", "loyalty_tier", "unix_date(date(loaded_at)) * 24 + hour(loaded_at) AS hour"
-    )
-    compared = derive(moments, differs=f"struct(loyalty_tier) IS DISTINCT FROM lag(struct(loyalty_tier)) {in_hour}")
-    steps = derive(compared.where("differs"), step=f"row_number() {in_hour}", next_step_at=f"lead(loaded_at) {in_hour}")
-    starts = steps.join(_link_hours(steps), ["customer_id", "hour"]).where("step > carried_over")
+    in_slice = "OVER (PARTITION BY customer_id, slice ORDER BY loaded_at)"
+    compared = derive(moments, differs=f"struct(loyalty_tier) IS DISTINCT FROM lag(struct(loyalty_tier)) {in_slice}")
+    changes = compared.where("differs")
+    steps = derive(changes, step=f"row_number() {in_slice}", next_step_at=f"lead(loaded_at) {in_slice}")
+    starts = steps.join(_link_slices(steps), ["customer_id", "slice"]).where("step > carried_over")
     return starts.selectExpr(
         "customer_id",
         "periods_before + step - carried_over AS period_no",
@@ -80,22 +90,22 @@ def tier_periods(versions: DataFrame) -> DataFrame:
     )
 
 
-def _link_hours(steps: DataFrame) -> DataFrame:
-    """Per customer and hour: whether its first step only carries a tier over, and the periods before and after it."""
-    hours = summarize(
+def _link_slices(steps: DataFrame) -> DataFrame:
+    """Per customer and slice: whether its first step only carries a tier over, and the periods before and after it."""
+    slices = summarize(
         steps,
-        ["customer_id", "hour"],
+        ["customer_id", "slice"],
         step_count="count(*)",
         opening="min_by(struct(loyalty_tier), step)",
         closing="max_by(struct(loyalty_tier), step)",
         first_at="min(loaded_at)",
         second_at="min(next_step_at)",
     )
-    so_far = "OVER (PARTITION BY customer_id ORDER BY hour)"
-    later = "OVER (PARTITION BY customer_id ORDER BY hour DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return derive(hours, carried_over=f"int(opening <=> lag(closing) {so_far})").selectExpr(
+    so_far = "OVER (PARTITION BY customer_id ORDER BY slice)"
+    later = "OVER (PARTITION BY customer_id ORDER BY slice DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return derive(slices, carried_over=f"int(opening <=> lag(closing) {so_far})").selectExpr(
         "customer_id",
-        "hour",
+        "slice",
         "carried_over",
         f"sum(step_count - carried_over) {so_far} - (step_count - carried_over) AS periods_before",
         f"min(if(carried_over = 1, second_at, first_at)) {later} AS next_start_at",

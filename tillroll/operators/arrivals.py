@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillroll.functions.text import literal
+from tillroll.operators.frames import derive, stack
 
 
 def loads_between(cutoffs: Sequence[str]) -> list[str]:
@@ -15,9 +16,18 @@ def loads_between(cutoffs: Sequence[str]) -> list[str]:
     return [f"{start} AND {end}" for start, end in zip(starts, ends, strict=True)]
 
 
-def even_loads(rows: DataFrame, count: int) -> list[str]:
-    """Filters for ``count`` consecutive loads that share out evenly the hours in which rows arrived."""
-    hours = rows.selectExpr("CAST(date(loaded_at) AS timestamp_ntz) + make_dt_interval(0, hour(loaded_at) + 1) AS ends")
+def even_loads(tables: Sequence[DataFrame], count: int) -> list[DataFrame]:
+    """Give the rows of all tables a ``part`` from 0, for ``count`` consecutive loads of about equal size.
+
+    Rows of one instant take the order of their hash, so even a single delivery is shared out.
+    """
+    (start,) = stack(table.select("loaded_at") for table in tables).selectExpr("string(min(loaded_at))").first()
+    if start is None:
+        return [derive(table, part="0") for table in tables]
+    elapsed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{start}', loaded_at)"
+    queued = [derive(table, _turn=f"{elapsed} + pmod(xxhash64(*), 1024) / 1024") for table in tables]
     shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
-    (ends,) = hours.distinct().selectExpr(f"CAST(percentile_approx(ends, array({shares})) AS array<string>)").first()
-    return loads_between(ends[:-1] if ends else [])
+    turns = stack(table.select("_turn") for table in queued)
+    (ends,) = turns.selectExpr(f"percentile_approx(_turn, array({shares}), 100)").first()
+    part = " + ".join(["0", *(f"int(_turn > {end!r}D)" for end in ends[:-1])])
+    return [derive(table, part=part).drop("_turn") for table in queued]

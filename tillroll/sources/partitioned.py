@@ -44,22 +44,27 @@ class ByIdBlock:
 
     The width of a block is chosen from a table's first rows, and is kept in the name of the
     partition column. Blocks wrap around, which bounds the partitions however the table grows.
+    With ``lanes`` above 1, each block is divided further by the remainder of ``lane_column``.
     """
 
     id_column: str
     min_width: int = _ROWS_PER_BLOCK
+    lane_column: str = "0"
+    lanes: int = 1
 
     def resolve(self, stored_column: str | None, rows: DataFrame) -> Partitioning:
         """The partitioning of the stored table or, for a new one, a partitioning that suits the rows."""
         width = int(stored_column.removeprefix("block_of_")) if stored_column else self._width_for(rows)
-        return Partitioning(f"block_of_{width}", f"int(pmod(coalesce({self.id_column}, 0) DIV {width}, {_MAX_BLOCKS}))")
+        block = f"pmod(coalesce({self.id_column}, 0) DIV {width}, {_MAX_BLOCKS})"
+        lane = f"pmod(coalesce({self.lane_column}, 0), {self.lanes})"
+        return Partitioning(f"block_of_{width}", f"int({block} * {self.lanes} + {lane})")
 
     def _width_for(self, rows: DataFrame) -> int:
         """Stray ids at either end are ignored, and half of the blocks are left for growth."""
         bulk = f"percentile_approx({self.id_column}, array(0.01, 0.99), 500)"
         count, ends = rows.selectExpr("count(*)", bulk).first()
         low, high = ends or (0, 0)
-        blocks = min(count // _ROWS_PER_BLOCK + 4, _MAX_BLOCKS // 2)
+        blocks = min(count // (_ROWS_PER_BLOCK * self.lanes) + 4, _MAX_BLOCKS // 2)
         return max((high - low) // blocks, self.min_width)
 
 
@@ -113,6 +118,10 @@ class PartitionedLog(_PartitionedFolder):
         arranged, column = self._arrange(rows)
         self._overwrite(derive(arranged, batch=literal(str(batch))), column, "batch")
 
+    def read_batches(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the name of each row's ``batch``. A filter on that skips whole files."""
+        return derive(self.read(partitions), batch="regexp_extract(_metadata.file_path, '/batch=([^/]*)/[^/]*$')")
+
 
 class PartitionedTable(_PartitionedFolder):
     """A table whose rows change. A change rewrites the partitions that it touches, and no others."""
