@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.compare import assert_matches_sql, rows_of
-from tillroll.model import ORDER_ITEMS, ORDERS, SOURCES
+from tests.compare import assert_matches_sql, data_files, rows_of
+from tillroll.marts.tables import DAILY_SALES, RETURN_RATES
+from tillroll.model import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, SOURCES, STORES
 from tillroll.sources.feeds import Feeds
 from tillroll.streaming.deliveries import LiveDeliveries
 from tillroll.streaming.latest import LiveOrders, LiveStock
 from tillroll.streaming.marts import LiveDailySales, LiveReturnRates
-from tillroll.streaming.monitors import LineQuality, UnmatchedLines
+from tillroll.streaming.monitors import LineQuality, UnmatchedLines, stream_unmatched_lines
 
 JOBS = {
     LiveDeliveries: "delivery_ledger",
@@ -111,3 +112,81 @@ def test_every_product_is_listed_before_anything_has_arrived(spark, tidy, tmp_pa
     job = LiveReturnRates(spark, f"{tmp_path}/job", tidy)
     job.catch_up(f"{tmp_path}/inbox")
     assert rows_of(job.result().select("units_sold", "return_rate")) == [(0, None)] * 5
+
+
+@pytest.mark.parametrize(("job_type", "mart"), [(LiveDailySales, DAILY_SALES), (LiveReturnRates, RETURN_RATES)])
+def test_a_live_mart_equals_the_batch_mart_while_the_tables_that_it_looks_up_grow(spark, tmp_path, job_type, mart):
+    steps = [
+        # Order 8 has no header yet, product 300 is not listed yet, and store 30 of order 9 is unknown.
+        {
+            ORDER_ITEMS: ["8,8,100,1,20.00,0", "9,1,300,2,5.00,0", "10,9,100,1,7.00,0"],
+            ORDERS: ["9,1,30,store,2024-05-01,completed"],
+        },
+        {
+            ORDER_ITEMS: ["11,8,100,1,30.00,0"],
+            ORDERS: ["8,1,10,store,2024-07-01,completed"],
+            PRODUCTS: ["300,1,N-4,Cap,Accessories,5.00,1.00"],
+        },
+        # Nothing lands in the streams. At the same instant, a header comes again and a cancelled order is reinstated.
+        {
+            ORDERS: ["8,1,11,store,2024-07-01,completed", "6,2,21,ecommerce,2024-05-02,completed"],
+            STORES: ["30,New,2,physical,Beta,BB,CA,2024-01-01"],
+        },
+    ]
+    tables = tmp_path / "tables"
+    for name, rows in made_up.tidy_tables().items():
+        made_up.write_file(tables / name / "first.parquet", name, rows)
+    for number, (day, arrivals) in enumerate(zip([1, 2, 2], steps, strict=True)):
+        for source, lines in arrivals.items():
+            rows = made_up.parse(source, *lines, at=datetime(2025, 1, day))
+            made_up.write_file(tables / source.raw_name / f"{number}.parquet", source.raw_name, rows)
+        job = job_type(spark, f"{tmp_path}/job", tables)
+        job.catch_up(str(tables))
+        assert rows_of(job.result()) == rows_of(mart.rows(Feeds(spark, tables)))
+
+
+def test_following_a_closed_backfill_withdraws_false_alerts_and_judges_late_lines(spark, tmp_path):
+    noon, folder = datetime(2025, 1, 10, 12), tmp_path / "job"
+    history = {"raw_order_items": made_up.parse(ORDER_ITEMS, "1,1,1,1,1,0", "2,2,1,1,1,0", at=noon)}
+    alerts = stream_unmatched_lines(spark, made_up.write(tmp_path / "history", history), str(folder))
+    assert rows_of(alerts.select("order_item_id")) == [(1,), (2,)]
+
+    def follow(source, line, delay):
+        rows = made_up.parse(source, line, at=noon + delay)
+        made_up.write_file(folder / "inbox" / source.raw_name / f"{line[0]}.parquet", source.raw_name, rows)
+        job = UnmatchedLines(spark, str(folder))
+        job.catch_up(f"{folder}/inbox")
+        return [line_id for line_id, *_ in rows_of(job.result())]
+
+    assert follow(ORDERS, "2,,,,,", timedelta(hours=1)) == []
+    assert follow(ORDERS, "7,,,,,", timedelta(days=2)) == [1]
+    assert follow(ORDER_ITEMS, "3,3,1,1,1,0", timedelta(days=-3)) == [1, 3]
+
+
+@pytest.mark.parametrize("seconds_apart", [0, 60])
+def test_a_short_history_makes_three_batches_and_leaves_no_copy_behind(spark, tmp_path, seconds_apart):
+    sizes = []
+
+    class Counting(LiveOrders):
+        def apply(self, batch, batch_id):
+            sizes.append(batch.count())
+
+    rows = [(n, *[None] * 5, made_up.NEW_YEAR + timedelta(seconds=n * seconds_apart)) for n in range(30)]
+    orders = Feeds(spark, made_up.write(tmp_path / "history", {"raw_orders": rows})).raw(ORDERS)
+    Counting(spark, f"{tmp_path}/job").backfill(orders)
+    assert len(sizes) == 3 and sum(sizes) == 30 and min(sizes) >= 9
+    assert not data_files(tmp_path / "job" / "inbox") and not data_files(tmp_path / "job" / "backlog")
+    with pytest.raises(ValueError, match="Newer rows belong in"):
+        Counting(spark, f"{tmp_path}/job").backfill(orders.union(orders))
+
+
+def test_one_late_stock_row_rewrites_one_small_partition(spark, tmp_path):
+    counts = [f"1,{store},{product * 500},5,0,2025-01-05" for store in range(16) for product in range(200)]
+    job, table = LiveStock(spark, f"{tmp_path}/job"), tmp_path / "job" / "stock_position"
+    for name, lines in {"all": counts, "late": ["2,7,50000,9,0,2025-01-05"]}.items():
+        before = data_files(table)
+        made_up.write_file(tmp_path / "raw_inventory" / name, "raw_inventory", made_up.parse(INVENTORY, *lines))
+        job.catch_up(str(tmp_path))
+    (rewritten,) = data_files(table) - before
+    assert spark.read.parquet(str(table / rewritten)).count() <= len(counts) / 60
+    assert rows_of(job.result().groupBy("quantity_on_hand").count()) == [(5, len(counts) - 1), (9, 1)]

@@ -70,6 +70,12 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Cannot move {path} to {target}.")
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a temporary copy. The caller must have written it itself, in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet to a path that must be new, and return them as stored."""
     rows.write.parquet(path)
@@ -83,8 +89,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        discard(spark, path)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import concurrently
 from tillroll.model import LANDED_LINES, LANDED_LINES_DDL, SOURCES
-from tillroll.operators.frames import stack, summarize
+from tillroll.operators.frames import derive, stack, summarize
 from tillroll.sources.deliveries import REJECTED_LINES_DDL, judge_lines, loaded_rows, rejected_lines
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import pinned
@@ -54,9 +54,9 @@ class LiveDeliveries(StreamJob):
     def _log(self, name: str, ddl: str) -> PartitionedLog:
         return PartitionedLog(self.spark, f"{self.folder}/{name}", ddl, by_month("loaded_at"))
 
-    def _backfill_part(self, history: Sequence[DataFrame], batches: int) -> str:
+    def _with_parts(self, history: Sequence[DataFrame], batches: int) -> list[DataFrame]:
         """Cut by file and not by time, so that every file stays whole."""
-        return f"pmod(xxhash64(file_name), {batches})"
+        return [derive(landed, part=f"pmod(xxhash64(file_name), {batches})") for landed in history]
 
 
 def stream_landed_files(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:

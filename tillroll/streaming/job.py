@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.concurrency import concurrently
 from tillroll.operators.arrivals import even_loads
-from tillroll.operators.frames import derive, stack, summarize
+from tillroll.operators.frames import stack, summarize
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import exists, is_local, make_folder, move, new_folder, pinned
+from tillroll.sources.folders import discard, exists, make_folder, move, new_folder, pinned
 from tillroll.sources.records import Journal
 
 # Over the rows of one key in a batch from with_key_tallies: whether no earlier batch had the key.
@@ -35,6 +35,8 @@ class StreamJob(ABC):
     # The tables that are read as streams, each with its declared schema.
     inputs: ClassVar[Mapping[str, str]]
     output_mode: ClassVar[str] = "append"
+    # Whether each start runs a batch even if nothing has landed, because the looked-up tables may have grown.
+    runs_at_every_start: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None, tables: Sources | None = None) -> None:
         self.spark = spark
@@ -56,14 +58,16 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Start the job. It looks for new files ``every`` so often, or else stops once it has caught up."""
+        prepared = self.prepare(*(self._read(inbox, name, max_batch_bytes) for name in self.inputs))
+        if self.runs_at_every_start:
+            prepared = stack([prepared, self._start_signals()])
         writer = (
-            self.prepare(*(self._read(inbox, name, max_batch_bytes) for name in self.inputs))
-            .writeStream.outputMode(self.output_mode)
+            prepared.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_pinned)
         )
-        with _STARTING, _default_settings(self.spark, _state_settings(self.spark, keeps_running=bool(every))):
+        with _STARTING, _default_settings(self.spark, _state_settings(keeps_running=bool(every))):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:
@@ -74,17 +78,25 @@ class StreamJob(ABC):
         """Feed stored tables, one per input, through the job in order of arrival, and return its result.
 
         The history is cut into ``batches`` parts. They land in ``<folder>/inbox`` one by one, and the
-        job resumes from its checkpoint for each. Called again with the same folder, a backfill goes on
-        with the parts that have not landed. Newer rows belong in the inbox.
+        job resumes from its checkpoint for each. Once read, a part is removed again if this call made it.
+        Called again with the same folder, a backfill goes on with the parts that have not landed.
+        It refuses a history that has grown since: newer rows belong in the inbox.
         """
         inbox, backlog = f"{self.folder}/inbox", f"{self.folder}/backlog"
         journal = Journal(self.spark, f"{self.folder}/journal")
-        journal.run_once("cut_history", lambda: self._cut_into_parts(history, batches, backlog))
+        cut = f"cut {stack(table.select() for table in history).count()} rows into {batches} parts"
+        earlier = journal.entries().where("outcome = 'finished'").first()
+        if earlier and earlier.step != cut:
+            raise ValueError(f"The backfill of {self.folder} has {earlier.step}. Newer rows belong in {inbox}.")
+        journal.run_once(cut, lambda: self._cut_into_parts(history, batches, backlog))
         for part in range(batches):
-            for name in self.inputs:
-                if exists(self.spark, f"{backlog}/{name}/part={part}"):
-                    move(self.spark, f"{backlog}/{name}/part={part}", f"{inbox}/{name}/backfill_{part}")
+            landings = {f"{backlog}/{name}/part={part}": f"{inbox}/{name}/backfill_{part}" for name in self.inputs}
+            due = {waiting: landed for waiting, landed in landings.items() if exists(self.spark, waiting)}
+            for waiting, landed in due.items():
+                move(self.spark, waiting, landed)
             self.catch_up(inbox)
+            for landed in () if earlier else due.values():
+                discard(self.spark, landed)
         return self.result()
 
     def _read(self, inbox: str, name: str, max_batch_bytes: int | None) -> DataFrame:
@@ -94,6 +106,11 @@ class StreamJob(ABC):
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(f"{inbox}/{name}")
 
+    def _start_signals(self) -> DataFrame:
+        """A stream without rows or columns that has one new, empty file to read after each start."""
+        self.spark.range(0).write.mode("append").parquet(f"{self.folder}/starts")
+        return self.spark.readStream.schema("id long").parquet(f"{self.folder}/starts").drop("id")
+
     def _lookups(self) -> Feeds:
         """The complete tables as they are now. They are opened anew for each batch."""
         if self.tables is None:
@@ -101,19 +118,17 @@ class StreamJob(ABC):
         return Feeds(self.spark, self.tables)
 
     def _cut_into_parts(self, history: Sequence[DataFrame], batches: int, backlog: str) -> None:
-        tables = dict(zip(self.inputs, history, strict=True))
-        part = self._backfill_part(history, batches)
+        tables = dict(zip(self.inputs, self._with_parts(history, batches), strict=True))
 
         def cut(name: str) -> None:
-            writer = derive(tables[name], part=part).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer = tables[name].write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("part").parquet(f"{backlog}/{name}")
 
         concurrently(self.spark, cut, tables)
 
-    def _backfill_part(self, history: Sequence[DataFrame], batches: int) -> str:
-        """The number of the part to which a row of the history belongs."""
-        loads = even_loads(stack(table.select("loaded_at") for table in history), batches)
-        return f"CASE {' '.join(f'WHEN {load} THEN {part}' for part, load in enumerate(loads))} END"
+    def _with_parts(self, history: Sequence[DataFrame], batches: int) -> list[DataFrame]:
+        """The history, with the number of the ``part`` to which each row belongs."""
+        return even_loads(history, batches)
 
     def _apply_pinned(self, batch: DataFrame, batch_id: int) -> None:
         """Evaluate the batch once, and work on it in the caller's session, where adaptive execution is on."""
@@ -131,18 +146,14 @@ def with_key_tallies(stream: DataFrame, key: str) -> DataFrame:
     return stack([stream, summarize(stream, [key], rows_to_date="count(*)")])
 
 
-def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+def _state_settings(keeps_running: bool) -> dict[str, str]:
     store = "spark.sql.streaming.stateStore"
-    settings = {
+    return {
         # In RocksDB the state may outgrow the heap.
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # A changelog makes commits cheap, but must be replayed at every start.
         f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
     }
-    if is_local(spark):
-        # Each partition is a store of its own, and Spark's default of 200 is far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
 
 
 @contextmanager

@@ -16,8 +16,8 @@ from tillroll.staging.current import SHELF, placed_counts
 from tillroll.staging.views import stage
 from tillroll.streaming.job import StreamJob
 
-# A store sends the count of all its products at once, so stock is laid out by store.
-_STORES_PER_BLOCK = 64
+# Stock is a grid of stores and blocks of products. One store's count touches one lane, and a late row one cell.
+_STOCK_GRID = ByIdBlock("product_id", min_width=2**14, lane_column="store_id", lanes=16)
 
 _ORDERS_DDL = f"""
     order_id bigint, customer_id bigint, store_id bigint, channel string, order_date date, order_status string,
@@ -57,8 +57,7 @@ class LiveStock(StreamJob):
 
     @property
     def table(self) -> PartitionedTable:
-        by_store = ByIdBlock("store_id", min_width=_STORES_PER_BLOCK)
-        return PartitionedTable(self.spark, f"{self.folder}/stock_position", _STOCK_DDL, by_store)
+        return PartitionedTable(self.spark, f"{self.folder}/stock_position", _STOCK_DDL, _STOCK_GRID)
 
     def prepare(self, inventory: DataFrame) -> DataFrame:
         return placed_counts(inventory)

@@ -1,35 +1,65 @@
-"""The daily sales and return-rate marts, kept live. At any time they equal the batch marts of what has arrived."""
+"""The daily sales and return-rate marts, kept live. After every batch they equal the batch marts of what has arrived.
+
+The tables in which lines look things up keep growing too, and a line may come before its header.
+So both jobs keep the lines that they have seen and a copy of the headers. A batch then adds exactly
+what its new lines and its new headers change, and a replayed batch finds the same rows again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.concurrency import concurrently
 from tillroll.marts import facts
-from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, STORES
+from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, STORES, Source
 from tillroll.operators.frames import derive, stack, summarize
-from tillroll.operators.joins import lookup, near_ids
+from tillroll.operators.joins import near_ids, rows_with_ids
+from tillroll.sources.copies import FeedCopy
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import exists, pinned
-from tillroll.sources.partitioned import ByIdBlock, PartitionedTable, by_month
-from tillroll.staging.current import SALES_MEASURES, order_totals
+from tillroll.sources.folders import pinned
+from tillroll.sources.partitioned import ByIdBlock, PartitionedLog, PartitionedTable, by_month, by_year
+from tillroll.staging.current import SALES_MEASURES
 from tillroll.staging.views import stage, staged
-from tillroll.streaming.job import IS_NEW_KEY, StreamJob, with_key_tallies
+from tillroll.streaming.job import StreamJob
 
+_LINES_DDL = """
+    order_id bigint, product_id bigint, quantity bigint,
+    gross_amount decimal(31,2), discount_amount decimal(10,2), net_amount decimal(32,2), loaded_at timestamp_ntz
+"""
+_MOVEMENTS_DDL = """
+    product_id bigint, units_sold decimal(38,0), units_returned decimal(38,0),
+    net_sales decimal(38,2), return_amount decimal(38,2), batch_id bigint
+"""
 _RETURN_RATES_DDL = """
     product_id bigint, sku string, product_name string, category string, brand_id bigint, brand_name string,
     units_sold bigint, units_returned bigint, net_sales decimal(38,2), return_amount decimal(38,2),
-    return_rate decimal(38,4), batch_id bigint
+    return_rate decimal(38,4)
 """
+_DAILY_MEASURES = ("order_count", *SALES_MEASURES)
+
+
+class _LiveMart(StreamJob):
+    """Keeps ``<folder>/lines`` and copies of the looked-up tables, all with the ``batch`` that brought each row."""
 
+    runs_at_every_start = True
 
-class LiveDailySales(StreamJob):
+    def _all_lines(self, new_lines: DataFrame, batch_id: int) -> DataFrame:
+        log = PartitionedLog(self.spark, f"{self.folder}/lines", _LINES_DDL, by_year("loaded_at"))
+        log.append(new_lines.where("order_id IS NOT NULL"), batch_id)
+        return log.read_batches()
+
+    def _all_rows(self, source: Source, batch_id: int) -> DataFrame:
+        copy = FeedCopy(self.spark, f"{self.folder}/{source.name}", source.raw_ddl, by_year("loaded_at"))
+        copy.take_in(self._lookups().raw(source), batch_id)
+        return stage(copy.read_batches(), source, keep=["batch"])
+
+
+class LiveDailySales(_LiveMart):
     """Adds streamed order lines to ``<folder>/daily_sales``. ``tables`` holds the orders, stores and brands.
 
-    The state remembers which orders have been counted, so an order counts once however its lines
-    are spread over batches. There is no watermark, because no line may be dropped for being late.
+    A batch adds the mart of the orders that it touches, less their mart before it. So an order
+    counts once however its lines are spread over batches. A new store or brand row touches all its orders.
     """
 
     inputs = {ORDER_ITEMS.raw_name: ORDER_ITEMS.raw_ddl}
-    output_mode = "update"
 
     @property
     def table(self) -> PartitionedTable:
@@ -37,26 +67,32 @@ class LiveDailySales(StreamJob):
         return PartitionedTable(self.spark, f"{self.folder}/daily_sales", ddl, by_month("order_date"))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        amounts = stage(lines, ORDER_ITEMS).select("order_id", *SALES_MEASURES.values())
-        return with_key_tallies(amounts, "order_id")
+        return stage(lines, ORDER_ITEMS, keep=["loaded_at"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = self._lookups()
-        totals = order_totals(batch, order_count=f"bigint({IS_NEW_KEY})")
-        orders = near_ids(staged(feeds, ORDERS), batch, "order_id")
-        additions = facts.daily_totals(totals, orders, staged(feeds, STORES), staged(feeds, BRANDS))
-        with pinned(self.spark, additions) as changes:
-            self.table.merge_once(changes, _add_daily_sales, batch_id)
+        def keep(source: Source) -> DataFrame:
+            return self._all_lines(batch, batch_id) if source is ORDER_ITEMS else self._all_rows(source, batch_id)
+
+        lines, orders, stores, brands = concurrently(self.spark, keep, [ORDER_ITEMS, ORDERS, STORES, BRANDS])
+        is_new = f"batch = '{batch_id}'"
+        changed_stores = stack([stores.where(is_new), stores.join(brands.where(is_new), "brand_id", "left_semi")])
+        changed = [batch, orders.where(is_new), rows_with_ids(orders, changed_stores, "store_id")]
+        with pinned(self.spark, stack(rows.select("order_id") for rows in changed).distinct()) as touched:
+            now = [*(rows_with_ids(rows, touched, "order_id") for rows in (lines, orders)), stores, brands]
+            before = facts.daily_sales(*(rows.where(f"NOT {is_new}") for rows in now))
+            taken_back = derive(before, **{name: f"-{name}" for name in _DAILY_MEASURES})
+            with pinned(self.spark, stack([facts.daily_sales(*now), taken_back])) as changes:
+                self.table.merge_once(changes, _add_daily_sales, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_id")
 
 
-class LiveReturnRates(StreamJob):
+class LiveReturnRates(_LiveMart):
     """Adds streamed lines and returns to ``<folder>/return_rates``. ``tables`` holds the orders, products and brands.
 
-    Sales and returns are summed per product and never matched with each other, so a return counts
-    whenever it arrives and the job needs no state but its table.
+    Sales and returns are summed per product id in ``<folder>/movements``, known product or not, and
+    never matched with each other. After each batch the catalogue as it then stands is joined to them.
     """
 
     inputs = {source.raw_name: source.raw_ddl for source in (ORDER_ITEMS, RETURNS)}
@@ -65,29 +101,28 @@ class LiveReturnRates(StreamJob):
     def table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/return_rates", _RETURN_RATES_DDL, ByIdBlock("product_id"))
 
-    def start(self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
-        """Start the job. Its first start lists every product, with nothing sold or returned yet."""
-        if not exists(self.spark, self.checkpoint):
-            feeds = self._lookups()
-            catalogue = staged(feeds, PRODUCTS).join(staged(feeds, BRANDS), "brand_id")
-            unmoved = facts.present_return_rates(derive(catalogue, **dict.fromkeys(facts.PRODUCT_MEASURES, "0L")))
-            self.table.replace(derive(unmoved, batch_id="-1L"))
-        return super().start(inbox, every, max_batch_bytes)
-
     def prepare(self, lines: DataFrame, returns: DataFrame) -> DataFrame:
-        sold = stage(lines, ORDER_ITEMS).select("product_id", "order_id", "quantity", "net_amount")
+        sold = stage(lines, ORDER_ITEMS, keep=["loaded_at", "false AS is_return"])
         returned = stage(returns, RETURNS).select("product_id", "quantity_returned", "return_amount")
-        return stack([derive(sold, is_return="false"), derive(returned, is_return="true")])
+        return stack([sold, derive(returned, is_return="true")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = self._lookups()
-        lines, returns = batch.where("NOT is_return"), batch.where("is_return")
-        orders = near_ids(staged(feeds, ORDERS), lines, "order_id")
-        with pinned(self.spark, facts.product_movements(lines, orders, returns)) as changes:
-            self.table.merge_once(changes, _add_movements, batch_id)
+        new_lines, returns, is_new = batch.where("NOT is_return"), batch.where("is_return"), f"batch = '{batch_id}'"
+        earlier_lines = self._all_lines(new_lines, batch_id).where(f"NOT {is_new}")
+        orders = self._all_rows(ORDERS, batch_id)
+        new_orders = orders.where(is_new)
+        additions = [
+            facts.product_movements(new_lines, near_ids(orders, new_lines, "order_id"), returns),
+            facts.product_movements(near_ids(earlier_lines, new_orders, "order_id"), new_orders, returns.limit(0)),
+        ]
+        movements = PartitionedTable(self.spark, f"{self.folder}/movements", _MOVEMENTS_DDL, ByIdBlock("product_id"))
+        with pinned(self.spark, stack(additions)) as changes:
+            movements.merge_once(changes, _add_movements, batch_id)
+        catalogue = (staged(self._lookups(), source) for source in (PRODUCTS, BRANDS))
+        self.table.replace(facts.present_return_rates(movements.read(), *catalogue), self.table.partitions())
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.table.read()
 
 
 def stream_daily_sales(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:
@@ -102,11 +137,10 @@ def stream_return_rates(spark: SparkSession, sources: Sources, folder: str | Non
 
 
 def _add_daily_sales(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    sums = {name: f"sum({name})" for name in ("order_count", *SALES_MEASURES)}
+    sums = {name: f"sum({name})" for name in _DAILY_MEASURES}
     return facts.present_daily_sales(summarize(stack([stored, additions]), [*facts.DAILY_GRAIN, "brand_name"], **sums))
 
 
-def _add_movements(stored: DataFrame, movements: DataFrame) -> DataFrame:
-    additions = movements.selectExpr("product_id", f"struct({', '.join(facts.PRODUCT_MEASURES)}) AS added")
-    sums = {name: f"{name} + coalesce(added.{name}, 0)" for name in facts.PRODUCT_MEASURES}
-    return facts.present_return_rates(derive(lookup(stored, additions, "product_id", "left"), **sums))
+def _add_movements(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in facts.PRODUCT_MEASURES}
+    return summarize(stack([stored, additions]), ["product_id"], **sums)

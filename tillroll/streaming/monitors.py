@@ -1,14 +1,16 @@
 """Watching the order-line feed as it arrives: daily quality counts, and alerts on lines without a header."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.typed import has_unreadable_value
 from tillroll.model import ORDER_ITEMS, ORDERS, PRODUCTS
-from tillroll.operators.frames import derive, repeat_rows, stack, summarize
+from tillroll.operators.frames import stack, summarize
 from tillroll.operators.joins import lookup, near_ids
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import names_in, pinned
+from tillroll.sources.folders import pinned
 from tillroll.sources.partitioned import PartitionedLog, PartitionedTable, by_month, by_year
 from tillroll.staging.views import stage
 from tillroll.streaming.job import IS_NEW_KEY, StreamJob, with_key_tallies
@@ -24,14 +26,10 @@ _QUALITY_COUNTS = {
 }
 _QUALITY_DDL = f"load_date date, {', '.join(f'{name} bigint' for name in _QUALITY_COUNTS)}, batch_id bigint"
 
-_ALERT = ["order_item_id", "order_id", "loaded_at"]
 _ALERTS_DDL = "order_item_id bigint, order_id bigint, loaded_at timestamp_ntz"
 _HEADERS_DDL = "order_id bigint, day date, first_at timestamp_ntz, last_at timestamp_ntz"
-
-# Watermarks need an instant after 1970, and loaded_at has no zone. This clock runs evenly with it.
-_CLOCK = "timestamp_seconds(CAST(CAST(loaded_at - TIMESTAMP_NTZ '0000-01-01' AS INTERVAL SECOND) AS decimal(18,6)))"
-# A header may come up to a day after its line. The extra second lets one at exactly that moment in.
-_WAIT = "24 hours 1 second"
+_PROGRESS_DDL = "latest_header timestamp_ntz"
+_WAIT = "INTERVAL 24 HOURS"
 
 
 class LineQuality(StreamJob):
@@ -72,58 +70,70 @@ class LineQuality(StreamJob):
 class UnmatchedLines(StreamJob):
     """Appends to ``<folder>/alerts`` each line whose order header did not arrive within 24 hours of it.
 
-    Lines wait in the state until the watermark of both feeds is a day past them. They are then held
-    against the headers' arrivals, which are stored as one row per order and day. A stream-stream
-    join would pair every line of a busy order with every copy of its header, all in one task.
-
-    Files must land in about the order of ``loaded_at``. A line that is a day behind both feeds has
-    missed the watermark: it is not judged, and shows in the query's ``numRowsDroppedByWatermark``.
+    A line is held against the headers' arrivals, which are stored as one row per order and day. A
+    stream-stream join would pair every line of a busy order with every copy of its header, all in
+    one task. A line without a match waits in ``<folder>/waiting`` until the header feed is more than
+    a day past it, and is then judged for good. There is no watermark, so a line is judged however
+    late it lands. Headers must land in the order of ``loaded_at``.
     """
 
     inputs = {source.raw_name: source.raw_ddl for source in (ORDER_ITEMS, ORDERS)}
 
-    @property
-    def alerts(self) -> PartitionedLog:
-        return PartitionedLog(self.spark, f"{self.folder}/alerts", _ALERTS_DDL, by_year("loaded_at"))
-
-    @property
-    def _headers(self) -> PartitionedLog:
-        return PartitionedLog(self.spark, f"{self.folder}/header_arrivals", _HEADERS_DDL, by_month("day"))
+    def __init__(self, spark: SparkSession, folder: str | None = None, tables: Sources | None = None) -> None:
+        super().__init__(spark, folder, tables)
+        self.alerts = PartitionedLog(spark, f"{self.folder}/alerts", _ALERTS_DDL, by_year("loaded_at"))
+        self.provisional = PartitionedTable(spark, f"{self.folder}/provisional", _ALERTS_DDL, by_year("loaded_at"))
+        self._waiting = PartitionedLog(spark, f"{self.folder}/waiting", _ALERTS_DDL, by_year("loaded_at"))
+        self._headers = PartitionedLog(spark, f"{self.folder}/header_arrivals", _HEADERS_DDL, by_month("day"))
+        self._progress = PartitionedLog(spark, f"{self.folder}/progress", _PROGRESS_DDL, by_year("latest_header"))
 
     def prepare(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
-        lines, orders = (derive(feed, clock=_CLOCK).withWatermark("clock", _WAIT) for feed in (lines, orders))
-        due = summarize(lines, ["clock", *_ALERT], copies="count(*)")
-        return stack([due, orders.select("clock", "order_id", "loaded_at")]).drop("clock")
+        headers = orders.selectExpr("order_id", "loaded_at", "true AS is_header")
+        return stack([lines.selectExpr("order_item_id", "order_id", "loaded_at", "false AS is_header"), headers])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        headers = batch.where("copies IS NULL AND order_id IS NOT NULL")
+        if not self.provisional.read().isEmpty():
+            self.provisional.replace(batch.limit(0), self.provisional.partitions())
+        headers = batch.where("is_header")
         arrivals = summarize(
             headers, ["order_id", "date(loaded_at) AS day"], first_at="min(loaded_at)", last_at="max(loaded_at)"
         )
-        self._headers.append(arrivals, batch_id)
-        self.alerts.append(self._unmatched(batch.where("copies IS NOT NULL")), batch_id)
+        self._headers.append(arrivals.where("order_id IS NOT NULL"), batch_id)
+        self._progress.append(headers.selectExpr("max(loaded_at) AS latest_header").dropna(), batch_id)
+
+        was_due, is_due = self._is_due_after(batch_id - 1), self._is_due_after(batch_id)
+        ripe = self._waiting.read().where(f"{is_due} AND NOT {was_due}")
+        with pinned(self.spark, self._unmatched(stack([batch.where("NOT is_header"), ripe]))) as lines:
+            self.alerts.append(lines.where(is_due), batch_id)
+            self._waiting.append(lines.where(f"NOT {is_due}"), batch_id)
 
     def close(self) -> None:
-        """When both feeds have ended for good, judge the lines that are still waiting."""
-        if not names_in(self.spark, f"{self.checkpoint}/commits"):
-            return
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        with pinned(self.spark, state.selectExpr("key.*", "value.count AS copies")) as lines:
-            self.alerts.append(self._unmatched(lines), "closing")
+        """Judge the waiting lines as if both feeds had ended, and store their alerts in ``<folder>/provisional``.
+
+        If the feeds go on after all, the next batch withdraws these alerts, and the lines wait on.
+        """
+        waiting = self._waiting.read().where(f"NOT {self._is_due_after(sys.maxsize)}")
+        self.provisional.replace(self._unmatched(waiting), self.provisional.partitions())
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return stack([self.alerts.read(), self.provisional.read()])
+
+    def _is_due_after(self, batch_id: int) -> str:
+        """The test for lines whose wait was over once the headers of this batch and all before it were in."""
+        progress = self._progress.read_batches().where(f"bigint(batch) <= {batch_id}")
+        (latest,) = progress.selectExpr("string(max(latest_header))").first()
+        return f"(loaded_at < TIMESTAMP_NTZ '{latest}' - {_WAIT})" if latest else "false"
 
     def _unmatched(self, lines: DataFrame) -> DataFrame:
         """A header within 24 hours lies on the line's day, late on the day before, or early on the day after."""
         days = lines.selectExpr("explode(array(date(loaded_at) - 1, date(loaded_at) + 1)) AS day")
         recent = near_ids(self._headers.read(self._headers.partitions_of(days)), lines, "order_id")
         headers = recent.withColumnRenamed("order_id", "header_id")
-        in_time = "first_at <= loaded_at + INTERVAL 24 HOURS AND last_at >= loaded_at - INTERVAL 24 HOURS"
+        in_time = f"first_at <= loaded_at + {_WAIT} AND last_at >= loaded_at - {_WAIT}"
         for offset in (0, -1, 1):
             matched = F.expr(f"order_id = header_id AND date_add(date(loaded_at), {offset}) = day AND {in_time}")
             lines = lines.join(headers, matched, "left_anti")
-        return repeat_rows(lines, "copies")
+        return lines
 
 
 def stream_line_quality(spark: SparkSession, sources: Sources, folder: str | None = None) -> DataFrame:
