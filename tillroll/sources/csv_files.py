@@ -1,11 +1,22 @@
-"""Sources as UTF-8 CSV files with a header, written and read without losing a character."""
+"""Sources as UTF-8 CSV files with a header, written and read without losing a character.
 
-from datetime import UTC, datetime
+Spark's own reader gives a whole file to one task as soon as quoted fields may hold line breaks.
+Here a file is read line by line in parallel. A line with an odd number of quotes opens or closes a
+record that spans lines, so those lines are paired off in order, and only what lies between them is
+brought together.
+"""
+
+import csv
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
+from tillroll.functions.text import csv_fields, ends_inside_quotes, literal
 from tillroll.model import Source, is_id
+from tillroll.operators.frames import count_off, derive, stack, summarize
+from tillroll.operators.ranking import running_totals
+from tillroll.sources.folders import materialize, pinned
+from tillroll.sources.text_lines import numbered_lines
 
 # RFC 4180: a quote is doubled, no other character escapes anything, and spaces belong to the value.
 _DIALECT = {
@@ -16,8 +27,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file with line breaks inside quotes is read by one task, so exports are cut into files of about 100 MB.
+# Most readers give a file with line breaks inside quotes to one task, so exports are cut into files of about 100 MB.
 _ROWS_PER_FILE = 2_000_000
+_LINE = ["file_path", "line_no"]
 
 
 def write_csv(rows: DataFrame, source: Source, path: str) -> None:
@@ -25,22 +37,73 @@ def write_csv(rows: DataFrame, source: Source, path: str) -> None:
     rows.select(*source.columns).write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, source: Source, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of them, as a raw table that is stamped with the time of the load.
-
-    Columns bind by header name, in any order, and extra ones are ignored. An empty field is null.
-    A missing column fails at once. A ragged record, an id that is no number, or a file whose header
-    differs from the first one's fails when the rows are read.
+def read_csv(spark: SparkSession, source: Source, path: str) -> DataFrame:
+    """Read a CSV file, or a folder of them, as a raw table. Rows count as loaded when their file was last written.
 
-    A file that may have line breaks inside quotes must be read by one task. If yours has none,
-    ``multiline=False`` lets Spark split it.
+    Columns bind by header name, in any order, and extra ones are ignored. An empty field is null,
+    and empty lines are skipped. A missing column or an unclosed quote fails at once. A ragged
+    record, an id that is no number, or a file whose header differs from the first one's fails
+    when the rows are read, whichever of their columns are.
     """
-    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
-    header = spark.read.options(**options).csv(path).columns
-    missing = [column for column in source.columns if column not in header]
+    lines = numbered_lines(spark, path)
+    records = derive(_records(lines), text=_without_final_return("line_text"))
+    first = _first_text(lines)
+    header = next(csv.reader([_first_text(records) if first.count('"') % 2 else first]), [])
+    missing = [column for column in source.columns if header.count(column) != 1]
     if missing:
         raise ValueError(f"The header of {path} does not name these columns exactly once: {', '.join(missing)}")
-    ids = set(filter(is_id, source.columns))
-    declared = StructType([StructField(name, LongType() if name in ids else StringType()) for name in header])
-    loaded_at = f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}' AS loaded_at"
-    return spark.read.options(**options).schema(declared).csv(path).selectExpr(*source.columns, loaded_at)
+
+    fields = {column: f"nullif(fields[{header.index(column)}], '')" for column in source.columns}
+    has_ids = " AND ".join(f"(try_cast({f} AS bigint) IS NULL) = ({f} IS NULL)" for c, f in fields.items() if is_id(c))
+    fault = f"""CASE
+        WHEN line_no = 1 THEN if(fields <=> array({", ".join(map(literal, header))}), NULL, 'another header')
+        WHEN fields IS NULL THEN 'a misplaced quote'
+        WHEN size(fields) <> {len(header)} THEN 'a ragged record'
+        WHEN NOT ({has_ids}) THEN 'an id that is no number'
+    END"""
+    # Unlike a plain column, a generated one is not computed again for each of its uses.
+    parsed = derive(records.where("text <> ''"), fields=f"explode(array({csv_fields('text')}))")
+    complaint = f"raise_error('Cannot load ' || file_path || ': line ' || line_no || ' has ' || {fault})"
+    return parsed.where(f"if({fault} IS NULL, line_no > 1, {complaint})").selectExpr(
+        *(f"{'bigint' if is_id(column) else 'string'}({field}) AS {column}" for column, field in fields.items()),
+        "modified_at AS loaded_at",
+    )
+
+
+def _first_text(lines: DataFrame) -> str:
+    first = lines.where("line_no = 1").first()
+    return first.line_text if first else ""
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The lines, with those of a record that spans several joined into its first."""
+    odd_quotes = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
+    borders = lines.where(odd_quotes).selectExpr(*_LINE, f"{ends_inside_quotes('line_text')} AS can_open", "1 AS one")
+    with pinned(lines.sparkSession, borders) as stored:
+        if stored.isEmpty():
+            return lines
+        spanned = materialize(_spanned_lines(stored))
+    joined = summarize(
+        lines.join(spanned, _LINE),
+        ["file_path", "first_line AS line_no", "modified_at"],
+        line_text=r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')",
+    )
+    return stack([lines.join(spanned, _LINE, "left_anti"), joined])
+
+
+def _spanned_lines(borders: DataFrame) -> DataFrame:
+    """Each line from an opening border to the next border, with the ``first_line`` of its record."""
+    spans = summarize(
+        running_totals(borders, "file_path", [F.col("line_no")], "one"),
+        ["file_path", "(position - 1) DIV 2 AS pair"],
+        first_line="min(line_no)",
+        length="max(line_no) - min(line_no) + 1",
+        is_sound="count(*) = 2 AND min_by(can_open, line_no)",
+    )
+    if broken := spans.where("NOT is_sound").orderBy("file_path", "first_line").first():
+        raise ValueError(f"Cannot load {broken.file_path}: line {broken.first_line} has a stray or unclosed quote")
+    return count_off(spans, "length", "step").selectExpr("file_path", "first_line + step - 1 AS line_no", "first_line")
+
+
+def _without_final_return(text: str) -> str:
+    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"

@@ -16,6 +16,7 @@ from tillroll.functions.text import csv_fields, literal
 from tillroll.functions.typed import read_as
 from tillroll.model import SOURCES, Source, is_id
 from tillroll.operators.frames import derive, summarize
+from tillroll.sources.text_lines import numbered_lines
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -25,27 +26,13 @@ REJECTED_LINES_DDL = (
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a drop folder as landed lines. ``orders_2026-01-08.csv`` is taken to be for ``orders``.
-
-    Spark cuts a large file into splits. Each split numbers its own lines and adds the lengths of the
-    splits before it, so no file has to pass through one task.
-    """
-    lines = spark.read.text(folder, lineSep="\n").selectExpr(
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
-        "convert_timezone('UTC', _metadata.file_modification_time) AS loaded_at",
-    )
-    split = ["file_name", "split_start"]
-    lengths = summarize(lines, split, first_serial="min(serial)", length="count(*)")
-    starts = derive(lengths, lines_before="sum(length) OVER (PARTITION BY file_name ORDER BY split_start) - length")
-    return lines.join(starts, split).selectExpr(
+    """The files of a drop folder as landed lines. ``orders_2026-01-08.csv`` is taken to be for ``orders``."""
+    return numbered_lines(spark, folder).selectExpr(
         "file_name",
-        "lines_before + serial - first_serial + 1 AS line_no",
+        "line_no",
         "regexp_extract(file_name, '^[a-z]+(?:_[a-z]+)*', 0) AS source_name",
         "line_text",
-        "loaded_at",
+        "modified_at AS loaded_at",
     )
 
 
