@@ -1,5 +1,6 @@
 """CSV extracts and deliveries. All file contents here, sound or damaged, are made up."""
 
+import csv
 import random
 
 import pytest
@@ -16,10 +17,10 @@ from tillroll.sources.warehouse import Warehouse
 HEADER = "brand_id,brand_code,brand_name\n"
 
 
-def read_brands(spark, folder, *files, **options):
+def read_brands(spark, folder, *files):
     for number, text in enumerate(files):
         (folder / f"{number}.csv").write_bytes(text.encode())
-    return read_csv(spark, BRANDS, str(folder), **options).drop("loaded_at")
+    return read_csv(spark, BRANDS, str(folder)).drop("loaded_at")
 
 
 def test_every_character_survives_export_and_load(spark, tmp_path):
@@ -35,10 +36,9 @@ def test_every_character_survives_export_and_load(spark, tmp_path):
     assert rows_of(read_csv(spark, BRANDS, f"{tmp_path}/out").drop("loaded_at")) == in_order(rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_bind_by_name(spark, tmp_path, multiline):
+def test_columns_bind_by_name(spark, tmp_path):
     text = "\N{BYTE ORDER MARK}brand_name,sent_by,brand_id,brand_code\r\nNorth,till,007,\r\n"
-    assert rows_of(read_brands(spark, tmp_path, text, multiline=multiline)) == [(7, None, "North")]
+    assert rows_of(read_brands(spark, tmp_path, text)) == [(7, None, "North")]
 
 
 @pytest.mark.parametrize("header", ["brand_id,brand_code", "brand_id,brand_code,brand_name,brand_name"])
@@ -48,18 +48,32 @@ def test_a_column_must_be_named_exactly_once(spark, tmp_path, header):
 
 
 @pytest.mark.parametrize(
-    "files",
+    ("files", "complaint"),
     [
-        [HEADER + "1,NOR\n"],
-        [HEADER + "1,NOR,North,extra\n"],
-        [HEADER + "one,NOR,North\n"],
-        [HEADER + "1,NOR,North\n", "brand_id,brand_name,brand_code\n2,South,SOU\n"],
+        ([HEADER + "1,NOR\n"], "line 2 has a ragged record"),
+        ([HEADER + "1,NOR,North,extra\n"], "line 2 has a ragged record"),
+        ([HEADER + "one,NOR,North\n"], "line 2 has an id that is no number"),
+        ([HEADER + "1,NOR,North\n", "brand_id,brand_name,brand_code\n2,South,SOU\n"], "line 1 has another header"),
+        ([HEADER + '1,NOR,"North"ern\n'], "line 2 has a misplaced quote"),
+        ([HEADER + '1,NOR,North\n2,SOU,"South\n'], "line 3 has a stray or unclosed quote"),
+        ([HEADER + '1,NOR,5" nail\n2,SOU,6" nail\n'], "line 2 has a stray or unclosed quote"),
     ],
-    ids=["short", "long", "bad id", "mixed headers"],
 )
-def test_a_damaged_extract_fails_as_a_whole(spark, tmp_path, files):
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_brands(spark, tmp_path, *files).select("brand_id").collect()
+def test_a_damaged_extract_fails_as_a_whole(spark, tmp_path, files, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_brands(spark, tmp_path, *files).count()
+
+
+def test_one_file_is_read_by_many_tasks_wherever_its_quoted_line_breaks_fall(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 1_500, "spark.sql.files.openCostInBytes": 1})
+    chance = random.Random(6)
+    names = ["".join(chance.choices(["\n", "\r\n", '"', "x", "7,a,b"], k=chance.randint(1, 6))) for _ in range(1_000)]
+    rows = [(n, "CODE", name) for n, name in enumerate([*names, "looks,like,records\n" * 400])]
+    with (tmp_path / "brands.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([BRANDS.columns, *rows])
+    loaded = Feeds(spark, tmp_path).raw(BRANDS).selectExpr(*BRANDS.columns, "spark_partition_id()")
+    found = rows_of(loaded)
+    assert [row[:3] for row in found] == rows and len({task for *_, task in found}) > 10
 
 
 def test_the_lines_of_a_split_file_are_numbered_through(spark, tmp_path, configure):
@@ -89,3 +103,10 @@ def test_deliveries_load_line_by_line_and_a_rerun_doubles_nothing(spark, tmp_pat
         ("a.csv", 4, "malformed", "D,4"),
         ("b.csv", 2, "bad_header", "1"),
     ]
+
+
+def test_deliveries_are_not_loaded_over_raw_tables_that_came_from_elsewhere(spark, tidy, schema):
+    Feeds(spark, tidy).load_into(Warehouse.open(spark, schema), BRANDS)
+    with pytest.raises(ValueError, match="not a landing schema"):
+        load_landed_files(spark, tidy, schema)
+    assert Warehouse(spark, schema)["raw_brands"].count() == 2

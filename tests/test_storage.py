@@ -4,12 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.compare import data_files, relation_types, rows_of
+from tests.compare import data_files, plan_of, relation_types, rows_of
 from tillroll.operators.frames import stack, summarize
-from tillroll.sources.folders import exists, pinned, shared_folder
+from tillroll.sources.folders import exists, materialize_bucketed, pinned, shared_folder
 from tillroll.sources.partitioned import ByIdBlock, PartitionedLog, PartitionedTable
 from tillroll.sources.records import Journal
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, warehouse_folder
 
 
 def failing_rows(spark):
@@ -123,3 +123,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_cannot_fall_back_on_the_local_warehouse_folder(master):
+    def session(folder):
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=SimpleNamespace(master=master))
+
+    assert warehouse_folder(session("hdfs:///warehouse")) == "hdfs:///warehouse"
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        warehouse_folder(session("file:/home/me/spark-warehouse"))
+
+
+def test_a_bucketed_copy_is_grouped_without_a_shuffle_and_leaves_the_catalog_as_it_was(spark):
+    counts = materialize_bucketed(spark.range(20).selectExpr("id % 5 AS key"), "key").groupBy("key").count()
+    assert rows_of(counts) == [(key, 4) for key in range(5)] and "Exchange" not in plan_of(counts)
+    assert not spark.catalog.listTables("default")

@@ -9,7 +9,7 @@ from tillroll.operators.frames import stack, summarize
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.deliveries import judge_lines, loaded_rows, rejected_lines
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import materialize, new_folder
+from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
 from tillroll.sources.warehouse import Warehouse
 
@@ -28,13 +28,6 @@ def load_sources(spark: SparkSession, sources: Sources, schema: str | None = Non
     return control_totals(spark, warehouse)
 
 
-def read_source(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
-    """Hand the sources over through CSV: export them, load the files as raw tables, and measure what arrived."""
-    folder = new_folder(spark, "csv")
-    export_sources(spark, sources, folder)
-    return load_sources(spark, folder, schema)
-
-
 def control_totals(spark: SparkSession, sources: Sources) -> DataFrame:
     """Exact rows, nulls, distinct values and bytes per source column, to compare the two ends of a transfer."""
     feeds = Feeds(spark, sources)
@@ -56,11 +49,15 @@ def load_landed_files(spark: SparkSession, sources: Sources, schema: str | None
     """Load all delivered files into a landing schema: eight raw tables and ``rejected_lines``.
 
     The tables are replaced in full, so a rerun doubles nothing. Returns every record's status, and
-    for a loaded one its fields in table order, joined by ``|``.
+    for a loaded one its fields in table order, joined by ``|``. A schema that has raw tables but no
+    ``rejected_lines`` was not filled by this job, and is refused.
     """
+    landing = Warehouse.open(spark, schema)
+    if "rejected_lines" not in landing and any(source.raw_name in landing for source in SOURCES):
+        raise ValueError(f"Refusing to replace the raw tables of {landing.name}: it is not a landing schema.")
     judged = materialize(judge_lines(Feeds(spark, sources).landed_lines()))
-    tables = {source.raw_name: loaded_rows(judged, source) for source in SOURCES}
-    Warehouse.open(spark, schema).replace_tables({**tables, "rejected_lines": rejected_lines(judged)})
+    landing.replace_table("rejected_lines", rejected_lines(judged))
+    landing.replace_tables({source.raw_name: loaded_rows(judged, source) for source in SOURCES})
     return judged.selectExpr("file_name", "line_no", "source_name", "status", "array_join(fields, '|') AS record")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.marts.tables import STORE_PERFORMANCE
 from tillroll.model import ORDERS
-from tillroll.operators.frames import stack, summarize
-from tillroll.plans.build import build, measure_relations
+from tillroll.operators.frames import stack
+from tillroll.plans.build import build, describe_build
+from tillroll.plans.trial import disposable_schema
 from tillroll.quality.quarantine import accepted_in_folder, split_sources
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import new_folder
@@ -35,25 +36,20 @@ def promote_dev_to_prod(
         raise ValueError("Dev and prod must be different schemas.")
     if approved is None:
         approved = prod_schema is None
-    accepted = split_sources(Feeds(spark, sources), Warehouse.open(spark))
 
     def build_environment(environment: str, schema: str | None) -> DataFrame:
         warehouse = Warehouse.open(spark, schema)
         report = build(spark, accepted, warehouse.name, report_folder, raise_on_failure=True)
-        checks = summarize(
-            report.where("kind = 'check'"),
-            ["substring_index(name, '.', 1) AS relation"],
-            checks_passed="count_if(status = 'pass')",
-        )
-        figures = measure_relations(warehouse).join(checks, "relation")
-        return figures.selectExpr(
+        return describe_build(warehouse, report).selectExpr(
             f"'{environment}' AS environment", "relation", "kind", "row_count", "checks_passed", "net_sales"
         )
 
-    dev = build_environment("dev", dev_schema)
-    if not (approved(dev) if callable(approved) else approved):
-        return dev
-    return stack([dev, build_environment("prod", prod_schema)])
+    with disposable_schema(spark, "screened") as screened:
+        accepted = split_sources(Feeds(spark, sources), screened)
+        dev = build_environment("dev", dev_schema)
+        if not (approved(dev) if callable(approved) else approved):
+            return dev
+        return stack([dev, build_environment("prod", prod_schema)])
 
 
 def release(

@@ -52,9 +52,13 @@ class Feeds:
         """A further table of the schema or mapping that holds the raw ones, if there is one of that name."""
         return self._sources[name] if self._folder is None and name in self._sources else None
 
+    def lie_in(self, warehouse: Warehouse) -> bool:
+        """Whether these are the raw tables of that very schema."""
+        return isinstance(self._sources, Warehouse) and self._sources.name.lower() == warehouse.name.lower()
+
     def load_into(self, warehouse: Warehouse, source: Source) -> None:
         """Replace a schema's raw table with this one, unless this one is that very table."""
-        if not (isinstance(self._sources, Warehouse) and self._sources.name.lower() == warehouse.name.lower()):
+        if not self.lie_in(warehouse):
             warehouse.replace_table(source.raw_name, self.raw(source))
 
     def link_into(self, warehouse: Warehouse, source: Source) -> None:

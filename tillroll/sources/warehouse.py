@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.concurrency import concurrently
 from tillroll.functions.text import literal
-from tillroll.sources.folders import absolute, names_in, new_folder, unique_name
+from tillroll.sources.folders import absolute, is_local, names_in, new_folder, unique_name
 
 _INCOMING = "__incoming"
 _OUTGOING = "__outgoing"
@@ -21,6 +21,14 @@ def identifier(name: str) -> str:
     return f"`{name}`"
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """Where named schemas lie in a session without a metastore. Spark's default is on one machine's own disk."""
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    if re.fullmatch(r"file:.*/spark-warehouse/?", folder) and not is_local(spark):
+        raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors can reach.")
+    return folder
+
+
 class Warehouse:
     """A schema in the session's catalog. ``warehouse["fct_daily_sales"]`` reads one of its relations."""
 
@@ -38,7 +46,7 @@ class Warehouse:
         if warehouse.exists():
             return warehouse
         if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            return cls.in_folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.lower()}.db", name)
+            return cls.in_folder(spark, f"{warehouse_folder(spark)}/{name.lower()}.db", name)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(name)}")
         return warehouse
 
