@@ -6,7 +6,7 @@ from tests.compare import assert_matches_sql, sql_result
 from tillroll.incremental import daily_sales, orders, tier_history
 from tillroll.marts import reconciliation, tables
 from tillroll.plans import build, loading
-from tillroll.quality import audits, consistency, lateness, quarantine, suites
+from tillroll.quality import audits, consistency, failures, lateness, quarantine, suites
 from tillroll.reports import baskets, customers, products, sales, stock
 from tillroll.sources.warehouse import Warehouse
 from tillroll.staging import snapshot, views
@@ -60,12 +60,12 @@ QUERIES = [
 # Jobs of many steps, each with the statement of its final result.
 LONG_JOBS = {
     build.build_without_gate: "build_without_gate",
-    loading.read_source: "csv_control_totals",
     suites.run_checks: "check_results",
     suites.run_source_checks: "source_check_results",
     suites.run_staging_checks: "staging_check_results",
     suites.run_mart_checks: "mart_check_results",
     suites.check_non_negative: "check_non_negative",
+    failures.list_check_failures: "check_failures",
     audits.audit_sources: "audit_verdicts",
     quarantine.quarantine_sources: "quarantine_summary",
     orders.merge_landed_orders: "merge_landed_orders",

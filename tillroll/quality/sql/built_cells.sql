@@ -1,4 +1,4 @@
--- Every cell of the staging views and marts as text.
+-- Every cell of the staging views and marts as text, with the key of its row.
 WITH rows AS (
     SELECT 'stg_brands' AS relation, to_json(r) AS cells FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_brands) AS r
     UNION ALL SELECT 'stg_stores', to_json(r) FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_stores) AS r
@@ -15,4 +15,9 @@ WITH rows AS (
         FROM (SELECT COLUMNS(*)::VARCHAR FROM fct_inventory_availability) AS r
     UNION ALL SELECT 'fct_return_rates', to_json(r) FROM (SELECT COLUMNS(*)::VARCHAR FROM fct_return_rates) AS r
 )
-SELECT relation, unnest(json_keys(cells)) AS column_name, unnest(cells ->> '$.*') AS value FROM rows
+SELECT
+    relation, unnest(json_keys(cells)) AS column_name, unnest(cells ->> '$.*') AS value,
+    if(relation = 'fct_daily_sales',
+       concat(cells ->> 'order_date', '|', cells ->> 'brand_id', '|', cells ->> 'channel'),
+       (cells ->> '$.*')[1]) AS row_key
+FROM rows
