@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillroll.model import ALLOWED_VALUES, LANDED_LINES, SOURCES, VALUE_TYPES, Source, is_id
+from tillroll.model import ALLOWED_VALUES, LANDED_LINES, SHELF_LOG, SHELF_SALES, SOURCES, VALUE_TYPES, Source, is_id
 
 Tables = Mapping[str, Sequence[tuple]]
 
@@ -20,7 +20,7 @@ _SCHEMAS = {
     source.raw_name: pa.schema(
         {**{name: "int64" if is_id(name) else "string" for name in source.columns}, "loaded_at": "timestamp[us]"}
     )
-    for source in SOURCES
+    for source in (*SOURCES, SHELF_LOG, SHELF_SALES)
 }
 _SCHEMAS[LANDED_LINES] = pa.schema(
     {
@@ -103,7 +103,7 @@ _ID_COUNTS = {
 
 
 def write(folder: Path, tables: Tables) -> str:
-    """Write all nine tables as Parquet files; one that is not given is empty."""
+    """Write all tables as Parquet files; one that is not given is empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in _SCHEMAS:
         write_file(folder / f"{name}.parquet", name, tables.get(name, []))

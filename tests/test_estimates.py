@@ -1,5 +1,6 @@
 """Results that no SQL can pin down: sketches against exact figures, and plans against their laws."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -7,11 +8,12 @@ from datetime import date, timedelta
 import pytest
 
 from tests import made_up
-from tests.compare import sql_records
-from tillroll.model import INVENTORY, ORDER_ITEMS, ORDERS
+from tests.compare import rows_of, sql_records
+from tillroll.model import INVENTORY, ORDER_ITEMS, ORDERS, SHELF_LOG, SHELF_SALES
 from tillroll.quality.profile import profile_sources
 from tillroll.reports.customers import approx_active_customers
 from tillroll.reports.sales import approx_order_value_quantiles
+from tillroll.reports.shelves import estimate_shelf_losses
 from tillroll.reports.stock import estimate_lost_sales, stock_transfer_plan
 
 on_odd_and_large_data = pytest.mark.parametrize("data", ["messy", "medium"])
@@ -111,32 +113,62 @@ def test_the_transfer_plan_moves_all_that_it_can_in_few_moves(spark, data_sets,
         assert not moves or len(moves) < len(given) + len(taken)
 
 
-def test_lost_sales_come_close_to_the_demand_that_was_turned_away(spark, tmp_path):
-    """Made-up stores meet random demand from a shelf that is refilled now and then, and count it weekly."""
+def simulated_shelves(folder, sells_without_stock):
+    """Made-up stores meet random demand from a shelf that is refilled now and then. Gives the demand turned away."""
     chance = random.Random(2)
-    orders, lines, counts, turned_away = [], [], [], 0
+    feeds, turned_away = defaultdict(list), 0
     for store in range(40):
         stock = 40
         for offset in range(183):
-            day = date(2025, 1, 5) + timedelta(offset)
+            day, row_id = date(2025, 1, 5) + timedelta(offset), len(feeds[ORDERS])
             stock += 60 * (stock == 0 and chance.random() < 0.05)
+            feeds[SHELF_LOG].append(f"{row_id},{store},1,{day},{stock}")
             demand = chance.randint(0, 4)
-            sold = min(demand, stock)
-            stock, turned_away = stock - sold, turned_away + demand - sold
-            orders.append(f"{len(orders)},1,{store},store,{day},completed")
-            lines.append(f"{len(lines)},{len(lines)},1,{sold},5.00,0")
+            sold = demand if sells_without_stock else min(demand, stock)
+            stock, turned_away = max(stock - sold, 0), turned_away + demand - sold
+            feeds[ORDERS].append(f"{row_id},1,{store},store,{day},completed")
+            feeds[ORDER_ITEMS].append(f"{row_id},{row_id},1,{sold},5.00,0")
+            feeds[SHELF_SALES].append(f"{row_id},{store},1,{day},{sold},5.00,0")
             if offset % 7 == 0:
-                counts.append(f"{len(counts)},{store},1,{stock},0,{day}")
-    feeds = {ORDERS: orders, ORDER_ITEMS: lines, INVENTORY: counts}
-    tables = {source.raw_name: made_up.parse(source, *rows) for source, rows in feeds.items()}
+                feeds[INVENTORY].append(f"{row_id},{store},1,{stock},0,{day}")
+    made_up.write(folder, {source.raw_name: made_up.parse(source, *rows) for source, rows in feeds.items()})
+    return turned_away
 
-    estimate = estimate_lost_sales(spark, made_up.write(tmp_path, tables)).collect()
+
+def from_daily_feeds(spark, folder):
+    return estimate_shelf_losses(spark, folder, "2025-01-05", "2025-07-06")
+
+
+@pytest.mark.parametrize("estimator", [estimate_lost_sales, from_daily_feeds])
+def test_lost_sales_come_close_to_the_demand_that_was_turned_away(spark, tmp_path, estimator):
+    turned_away = simulated_shelves(tmp_path, sells_without_stock=False)
+    estimate = estimator(spark, tmp_path).collect()
     assert sum(row.lost_units for row in estimate) == pytest.approx(turned_away, rel=0.1)
     assert float(sum(row.lost_net_sales for row in estimate)) == pytest.approx(5 * turned_away, rel=0.1)
 
 
-def test_lost_sales_are_never_negative_and_only_where_stock_ran_out(spark, messy):
+@pytest.mark.parametrize("estimator", [estimate_lost_sales, from_daily_feeds])
+def test_no_loss_is_found_where_sales_ignore_the_stock(spark, tmp_path, estimator):
+    assert simulated_shelves(tmp_path, sells_without_stock=True) == 0
+    estimate = estimator(spark, tmp_path).collect()
+    lost = abs(sum(row.lost_units for row in estimate))
+    assert lost < 2 * math.hypot(*(row.standard_error for row in estimate))
+    assert lost < 0.03 * sum(row.sold_while_short for row in estimate)
+
+
+def test_lost_sales_are_estimated_only_where_stock_ran_out(spark, messy):
     ran_out = {(spell["store_id"], spell["product_id"]) for spell in sql_records(messy, "stockout_spells")}
     rows = estimate_lost_sales(spark, messy).collect()
     assert set() < {(row.store_id, row.product_id) for row in rows} <= ran_out
-    assert all(row.lost_units >= 0 and row.lost_net_sales >= 0 for row in rows)
+    assert all(row.lost_units is None or row.standard_error > 0 for row in rows)
+
+
+def test_shelf_losses_follow_corrections_weekdays_and_back_orders(spark, tmp_path, empty):
+    # Store 1 sells 1 a day and 8 on Saturdays, and is out on the second Saturday. Store 2 is never stocked.
+    log = ["1,1,1,2026-01-01,50", "2,1,1,2026-02-14,9", "3,1,1,2026-02-14,0", "4,1,1,2026-02-15,9", "5,2,1,2026-02-09,"]
+    sales = [f"{day},1,1,2026-02-{day:02},{ {7: 8, 14: 2}.get(day, 1) },3.00,0" for day in range(1, 17)]
+    tables = {"shelf_log": made_up.parse(SHELF_LOG, *log), "shelf_sales": made_up.parse(SHELF_SALES, *sales, sales[3])}
+    losses = estimate_shelf_losses(spark, made_up.write(tmp_path, tables), "2026-02-02", "2026-02-15")
+    (one, two) = rows_of(losses.select("store_id", "days_short", "sold_while_short", "lost_units", "lost_net_sales"))
+    assert one == (1, 1, 2, pytest.approx(6), 18) and two == (2, 7, 0, pytest.approx(14), 42)
+    assert estimate_shelf_losses(spark, empty).isEmpty()

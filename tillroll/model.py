@@ -12,6 +12,7 @@ VALUE_TYPES = {
     "quantity_returned": "whole",
     "quantity_on_hand": "whole",
     "quantity_reserved": "whole",
+    "quantity_available": "whole",
     "unit_price": "money",
     "unit_cost": "money",
     "discount_amount": "money",
@@ -21,6 +22,8 @@ VALUE_TYPES = {
     "order_date": "date",
     "return_date": "date",
     "snapshot_date": "date",
+    "change_date": "date",
+    "sale_date": "date",
 }
 
 # The values that each coded column may hold. They are case-sensitive.
@@ -55,6 +58,7 @@ class Source:
 
     name: str
     columns: tuple[str, ...]
+    prefix: str = "raw_"
 
     @property
     def id(self) -> str:
@@ -62,7 +66,7 @@ class Source:
 
     @property
     def raw_name(self) -> str:
-        return f"raw_{self.name}"
+        return self.prefix + self.name
 
     @property
     def view_name(self) -> str:
@@ -139,3 +143,11 @@ INVENTORY = Source(
 # Every source comes after the sources that it points at.
 SOURCES = (BRANDS, STORES, PRODUCTS, CUSTOMERS, ORDERS, ORDER_ITEMS, RETURNS, INVENTORY)
 SOURCE_BY_ID = {source.id: source for source in SOURCES}
+
+# Two daily feeds of stock and sales. Only reports read them; no build, check or audit does.
+SHELF_LOG = Source("shelf_log", ("entry_id", "store_id", "product_id", "change_date", "quantity_available"), prefix="")
+SHELF_SALES = Source(
+    "shelf_sales",
+    ("sale_id", "store_id", "product_id", "sale_date", "quantity", "unit_price", "discount_amount"),
+    prefix="",
+)

@@ -7,16 +7,15 @@ product is then bounded by the calendar, however many lines that product has.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import money_or_zero, unit_total
+from tillroll.functions.measures import unit_total
 from tillroll.marts.facts import IS_AVAILABLE
 from tillroll.operators.frames import derive, stack, summarize
+from tillroll.reports.shortfall import shortfall
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.staging.current import SHELF, sold_lines, stock_counts
 
 _PER_SHELF = "PARTITION BY store_id, product_id"
 _COVER_DAYS = 28
-# A product's rate of sale in all stores weighs as much as this many days of one store's own history.
-_PRIOR_DAYS = 14
 
 
 def stock_cover(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -147,40 +146,19 @@ def stock_transfer_plan(spark: SparkSession, sources: Sources) -> DataFrame:
 def estimate_lost_sales(spark: SparkSession, sources: Sources) -> DataFrame:
     """Estimate, per store and product that ran out, the units and net sales that were lost meanwhile.
 
-    The time between two counts is out of stock in full if both found nothing available, and by half
-    if one did. Demand is the pair's rate of sale while in stock, drawn towards the product's rate
-    in all stores where the pair has little history. Whatever sold although both counts were empty
-    was not lost. Lost units are valued at the product's average net price.
+    Counts are a week apart, so the day on which stock ran out or came back is unknown. The time
+    between two counts is therefore ``short`` if either found nothing available, and stocked if
+    neither did. The loss is what short days sold below the rate of stocked ones; see :func:`shortfall`.
     """
-    periods = derive(
-        _between_counts(Feeds(spark, sources), "quantity_available"),
-        days="datediff(snapshot_date, previous_date)",
-        share_out="(int(opening_units <= 0) + int(closing_units <= 0)) / 2",
-    )
-    shelves = summarize(
-        periods,
-        SHELF,
-        days_out="sum(days * share_out)",
-        days_in="sum(days * (1 - share_out))",
-        sold_while_in=unit_total("if(share_out < 1, units_sold, 0)"),
-        sold_while_out=unit_total("if(share_out = 1, units_sold, 0)"),
-        net_sales="sum(net_sales)",
-    )
-    all_stores = "OVER (PARTITION BY product_id)"
-    pooled = derive(
-        shelves,
-        product_rate=f"coalesce(try_divide(sum(sold_while_in) {all_stores}, sum(days_in) {all_stores}), 0)",
-        price=f"try_divide(double(sum(net_sales) {all_stores}), sum(sold_while_in + sold_while_out) {all_stores})",
-    )
-    rate = f"greatest((sold_while_in + {_PRIOR_DAYS} * product_rate) / (days_in + {_PRIOR_DAYS}), 0)"
-    return pooled.where("days_out > 0").selectExpr(
+    periods = _between_counts(Feeds(spark, sources), "quantity_available").selectExpr(
         *SHELF,
-        "days_out",
-        f"{rate} AS daily_demand",
-        "sold_while_out",
-        "greatest(daily_demand * days_out - greatest(sold_while_out, 0), 0) AS lost_units",
-        f"{money_or_zero('lost_units * greatest(price, 0)')} AS lost_net_sales",
+        "datediff(snapshot_date, previous_date) AS days",
+        "days AS exposure",
+        "opening_units <= 0 OR closing_units <= 0 AS is_short",
+        "units_sold AS units",
+        "net_sales",
     )
+    return shortfall(periods)
 
 
 def _between_counts(feeds: Feeds, quantity: str) -> DataFrame:

@@ -10,13 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import concurrently
 from tillroll.functions.typed import is_unreadable, typed
-from tillroll.model import BRANDS, CUSTOMERS, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, STORES, Source
+from tillroll.model import (
+    BRANDS,
+    CUSTOMERS,
+    INVENTORY,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    RETURNS,
+    SHELF_SALES,
+    STORES,
+    Source,
+)
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.warehouse import Warehouse
 
 # Columns that staging adds, as expressions over the typed columns. A discount applies once per line.
+_LINE_AMOUNTS = {"gross_amount": "quantity * unit_price", "net_amount": "quantity * unit_price - discount_amount"}
 DERIVED_COLUMNS = {
-    ORDER_ITEMS: {"gross_amount": "quantity * unit_price", "net_amount": "quantity * unit_price - discount_amount"},
+    ORDER_ITEMS: _LINE_AMOUNTS,
+    SHELF_SALES: _LINE_AMOUNTS,
     INVENTORY: {"quantity_available": "quantity_on_hand - quantity_reserved"},
 }
 
