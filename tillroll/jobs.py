@@ -4,21 +4,21 @@ from tillroll.incremental import daily_sales, orders, tier_history
 from tillroll.learning import forecast, recommendations, repeat_purchase, returns, segments
 from tillroll.marts import reconciliation, tables
 from tillroll.plans import build, loading, release, trial
-from tillroll.quality import audits, consistency, lateness, profile, quarantine, suites
-from tillroll.reports import baskets, customers, products, sales, stock
+from tillroll.quality import audits, consistency, failures, lateness, profile, quarantine, stored_marts, suites
+from tillroll.reports import baskets, customers, products, sales, shelves, stock
 from tillroll.staging import snapshot, views
 from tillroll.streaming import deliveries, latest, marts, monitors
 
 JOBS = (
     build.build,
     build.build_without_gate,
+    build.build_from_csv_files,
     trial.trial_build,
     trial.sample_for_trial_build,
     release.promote_dev_to_prod,
     release.release,
     release.rerun_from_failed,
     loading.load_sources,
-    loading.read_source,
     loading.control_totals,
     loading.load_landed_files,
     views.stg_brands,
@@ -46,6 +46,8 @@ JOBS = (
     suites.check_relationships,
     suites.check_accepted_values,
     suites.check_non_negative,
+    failures.list_check_failures,
+    stored_marts.verify_stored_marts,
     audits.audit_sources,
     audits.audit_casts,
     audits.audit_primary_keys,
@@ -85,6 +87,7 @@ JOBS = (
     stock.sell_through,
     stock.stock_transfer_plan,
     stock.estimate_lost_sales,
+    shelves.estimate_shelf_losses,
     baskets.basket_pairs,
     baskets.frequent_bundles,
     baskets.rank_anchor_products,
