@@ -33,8 +33,8 @@ ODD_TEXTS = [
     "two words",
     "Two  WORDS",
     "It's 12,345.67 -- isn't it?!  \n\n  'Tis.  ",
-    "nul\x00inside, no-break space, next\u0085line, separators\x1c 　᠎​﻿",
-    "ÀÉÎ é İıſK ΟΔΟΣ 漢字かな 😀👩‍👩‍👧 ½ Ⅷ ٣",
+    "nul\x00inside, no-break\u00a0space, next\u0085line, separators\x1c\u2028\u3000\u180e\u200b\ufeff",
+    "ÀÉÎ e\u0301 İıſK ΟΔΟΣ 漢字かな 😀👩\u200d👩\u200d👧 ½ Ⅷ ٣",
     "recent letters: a\U0001e290\U00011f04\U00031350\U0002ebf0\U000105c0b 1\U00011f50",
     "a<|endoftext|>b  <|endoftext|><|endoftext|> !<|endoftext|>!<|startoftext|><|endoftext",
     "a" * 30_000,

@@ -41,7 +41,7 @@ def test_a_word_is_merged_as_the_library_merges_it(word):
 @pytest.mark.parametrize("words_per_block", [50, 1_000_000])
 def test_odd_texts_get_the_ids_of_the_library_and_come_back(spark, words_per_block):
     chance = random.Random(0)
-    parts = [" ", "  ", "\n", "\t", "'s", "'", "ll", "a", "7", "!", "é", " ", "<|endoftext|>", "<|"]
+    parts = [" ", "  ", "\n", "\t", "'s", "'", "ll", "a", "7", "!", "é", "\u00a0", "<|endoftext|>", "<|"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=12)) for _ in range(300))]
     encoded = bpe.encode(with_clashing_columns(documents(spark, texts)), vocabulary(), words_per_block=words_per_block)
     expected = [(number, library_ids(text), text or "") for number, text in enumerate(texts)]

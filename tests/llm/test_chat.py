@@ -16,7 +16,9 @@ from tillroll.llm.template_syntax import Block, Constant, Loop, Name, TemplateEr
 from tillroll.llm.templates import Template, Turn, escape, escape_line, unescape
 from tillroll.sources.records import small_frame
 
-NUMBERED = "[{% for m in messages %}{{ loop.index }}/{{ loop.length }}{{ m.content }}{{ ',' if not loop.last }}{% endfor %}]"
+NUMBERED = """[{% for m in messages -%}
+    {{ loop.index }}/{{ loop.length }}{{ m.content }}{{ ',' if not loop.last }}
+{%- endfor %}]"""
 
 
 def turns(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -37,7 +39,8 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
 
 def test_constants_and_dead_branches_are_folded_away():
     source = "{{ start ~ 'x' | upper }} {% if 1 + 1 == 3 %}no{% elif on %}yes{% endif %}{# note #}"
-    template = Template(source + "{% for m in messages %}{{ m.content if on else 0 }}{% endfor %}", start="<s>", on=True)
+    source += "{% for m in messages %}{{ m.content if on else 0 }}{% endfor %}"
+    template = Template(source, start="<s>", on=True)
     assert template.tree == Block((Constant("<s>X yes"), Loop("message", Block((Name("message.content"),)))))
 
 
@@ -52,7 +55,8 @@ def test_constants_and_dead_branches_are_folded_away():
     ],
 )
 def test_the_language(body, expected):
-    assert Template(f"{{% for m in messages %}}{body}{{% endfor %}}").render([Turn("user", " hi ", 0, 1)]).text == expected
+    template = Template(f"{{% for m in messages %}}{body}{{% endfor %}}")
+    assert template.render([Turn("user", " hi ", 0, 1)]).text == expected
 
 
 @pytest.mark.parametrize(

@@ -27,7 +27,8 @@ def recall(found: DataFrame, points: np.ndarray, k: int = 20) -> float:
         own[20 * number] = -math.inf
         answer = rows[number * k : (number + 1) * k]
         assert [row[:2] for row in answer] == [(20 * number, rank + 1) for rank in range(k)]
-        assert [score for *_, score in answer] == pytest.approx(sorted(own[[row[2] for row in answer]])[::-1], rel=1e-12)
+        exact = sorted(own[[row[2] for row in answer]], reverse=True)
+        assert [score for *_, score in answer] == pytest.approx(exact, rel=1e-12)
         hits += len({row[2] for row in answer}.intersection(np.argsort(-own)[:k]))
     return hits / (k * len(scores))
 

@@ -19,8 +19,8 @@ def corpus(spark: SparkSession, texts: list[str | None], ids: list[int | None] |
 def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark):
     clean = [prose(seed, 1_500) for seed in range(12)]
     # The password is made up.
-    spoiled = {12: "12 34 " * 40, 13: "too short", 14: clean[0], 15: f"{clean[1]} more", 16: f"{prose(99)} password: hunter22"}
-    docs = corpus(spark, [*clean, *spoiled.values()])
+    spoiled = ["12 34 " * 40, "too short", clean[0], f"{clean[1]} more", f"{prose(99)} password: hunter22"]
+    docs = corpus(spark, [*clean, *spoiled])
     columns, left = docs.dtypes, set(range(17))
     for stage, removed in zip(STAGES.values(), [{12}, {13}, {14, 15}, set()], strict=False):
         docs, left = materialize(stage(spark, docs, "")), left - removed

@@ -49,7 +49,8 @@ def test_rules_are_ordered_by_rejection_of_survivors_per_cost():
     broad, overlapping, other, dear = (Rule(name, None) for name in ("broad", "overlapping", "other", "dear"))
     outcomes = [((1, 1, 1, 0), 40), ((1, 0, 1, 0), 10), ((1, 0, 0, 1), 20), ((1, 0, 0, 0), 20), ((0, 0, 0, 0), 10)]
     steps = quality.order_rules([dear, overlapping, broad, other], [100, 1, 1, 1], outcomes)
-    assert [(step.rule, step.rejection) for step in steps] == [(broad, 0.5), (other, 0.4), (dear, 2 / 3), (overlapping, 0)]
+    assert [step.rule for step in steps] == [broad, other, dear, overlapping]
+    assert [step.rejection for step in steps] == [0.5, 0.4, 2 / 3, 0]
 
 
 def test_a_rule_that_rejects_nothing_in_the_sample_comes_last(spark):

@@ -72,13 +72,19 @@ def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
         "AbstractSingletonProxyFactoryBeanConfiguration2",
     ]
     scanned = rows_of(secrets.scan_secrets(documents(spark, [f"é {token}." for token in [*orderly, *keys]])))
-    found = [spans == [{"kind": "random", "start": 2, "end": 2 + len(token)}] for (_, spans), token in zip(scanned, [*orderly, *keys], strict=True)]
+    whole = [[{"kind": "random", "start": 2, "end": 2 + len(token)}] for token in [*orderly, *keys]]
+    found = [spans == whole[number] for number, spans in scanned]
     assert not any(found[: len(orderly)]) and sum(found) >= 0.98 * len(keys)
 
 
 def test_scores_of_random_tokens_are_standard_normal_and_each_test_sees_its_own_flaw(spark):
     digits = "0123456789abcdef"
-    flawed = {"symbols": key(0, 64, "05af"), "classes": key(0, 64, "abcdef"), "runs": "081a2b3c4d5e6f79" * 4, "serial": digits * 4}
+    flawed = {
+        "symbols": key(0, 64, "05af"),
+        "classes": key(0, 64, "abcdef"),
+        "runs": "081a2b3c4d5e6f79" * 4,
+        "serial": digits * 4,
+    }
     tokens = documents(spark, [*flawed.values(), *(key(n, 64, digits) for n in range(1_000))])
     scores = randomness_scores(F.col("text"), infer_encoding(F.col("text")))
     rows = rows_of(tokens.select("doc_id", scores, p_value(scores)))
@@ -93,7 +99,10 @@ def test_thresholds_are_those_of_benjamini_and_hochberg_for_each_class_of_length
     rows = documents(spark, tokens)
     chances = rows_of(rows.select("doc_id", p_value(randomness_scores(F.col("text"), F.lit("hex")))))
     levels = np.floor(-20 * np.log10([max(p, 1e-30) for _, p in chances])).reshape(2, 160)
-    expected = [min(level for n, level in enumerate(sorted(own)[::-1]) if 10 ** (-level / 20) <= 0.01 * (n + 1) / 160) for own in levels]
+    expected = [
+        min(level for rank, level in enumerate(sorted(own)[::-1], start=1) if 10 ** (-level / 20) <= 0.01 * rank / 160)
+        for own in levels
+    ]
     assert secrets.fit_scanner(rows).dismissal_levels == dict(zip(["hex:4", "hex:6"], expected, strict=True))
 
 

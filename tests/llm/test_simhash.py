@@ -26,7 +26,8 @@ def plain_components(prints: dict[int, int], max_distance: int) -> dict[int, int
         reached = [] if first in components else [first]
         components.setdefault(first, first)
         for member in reached:
-            near = [n for n in prints if n not in components and (prints[n] ^ prints[member]).bit_count() <= max_distance]
+            free = prints.keys() - components.keys()
+            near = [n for n in free if (prints[n] ^ prints[member]).bit_count() <= max_distance]
             components |= dict.fromkeys(near, first)
             reached += near
     return components
@@ -55,9 +56,11 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, max_distance, chunk
     prints = [chance.getrandbits(64) for _ in range(20)]
     prints += [prints[0] ^ chance.getrandbits(22) for _ in range(250)]
     for _ in range(400):
-        prints.append(chance.choice(prints[-5:] + prints[:2]) ^ sum(1 << n for n in chance.sample(range(64), chance.randint(0, 7))))
+        flipped = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 7)))
+        prints.append(chance.choice(prints[-5:] + prints[:2]) ^ flipped)
     signed = [(n, int.from_bytes(bits.to_bytes(8), signed=True)) for n, bits in enumerate(prints)]
-    groups = simhash.group_fingerprints(small_frame(spark, signed, "id long, fingerprint long"), max_distance, chunk_rows)
+    rows = small_frame(spark, signed, "id long, fingerprint long")
+    groups = simhash.group_fingerprints(rows, max_distance, chunk_rows)
     assert dict(rows_of(groups.select("id", "component_id"))) == plain_components(dict(enumerate(prints)), max_distance)
 
 
@@ -72,7 +75,8 @@ def test_every_difference_of_three_bits_passes_some_probe_with_all_its_chains():
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(1, 2_000)
-    ids, texts = [5, 3, 4, 7, 7, None, 9, 8], [long, f"{long} more", long.upper(), prose(2), prose(2), prose(3), "", None]
+    texts = [long, f"{long} more", long.upper(), prose(2), prose(2), prose(3), "", None]
+    ids = [5, 3, 4, 7, 7, None, 9, 8]
     kept = simhash.drop_near_duplicates(with_clashing_columns(documents(spark, texts, ids)))
     expected = [(None, prose(3)), (3, f"{long} more"), (7, prose(2)), (8, None)]
     assert kept.columns == ["doc_id", "text", *CLASHING]

@@ -72,11 +72,13 @@ def test_similar_branches_merge_and_pool_evidence_that_is_too_weak_alone(spark):
 def test_numbers_and_identifiers_are_wildcards_at_once(spark):
     paths = ["item/12.html", "item//345.html/", "file/0f8fad5b-d9cb-469f-a165-70867728950e", "file/*"]
     judged = filter_urls(pages(spark, [(f"http://a.example/{path}", None) for path in paths]))
-    assert [name for name, _ in templates(judged)] == ["a.example/file/%2A", "a.example/file/{id}", "a.example/item/{n}.html"]
+    expected = ["a.example/file/%2A", "a.example/file/{id}", "a.example/item/{n}.html"]
+    assert [name for name, _ in templates(judged)] == expected
 
 
 def test_a_rule_overrides_its_template_and_repeated_rows_stay(spark):
-    rows = pages(spark, [(f"http://a.example/ads/{n}", True) for n in range(40)]).selectExpr("bigint(NULL) AS page_id", "url", "is_bad")
+    adverts = pages(spark, [(f"http://a.example/ads/{n}", True) for n in range(40)])
+    rows = adverts.selectExpr("bigint(NULL) AS page_id", "url", "is_bad")
     judged = filter_urls(rows.union(rows), [UrlRule("allow", "a.example", "/ads/7")], "is_bad")
     assert rows_of(judged.groupBy("rule", "verdict").count()) == [(None, "block", 78), ("a.example/ads/7", "allow", 2)]
 

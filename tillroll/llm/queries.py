@@ -11,7 +11,9 @@ from tillroll.llm import bpe, language, licenses, neighbours, packing, quality,
 from tillroll.llm.columns import fields_of, let, record
 from tillroll.llm.license_notices import FAMILY_PHRASES, NOTICES
 from tillroll.llm.vocabulary import ByteVocabulary, read_tokenizer
+from tillroll.operators.frames import summarize
 from tillroll.operators.joins import lookup
+from tillroll.sources.folders import exists
 
 URL_RULES = (
     urls.UrlRule(urls.ALLOW, "org", "/"),
@@ -90,12 +92,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or else by its path template.
 
     Where no rule fits, and the last number in a page's path is the id of a labelled document, the
-    page has that document's label: bad if it is toxic or of low quality.
+    page has that document's label: bad if it is toxic or of low quality. The folder need not have labels.
     """
+    if not exists(spark, f"{folder}/labels.parquet"):
+        return urls.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
     _, path = urls.url_parts("url")
     last_number = F.try_element_at(F.regexp_extract_all(path, F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("long")
     pages = read_table(spark, folder, "pages").select("page_id", "url", last_number.alias("doc_id"))
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.expr("any(quality = 0 OR toxic = 1) AS is_bad"))
+    labels = summarize(read_table(spark, folder, "labels"), ["doc_id"], is_bad="any(quality = 0 OR toxic = 1)")
     return urls.filter_urls(lookup(pages, labels, "doc_id", "left"), URL_RULES, "is_bad")
 
 

@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from tillroll.llm.batches import whole_groups
 from tillroll.llm.columns import or_empty, record
+from tillroll.operators.frames import derive
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.sources.folders import materialize
@@ -131,8 +132,9 @@ def _links(nodes: DataFrame, ring: Ring, chunk_rows: int) -> DataFrame:
     entries = nodes.select("fingerprint", F.inline(F.array(*probes)))
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
     sized = lookup(entries, materialize(sizes.where("chunks > 1")), "bucket", "left").fillna({"chunks": 1})
-    paired = sized.selectExpr("*", "pmod(xxhash64(fingerprint), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other")
-    tiles = paired.selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "start", "fingerprint")
+    paired = derive(sized, own="pmod(xxhash64(fingerprint), chunks)", other="explode(sequence(0, chunks - 1))")
+    tile = "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile"
+    tiles = paired.selectExpr(tile, "start", "fingerprint")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
     return ordered.mapInArrow(partial(_link_tiles, ring), "a long, b long")
 
@@ -150,7 +152,8 @@ def _link_tiles(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 break
             viable = rows[roots[rows] != roots[rows + gap]]
             for masks, allowed in budgets:
-                viable = viable[np.bitwise_count((bits[viable] ^ bits[viable + gap]) & masks[starts[viable]]) <= allowed]
+                differences = (bits[viable] ^ bits[viable + gap]) & masks[starts[viable]]
+                viable = viable[np.bitwise_count(differences) <= allowed]
             roots = _unite(roots, viable, viable + gap)
         linked = np.flatnonzero(roots != np.arange(len(prints)))
         yield pa.record_batch({"a": prints[roots[linked]], "b": prints[linked]})

@@ -9,8 +9,10 @@ WITH split AS (
 ), found AS (
     SELECT doc_id, place, CASE
         WHEN word = 'cc' AND lead(word) OVER reading = 'by' THEN 'cc-by'
-        WHEN word = 'general' AND lead(word) OVER reading = 'public' AND lead(word, 2) OVER reading = 'license' THEN 'gpl'
-        WHEN word = 'all' AND lead(word) OVER reading = 'rights' AND lead(word, 2) OVER reading = 'reserved' THEN 'reserved'
+        WHEN word = 'general' AND lead(word) OVER reading = 'public' AND lead(word, 2) OVER reading = 'license'
+            THEN 'gpl'
+        WHEN word = 'all' AND lead(word) OVER reading = 'rights' AND lead(word, 2) OVER reading = 'reserved'
+            THEN 'reserved'
     END AS family
     FROM placed WINDOW reading AS (PARTITION BY doc_id ORDER BY place) QUALIFY family IS NOT NULL
 )

@@ -11,7 +11,18 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from tillroll.llm.template_syntax import Block, Call, Choice, Constant, Generation, Loop, Name, Node, TemplateError, parse
+from tillroll.llm.template_syntax import (
+    Block,
+    Call,
+    Choice,
+    Constant,
+    Generation,
+    Loop,
+    Name,
+    Node,
+    TemplateError,
+    parse,
+)
 
 
 def escape(text: str) -> str:
