@@ -5,12 +5,12 @@ Encoding takes four steps:
 1. Spark's regular expressions split each text into words.
 2. Documents are stored in blocks. A block lists each of its words once, and holds its texts as
    positions in that list. So the commonest word is shuffled once per block, not once per use.
-3. Each distinct word of the whole corpus is encoded once, and joined to the blocks' lists.
-4. The ids return to their block and are put in place by position. The blocks are bucketed and stay where they are.
+3. The lists are sorted into one table of the corpus's distinct words, and each word is encoded once.
+4. The ids are joined back to their blocks by position. The blocks are bucketed, and stay where they are.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ _WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)
 # Unicode has no letters or numbers beyond its first four planes.
 _CODE_POINTS = (range(0xD800), range(0xE000, 0x40000))
 _WORDS_PER_STEP = 250_000
+# Encoded words on their way home: their positions in the block's list, their numbers of ids, and all those ids.
+_PARCEL_DDL = "home long, positions array<int>, sizes array<int>, ids array<int>"
 
 
 def encode(
@@ -54,7 +56,8 @@ def encode(
     blocks = materialize_bucketed(packed.withColumn("block", F.monotonically_increasing_id()), "block")
 
     listed = blocks.select("block", F.posexplode("words")).toDF("home", "position", "word")
-    encoded = listed.join(word_table(listed, vocabulary), "word").drop("word")
+    word_table = listed.repartition("word").sortWithinPartitions("word")
+    encoded = word_table.mapInArrow(partial(_encode_distinct, vocabulary), _PARCEL_DDL)
     by_block = blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("home"))
     return by_block.applyInArrow(_place_ids, f"key {key_type}, ids array<int>").toDF(id_column, "ids")
 
@@ -64,29 +67,23 @@ def decode(
 ) -> DataFrame:
     """The id, the ``ids`` and the decoded ``text`` of every row, special tokens included. Nothing is shuffled.
 
+    A row's distinct ids are joined to their pieces, which are then laid out in the order of the ids.
     Null and unknown ids add no text, a null list counts as empty, and bytes that are not UTF-8
     become U+FFFD. Rows with null or repeated ids stay apart. Other columns are ignored.
     """
     numbers, contents = zip(*vocabulary.pieces.items(), strict=True)
     pieces = tokens.sparkSession.createDataFrame(pa.table({"id": pa.array(numbers, pa.int32()), "piece": contents}))
-    rows = tokens.select(id_column, ids_column, F.monotonically_increasing_id()).toDF("key", "ids", "row")
-    ids = rows.select("row", "key", F.explode_outer(F.col("ids").cast("array<int>")).alias("id"))
+    ids = F.col(ids_column).cast("array<int>")
+    rows = tokens.select(id_column, ids, F.monotonically_increasing_id()).toDF("key", "ids", "row")
+    wanted = rows.select("*", F.posexplode_outer(F.array_distinct("ids")).alias("place", "id"))
     # The vocabulary bounds the broadcast, and a broadcast join leaves each row's pieces together and in order.
-    joined = ids.join(F.broadcast(pieces), "id", "left")
+    joined = wanted.join(F.broadcast(pieces), "id", "left").select(
+        "row", "key", "id", "piece", F.when(F.col("place") == 0, F.col("ids")).alias("ids")
+    )
     texts = joined.mapInArrow(_join_pieces, f"key {type_of(rows, 'key')}, ids array<int>, text string")
     return texts.toDF(id_column, "ids", "text")
 
 
-def word_table(words: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Each distinct ``word`` with its ``ids``."""
-
-    @F.arrow_udf("array<int>")
-    def ids_of(batch: pa.Array) -> pa.Array:
-        return pa.array(map(vocabulary.encode_word, batch.cast(pa.binary()).to_pylist()), pa.list_(pa.int32()))
-
-    return words.select("word").distinct().withColumn("ids", ids_of("word"))
-
-
 def split_words(text: Column | str, vocabulary: ByteVocabulary) -> Column:
     """The words of a text, which together are the whole text. An added token is a word of its own."""
     text, word = or_empty(text), F.lit(_WORD.format(L=_category("L"), N=_category("N")))
@@ -132,11 +129,31 @@ def _pack_blocks(words_per_block: int, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch(block | {"positions": [_compress(np.argsort(commonest_first).astype("<u4")[codes])]})
 
 
-def _place_ids(block: pa.Table, words: pa.Table) -> pa.Table:
+def _encode_distinct(vocabulary: ByteVocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encode sorted words, and give one parcel per batch and block. Only a batch's last word can come again."""
+    encode_word = lru_cache(maxsize=1)(vocabulary.encode_word)
+    for batch in batches:
+        words = batch["word"].cast(pa.binary()).dictionary_encode()
+        table = pa.array(map(encode_word, words.dictionary.to_pylist()), pa.list_(pa.int32()))
+        by_home = pc.sort_indices(batch["home"])
+        homes, ids = batch["home"].take(by_home), table.take(words.indices.take(by_home))
+        bounds = run_bounds(homes.to_numpy())
+        yield pa.record_batch(
+            {
+                "home": homes.take(bounds[:-1]),
+                "positions": pa.ListArray.from_arrays(bounds, batch["position"].take(by_home)),
+                "sizes": pa.ListArray.from_arrays(bounds, pc.list_value_length(ids)),
+                "ids": concatenate_lists(ids, np.diff(bounds)),
+            }
+        )
+
+
+def _place_ids(block: pa.Table, parcels: pa.Table) -> pa.Table:
     """The documents of one block, with each position replaced by the ids of the word that is listed there."""
     keys, word_counts = block["keys"][0].values, block["word_counts"][0].values.to_numpy()
     positions, first_words = _decompress(block["positions"][0].as_py()), offsets_of(word_counts)
-    listed = words.sort_by("position")["ids"].combine_chunks()
+    places, sizes, numbers = (parcels[name].combine_chunks().flatten() for name in ("positions", "sizes", "ids"))
+    listed = pa.ListArray.from_arrays(offsets_of(sizes.to_numpy()), numbers).take(pc.sort_indices(places))
     ids = [
         concatenate_lists(listed.take(positions[first_words[start] : first_words[end]]), word_counts[start:end])
         for start, end in ranges_of_size(word_counts, _WORDS_PER_STEP)
@@ -155,14 +172,17 @@ def _decompress(content: bytes) -> np.ndarray:
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row comes as its distinct ids with their pieces. The first of them carries the whole list."""
     for batch in whole_groups(batches, "row"):
-        bounds = run_bounds(batch["row"].to_numpy())
-        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["piece"].fill_null(b"")), b"")
-        id_bounds = offsets_of(batch["id"].is_valid().to_numpy(zero_copy_only=False))[bounds]
+        firsts = run_bounds(batch["row"].to_numpy())[:-1]
+        ids = batch["ids"].flatten()
+        bounds = offsets_of(pc.list_value_length(batch["ids"]).take(firsts).fill_null(0).to_numpy())
+        pieces = batch["piece"].fill_null(b"").take(pc.index_in(ids, batch["id"]))
+        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), b"").to_pylist()
         yield pa.record_batch(
             {
-                "key": batch["key"].take(bounds[:-1]),
-                "ids": pa.ListArray.from_arrays(id_bounds, batch["id"].drop_null()),
-                "text": [content.decode(errors="replace") for content in contents.to_pylist()],
+                "key": batch["key"].take(firsts),
+                "ids": pa.ListArray.from_arrays(bounds, ids),
+                "text": [content.decode(errors="replace") for content in contents],
             }
         )
