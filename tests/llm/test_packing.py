@@ -17,7 +17,8 @@ from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tillroll.llm import queries
 from tillroll.llm.cutting_stock import best_pattern, plan_patterns, solve_relaxation
-from tillroll.llm.packing import assemble_sequences, pack_documents, tokenize
+from tillroll.llm.packing import assemble_sequences, pack_documents
+from tillroll.llm.tokenizing import tokenize
 from tillroll.llm.vocabulary import read_tokenizer
 
 WORDS = "word_bpe_49k.json"
@@ -83,7 +84,8 @@ def test_a_plan_places_every_piece_exactly_once(capacity, counts):
 @pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
 def test_odd_texts_get_the_ids_of_the_library(spark, name):
     chance = random.Random(0)
-    parts = [" ", "\n", "\x1c", "\x85", "'s", "'", "A", "Σ", "7", "!", "́", "<|endoftext|>", "<|"]
+    parts = [" ", "\n", "\x1c", "\x85", "'s", "'", "A", "Σ", "7", "!", "\u0301", "<|endoftext|>", "<|"]
+    parts += ["<|ENDOFTEXT|>", "J\u030c", "É", " The", ". "]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=12)) for _ in range(300))]
     tokens = tokenize(documents(spark, texts), read_tokenizer(name), end_id=1)
     assert rows_of(tokens) == [(number, library_ids(text, name)) for number, text in enumerate(texts)]
@@ -120,7 +122,8 @@ def test_rows_with_null_or_repeated_ids_are_each_packed(spark):
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = pack_documents(documents(spark, ["a " * 7, "a " * 5, "a " * 4]), read_tokenizer(WORDS), 1, 12, 1.0)
     word = library(WORDS).token_to_id("a</w>")
-    sequences = [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows_of(assemble_sequences(pieces, 12, 9))]
+    assembled = rows_of(assemble_sequences(pieces, capacity=12, pad_id=9))
+    sequences = [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in assembled]
     assert sequences == [([word] * 5 + [1] + [word] * 4 + [1, 9], 11, [0, 6]), ([word] * 7 + [1], 8, [0])]
 
 

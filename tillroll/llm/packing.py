@@ -3,37 +3,23 @@
 Documents are tokenised once, and cut only where they exceed the capacity. The histogram of the
 pieces' lengths, which has at most one entry per length, is solved as a cutting-stock problem. Each
 slot of each pattern then takes a range of ranks among the pieces of its length.
-
-Token ids travel as ``ids``: little-endian unsigned 32-bit numbers in a binary column, as loaders map them.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillroll.llm.batches import concatenate_lists, offsets_of, ranges_of_size, type_of
-from tillroll.llm.columns import or_empty
+from tillroll.llm.batches import offsets_of
 from tillroll.llm.cutting_stock import Pattern, plan_patterns
+from tillroll.llm.tokenizing import ID_BYTES, tokenize
 from tillroll.operators.frames import derive, summarize
 from tillroll.operators.ranking import running_totals
 from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
 
-_ID_BYTES = 4
-_TEXT_BYTES_PER_STEP = 2**25
-_WORDS_PER_STEP = 250_000
-_WORDS_PER_CALL = 512
 _PIECES_PER_BUCKET = 256
-# A tokenizer that gives this text the ids of its words, one after the other, is taken to ignore white space.
-_PROBE = " It's  one\ttest,\n\nof 12 words\r\n\x0b\x0c. "
-
 _SLOTS_DDL = "slot_length long, first_rank long, copies long, first_address long, stride long"
 
 
@@ -46,8 +32,9 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per piece: its document's id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
+    """Every piece: its document's id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
 
+    ``ids`` are little-endian unsigned 32-bit numbers in a binary column.
     A document is its token ids and then ``end_id``. Each id lies in exactly one piece, and the pieces
     of a sequence follow each other without gaps from offset 0. Patterns that would leave more than
     ``max_padding`` of a sequence empty are laid end to end instead, and cut where a sequence is full.
@@ -57,7 +44,7 @@ def pack_documents(
     packed, whatever their ids. Other columns are ignored, and no rows give no rows.
     """
     tokens = tokenize(documents, tokenizer_json, end_id, id_column, text_column).toDF("key", "ids")
-    stored = materialize(derive(tokens, doc_tokens=f"length(ids) DIV {_ID_BYTES}"), compression="zstd")
+    stored = materialize(derive(tokens, doc_tokens=f"length(ids) DIV {ID_BYTES}"), compression="zstd")
     cuts = derive(stored, start=f"explode(sequence(0L, doc_tokens - 1, {capacity}))")
     pieces = derive(cuts, length=f"least(doc_tokens - start, {capacity})", ids=_ids_between("start", capacity))
 
@@ -80,20 +67,11 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2_048, pad_id: int = 0
         pieces, ["sequence_id"], length="sum(length)", parts="sort_array(collect_list(struct(offset, ids)))"
     )
     content = "aggregate(parts.ids, X'', (so_far, ids) -> concat(so_far, ids))"
-    size = f"if(bit_count(length) = 1, length, {capacity}) * {_ID_BYTES}"
-    padded = f"rpad({content}, int({size}), X'{pad_id.to_bytes(_ID_BYTES, 'little').hex()}') AS ids"
+    size = f"if(bit_count(length) = 1, length, {capacity}) * {ID_BYTES}"
+    padded = f"rpad({content}, int({size}), X'{pad_id.to_bytes(ID_BYTES, 'little').hex()}') AS ids"
     return gathered.selectExpr("sequence_id", padded, "length", "parts.offset AS offsets")
 
 
-def tokenize(
-    documents: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The id of every row with its ``ids``: those of the tokenizer, without its special tokens, and then ``end_id``."""
-    texts = documents.select(id_column, or_empty(text_column)).toDF("key", "text")
-    schema = f"key {type_of(texts, 'key')}, ids binary"
-    return texts.mapInArrow(partial(_tokenize_batches, tokenizer_json, end_id), schema).toDF(id_column, "ids")
-
-
 def _slots(plan: Mapping[Pattern, int], capacity: int, max_padding: float) -> Iterator[tuple[int, ...]]:
     """Give every slot its ranks, and its addresses in the stream of all sequences. Loose patterns come last."""
     next_rank: Counter[int] = Counter()
@@ -137,46 +115,4 @@ def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
 
 
 def _ids_between(start: str, length: str | int) -> str:
-    return f"substring(ids, int(({start}) * {_ID_BYTES} + 1), int(({length}) * {_ID_BYTES}))"
-
-
-def _tokenize_batches(tokenizer_json: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    by_words = _ids(tokenizer, _PROBE) == [number for word in _PROBE.split() for number in _ids(tokenizer, word)]
-    if by_words:
-        tokenizer.add_special_tokens(["\n"])
-    ending = end_id.to_bytes(_ID_BYTES, "little")
-    for batch in batches:
-        for start, end in ranges_of_size(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_STEP):
-            for ids in (_encode_by_words if by_words else _encode_whole)(tokenizer, batch["text"][start:end]):
-                contents = [own.values.to_numpy().astype("<u4").tobytes() + ending for own in ids]
-                yield pa.record_batch({"key": batch["key"].slice(start, len(ids)), "ids": contents})
-                start += len(ids)
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    yield pa.array((np.array(_ids(tokenizer, text.as_py()), np.uint32) for text in texts), pa.list_(pa.uint32()))
-
-
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    """The ids of consecutive texts, with each of their distinct words encoded only once."""
-    words = pc.ascii_split_whitespace(texts)
-    word_counts, words = pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()
-    known, first_words = _encode_words(tokenizer, words.dictionary), offsets_of(word_counts)
-    for start, end in ranges_of_size(word_counts, _WORDS_PER_STEP):
-        own = words.indices[first_words[start] : first_words[end]]
-        yield concatenate_lists(known.take(own), word_counts[start:end])
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """Many words go into one call, each followed by a line feed, which the tokenizer has as a token of its own."""
-    calls = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-    ids = np.concatenate([np.array(_ids(tokenizer, "\n".join(call) + "\n"), np.uint32) for call in calls])
-    is_break = ids == tokenizer.token_to_id("\n")
-    return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(is_break) - np.arange(len(words))), ids[~is_break])
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return f"substring(ids, int(({start}) * {ID_BYTES} + 1), int(({length}) * {ID_BYTES}))"
