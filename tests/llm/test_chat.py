@@ -92,7 +92,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
 def test_only_what_the_assistant_says_is_under_the_mask(spark):
     formatted = format_conversations(turns(spark, [(1, 1, "assistant", "😀!"), (1, 0, "user", "é")]), chatml(True))
     text = "<|im_start|>user\né<|im_end|>\n<|im_start|>assistant\n😀!<|im_end|>\n<|im_start|>assistant\n"
-    assert rows_of(formatted) == [(1, 0, text, [{"start": 51, "end": 53}])]
+    assert rows_of(formatted) == [(1, 0, 1, text, [{"start": 51, "end": 53}])]
 
 
 @pytest.mark.parametrize("turns_per_part", [2, 256])

@@ -42,7 +42,7 @@ def chatml(add_generation_prompt: bool = False) -> Template:
 
 
 def format_conversations(turns: DataFrame, template: Template, turns_per_part: int = 256) -> DataFrame:
-    """Render rows of ``(conv_id, turn, role, text)`` as rows of ``(conv_id, part, text, loss_spans)``.
+    """Render rows of ``(conv_id, turn, role, text)`` as rows of ``(conv_id, part, parts, text, loss_spans)``.
 
     A part ends at each multiple of ``turns_per_part`` in the turn numbers, and holds no more turns than
     that, so a long conversation is spread over tasks. Its parts, from 0, add up to its whole
@@ -61,23 +61,24 @@ def format_conversations(turns: DataFrame, template: Template, turns_per_part: i
 
     messages = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("content"))
     parts = _gather_parts(messages, turns_per_part)
-    return parts.select("key.conv_id", "part", render("turns").alias("output")).select("conv_id", "part", "output.*")
+    return parts.withColumn("output", render("turns")).select("key.conv_id", "part", "parts", "output.*")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Parse ChatML parts again, and give each ``conv_id`` digests that prove that nothing was lost or forged.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
-    and ``loss_sha256`` cover the text under the mask. A digest is sequential by nature, so a
-    conversation's parts stream through one task, which never holds more than a batch.
+    and ``loss_sha256`` cover the text under the mask. A conversation of one part is digested where
+    it lies. A digest is sequential by nature, so several parts stream through one task, batch by batch.
     """
     schema = StructType.fromDDL(f"conv_id {type_of(formatted, 'conv_id')}, {_DIGEST_DDL}")
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    gathered = formatted.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = formatted.where("parts = 1").union(gathered)
     return ordered.mapInArrow(partial(_digest_batches, to_arrow_schema(schema)), schema)
 
 
 def _gather_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """The ``key``, ``part`` and ordered ``turns`` of every part.
+    """The ``key``, ``part`` and ordered ``turns`` of every part, and how many ``parts`` its conversation has.
 
     Turns are numbered within stretches of neighbouring turn numbers. The sizes of the stretches,
     which are counted without the texts, then tell where each stretch begins.
@@ -85,18 +86,19 @@ def _gather_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     placed = messages.withColumn("key", record(conv_id=F.col("conv_id"), stretch=F.expr(f"turn DIV {turns_per_part}")))
     conversation = Window.partitionBy("key.conv_id")
     so_far = conversation.orderBy(F.asc_nulls_last("key.stretch"))
-    stretches = placed.groupBy("key").count().withColumn("parts", F.ceil(F.col("count") / turns_per_part))
+    stretches = placed.groupBy("key").count().withColumn("own_parts", F.ceil(F.col("count") / turns_per_part))
     starts = stretches.select(
         "key",
         (F.sum("count").over(so_far) - F.col("count")).alias("turns_before"),
         F.sum("count").over(conversation).alias("length"),
-        (F.sum("parts").over(so_far) - F.col("parts")).alias("parts_before"),
+        (F.sum("own_parts").over(so_far) - F.col("own_parts")).alias("parts_before"),
+        F.sum("own_parts").over(conversation).alias("parts"),
     )
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"), "role", "content")) - 1
     numbered = placed.withColumn("place", place).join(starts, "key")
     turn = F.struct((F.col("turns_before") + F.col("place")).alias("number"), "length", "role", "content")
     part = F.expr(f"parts_before + place DIV {turns_per_part}").alias("part")
-    return numbered.groupBy("key", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return numbered.groupBy("key", part, "parts").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def _digest_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
