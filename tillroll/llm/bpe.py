@@ -11,6 +11,7 @@ Encoding takes four steps:
 
 from collections.abc import Iterator
 from functools import cache, lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)
 _CODE_POINTS = (range(0xD800), range(0xE000, 0x40000))
 _WORDS_PER_STEP = 250_000
 # Encoded words on their way home: their positions in the block's list, their numbers of ids, and all those ids.
-_PARCEL_DDL = "home long, positions array<int>, sizes array<int>, ids array<int>"
+_PARCEL_DDL = "home long, word_count long, content binary"
 
 
 def encode(
@@ -126,7 +127,7 @@ def _pack_blocks(words_per_block: int, batches: Iterator[pa.RecordBatch]) -> Ite
                 "words": coded.dictionary.take(commonest_first),
             }
             block = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-            yield pa.record_batch(block | {"positions": [_compress(np.argsort(commonest_first).astype("<u4")[codes])]})
+            yield pa.record_batch(block | {"positions": [_compress(np.argsort(commonest_first).astype("<i4")[codes])]})
 
 
 def _encode_distinct(vocabulary: ByteVocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,24 +137,20 @@ def _encode_distinct(vocabulary: ByteVocabulary, batches: Iterator[pa.RecordBatc
         words = batch["word"].cast(pa.binary()).dictionary_encode()
         table = pa.array(map(encode_word, words.dictionary.to_pylist()), pa.list_(pa.int32()))
         by_home = pc.sort_indices(batch["home"])
-        homes, ids = batch["home"].take(by_home), table.take(words.indices.take(by_home))
-        bounds = run_bounds(homes.to_numpy())
-        yield pa.record_batch(
-            {
-                "home": homes.take(bounds[:-1]),
-                "positions": pa.ListArray.from_arrays(bounds, batch["position"].take(by_home)),
-                "sizes": pa.ListArray.from_arrays(bounds, pc.list_value_length(ids)),
-                "ids": concatenate_lists(ids, np.diff(bounds)),
-            }
-        )
+        homes, positions = (batch[name].take(by_home).to_numpy() for name in ("home", "position"))
+        ids, bounds = table.take(words.indices.take(by_home)), run_bounds(homes)
+        first_ids, numbers = ids.offsets.to_numpy(), ids.values.to_numpy()
+        sizes = np.diff(first_ids)
+        parcels = ((positions[a:b], sizes[a:b], numbers[first_ids[a] : first_ids[b]]) for a, b in pairwise(bounds))
+        contents = [_compress(np.concatenate(parcel)) for parcel in parcels]
+        yield pa.record_batch({"home": homes[bounds[:-1]], "word_count": np.diff(bounds), "content": contents})
 
 
 def _place_ids(block: pa.Table, parcels: pa.Table) -> pa.Table:
     """The documents of one block, with each position replaced by the ids of the word that is listed there."""
     keys, word_counts = block["keys"][0].values, block["word_counts"][0].values.to_numpy()
     positions, first_words = _decompress(block["positions"][0].as_py()), offsets_of(word_counts)
-    places, sizes, numbers = (parcels[name].combine_chunks().flatten() for name in ("positions", "sizes", "ids"))
-    listed = pa.ListArray.from_arrays(offsets_of(sizes.to_numpy()), numbers).take(pc.sort_indices(places))
+    listed = _unpack(parcels)
     ids = [
         concatenate_lists(listed.take(positions[first_words[start] : first_words[end]]), word_counts[start:end])
         for start, end in ranges_of_size(word_counts, _WORDS_PER_STEP)
@@ -161,14 +158,23 @@ def _place_ids(block: pa.Table, parcels: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "ids": pa.chunked_array(ids)})
 
 
+def _unpack(parcels: pa.Table) -> pa.ListArray:
+    """The ids of a block's words, in the order of its list."""
+    opened = [[np.empty(0, np.int32)] * 3]
+    for count, content in zip(parcels["word_count"].to_pylist(), parcels["content"].to_pylist(), strict=True):
+        opened.append(np.split(_decompress(content), [count, 2 * count]))
+    positions, sizes, numbers = map(np.concatenate, zip(*opened, strict=True))
+    return pa.ListArray.from_arrays(offsets_of(sizes), numbers).take(np.argsort(positions))
+
+
 def _compress(numbers: np.ndarray) -> bytes:
     """Bytes of equal significance are put together, since the higher ones are nearly all zero."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _decompress(content: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u4")
+    return np.frombuffer(planes.T.tobytes(), "<i4")
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
