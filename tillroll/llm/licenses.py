@@ -1,11 +1,12 @@
 """Finding licence notices through a positional index of their rarest words.
 
-One pass counts in how many documents each word of the notices occurs. A notice is then indexed
-under the word of its key phrases with the highest IDF, with that word's offset. A second pass looks
-up each document's indexed words. A hit fixes where the notice would start, so its key phrases are
-verified there, and its words are intersected with the document's by relative position.
+One pass counts in how many documents each word of the notices occurs. A notice is then posted
+under the few words of its key phrases that have the highest IDF, each with its offset. A second
+pass looks up each document's posted words. Every hit implies where its notice would start, and a
+candidate is a start on which all of the notice's postings agree. There the key phrases are
+verified, and the rest of the wording is scored.
 
-Every match holds all key phrases, and so the indexed word: the index misses nothing. Only the word
+Every match holds all key phrases, and so all posted words: the index misses nothing. Only the word
 counts are shuffled, and the notices bound their number.
 """
 
@@ -29,6 +30,7 @@ _WORD_BYTES = (string.ascii_letters + string.digits).encode()
 _FOLDING = bytes(byte if byte >= 0x80 or byte in _WORD_BYTES else 0x20 for byte in range(256)).lower()
 # A word may stand one place away from its own for every so many words of the notice.
 _WORDS_PER_SLACK = 8
+_POSTINGS_PER_NOTICE = 3
 
 _SCAN_DDL = "n_words long, matches array<struct<start: long, notice: int, label: string, score: double>>"
 
@@ -51,16 +53,13 @@ def scan_licenses(
     """
     texts = documents.select(id_column, or_empty(text_column).cast("binary")).toDF("key", "content")
     weights = inverse_frequencies(texts, {word for notice in notices for word in _words(notice.wording.encode())})
-    index = defaultdict(list)
-    for number, notice in enumerate(notices):
-        posting = _Posting.of(number, notice, weights)
-        index[posting.words[posting.anchor]].append(posting)
+    index = _Index([_Template.of(notice, weights) for notice in notices])
     scan_type = to_arrow_type(StructType.fromDDL(_SCAN_DDL))
 
     @F.arrow_udf(_SCAN_DDL)
     def scan(contents: pa.Array) -> pa.Array:
         split = (_words(content.as_py()) for content in contents)
-        return pa.array([(len(words), sorted(_matches(words, index, min_score))) for words in split], scan_type)
+        return pa.array([(len(words), sorted(index.matches(words, min_score))) for words in split], scan_type)
 
     return texts.select("key", scan("content").alias("scan")).select(F.col("key").alias(id_column), "scan.*")
 
@@ -81,44 +80,66 @@ def inverse_frequencies(texts: DataFrame, vocabulary: set[bytes]) -> dict[bytes,
 
 
 @dataclass(frozen=True)
-class _Posting:
-    """A notice in the index: its words, their weights, its key phrases as ranges, and the indexed word's offset."""
+class _Template:
+    """A notice's words, their weights, its key phrases as ranges, and the offsets of its posted words, rarest first."""
 
-    number: int
     label: str
     words: list[bytes]
     weights: list[float]
     phrases: list[range]
-    anchor: int
+    posted: list[int]
 
     @classmethod
-    def of(cls, number: int, notice: Notice, weights: Mapping[bytes, float]) -> "_Posting":
+    def of(cls, notice: Notice, idf: Mapping[bytes, float]) -> "_Template":
         words = _words(notice.wording.encode())
+        weights = [idf[word] for word in words]
         phrases = [_locate(phrase, words) for phrase in notice.key_phrases or [notice.wording]]
-        anchor = max((offset for phrase in phrases for offset in phrase), key=lambda offset: weights[words[offset]])
-        return cls(number, notice.label, words, [weights[word] for word in words], phrases, anchor)
+        rarest_first = sorted(set().union(*phrases), key=lambda offset: (-weights[offset], offset))
+        return cls(notice.label, words, weights, phrases, rarest_first[:_POSTINGS_PER_NOTICE])
+
+    def around(self, place: int) -> range:
+        """Where something may stand that belongs at ``place``. Longer notices allow more slack."""
+        slack = len(self.words) // _WORDS_PER_SLACK
+        return range(place - slack, place + slack + 1)
 
     def score_at(self, text: list[bytes], start: int) -> float:
         """How much of the notice stands in the text from word ``start`` on; 0 if a key phrase is missing."""
-        slack = len(self.words) // _WORDS_PER_SLACK
 
-        def stands(first: int, end: int, slack: int) -> bool:
-            places = range(max(start + first - slack, 0), start + first + slack + 1)
-            return any(text[place : place + end - first] == self.words[first:end] for place in places)
+        def stands(part: range) -> bool:
+            places = [start + part.start] if self.posted[0] in part else self.around(start + part.start)
+            return any(text[n : n + len(part)] == self.words[part.start : part.stop] for n in places if n >= 0)
 
-        if not all(stands(phrase.start, phrase.stop, 0 if self.anchor in phrase else slack) for phrase in self.phrases):
+        if not all(map(stands, self.phrases)):
             return 0.0
-        return sum(weight for n, weight in enumerate(self.weights) if stands(n, n + 1, slack)) / sum(self.weights)
-
-
-def _matches(text: list[bytes], index: Mapping[bytes, list[_Posting]], min_score: float) -> Iterator[tuple]:
-    if index.keys().isdisjoint(text):
-        return
-    for place, word in enumerate(text):
-        for posting in index.get(word, ()):
-            start = place - posting.anchor
-            if (score := posting.score_at(text, start)) and score >= min_score:
-                yield max(start, 0), posting.number, posting.label, score
+        return sum(weight for n, weight in enumerate(self.weights) if stands(range(n, n + 1))) / sum(self.weights)
+
+
+class _Index:
+    """For each posted word, the numbers of its templates and its offset in each."""
+
+    def __init__(self, templates: Sequence[_Template]) -> None:
+        self._templates = templates
+        self._rarest = {template.words[template.posted[0]] for template in templates}
+        self._postings: dict[bytes, list[tuple[int, int]]] = {}
+        for number, template in enumerate(templates):
+            for offset in template.posted:
+                self._postings.setdefault(template.words[offset], []).append((number, offset))
+
+    def matches(self, text: list[bytes], min_score: float) -> Iterator[tuple[int, int, str, float]]:
+        """The start, template number, label and score of each match."""
+        if self._rarest.isdisjoint(text):
+            return
+        starts = defaultdict(set)
+        for place, word in enumerate(text):
+            for number, offset in self._postings.get(word, ()):
+                starts[number, offset].add(place - offset)
+        for number in {number for number, _ in starts}:
+            template = self._templates[number]
+            leading, *others = (starts[number, offset] for offset in template.posted)
+            for start in leading:
+                is_agreed = not any(other.isdisjoint(template.around(start)) for other in others)
+                if is_agreed and (score := template.score_at(text, start)) and score >= min_score:
+                    yield max(start, 0), number, template.label, score
 
 
 def _locate(phrase: str, words: list[bytes]) -> range:
