@@ -10,6 +10,7 @@ import xxhash
 from tests.compare import rows_of
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, store, stored_rows, with_clashing_columns
 from tillroll.llm import queries, simhash
+from tillroll.operators.frames import stack
 from tillroll.sources.records import small_frame
 
 
@@ -50,8 +51,8 @@ def test_odd_texts_and_near_copies_match_brute_force(spark, tmp_path):
     assert_job_matches_brute_force(spark, store(tmp_path, documents=with_clashing_columns(documents(spark, texts))))
 
 
-@pytest.mark.parametrize(("max_distance", "chunk_rows"), [(0, 2_048), (1, 2_048), (3, 2_048), (3, 16), (6, 64)])
-def test_crowded_buckets_and_long_chains_lose_no_link(spark, max_distance, chunk_rows):
+@pytest.mark.parametrize(("max_distance", "bucket_rows"), [(0, 2_048), (1, 2_048), (3, 2_048), (3, 16), (6, 64)])
+def test_crowded_buckets_and_long_chains_lose_no_link(spark, max_distance, bucket_rows):
     chance = random.Random(max_distance)
     prints = [chance.getrandbits(64) for _ in range(20)]
     prints += [prints[0] ^ chance.getrandbits(22) for _ in range(250)]
@@ -60,10 +61,18 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, max_distance, chunk
         prints.append(chance.choice(prints[-5:] + prints[:2]) ^ flipped)
     signed = [(n, int.from_bytes(bits.to_bytes(8), signed=True)) for n, bits in enumerate(prints)]
     rows = small_frame(spark, signed, "id long, fingerprint long")
-    groups = simhash.group_fingerprints(rows, max_distance, chunk_rows)
+    groups = simhash.group_fingerprints(rows, max_distance, bucket_rows)
     assert dict(rows_of(groups.select("id", "component_id"))) == plain_components(dict(enumerate(prints)), max_distance)
 
 
+def test_a_crowd_of_distinct_near_copies_is_split_into_small_buckets(spark):
+    """Held against each other, these fingerprints would make two billion pairs."""
+    crowd = spark.range(2**16).selectExpr("id AS fingerprint", "2 AS start", "shiftleft(-1L, 36) AS mask")
+    sizes = stack(simhash._small_buckets(crowd, max_distance=3, bucket_rows=1_024)).groupBy("bucket").count()
+    largest, entries = sizes.selectExpr("max(count)", "sum(count)").first()
+    assert largest <= 1_024 and entries <= 16 * 2**16
+
+
 def test_every_difference_of_three_bits_passes_some_probe_with_all_its_chains():
     ring = simhash.Ring(3)
     probes, budgets = ring.probes(), [(masks.tolist(), allowed) for masks, allowed in ring.budgets()]

@@ -5,8 +5,9 @@ on, every chain of n consecutive segments then holds at most its share n * d / (
 differences: none in the first, one in the first two, and so on.
 
 The first two links make the shuffle key: a segment, and the next one with a slice blanked out. For
-d = 3 that is 28 bits, so billions of unrelated fingerprints still fall into small buckets. Longer
-chains prune the pairs inside a bucket, and only what is left gets the full Hamming check.
+d = 3 that is 28 bits, so billions of unrelated fingerprints still fall into small buckets. A bucket
+that near copies crowd is split on further bits, without losing a link. Longer chains prune the
+candidates inside a bucket, and only what is left gets the full Hamming check.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from tillroll.llm.batches import whole_groups
 from tillroll.llm.columns import or_empty, record
-from tillroll.operators.frames import derive
+from tillroll.operators.frames import derive, stack
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.sources.folders import materialize
@@ -110,44 +111,57 @@ def drop_near_duplicates(
     return single.join(firsts.toDF("key"), "key", "left_semi").select("document.*")
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = 3, chunk_rows: int = 2_048) -> DataFrame:
+def group_fingerprints(prints: DataFrame, max_distance: int = 3, bucket_rows: int = 1_024) -> DataFrame:
     """Add ``component_id`` to stored rows of ``id`` and ``fingerprint``. Equal fingerprints are one node."""
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    components = connected_components(_links(nodes, Ring(max_distance), chunk_rows).distinct())
+    components = connected_components(_links(nodes, Ring(max_distance), bucket_rows).distinct())
     linked = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = linked.withColumn("component", F.coalesce("component", "fingerprint"))
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup(prints, lookup(labelled, names, "component").select("fingerprint", "component_id"), "fingerprint")
 
 
-def _links(nodes: DataFrame, ring: Ring, chunk_rows: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect the same fingerprints as all links would.
-
-    A crowded bucket is cut into chunks, and each pair of chunks is a tile for a task of its own.
-    """
-    probes = [
-        record(start=F.lit(start), bucket=F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(_signed(mask))))
-        for number, (start, mask) in enumerate(ring.probes())
-    ]
+def _links(nodes: DataFrame, ring: Ring, bucket_rows: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect the same fingerprints as all links would."""
+    probes = [record(start=F.lit(start), mask=F.lit(_signed(mask)).cast("long")) for start, mask in ring.probes()]
     entries = nodes.select("fingerprint", F.inline(F.array(*probes)))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
-    sized = lookup(entries, materialize(sizes.where("chunks > 1")), "bucket", "left").fillna({"chunks": 1})
-    paired = derive(sized, own="pmod(xxhash64(fingerprint), chunks)", other="explode(sequence(0, chunks - 1))")
-    tile = "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile"
-    tiles = paired.selectExpr(tile, "start", "fingerprint")
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
-    return ordered.mapInArrow(partial(_link_tiles, ring), "a long, b long")
+    buckets = stack(_small_buckets(entries, ring.max_distance, bucket_rows)).select("bucket", "start", "fingerprint")
+    ordered = buckets.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
+    return ordered.mapInArrow(partial(_link_buckets, ring), "a long, b long")
 
 
-def _link_tiles(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the later ones of its tile, and pass on at most one edge per row."""
+def _small_buckets(entries: DataFrame, max_distance: int, bucket_rows: int) -> Iterator[DataFrame]:
+    """The entries in buckets of at most ``bucket_rows``, such that any two that link still share one.
+
+    The bits that a crowded bucket leaves free are dealt into one more hand than there may be
+    differences. Two linked fingerprints agree in some hand, so each hand extends the mask in turn.
+    """
+    hands = max_distance + 1
+    free_bits = f"filter(sequence(0, {_BITS - 1}), bit -> getbit(mask, bit) = 0)"
+    hand = f"filter({free_bits}, (bit, n) -> n % {hands} = hand)"
+    extended = f"aggregate({hand}, mask, (bits, bit) -> bits | shiftleft(1L, bit))"
+    finer_masks = f"transform(sequence(0, {hands - 1}), hand -> {extended}) AS masks"
+    entries = derive(entries, bucket="xxhash64(start, mask, fingerprint & mask)")
+    while True:
+        sizes = entries.where(f"bit_count(~mask) >= {hands}").groupBy("bucket", "mask").count()
+        crowded = materialize(sizes.where(f"count > {bucket_rows}").selectExpr("bucket", finer_masks))
+        if crowded.isEmpty():
+            yield entries
+            return
+        yield lookup(entries, crowded, "bucket", "left_anti")
+        finer = derive(lookup(entries, crowded, "bucket"), mask="explode(masks)").drop("masks")
+        entries = materialize(derive(finer, bucket="xxhash64(bucket, mask, fingerprint & mask)"))
+
+
+def _link_buckets(ring: Ring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold each row against the later ones of its small bucket, and pass on at most one edge per row."""
     budgets = ring.budgets()
-    for batch in whole_groups(batches, "tile"):
-        tiles, starts, prints = (batch[name].to_numpy() for name in ("tile", "start", "fingerprint"))
+    for batch in whole_groups(batches, "bucket"):
+        buckets, starts, prints = (batch[name].to_numpy() for name in ("bucket", "start", "fingerprint"))
         bits, roots, rows = prints.view(np.uint64), np.arange(len(prints)), np.arange(len(prints))
         for gap in count(1):
             rows = rows[: np.searchsorted(rows, len(prints) - gap)]
-            rows = rows[tiles[rows] == tiles[rows + gap]]
+            rows = rows[buckets[rows] == buckets[rows + gap]]
             if not len(rows):
                 break
             viable = rows[roots[rows] != roots[rows + gap]]
