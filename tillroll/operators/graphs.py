@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack, summarize
 from tillroll.operators.joins import lookup
-from tillroll.sources.folders import materialize
+from tillroll.sources.folders import materialize, scratch_folder, write_table
 
 # Up to this many scores, of 16 bytes each, travel to the links, which then are never shuffled.
 _MAX_BROADCAST_NODES = 2_000_000
@@ -22,16 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, or itself, with the smallest hash, and edges between equal names vanish. The graph
     shrinks by a constant share each time, so even a long chain needs only logarithmically many steps.
     """
+    with scratch_folder(edges.sparkSession) as folder:
+        return materialize(_contract(write_table(edges, f"{folder}/edges"), folder))
+
+
+def _contract(edges: DataFrame, folder: str) -> DataFrame:
     renamings = []
-    edges = materialize(edges)
     for step in count():
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        names = materialize(summarize(ends, ["node"], component=f"min_by(other, xxhash64({step}, other))"))
+        chosen = summarize(ends, ["node"], component=f"min_by(other, xxhash64({step}, other))")
+        names = write_table(chosen, f"{folder}/names_{step}")
         renamings.append(names)
         for end in ("a", "b"):
             edges = lookup(edges, names.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
         between = edges.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize(between.distinct())
+        edges = write_table(between.distinct(), f"{folder}/edges_{step}")
         if edges.isEmpty():
             break
 
@@ -39,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for names in reversed(renamings):
         onward = lookup(names, labels.selectExpr("node AS component", "component AS final"), "component", "left")
         labels = onward.selectExpr("node", "coalesce(final, component) AS component")
-    return materialize(labels)
+    return labels
 
 
 def page_rank(

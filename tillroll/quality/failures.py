@@ -27,7 +27,6 @@ def list_check_failures(spark: SparkSession, sources: Sources, schema: str | Non
     failure is one row, named by its ``row_key``. The list replaces ``check_failures`` in ``schema``.
     Beside it, ``failing_<relation>`` holds each relation's failing rows whole, with their ``failed_checks``.
     """
-    relations = relations_for(Feeds(spark, sources), ALL_CHECKS)
     warehouse = Warehouse.open(spark, schema)
 
     def list_failures(relation: str) -> DataFrame:
@@ -37,7 +36,8 @@ def list_check_failures(spark: SparkSession, sources: Sources, schema: str | Non
             rows = warehouse.replace_table(f"failing_{relation}", _failing_rows(relations[relation], checks, bad_keys))
         return rows.selectExpr(f"'{relation}' AS relation", _row_key(relation, rows), "inline(failed_checks)")
 
-    failures = stack(concurrently(spark, list_failures, relations))
+    with relations_for(Feeds(spark, sources), ALL_CHECKS) as relations:
+        failures = stack(concurrently(spark, list_failures, relations))
     is_value = F.col("check_name").isin({check.name for check in ALL_CHECKS if check.counts_values})
     by_row = failures.where(~is_value).selectExpr(*_FAILURE, "1L AS row_count")
     by_value = summarize(failures.where(is_value), failures.drop("row_key").columns, row_count="count(*)")

@@ -1,8 +1,8 @@
 """The daily sales and return-rate marts, kept live. After every batch they equal the batch marts of what has arrived.
 
-The tables in which lines look things up keep growing too, and a line may come before its header.
-So both jobs keep the lines that they have seen and a copy of the headers. A batch then adds exactly
-what its new lines and its new headers change, and a replayed batch finds the same rows again.
+The tables in which lines look things up never lose a row but keep gaining some, and a line may come
+before its header. So both jobs keep the lines that they have seen and a copy of the headers. A batch
+adds exactly what its new lines and new headers change, and a replayed batch finds the same rows again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
