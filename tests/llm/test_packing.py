@@ -15,10 +15,9 @@ from tokenizers import Tokenizer
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
-from tillroll.llm import queries
+from tillroll.llm import queries, tokenizing
 from tillroll.llm.cutting_stock import best_pattern, plan_patterns, solve_relaxation
 from tillroll.llm.packing import assemble_sequences, pack_documents
-from tillroll.llm.tokenizing import tokenize
 from tillroll.llm.vocabulary import read_tokenizer
 
 WORDS = "word_bpe_49k.json"
@@ -87,10 +86,15 @@ def test_odd_texts_get_the_ids_of_the_library(spark, name):
     parts = [" ", "\n", "\x1c", "\x85", "'s", "'", "A", "Σ", "7", "!", "\u0301", "<|endoftext|>", "<|"]
     parts += ["<|ENDOFTEXT|>", "J\u030c", "É", " The", ". "]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=12)) for _ in range(300))]
-    tokens = tokenize(documents(spark, texts), read_tokenizer(name), end_id=1)
+    tokens = tokenizing.tokenize(documents(spark, texts), read_tokenizer(name), end_id=1)
     assert rows_of(tokens) == [(number, library_ids(text, name)) for number, text in enumerate(texts)]
 
 
+def test_words_are_encoded_one_by_one_only_for_a_tokenizer_that_ignores_white_space():
+    kinds = [type(tokenizing._encoder_for(read_tokenizer(name))) for name in (WORDS, "byte_bpe_50k.json")]
+    assert kinds == [tokenizing._DistinctWords, tokenizing._WholeTexts]
+
+
 def test_stored_documents_are_packed_whole_with_few_cuts_and_little_padding(spark, medium):
     pieces = queries.pack_for_training(queries.read_table(spark, medium, "documents")).toArrow().to_pylist()
     assert_pieces_make_up(pieces, {row["doc_id"]: row["text"] for row in stored_rows(medium, "documents")})

@@ -85,3 +85,9 @@ def test_a_rule_overrides_its_template_and_repeated_rows_stay(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert rows_of(filter_urls(pages(spark, []), queries.URL_RULES, "is_bad")) == []
+
+
+def test_the_job_needs_no_labels(spark, tmp_path):
+    folder = store(tmp_path, pages=pages(spark, [(url, None) for url in ODD_URLS]))
+    judged = queries.url_verdicts(spark, folder)
+    assert rows_of(judged.select("page_id", "verdict")) == list(enumerate(ODD_URLS.values()))

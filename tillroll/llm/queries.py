@@ -1,13 +1,13 @@
 """Each operator with its production settings, as a job over a folder of Parquet tables.
 
-The jobs return compact evidence, such as counts and digests. For the ids, texts and spans
+Most jobs return compact evidence, such as counts and digests. For the ids, texts and spans
 themselves, call the operators.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language, licenses, neighbours, packing, quality, secrets, simhash, urls
+from tillroll.llm import bpe, chat, language, licenses, neighbours, packing, quality, secrets, simhash, urls
 from tillroll.llm.columns import fields_of, let, record
 from tillroll.llm.license_notices import FAMILY_PHRASES, NOTICES
 from tillroll.llm.vocabulary import ByteVocabulary, read_tokenizer
@@ -55,6 +55,11 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), neighbours.Search(k=20))
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as ChatML, with the spans that the assistant wrote. A very long one comes in several parts."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"), chat.chatml())
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence labels and best score, and where the phrases that mark a licence family stand."""
     scanned = licenses.scan_licenses(read_table(spark, folder, "documents"), NOTICES)
