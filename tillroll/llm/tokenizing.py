@@ -54,14 +54,14 @@ class _WholeTexts:
 class _DistinctWords:
     """Encodes many words in one call, with line feeds between them that the tokenizer has as a token of their own."""
 
-    def __init__(self, tokenizer_json: str) -> None:
-        self._full = _WholeTexts(tokenizer_json).tokenizer
-        self._bare = Tokenizer(self._full.model)
+    def __init__(self, full: Tokenizer) -> None:
+        self._full, self._bare = full, Tokenizer(full.model)
         for tokenizer in (self._full, self._bare):
             tokenizer.add_special_tokens(["\n"])
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         word_counts, words = _distinct_words(texts)
+        _return_memory()
         known, first_words = self._encode_words(words.dictionary), offsets_of(word_counts)
         for start, end in ranges_of_size(word_counts, _WORDS_PER_STEP):
             own = words.indices[first_words[start] : first_words[end]]
@@ -89,21 +89,30 @@ def _tokenize_batches(tokenizer_json: str, end_id: int, batches: Iterator[pa.Rec
                 contents = [own.values.to_numpy().astype("<u4").tobytes() + ending for own in ids]
                 yield pa.record_batch({"key": batch["key"].slice(start, len(ids)), "ids": contents})
                 start += len(ids)
+            _return_memory()
 
 
 def _encoder_for(tokenizer_json: str) -> _WholeTexts | _DistinctWords:
-    whole, by_words = _WholeTexts(tokenizer_json), _DistinctWords(tokenizer_json)
+    whole = _WholeTexts(tokenizer_json)
     added = " ".join(token.content for token in whole.tokenizer.get_added_tokens_decoder().values())
     probes = pa.array([_PROBE, added, added.upper()])
-    return by_words if list(by_words.encode(probes)) == list(whole.encode(probes)) else whole
+    expected = list(whole.encode(probes))
+    by_words = _DistinctWords(whole.tokenizer)
+    return by_words if list(by_words.encode(probes)) == expected else _WholeTexts(tokenizer_json)
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """How many words each text has, and all the words as positions in a list of the distinct ones."""
     words = pc.ascii_split_whitespace(texts)
+    _return_memory()
     return pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()
 
 
+def _return_memory() -> None:
+    """Arrow would otherwise keep the large buffers of a finished step for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
     for start in range(0, len(words), _WORDS_PER_CALL):
         ids = _ids(tokenizer, "\n".join(words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)) + "\n")
