@@ -132,3 +132,19 @@ def test_the_versions_of_one_busy_hour_are_spread_over_tasks_and_kept_once(spark
         history = customer_tier_history(spark, sources, folder=f"{tmp_path}/job")
     assert_matches_sql(history, sources, "customer_tier_history")
     assert spark.read.parquet(f"{tmp_path}/job/versions").count() == len(rows)
+
+
+def test_a_refresh_that_was_cut_short_is_finished_with_what_has_arrived_meanwhile(spark, tmp_path, monkeypatch):
+    tables, folder = made_up.tidy_tables(), f"{tmp_path}/job"
+
+    def refresh(day):
+        tables["raw_order_items"] += made_up.parse(ORDER_ITEMS, f"{day},1,100,1,1.00,0", at=datetime(2025, 1, day))
+        sources = made_up.write(tmp_path / str(day), tables)
+        assert_matches_sql(refresh_daily_sales(spark, sources, [], folder), sources, "current_daily_sales")
+
+    refresh(10)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DailySalesRefresh, "_restate_orders", lambda *_: 1 / 0)
+        refresh(11)
+    refresh(12)
+    assert spark.read.parquet(f"{folder}/order_items").count() == len(tables["raw_order_items"])

@@ -190,3 +190,23 @@ def test_one_late_stock_row_rewrites_one_small_partition(spark, tmp_path):
     (rewritten,) = data_files(table) - before
     assert spark.read.parquet(str(table / rewritten)).count() <= len(counts) / 60
     assert rows_of(job.result().groupBy("quantity_on_hand").count()) == [(5, len(counts) - 1), (9, 1)]
+
+
+@pytest.mark.parametrize(("job_type", "mart"), [(LiveDailySales, DAILY_SALES), (LiveReturnRates, RETURN_RATES)])
+def test_a_header_that_arrives_between_a_crash_and_the_replay_counts_once(spark, tmp_path, job_type, mart):
+    class Crashing(job_type):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            raise RuntimeError("power cut")
+
+    tables = tmp_path / "tables"
+    for name, rows in made_up.tidy_tables(order_items=["8,8,100,1,20.00,0"]).items():
+        made_up.write_file(tables / name / "first.parquet", name, rows)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        Crashing(spark, f"{tmp_path}/job", tables).catch_up(str(tables))
+
+    header = made_up.parse(ORDERS, "8,1,10,store,2024-05-01,completed")
+    made_up.write_file(tables / "raw_orders" / "late.parquet", "raw_orders", header)
+    resumed = job_type(spark, f"{tmp_path}/job", tables)
+    resumed.catch_up(str(tables))
+    assert rows_of(resumed.result()) == rows_of(mart.rows(Feeds(spark, tables)))

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillroll.concurrency import concurrently
 from tillroll.functions.text import literal
 from tillroll.sources.folders import exists, pinned
 from tillroll.sources.partitioned import PartitionedLog
@@ -32,16 +33,17 @@ class FeedCopy(PartitionedLog):
         do not explain the feed's growth, some row was stamped earlier than it came, and all are compared.
         """
         feed = feed.select(*self.schema.names)
-        kept = self.read_batches().where(f"batch <> {literal(str(batch))}").drop("batch")
-        if not (kept_count := kept.count()):
+        if not self.partitions():
             yield feed
             return
+        kept = self.read_batches().where(f"batch <> {literal(str(batch))}").drop("batch")
         (mark,) = self._marks().selectExpr("string(max(latest))").first()
         recent = f"loaded_at >= TIMESTAMP_NTZ '{mark}'" if mark else "true"
-        growth = feed.count() - kept_count
-        if feed.where(recent).count() - kept.where(recent).count() != growth:
+        sides = [feed, kept, feed.where(recent), kept.where(recent)]
+        fed, held, fed_recently, held_recently = concurrently(self.spark, lambda rows: rows.count(), sides)
+        if fed_recently - held_recently != fed - held:
             recent = "true"
-        elif not growth:
+        elif fed == held:
             yield feed.limit(0)
             return
         with pinned(self.spark, feed.where(recent).exceptAll(kept.where(recent))) as rows:

@@ -78,7 +78,8 @@ class LiveDailySales(_LiveMart):
         changed_stores = stack([stores.where(is_new), stores.join(brands.where(is_new), "brand_id", "left_semi")])
         changed = [batch, orders.where(is_new), rows_with_ids(orders, changed_stores, "store_id")]
         with pinned(self.spark, stack(rows.select("order_id") for rows in changed).distinct()) as touched:
-            now = [*(rows_with_ids(rows, touched, "order_id") for rows in (lines, orders)), stores, brands]
+            now = concurrently(self.spark, lambda rows: rows_with_ids(rows, touched, "order_id"), [lines, orders])
+            now += [stores, brands]
             before = facts.daily_sales(*(rows.where(f"NOT {is_new}") for rows in now))
             taken_back = derive(before, **{name: f"-{name}" for name in _DAILY_MEASURES})
             with pinned(self.spark, stack([facts.daily_sales(*now), taken_back])) as changes:
