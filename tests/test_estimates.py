@@ -156,6 +156,12 @@ def test_no_loss_is_found_where_sales_ignore_the_stock(spark, tmp_path, estimato
     assert lost < 0.03 * sum(row.sold_while_short for row in estimate)
 
 
+def test_the_busy_weeks_that_empty_a_shelf_do_not_pass_for_gains(spark, medium):
+    """In these tables sales are sparse and go on through stock-outs, so the true loss is nothing."""
+    lost, sold = estimate_lost_sales(spark, medium).selectExpr("sum(lost_units)", "sum(sold_while_short)").first()
+    assert abs(lost) < 0.15 * sold
+
+
 def test_lost_sales_are_estimated_only_where_stock_ran_out(spark, messy):
     ran_out = {(spell["store_id"], spell["product_id"]) for spell in sql_records(messy, "stockout_spells")}
     rows = estimate_lost_sales(spark, messy).collect()

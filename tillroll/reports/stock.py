@@ -147,18 +147,17 @@ def estimate_lost_sales(spark: SparkSession, sources: Sources) -> DataFrame:
     """Estimate, per store and product that ran out, the units and net sales that were lost meanwhile.
 
     Counts are a week apart, so the day on which stock ran out or came back is unknown. The time
-    between two counts is therefore ``short`` if either found nothing available, and stocked if
-    neither did. The loss is what short days sold below the rate of stocked ones; see :func:`shortfall`.
+    between two counts is ``short`` if it opened with no more than the pair usually sells in that
+    time. The closing count must not decide, since it is the busy weeks that end with an empty shelf.
+    The loss is what short days sold below the rate of the others; see :func:`shortfall`.
     """
-    periods = _between_counts(Feeds(spark, sources), "quantity_available").selectExpr(
-        *SHELF,
-        "datediff(snapshot_date, previous_date) AS days",
-        "days AS exposure",
-        "opening_units <= 0 OR closing_units <= 0 AS is_short",
-        "units_sold AS units",
-        "net_sales",
-    )
-    return shortfall(periods)
+    own = f"OVER ({_PER_SHELF})"
+    counted = _between_counts(Feeds(spark, sources), "quantity_available")
+    periods = derive(counted, days="datediff(snapshot_date, previous_date)", units="units_sold")
+    usual_rate = f"try_divide(sum(if(opening_units > 0, units, 0)) {own}, sum(if(opening_units > 0, days, 0)) {own})"
+    ever_ran_out = f"min(least(opening_units, closing_units)) {own} <= 0"
+    is_short = f"{ever_ran_out} AND opening_units <= greatest({usual_rate} * days, 0)"
+    return shortfall(derive(periods, exposure="days", is_short=is_short))
 
 
 def _between_counts(feeds: Feeds, quantity: str) -> DataFrame:
