@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
-from tillroll.llm import queries, tokenizing
+from tillroll.llm import packing, queries, tokenizing
 from tillroll.llm.cutting_stock import best_pattern, plan_patterns, solve_relaxation
 from tillroll.llm.packing import assemble_sequences, pack_documents
 from tillroll.llm.vocabulary import read_tokenizer
@@ -123,6 +123,25 @@ def test_rows_with_null_or_repeated_ids_are_each_packed(spark):
     assert 4 * sum(sequence_lengths(pieces.toArrow().to_pylist(), 64)) == 4 * len(library_ids(prose(1)))
 
 
+def test_rows_that_share_an_id_are_ranked_in_small_buckets(spark):
+    key = "if(id % 3 = 0, NULL, id) AS key"
+    pieces = spark.range(60_000).selectExpr(key, "id AS row", "0L AS start", "5L AS length")
+    sizes = packing._deal_to_buckets(pieces, {5: 60_000}).groupBy("bucket").count()
+    largest, dealt = sizes.selectExpr("max(count)", "sum(count)").first()
+    assert largest <= 512 and dealt == 60_000
+
+
+def test_a_crowd_of_equal_rows_is_packed_without_gaps(spark):
+    pieces = pack_documents(documents(spark, ["a b c"] * 3_000, [7] * 3_000), read_tokenizer(WORDS), 1, 20)
+    assert sequence_lengths(pieces.toArrow().to_pylist(), 20) == [20] * 600
+
+
+def test_the_sequences_do_not_depend_on_how_the_documents_are_partitioned(spark):
+    rows = documents(spark, ["a " * (n % 3) for n in range(1_800)])
+    one, other = (rows_of(pack_documents(rows.repartition(n), read_tokenizer(WORDS), 1, 16)) for n in (1, 4))
+    assert one == other
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = pack_documents(documents(spark, ["a " * 7, "a " * 5, "a " * 4]), read_tokenizer(WORDS), 1, 12, 1.0)
     word = library(WORDS).token_to_id("a</w>")

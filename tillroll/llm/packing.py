@@ -20,6 +20,7 @@ from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
 
 _PIECES_PER_BUCKET = 256
+_CROWDED_BUCKET = 4 * _PIECES_PER_BUCKET
 _SLOTS_DDL = "slot_length long, first_rank long, copies long, first_address long, stride long"
 
 
@@ -44,7 +45,8 @@ def pack_documents(
     packed, whatever their ids. Other columns are ignored, and no rows give no rows.
     """
     tokens = tokenize(documents, tokenizer_json, end_id, id_column, text_column).toDF("key", "ids")
-    stored = materialize(derive(tokens, doc_tokens=f"length(ids) DIV {ID_BYTES}"), compression="zstd")
+    numbered = derive(tokens, doc_tokens=f"length(ids) DIV {ID_BYTES}", row="monotonically_increasing_id()")
+    stored = materialize(numbered, compression="zstd")
     cuts = derive(stored, start=f"explode(sequence(0L, doc_tokens - 1, {capacity}))")
     pieces = derive(cuts, length=f"least(doc_tokens - start, {capacity})", ids=_ids_between("start", capacity))
 
@@ -86,15 +88,26 @@ def _slots(plan: Mapping[Pattern, int], capacity: int, max_padding: float) -> It
 
 def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A length is ranked in small buckets, however common it is."""
-    counts = [(length, -(-count // _PIECES_PER_BUCKET)) for length, count in histogram.items()]
-    buckets = small_frame(pieces.sparkSession, counts, "length long, buckets long")
-    dealt = derive(pieces.join(F.broadcast(buckets), "length"), bucket="pmod(xxhash64(key, start), buckets)")
+    dealt = _deal_to_buckets(pieces, histogram)
     totals = running_totals(dealt.groupBy("length", "bucket").count(), "length", [F.col("bucket")], "count")
     earlier = totals.selectExpr("length", "bucket", "running_total - count AS earlier")
     place = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("key", "start", "doc_tokens", "ids"))
     return derive(dealt.withColumn("place", place).join(earlier, ["length", "bucket"]), rank="earlier + place - 1")
 
 
+def _deal_to_buckets(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Give each piece a small ``bucket`` among those of its length.
+
+    Dealing by id gives the same sequences however the input is partitioned. If so many rows share
+    an id that they crowd a bucket, the stored row numbers take its place.
+    """
+    counts = [(length, -(-count // _PIECES_PER_BUCKET)) for length, count in histogram.items()]
+    sized = pieces.join(F.broadcast(small_frame(pieces.sparkSession, counts, "length long, buckets long")), "length")
+    by_id, by_row = (derive(sized, bucket=f"pmod(xxhash64({name}, start), buckets)") for name in ("key", "row"))
+    crowded = by_id.groupBy("length", "bucket").count().where(f"count > {_CROWDED_BUCKET}")
+    return by_id if crowded.isEmpty() else by_row
+
+
 def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
     """Turn addresses into sequences and offsets. Only a piece of a loose pattern can lie across two sequences."""
     touched = f"explode(sequence(address DIV {capacity}, (address + length - 1) DIV {capacity}))"
