@@ -1,7 +1,8 @@
 """The template compiler and chat formatting. All conversations here are made up."""
 
 import hashlib
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -113,6 +114,20 @@ def test_the_parts_of_a_long_conversation_are_small_and_add_up_to_the_whole(spar
     assert "".join(text for *_, text, _ in parts) == f"[{','.join(f'{n + 1}/50x' for n in range(50))}]"
 
 
+def test_turns_that_share_a_number_are_spread_over_tasks_and_keep_their_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(None, None, ["user", "assistant"][n % 2], f"text {n % 900}") for n in range(1_500)]
+    rows += [(None, 0, "assistant", "same")] * 1_000 + [(None, 99, "user", "between"), (1, 0, "user", "apart")]
+    formatted = format_conversations(turns(session, rows), chatml(), turns_per_part=8)
+    assert rows_of(read_back(formatted).drop("formatted_chars")) == expected_digests(rows)
+
+    numbered = format_conversations(turns(session, rows[:-1]), Template(NUMBERED), turns_per_part=8)
+    parts = rows_of(numbered.selectExpr("part", "text", "spark_partition_id()"))
+    assert re.findall(r"(\d+)/2501", "".join(text for _, text, _ in parts)) == [str(n + 1) for n in range(2_501)]
+    assert max(Counter(task for *_, task in parts).values()) < len(parts) / 2.5
+
+
 def test_stored_conversations_are_read_back_exactly(spark, medium):
     digests = read_back(format_conversations(read_table(spark, medium, "conversations"), chatml()))
     rows = [tuple(row.values()) for row in stored_rows(medium, "conversations")]

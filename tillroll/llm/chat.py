@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 from tillroll.llm.batches import type_of
 from tillroll.llm.columns import or_empty, record
 from tillroll.llm.templates import Template, Turn, unescape
+from tillroll.operators.frames import count_off, derive, stack, summarize
+from tillroll.operators.joins import lookup
+from tillroll.operators.ranking import running_totals
+from tillroll.sources.folders import materialize
 
 CHATML = """
 {%- for message in messages -%}
@@ -34,6 +38,8 @@ _CHATML_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOT
 _RENDERING_DDL = "text string, loss_spans array<struct<start: long, end: long>>"
 _DIGEST_DDL = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _DIGESTS_PER_BATCH = 4_096
+# A stretch of turn numbers that fills more parts than this is not sorted in one task.
+_CROWDED_PARTS = 16
 
 
 def chatml(add_generation_prompt: bool = False) -> Template:
@@ -89,16 +95,36 @@ def _gather_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     stretches = placed.groupBy("key").count().withColumn("own_parts", F.ceil(F.col("count") / turns_per_part))
     starts = stretches.select(
         "key",
+        "own_parts",
         (F.sum("count").over(so_far) - F.col("count")).alias("turns_before"),
         F.sum("count").over(conversation).alias("length"),
         (F.sum("own_parts").over(so_far) - F.col("own_parts")).alias("parts_before"),
         F.sum("own_parts").over(conversation).alias("parts"),
     )
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"), "role", "content")) - 1
-    numbered = placed.withColumn("place", place).join(starts, "key")
     turn = F.struct((F.col("turns_before") + F.col("place")).alias("number"), "length", "role", "content")
     part = F.expr(f"parts_before + place DIV {turns_per_part}").alias("part")
-    return numbered.groupBy("key", part, "parts").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return stack(
+        numbered.groupBy("key", part, "parts").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        for numbered in _number_turns(placed, materialize(starts))
+    )
+
+
+def _number_turns(placed: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
+    """All turns, each with its ``place`` in its stretch and that stretch's row of ``starts``.
+
+    Only repeated or null turn numbers can crowd a stretch. Its equal rows are then counted, the
+    distinct ones are ranked in slices over many tasks, and the copies are unrolled again.
+    """
+    order = [F.asc_nulls_last("turn"), F.col("role"), F.col("content")]
+    crowded = starts.where(f"own_parts > {_CROWDED_PARTS}").selectExpr("xxhash64(key) AS tag")
+    if not crowded.isEmpty():
+        tagged = derive(placed, tag="xxhash64(key)")
+        placed, crowd = (lookup(tagged, crowded, "tag", how) for how in ("left_anti", "left_semi"))
+        distinct = summarize(crowd, ["key", "turn", "role", "content"], copies="count(*)")
+        ranked = running_totals(distinct, "key", order, "copies").join(starts, "key")
+        yield derive(count_off(ranked, "copies", "copy"), place="running_total - copy")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1
+    yield placed.withColumn("place", place).join(starts, "key")
 
 
 def _digest_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
