@@ -1,6 +1,7 @@
 """Fingerprints and their groups, held against brute force."""
 
 import random
+from collections import Counter
 import re
 from itertools import combinations
 
@@ -92,5 +93,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == [(*row, *CLASHING) for row in expected]
 
 
+def test_every_group_keeps_a_row_although_ids_are_shared_or_missing(spark):
+    kept = [(None, prose(1)), (None, prose(2)), (3, prose(3)), (7, prose(4)), (7, prose(5))]
+    ids, texts = zip(*kept, *kept, (7, prose(3)), (None, prose(4)), strict=True)
+    assert Counter(rows_of(simhash.drop_near_duplicates(documents(spark, texts, ids)))) == Counter(kept)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(simhash.near_duplicate_groups(documents(spark, []))) == []

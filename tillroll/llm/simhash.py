@@ -99,16 +99,19 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Of each group of :func:`near_duplicate_groups`, the document with the smallest id, with all its columns.
+    """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
-    Rows that share an id, null included, are versions of one document. The one with the greatest text stays.
+    It is the row with the smallest id, null last; a hash of the content breaks ties. Only texts
+    make rows duplicates, so rows that share an id, or have none, all stay if they are in different groups.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance, id_column, text_column)
-    firsts = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(record(id=F.col(id_column)))
-    rows = documents.select(record(id=F.col(id_column)), F.struct("*")).toDF("key", "document")
-    version = F.row_number().over(Window.partitionBy("key").orderBy(F.col("document")[text_column].desc()))
-    single = rows.withColumn("version", version).where("version = 1")
-    return single.join(firsts.toDF("key"), "key", "left_semi").select("document.*")
+    key = record(lacks_id=F.isnull(id_column), id=F.col(id_column), text=F.xxhash64(text_column))
+    rows = documents.select(key, F.struct("*")).toDF("key", "document")
+    texts = rows.select("key", F.col("document")[text_column].alias("text"))
+    groups = near_duplicate_groups(texts, shingle_words, max_distance, id_column="key")
+    # Spark applies this limit within each task first, so a row that is repeated very often is hardly shuffled.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("document").cast("string"))))
+    single = rows.withColumn("copy", copy).where("copy = 1")
+    return single.join(groups.where("key = component_id"), "key", "left_semi").select("document.*")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, bucket_rows: int = 1_024) -> DataFrame:
