@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.compare import rows_of
 from tests.llm.corpus import stored_rows, with_clashing_columns
 from tillroll.llm import neighbours, queries
-from tillroll.llm.kd_tree import KdTree
+from tillroll.llm.kd_tree import KdTree, Regions
 from tillroll.llm.neighbours import Search, chi_square_quantile, nearest_neighbours
+from tillroll.llm.vector_index import Projection, VectorIndex
+from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
 
 
@@ -69,12 +71,46 @@ def test_on_clustered_vectors_the_stopping_test_spares_most_points(monkeypatch):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(40, 32)).repeat(50, axis=0) + chance.normal(0, 0.1, (2_000, 32))
     shard = pa.table({"id": np.arange(2_000), "vector": list(points / np.linalg.norm(points, axis=1)[:, None])})
+    shard = shard.append_column("radius", [np.ones(2_000)]).append_column("floor", [np.full(2_000, -np.inf)])
     verify, verified = neighbours._inner_products, []
     monkeypatch.setattr(neighbours, "_inner_products", lambda *pairs: verified.append(len(pairs[1])) or verify(*pairs))
     found = neighbours._search_shard(shard, shard[::20], Search())
     assert found.num_rows == 100 * 20 and sum(verified) < 0.1 * 100 * 2_000
 
 
+def test_on_clustered_vectors_a_query_travels_to_few_shards(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(100, 32)).repeat(80, axis=0) + chance.normal(0, 0.05, (8_000, 32))
+    points = (points / np.linalg.norm(points, axis=1)[:, None]).astype(np.float32)
+    visit, visits = neighbours._visit, []
+    monkeypatch.setattr(neighbours, "_visit", lambda *given: visits.append(given[1].count()) or visit(*given))
+    rows = vectors(spark, list(enumerate(points.tolist())))
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), Search(shard_rows=300))
+    assert recall(found, points) >= 0.95 and sum(visits) < 0.2 * 400 * 32
+
+
+def test_a_third_of_all_vectors_being_equal_makes_no_large_shard(spark):
+    vector = "transform(sequence(1, 8), n -> if(id % 3 = 0, 1D, sin(hash(id, n)))) AS vector"
+    projected = Projection().add_to(spark.range(9_000).selectExpr("id", vector))
+    index = VectorIndex(materialize(projected), Projection(), shard_rows=500)
+    largest, indexed = index.rows.groupBy("shard").count().selectExpr("max(count)", "sum(count)").first()
+    assert largest <= 600 and indexed == 9_000
+
+
+def test_a_query_whose_own_region_is_empty_searches_the_others(spark):
+    rows = vectors(spark, [(number, [1.0, 2.0]) for number in range(40)])
+    asked = vectors(spark, [(100, [-1.0, -2.0]), (101, [2.0, -1.0]), (102, [-2.0, 1.0])])
+    found = nearest_neighbours(rows, asked, Search(k=1, shard_rows=10))
+    assert rows_of(found) == [(100, 1, 0, -5.0), (101, 1, 0, 0.0), (102, 1, 0, 0.0)]
+
+
+def test_regions_share_their_sample_evenly_in_whatever_order_it_comes():
+    sample = np.random.default_rng(4).normal(size=(512, 5))
+    regions = Regions(sample, levels=4).of(sample)
+    assert np.bincount(regions).tolist() == [32] * 16
+    assert (Regions(sample[::-1], levels=4).of(sample) == regions).all()
+
+
 def test_a_ring_holds_exactly_the_points_between_its_radii():
     chance = np.random.default_rng(2)
     points, centres = chance.normal(size=(500, 4)), chance.normal(size=(9, 4))

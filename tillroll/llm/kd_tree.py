@@ -1,10 +1,40 @@
-"""A kd-tree that serves many queries at once, each with ever wider rings around it."""
+"""A kd-tree in two tiers: regions that deal points to tasks, and in each task a tree that serves many queries."""
 
 from collections.abc import Iterator
 
 import numpy as np
 
 
+def squared_gaps(centres: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance of each centre from a box; 0 inside it."""
+    gaps = centres - np.clip(centres, low, high)
+    return np.einsum("ij,ij->i", gaps, gaps)
+
+
+class Regions:
+    """All of space, cut into ``2 ** levels`` regions at the medians of a ``sample``, each time on its widest side."""
+
+    def __init__(self, sample: np.ndarray, levels: int) -> None:
+        self._levels = levels
+        self._sides, self._cuts = np.zeros(2**levels, np.int64), np.full(2**levels, np.inf)
+        # The root is node 1, and the halves of node n are 2n and 2n + 1.
+        waiting = {1: sample}
+        for node in range(1, 2**levels):
+            own = waiting.pop(node)
+            if len(own):
+                self._sides[node] = np.ptp(own, axis=0).argmax()
+                self._cuts[node] = np.median(own[:, self._sides[node]])
+            is_above = own[:, self._sides[node]] > self._cuts[node]
+            waiting[2 * node], waiting[2 * node + 1] = own[~is_above], own[is_above]
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The number, from 0, of the region in which each point lies."""
+        nodes, rows = np.ones(len(points), np.int64), np.arange(len(points))
+        for _ in range(self._levels):
+            nodes = 2 * nodes + (points[rows, self._sides[nodes]] > self._cuts[nodes])
+        return nodes - 2**self._levels
+
+
 class KdTree:
     """Boxes around ``points``, halved at the median of their widest side. Equal points are halved too."""
 
@@ -27,8 +57,7 @@ class KdTree:
         boxes that reach into its outer radius.
         """
         near = centres[asking]
-        gaps = near - np.clip(near, self._low, self._high)
-        reaches = np.einsum("ij,ij->i", gaps, gaps) <= outer[asking]
+        reaches = squared_gaps(near, self._low, self._high) <= outer[asking]
         asking, near = asking[reaches], near[reaches]
         if not len(asking):
             return

@@ -1,29 +1,35 @@
 """Approximate nearest neighbours by inner product, through stable projections (Sun, Wang, Qin, Zhang and Lin, 2014).
 
-One more coordinate puts all vectors on a sphere, where the largest inner product is the smallest
-distance. A Gaussian projection then takes them to a few dimensions, which a kd-tree can index. A
-projected squared distance is the true one times a chi-square variable. So a query verifies points
-in order of projected distance, and stops once any point that beats its k-th best would, with the
-stated confidence, have come up already.
-
-The rows are dealt to shards and the queries to blocks, both by a hash of their id. A task holds one
-shard and one block, so its size is bounded however many vectors are equal.
+A Gaussian projection takes the vectors to a few dimensions, which a kd-tree can index. A projected
+squared distance is the true one times a chi-square variable. So a query verifies points in order of
+projected distance, and stops once any point that beats its k-th best would, with the stated
+confidence, have come up already.
+
+A query first searches the shard in which it would lie itself. Its k-th best score there is a floor,
+and it travels on only to the regions that the stopping test cannot rule out. A task holds one shard
+and one block of its visitors, so its size is bounded however many vectors are equal.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.kd_tree import KdTree
+from tillroll.llm.vector_index import Projection, VectorIndex, as_matrix
+from tillroll.operators.frames import derive, stack, summarize
+from tillroll.sources.folders import materialize
 
 # Squared radii in the projected space: that of the first ring, and the most by which one ring exceeds the last.
 _FIRST_RING = 0.05
 _RING_GROWTH = 3.0
 _PAIRS_PER_STEP = 1024
+# Keeps a copy of the query itself within reach, whichever way its distance of 0 is rounded.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -32,15 +38,22 @@ class Search:
 
     k: int = 20
     confidence: float = 0.97
-    projected_dimensions: int = 12
+    projection: Projection = Projection()
     shard_rows: int = 16_384
     block_queries: int = 4_096
-    seed: int = 0
 
     def __post_init__(self) -> None:
         if self.k < 1 or not 0 < self.confidence < 1:
             raise ValueError("k must be at least 1, and the confidence between 0 and 1.")
 
+    def stopping_radius(self, cosines: np.ndarray) -> np.ndarray:
+        """The squared radius within which a point at this cosine on the sphere is projected, with the confidence."""
+        return self._stretch * (2 - 2 * cosines) + _ROUNDING
+
+    @cached_property
+    def _stretch(self) -> float:
+        return chi_square_quantile(self.confidence, self.projection.dimensions)
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -56,23 +69,12 @@ def nearest_neighbours(
     null, empty, zero or hold a null or non-finite number, take no part. Of several vectors with one
     id, the greatest counts. Other columns are ignored, and an empty input gives no rows.
     """
-    rows, asked = (_usable(frame, id_column, vector_column) for frame in (vectors, queries))
-    shards = max(1, math.ceil(vectors.count() / search.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / search.block_queries))
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, search)
-
-    cell = ["dimensions", "shard", "block"]
-    by_shard = rows.select("*", own(shards).alias("shard"), every(blocks).alias("block")).groupBy(*cell)
-    by_block = asked.select("*", every(shards).alias("shard"), own(blocks).alias("block")).groupBy(*cell)
-    found = by_shard.cogroup(by_block).applyInArrow(search_cell, "query_id long, id long, score double")
+    usable = (_usable(frame, id_column, vector_column) for frame in (vectors, queries))
+    rows, asked = (materialize(search.projection.add_to(frame)) for frame in usable)
+    index = VectorIndex(rows, search.projection, search.shard_rows)
+    at_home = index.place(asked).withColumn("floor", F.lit(-math.inf))
+    nearby = materialize(_visit(index, at_home, search))
+    found = stack([nearby, _visit(index, _further_visits(index, at_home, nearby, search), search)])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
     return ranked.where(F.col("rank") <= search.k)
@@ -99,6 +101,32 @@ def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("dimensions", F.size("vector"))
 
 
+def _further_visits(index: VectorIndex, at_home: DataFrame, nearby: DataFrame, search: Search) -> DataFrame:
+    """Each query once for every other shard that may improve on what it found ``nearby``, with that ``floor``."""
+    bests = summarize(nearby, ["query_id AS id"], kth_best=f"if(count(*) = {search.k}, min(score), NULL)")
+    bounded = at_home.join(bests, "id", "left").selectExpr(
+        "id", "vector", "dimensions", "norm", "direction", "shard AS home", "coalesce(kth_best, floor) AS floor"
+    )
+    reached = materialize(index.within_reach(bounded, search.stopping_radius))
+    return reached.join(bounded, "id").where("shard IS DISTINCT FROM home")
+
+
+def _visit(index: VectorIndex, visits: DataFrame, search: Search) -> DataFrame:
+    """What each query finds in the shard that it visits. A shard is copied once for each block of its visitors."""
+
+    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, search)
+
+    # One row for each region that is visited at all.
+    loads = F.broadcast(summarize(visits, ["region"], blocks=f"ceil(count(*) / max(shards) / {search.block_queries})"))
+    rows = derive(index.rows.join(loads, "region"), block="explode(sequence(0L, blocks - 1))")
+    visitors = derive(visits.join(loads, "region"), block="pmod(xxhash64(id, 'block'), blocks)")
+    cell = ["dimensions", "shard", "block"]
+    by_shard = rows.select(*cell, "id", "vector", "radius").groupBy(*cell)
+    by_block = visitors.where("shard IS NOT NULL").select(*cell, "id", "vector", "floor").groupBy(*cell)
+    return by_shard.cogroup(by_block).applyInArrow(search_cell, "query_id long, id long, score double")
+
+
 class _Best:
     """The k best rows so far of each query. Rows are numbered by rising id, so a tie goes to the smaller number."""
 
@@ -121,13 +149,10 @@ class _Best:
 def _search_shard(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
     if not shard.num_rows or not block.num_rows:
         return pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()
-    (ids, points), (query_ids, queries) = _as_arrays(shard), _as_arrays(block)
-    norms, query_norms = np.hypot.reduce(points, axis=1, initial=0), np.hypot.reduce(queries, axis=1, initial=0)
-    radius = norms.max()
-    projection = np.random.default_rng(search.seed).standard_normal((points.shape[1] + 1, search.projected_dimensions))
-    tree = KdTree(np.column_stack([points / radius, np.sqrt(1 - np.square(norms / radius))]) @ projection)
-    centres = queries / query_norms[:, None] @ projection[:-1]
-    stretch = chi_square_quantile(search.confidence, search.projected_dimensions)
+    (ids, points), (query_ids, queries) = _as_arrays(shard.sort_by("id")), _as_arrays(block)
+    (norms, directions), (query_norms, centres) = search.projection.of(points), search.projection.of(queries)
+    radius, floors = shard["radius"][0].as_py(), block["floor"].to_numpy()
+    tree = KdTree(search.projection.on_sphere(directions, norms / radius))
 
     best, unseen = _Best(len(queries), search.k), np.full(len(queries), len(points))
     inner, outer = np.full(len(queries), -np.inf), np.full(len(queries), _FIRST_RING)
@@ -136,9 +161,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
         for query, row in tree.ring(centres, inner, outer, asking):
             unseen -= np.bincount(query, minlength=len(queries))
             scores = _inner_products(queries, query, points, row)
-            best.offer(query, row, np.where(query_ids[query] == ids[row], -np.inf, scores))
-        # The stopping test: a point as near as the k-th best is projected within this radius, with the confidence.
-        enough = stretch * (2 - 2 * best.scores[:, -1] / query_norms / radius)
+            counts = (query_ids[query] != ids[row]) & (scores >= floors[query])
+            best.offer(query[counts], row[counts], scores[counts])
+        enough = search.stopping_radius(np.maximum(best.scores[:, -1], floors) / query_norms / radius)
         asking = asking[(outer[asking] < enough[asking]) & (unseen[asking] > 0)]
         inner, outer = outer, np.minimum(outer * _RING_GROWTH, enough)
 
@@ -148,9 +173,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
 
 
 def _as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ordered = table.sort_by("id")
-    numbers = ordered["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return ordered["id"].to_numpy(), numbers.reshape(table.num_rows, -1)
+    return table["id"].to_numpy(), as_matrix(table["vector"])
 
 
 def _inner_products(queries: np.ndarray, query: np.ndarray, points: np.ndarray, row: np.ndarray) -> np.ndarray:
