@@ -14,7 +14,9 @@ from tillroll.quality.profile import profile_sources
 from tillroll.reports.customers import approx_active_customers
 from tillroll.reports.sales import approx_order_value_quantiles
 from tillroll.reports.shelves import estimate_shelf_losses
+from tillroll.reports.shortfall import shortfall
 from tillroll.reports.stock import estimate_lost_sales, stock_transfer_plan
+from tillroll.sources.records import small_frame
 
 on_odd_and_large_data = pytest.mark.parametrize("data", ["messy", "medium"])
 
@@ -162,6 +164,20 @@ def test_the_busy_weeks_that_empty_a_shelf_do_not_pass_for_gains(spark, medium):
     assert abs(lost) < 0.15 * sold
 
 
+@pytest.mark.parametrize("units_per_buyer", [1, 6])
+def test_two_standard_errors_cover_the_true_loss_also_where_buyers_take_several_units(spark, units_per_buyer):
+    """Made-up stores sell alike in short and stocked weeks, so the true loss of each is nothing."""
+    chance = random.Random(3)
+    weeks = [
+        (store, 1, week < 6, 7, 7, units_per_buyer * chance.binomialvariate(500, 0.01), 0.0)
+        for store in range(500)
+        for week in range(26)
+    ]
+    ddl = "store_id long, product_id long, is_short boolean, days int, exposure int, units long, net_sales double"
+    covered = shortfall(small_frame(spark, weeks, ddl)).where("abs(lost_units) < 2 * standard_error").count()
+    assert 0.91 < covered / 500 < 0.99
+
+
 def test_lost_sales_are_estimated_only_where_stock_ran_out(spark, messy):
     ran_out = {(spell["store_id"], spell["product_id"]) for spell in sql_records(messy, "stockout_spells")}
     rows = estimate_lost_sales(spark, messy).collect()

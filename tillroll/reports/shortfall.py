@@ -15,8 +15,9 @@ def shortfall(periods: DataFrame) -> DataFrame:
     that never was takes its product's rate in the other stores, and without that the estimate is null.
 
     The estimate is signed. Where stock made no difference it scatters around 0 and cancels out in
-    totals; cutting it off at 0 would turn that noise into losses. The error takes units for Poisson
-    counts. Lost units are valued at the product's average net price.
+    totals; cutting it off at 0 would turn that noise into losses. The error is that of Poisson counts,
+    widened by as much as the pair's stocked periods scatter more, which they do where buyers take
+    several units at once. Lost units are valued at the product's average net price.
     """
     shelves = summarize(
         periods,
@@ -27,20 +28,25 @@ def shortfall(periods: DataFrame) -> DataFrame:
         sold_while_short=unit_total("if(is_short, units, 0)"),
         sold_while_stocked=unit_total("if(is_short, 0, units)"),
         net_sales="sum(net_sales)",
+        squares="sum(if(is_short, 0, try_divide(pow(units, 2), exposure)))",
+        stocked_periods="count_if(NOT is_short AND exposure > 0)",
     )
     stores = "OVER (PARTITION BY product_id)"
+    pearson = "try_divide(squares * stocked, sold_while_stocked) - sold_while_stocked"
     pooled = derive(
         shelves,
         seen_units=f"if(stocked > 0, sold_while_stocked, sum(sold_while_stocked) {stores})",
         seen_days=f"nullif(if(stocked > 0, stocked, sum(stocked) {stores}), 0)",
         price=f"try_divide(double(sum(net_sales) {stores}), sum(sold_while_stocked + sold_while_short) {stores})",
+        dispersion=f"greatest(try_divide({pearson}, stocked_periods - 1), 1)",
     )
+    poisson_variance = "greatest(seen_units, 1) * pow(short / seen_days, 2) + abs(sold_while_short)"
     return pooled.where("days_short > 0").selectExpr(
         *SHELF,
         "days_short",
         "seen_units / seen_days AS daily_demand",
         "sold_while_short",
         "daily_demand * short - sold_while_short AS lost_units",
-        "sqrt(greatest(seen_units, 1) * pow(short / seen_days, 2) + abs(sold_while_short)) AS standard_error",
+        f"sqrt(dispersion * ({poisson_variance})) AS standard_error",
         f"CAST(lost_units * coalesce(price, 0) AS {MONEY}) AS lost_net_sales",
     )
