@@ -1,11 +1,14 @@
 """URL rules and path templates. All addresses here are made up."""
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpus import prose, store, with_clashing_columns
 from tillroll.llm import queries
-from tillroll.llm.urls import UrlRule, filter_urls
+from tillroll.llm.url_rules import UrlRule, with_longest_fit
+from tillroll.llm.urls import filter_urls
 from tillroll.sources.records import small_frame
 
 ODD_URLS = {
@@ -30,6 +33,10 @@ def pages(spark: SparkSession, rows: list[tuple[str | None, bool | None]]) -> Da
     return small_frame(spark, [(n, *row) for n, row in enumerate(rows)], "page_id long, url string, is_bad boolean")
 
 
+def rule_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return small_frame(spark, rows, "verdict string, host string, path string")
+
+
 def section(prefix: str, bad: int, good: int, unlabelled: int = 3) -> list[tuple[str, bool | None]]:
     """Pages below one prefix, each with a name of its own."""
     labels = [True] * bad + [False] * good + [None] * unlabelled
@@ -91,3 +98,45 @@ def test_the_job_needs_no_labels(spark, tmp_path):
     folder = store(tmp_path, pages=pages(spark, [(url, None) for url in ODD_URLS]))
     judged = queries.url_verdicts(spark, folder)
     assert rows_of(judged.select("page_id", "verdict")) == list(enumerate(ODD_URLS.values()))
+
+
+def test_a_table_of_rules_judges_as_the_same_list_does(spark, tmp_path):
+    folder = store(tmp_path, pages=pages(spark, [(url, None) for url in [*ODD_URLS, f"://{'a.' * 50_000}com/de/"]]))
+    table = rule_table(spark, [(rule.verdict, rule.host, rule.path) for rule in queries.URL_RULES])
+    assert rows_of(queries.url_verdicts(spark, folder, table)) == rows_of(queries.url_verdicts(spark, folder))
+
+
+def test_a_messy_table_of_rules_matches_brute_force(spark):
+    chance = random.Random(0)
+
+    def drawn(characters: str) -> str:
+        return "".join(chance.choices(characters, k=chance.randint(0, 4)))
+
+    def longest_fit(host: str, path: str) -> tuple[str | None, str | None]:
+        fits = [
+            (len(domain + prefix), len(domain), domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fits)[2:] if fits else (None, None)
+
+    rules = [(chance.choice(["allow", "block"]), drawn("aé../"), drawn("//x😀") or "/x") for _ in range(300)]
+    rules += [("allow", "a", ""), ("allow", "é", "/"), ("block", "é", "/"), ("allow", "é", "/")]
+    unusable = [(None, "a", "/"), ("block", None, "/"), ("block", "a", None), ("maybe", "a.a", "/")]
+    table = rule_table(spark, rules + unusable).selectExpr("*", "1 AS rule", "2 AS domain")
+    urls = [(n, drawn("aé."), chance.choice(["", f"/{drawn('/x😀')}"])) for n in range(2_000)]
+    fitted = with_longest_fit(small_frame(spark, urls, "n long, host string, path string"), table)
+    assert rows_of(fitted.select("n", "fit.*")) == [(n, *longest_fit(host, path)) for n, host, path in urls]
+
+
+def test_a_host_may_have_very_many_rules_and_urls(spark):
+    numbers = spark.range(200_000)
+    table = numbers.selectExpr("'block' AS verdict", "'a.example' AS host", "concat('/user/', 2 * id, '/') AS path")
+    urls = numbers.selectExpr("id % 2 AS odd", "'www.a.example' AS host", "concat('/user/', id, '/posts') AS path")
+    counts = with_longest_fit(urls, table).groupBy("odd", "fit.verdict").count()
+    assert rows_of(counts) == [(0, "block", 100_000), (1, None, 100_000)]
+
+
+def test_an_empty_table_of_rules_fits_nothing(spark):
+    judged = filter_urls(pages(spark, [("http://a.example/", None)]), rule_table(spark, []))
+    assert rows_of(judged.select("rule", "verdict")) == [(None, "allow")]

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from tillroll.llm import bpe, chat, language, licenses, neighbours, packing, quality, secrets, simhash, urls
 from tillroll.llm.columns import fields_of, let, record
 from tillroll.llm.license_notices import FAMILY_PHRASES, NOTICES
+from tillroll.llm.url_rules import ALLOW, BLOCK, Rules, UrlRule
 from tillroll.llm.vocabulary import ByteVocabulary, read_tokenizer
 from tillroll.operators.frames import summarize
 from tillroll.operators.joins import lookup
 from tillroll.sources.folders import exists
 
 URL_RULES = (
-    urls.UrlRule(urls.ALLOW, "org", "/"),
-    urls.UrlRule(urls.BLOCK, "example.org", "/es/"),
-    urls.UrlRule(urls.BLOCK, "example.org", "/en/1"),
-    urls.UrlRule(urls.ALLOW, "com", "/fr/"),
-    urls.UrlRule(urls.BLOCK, "com", "/de/"),
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
 )
 _QUALITY_REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -93,19 +94,19 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, folder: str, rules: Rules = URL_RULES) -> DataFrame:
     """Allow or block every page's URL, by the rules or else by its path template.
 
     Where no rule fits, and the last number in a page's path is the id of a labelled document, the
     page has that document's label: bad if it is toxic or of low quality. The folder need not have labels.
     """
     if not exists(spark, f"{folder}/labels.parquet"):
-        return urls.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+        return urls.filter_urls(read_table(spark, folder, "pages"), rules)
     _, path = urls.url_parts("url")
     last_number = F.try_element_at(F.regexp_extract_all(path, F.lit("[0-9]+"), 0), F.lit(-1)).try_cast("long")
     pages = read_table(spark, folder, "pages").select("page_id", "url", last_number.alias("doc_id"))
     labels = summarize(read_table(spark, folder, "labels"), ["doc_id"], is_bad="any(quality = 0 OR toxic = 1)")
-    return urls.filter_urls(lookup(pages, labels, "doc_id", "left"), URL_RULES, "is_bad")
+    return urls.filter_urls(lookup(pages, labels, "doc_id", "left"), rules, "is_bad")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,37 +11,23 @@ themselves, so a host of any size is spread over tasks. Under each node:
 A template is rejected if its labelled URLs, smoothed towards the overall share, are bad enough.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import or_empty, record
+from tillroll.llm.columns import or_empty
+from tillroll.llm.url_rules import ALLOW, BLOCK, Rules, with_longest_fit
 from tillroll.operators.frames import derive, summarize
 from tillroll.operators.joins import lookup
 from tillroll.sources.folders import materialize
 
-ALLOW, BLOCK = "allow", "block"
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?<![0-9A-Za-z-])(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{16,}+(?![0-9A-Za-z])"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TALLIES = {name: f"sum({name})" for name in ("urls", "labelled", "bad")}
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict for the URLs of a host and its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __str__(self) -> str:
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class TreeSettings:
     """When branches are generalised or merged, and when a template is rejected.
@@ -69,7 +55,7 @@ def url_parts(url: Column | str) -> tuple[Column, Column]:
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Rules = (),
     is_bad: Column | str | None = None,
     settings: TreeSettings = TreeSettings(),
     id_column: str = "page_id",
@@ -77,9 +63,9 @@ def filter_urls(
 ) -> DataFrame:
     """The id of every row with its ``host``, ``path``, ``rule``, ``verdict``, ``template`` and its ``purity``.
 
-    The longest fitting rule decides, and of equally long ones the first. Where none fits, the
-    template does. The tree learns from the rules' verdicts and, for the other pages, from
-    ``is_bad``, which is null for a page without a label.
+    The ``rules`` are a short list or a table of any size, and the longest that fits decides (see
+    :func:`with_longest_fit`). Where none fits, the template does. The tree learns from the rules'
+    verdicts and, for the other pages, from ``is_bad``, which is null for a page without a label.
 
     A null or malformed URL has an empty host and path, and is judged like any other. Long URLs
     count whole. Repeated rows each count and each get their row, whatever their ids. Other columns
@@ -87,7 +73,7 @@ def filter_urls(
     """
     label = F.coalesce(F.lit(None) if is_bad is None else is_bad).cast("boolean")
     urls = pages.select(id_column, *url_parts(url_column), label).toDF("key", "host", "path", "is_bad")
-    ruled = urls.withColumns({"fit": _longest_fit(rules), "shape": F.concat("host", _shape(F.col("path")))})
+    ruled = with_longest_fit(urls, rules).withColumn("shape", F.concat("host", _shape(F.col("path"))))
     labelled = derive(ruled, is_bad=f"coalesce(fit.verdict = '{BLOCK}', is_bad)")
     shapes = summarize(labelled, ["shape"], urls="count(*)", labelled="count(is_bad)", bad="count_if(is_bad)")
     learned = F.when(F.col("is_rejected"), BLOCK).otherwise(ALLOW)
@@ -141,13 +127,3 @@ def _shape(path: Column) -> Column:
     for pattern, replacement in ((r"/(?=/|\z)", ""), (_IDENTIFIER, "{id}"), ("[0-9]+", "{n}"), (r"\*", "%2A")):
         path = F.regexp_replace(path, pattern, replacement)
     return path
-
-
-def _longest_fit(rules: Sequence[UrlRule]) -> Column:
-    def fit(rule: UrlRule) -> Column:
-        in_domain = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-        finding = record(rule=F.lit(str(rule)), verdict=F.lit(rule.verdict))
-        return F.when(in_domain & F.col("path").startswith(rule.path), finding)
-
-    longest_first = sorted(rules, key=lambda rule: -len(str(rule)))
-    return F.coalesce(*map(fit, longest_first), F.lit(None).cast("struct<rule: string, verdict: string>"))
