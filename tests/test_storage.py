@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import data_files, plan_of, relation_types, rows_of
+from tillroll.concurrency import concurrently
 from tillroll.operators.frames import stack, summarize
-from tillroll.sources.folders import exists, materialize_bucketed, pinned, shared_folder
+from tillroll.sources.folders import exists, materialize, materialize_bucketed, pinned, shared_folder, working_copies
 from tillroll.sources.partitioned import ByIdBlock, PartitionedLog, PartitionedTable
 from tillroll.sources.records import Journal
 from tillroll.sources.warehouse import Warehouse, warehouse_folder
@@ -139,3 +140,17 @@ def test_a_bucketed_copy_is_grouped_without_a_shuffle_and_leaves_the_catalog_as_
     counts = materialize_bucketed(spark.range(20).selectExpr("id % 5 AS key"), "key").groupBy("key").count()
     assert rows_of(counts) == [(key, 4) for key in range(5)] and "Exchange" not in plan_of(counts)
     assert not spark.catalog.listTables("default")
+
+
+def test_a_block_removes_its_own_working_copies_and_no_others_even_if_it_fails(spark):
+    def is_stored(rows):
+        return any(exists(spark, path) for path in rows.inputFiles())
+
+    before = materialize(spark.range(3))
+    with pytest.raises(Exception, match="task failed"), working_copies():
+        outer = concurrently(spark, materialize, [before, before])
+        with working_copies():
+            inner = materialize(before)
+        assert all(map(is_stored, outer)) and not is_stored(inner)
+        materialize(failing_rows(spark))
+    assert is_stored(before) and is_stored(materialize(before)) and not any(map(is_stored, outer))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,9 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     """Run ``action`` on every item and return the results in order.
 
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    They see its context variables, so their temporary copies are removed with the caller's.
     Every action has ended by the time that the first exception is raised.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

@@ -3,11 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What the innermost working_copies block will remove.
+_REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def unique_name(stem: str) -> str:
     """A name for a folder or schema that no other run will choose."""
@@ -92,16 +96,41 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         discard(spark, path)
 
 
+@contextmanager
+def working_copies() -> Iterator[None]:
+    """Remove, after the block, the temporary copies that jobs make within it, instead of when the application ends.
+
+    A result that the block computes rests on those copies, so the block must store it too.
+    """
+    with ExitStack() as removals:
+        outer = _REMOVALS.set(removals)
+        try:
+            yield
+        finally:
+            _REMOVALS.reset(outer)
+
+
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one. It lasts as long as the enclosing :func:`working_copies`, or the application."""
+    path = new_folder(spark, "scratch")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    if removals := _REMOVALS.get():
+        removals.callback(discard, spark, path)
+    else:
+        file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute the rows once into the shared folder, and keep them until the application ends.
+    """Compute the rows once into a :func:`temporary_folder`.
 
     Like a checkpoint this cuts lineage and outlives any executor. Being Parquet, the copy also lets
     readers prune columns and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = f"{temporary_folder(spark)}/rows"
     rows.write.parquet(path, compression=compression)
-    _remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -112,11 +141,10 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     has few. The catalog knows the table only for a moment.
     """
     spark = rows.sparkSession
-    path, table = new_folder(spark, "scratch"), unique_name("scratch")
+    path, table = f"{temporary_folder(spark)}/rows", unique_name("scratch")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=absolute(spark, path), compression="zstd")
-        _remove_at_exit(spark, path)
         return spark.table(table)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -135,11 +163,6 @@ def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tillroll-")
 
 
-def _remove_at_exit(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that serves a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -13,7 +13,7 @@ from tillroll.concurrency import concurrently
 from tillroll.operators.arrivals import even_loads
 from tillroll.operators.frames import stack, summarize
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import discard, exists, make_folder, move, new_folder, pinned
+from tillroll.sources.folders import discard, exists, make_folder, move, new_folder, pinned, working_copies
 from tillroll.sources.records import Journal
 
 # Over the rows of one key in a batch from with_key_tallies: whether no earlier batch had the key.
@@ -131,8 +131,11 @@ class StreamJob(ABC):
         return even_loads(history, batches)
 
     def _apply_pinned(self, batch: DataFrame, batch_id: int) -> None:
-        """Evaluate the batch once, and work on it in the caller's session, where adaptive execution is on."""
-        with pinned(self.spark, batch) as rows:
+        """Evaluate the batch once, and work on it in the caller's session, where adaptive execution is on.
+
+        A stream may run for months, so no temporary copy outlives its batch.
+        """
+        with working_copies(), pinned(self.spark, batch) as rows:
             self.apply(rows, batch_id)
 
 
