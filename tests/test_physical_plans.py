@@ -8,6 +8,7 @@ from tests.compare import plan_of
 from tests.test_against_sql import QUERIES
 from tillroll.marts.tables import DAILY_SALES, MARTS
 from tillroll.model import ORDER_ITEMS
+from tillroll.quality.audits import find_violations
 from tillroll.reports.products import top_products
 from tillroll.sources.feeds import Feeds
 from tillroll.staging.current import current, sold_products
@@ -48,3 +49,8 @@ def test_copies_and_losers_are_dropped_before_the_shuffle(spark, tidy):
 def test_basket_jobs_read_no_quantity_or_price(spark, tidy):
     read = re.findall("ReadSchema: .*", plan_of(sold_products(Feeds(spark, tidy))))
     assert len(read) == 2 and not re.search("quantity|unit_price|discount_amount", " ".join(read))
+
+
+def test_the_integrity_suite_scans_the_lines_for_their_ids_their_rules_and_their_returns_only(spark, tidy):
+    plan = plan_of(find_violations(spark, tidy))
+    assert len(re.findall("FileScan .*raw_order_items", plan)) == 3 and not re.findall(UNSCALABLE, plan)
