@@ -8,8 +8,7 @@ without documents returns none.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, quality, queries, secrets, simhash
-from tillroll.sources.folders import materialize
+from tillroll.llm import language, quality, queries, secrets, simhash, stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +46,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the folder's documents. Each result is stored as Parquet in the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, results_folder: str | None = None) -> DataFrame:
+    """Run all stages on the folder's documents. Each result is stored as Parquet and reread.
+
+    The results go to the shared folder, and each is removed after its last reader. With a
+    ``results_folder`` all are kept there instead, and a run that was stopped goes on where it was.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    if results_folder:
+        return stages.resume_stages(docs, STAGES, sf_dir, results_folder)
+    return stages.run_stages(docs, STAGES, sf_dir)
