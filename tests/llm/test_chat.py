@@ -128,6 +128,17 @@ def test_turns_that_share_a_number_are_spread_over_tasks_and_keep_their_order(sp
     assert max(Counter(task for *_, task in parts).values()) < len(parts) / 2.5
 
 
+def test_an_endless_conversation_with_gaps_is_numbered_like_a_short_one(spark):
+    rows = [(None, 5 * (n // 3) - 99, "assistant", f"text {n}") for n in range(4_500)] + [(None, None, "user", "last")]
+    short = [(1, 9, "assistant", "second"), (1, 0, "user", "first")]
+    formatted = format_conversations(turns(spark, rows + short), chatml(), turns_per_part=2)
+    assert rows_of(read_back(formatted).drop("formatted_chars")) == expected_digests(rows + short)
+
+    parts = rows_of(format_conversations(turns(spark, rows), Template(NUMBERED), turns_per_part=2))
+    assert [(part, count) for _, part, count, *_ in parts] == [(n, 3_001) for n in range(3_001)]
+    assert re.findall(r"(\d+)/4501", " ".join(text for *_, text, _ in parts)) == [str(n + 1) for n in range(4_501)]
+
+
 def test_stored_conversations_are_read_back_exactly(spark, medium):
     digests = read_back(format_conversations(read_table(spark, medium, "conversations"), chatml()))
     rows = [tuple(row.values()) for row in stored_rows(medium, "conversations")]

@@ -40,6 +40,10 @@ _DIGEST_DDL = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 s
 _DIGESTS_PER_BATCH = 4_096
 # A stretch of turn numbers that fills more parts than this is not sorted in one task.
 _CROWDED_PARTS = 16
+# Nor are the stretches of a conversation that has more of them than this.
+_MANY_STRETCHES = 1_024
+# Each size of a stretch, with the names of its sums over the earlier stretches and over the whole conversation.
+_SUMS = {"own_turns": ("turns_before", "length"), "own_parts": ("parts_before", "parts")}
 
 
 def chatml(add_generation_prompt: bool = False) -> Template:
@@ -90,17 +94,8 @@ def _gather_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     which are counted without the texts, then tell where each stretch begins.
     """
     placed = messages.withColumn("key", record(conv_id=F.col("conv_id"), stretch=F.expr(f"turn DIV {turns_per_part}")))
-    conversation = Window.partitionBy("key.conv_id")
-    so_far = conversation.orderBy(F.asc_nulls_last("key.stretch"))
-    stretches = placed.groupBy("key").count().withColumn("own_parts", F.ceil(F.col("count") / turns_per_part))
-    starts = stretches.select(
-        "key",
-        "own_parts",
-        (F.sum("count").over(so_far) - F.col("count")).alias("turns_before"),
-        F.sum("count").over(conversation).alias("length"),
-        (F.sum("own_parts").over(so_far) - F.col("own_parts")).alias("parts_before"),
-        F.sum("own_parts").over(conversation).alias("parts"),
-    )
+    stretches = summarize(placed, ["key"], own_turns="count(*)", own_parts=f"ceil(count(*) / {turns_per_part})")
+    starts = stack(_stretch_starts(materialize(derive(stretches, conv_id="key.conv_id")))).drop("conv_id")
     turn = F.struct((F.col("turns_before") + F.col("place")).alias("number"), "length", "role", "content")
     part = F.expr(f"parts_before + place DIV {turns_per_part}").alias("part")
     return stack(
@@ -109,6 +104,24 @@ def _gather_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+def _stretch_starts(stretches: DataFrame) -> Iterator[DataFrame]:
+    """All stretches with the sums of their sizes. Those of an endless conversation are added up in slices."""
+    order, columns = F.asc_nulls_last("key.stretch"), stretches.columns
+    tagged = derive(stretches, tag="xxhash64(conv_id)")
+    endless = materialize(tagged.groupBy("tag").count().where(f"count > {_MANY_STRETCHES}"))
+    if not endless.isEmpty():
+        stretches, many = (lookup(tagged, endless, "tag", how).select(columns) for how in ("left_anti", "left_semi"))
+        for size, (before, whole) in _SUMS.items():
+            summed = running_totals(many, "conv_id", [order], size)
+            many = summed.selectExpr(*many.columns, f"running_total - {size} AS {before}", f"group_total AS {whole}")
+        yield many
+    conversation = Window.partitionBy("conv_id")
+    for size, (before, whole) in _SUMS.items():
+        so_far = F.sum(size).over(conversation.orderBy(order))
+        stretches = stretches.withColumns({before: so_far - F.col(size), whole: F.sum(size).over(conversation)})
+    yield stretches
+
+
 def _number_turns(placed: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
     """All turns, each with its ``place`` in its stretch and that stretch's row of ``starts``.
 
