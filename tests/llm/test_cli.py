@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.llm.corpus import stored_rows
+from tests.llm.corpus import store, stored_rows
 from tillroll.llm.cli import JOBS, main
+from tillroll.sources.records import small_frame
 
 
 def test_every_job_explains_itself(capsys):
@@ -17,3 +18,13 @@ def test_a_result_is_stored(spark, small, tmp_path):
     main(["formatted_conversations", "--tables", small, "--output", f"{tmp_path}/formatted.parquet"], spark)
     turns = sum(row["text"].count("<|im_start|>") for row in stored_rows(str(tmp_path), "formatted"))
     assert turns == len(stored_rows(small, "conversations"))
+
+
+def test_urls_are_judged_by_a_given_table_of_rules(spark, tmp_path):
+    # The addresses are made up.
+    pages = small_frame(spark, [(1, "http://a.example/x"), (2, "http://b.example/x")], "page_id long, url string")
+    rules = small_frame(spark, [("block", "b.example", "")], "verdict string, host string, path string")
+    folder = store(tmp_path, pages=pages, rules=rules)
+    options = ["--tables", folder, "--rules", f"{folder}/rules.parquet", "--output", f"{folder}/judged.parquet"]
+    main(["url_verdicts", *options], spark)
+    assert {row["page_id"]: row["verdict"] for row in stored_rows(folder, "judged")} == {1: "allow", 2: "block"}

@@ -34,6 +34,12 @@ def test_the_whole_run_packs_what_the_filters_keep(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "sequence_id")) == [(0, 0), (1, 0)]
 
 
+def test_a_results_folder_keeps_what_each_stage_gave(spark, tmp_path):
+    folder = store(tmp_path, documents=corpus(spark, [prose(1), prose(2), prose(1), None, "short"]))
+    corpus_pipeline.run(spark, folder, f"{tmp_path}/results")
+    assert [spark.read.parquet(f"{tmp_path}/results/{name}").count() for name in STAGES] == [4, 3, 2, 2, 2]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_bears_odd_texts_and_null_and_repeated_ids(spark, name):
     texts = [*ODD_TEXTS, prose(7), prose(8), prose(8)]

@@ -31,8 +31,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, rules=None)
         command.add_argument("--tables", required=True, help="the folder with documents.parquet and the other tables")
         command.add_argument("--output", required=True, help="a new folder in which to store the result")
+        if job is queries.url_verdicts:
+            command.add_argument("--rules", help="a Parquet table of verdict, host and path, such as a blocklist")
     options = parser.parse_args(argv)
-    write_table(options.job(spark or open_session(), options.tables), options.output).show(truncate=80)
+    spark = spark or open_session()
+    own_rules = {"rules": spark.read.parquet(options.rules)} if options.rules else {}
+    write_table(options.job(spark, options.tables, **own_rules), options.output).show(truncate=80)

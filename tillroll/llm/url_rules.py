@@ -59,7 +59,8 @@ def _fit_in_list(rules: Sequence[UrlRule]) -> Column:
 
 def _one_verdict_each(rules: DataFrame) -> DataFrame:
     """The rules that can fit a URL. Their paths start at the first slash, so the name ``rule`` tells them apart."""
-    usable = rules.where(f"verdict IN ('{ALLOW}', '{BLOCK}') AND NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
+    well_formed = rules.where("NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
+    usable = well_formed.where(F.col("verdict").isin(ALLOW, BLOCK))
     verdict = f"if(any(verdict = '{BLOCK}'), '{BLOCK}', '{ALLOW}')"
     return summarize(usable, ["host", "path"], verdict=verdict).selectExpr(
         "host AS domain", "length(path) AS path_length", "concat(host, path) AS rule", "verdict"
