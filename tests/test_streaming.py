@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql, data_files, rows_of
 from tillroll.marts.tables import DAILY_SALES, RETURN_RATES
 from tillroll.model import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, SOURCES, STORES
 from tillroll.sources.feeds import Feeds
+from tillroll.sources.folders import exists, materialize
 from tillroll.streaming.deliveries import LiveDeliveries
 from tillroll.streaming.latest import LiveOrders, LiveStock
 from tillroll.streaming.marts import LiveDailySales, LiveReturnRates
@@ -210,3 +211,16 @@ def test_a_header_that_arrives_between_a_crash_and_the_replay_counts_once(spark,
     resumed = job_type(spark, f"{tmp_path}/job", tables)
     resumed.catch_up(str(tables))
     assert rows_of(resumed.result()) == rows_of(mart.rows(Feeds(spark, tables)))
+
+
+def test_no_working_copy_outlives_its_batch(spark, tmp_path):
+    copied_files = []
+
+    class Copying(LiveOrders):
+        def apply(self, batch, batch_id):
+            copied_files.extend(materialize(batch).inputFiles())
+
+    name = ORDERS.raw_name
+    made_up.write_file(tmp_path / "inbox" / name / "first.parquet", name, made_up.tidy_tables()[name])
+    Copying(spark, f"{tmp_path}/job").catch_up(f"{tmp_path}/inbox")
+    assert copied_files and not any(exists(spark, path) for path in copied_files)
