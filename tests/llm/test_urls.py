@@ -1,14 +1,17 @@
 """URL rules and path templates. All addresses here are made up."""
 
+import math
 import random
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpus import prose, store, with_clashing_columns
 from tillroll.llm import queries
 from tillroll.llm.url_rules import UrlRule, with_longest_fit
-from tillroll.llm.urls import filter_urls
+from tillroll.llm.urls import TreeSettings, filter_urls
 from tillroll.sources.records import small_frame
 
 ODD_URLS = {
@@ -47,6 +50,25 @@ def templates(judged: DataFrame) -> list[tuple]:
     return rows_of(judged.select("template", "verdict").distinct())
 
 
+def plain_templates(node: str, rows: list[tuple], settings: TreeSettings) -> list[tuple[int, str]]:
+    """The template of each row of id, segments and label, found one segment at a time."""
+    branches, children = defaultdict(list), defaultdict(list)
+    for number, segments, label in rows:
+        if segments:
+            branches[segments[0]].append((number, segments[1:], label))
+    family = [label for _, segments, label in rows if segments and label is not None]
+    for name, members in branches.items():
+        own = [label for *_, label in members if label is not None]
+        merges = len(members) < settings.min_support and len(branches) >= settings.min_siblings
+        if min(len(own), len(family) - len(own)) >= settings.min_labels:
+            share = sum(family) / len(family)
+            error = math.sqrt(len(own) * share * (1 - share) * (1 - len(own) / len(family)))
+            merges = not error or abs(sum(own) - len(own) * share) / error < settings.significance
+        children["*" if merges else name] += members
+    below = [found for name, own in children.items() for found in plain_templates(f"{node}/{name}", own, settings)]
+    return sorted(below + [(number, node) for number, segments, _ in rows if not segments])
+
+
 def test_the_job_matches_plain_sql_without_python(spark, medium):
     judged = queries.url_verdicts(spark, medium)
     assert_matches_sql(judged.select("page_id", "host", "path", "rule"), medium, "url_rule_fits")
@@ -69,6 +91,33 @@ def test_a_bad_section_is_blocked_for_unlabelled_pages_too_but_only_on_its_host(
     assert templates(filter_urls(with_clashing_columns(pages(spark, rows)), is_bad="is_bad")) == expected
 
 
+@pytest.mark.parametrize("depth", [5, 6, 2_000])
+def test_a_bad_section_is_told_from_a_clean_one_at_any_depth(spark, depth):
+    parent = "a.example" + "/w" * (depth - 1)
+    rows = section(f"{parent}/ads", 30, 0) + section(f"{parent}/news", 2, 40)
+    counts = filter_urls(pages(spark, rows), is_bad="is_bad").groupBy("template", "verdict").count()
+    assert rows_of(counts) == [(f"{parent}/ads/*", "block", 33), (f"{parent}/news/*", "allow", 45)]
+
+
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(min_siblings=3), TreeSettings(min_siblings=1)])
+def test_deep_trees_with_and_without_labels_match_brute_force(spark, settings):
+    chance, rows, expected = random.Random(0), [], []
+    for host, labelled_share in (("a.example", 0.7), ("b.example", 0)):
+        paths = [chance.choices("abcdefghij", [60, 15, *[1] * 8], k=chance.randint(0, 9)) for _ in range(1_500)]
+        labels = [path.count("b") > 1 if chance.random() < labelled_share else None for path in paths]
+        own = [(n, *row) for n, row in enumerate(zip(paths, labels, strict=True), start=len(rows))]
+        rows += [(f"http://{host}/{'/'.join(path)}", label) for _, path, label in own]
+        expected += plain_templates(host, own, settings)
+    judged = filter_urls(pages(spark, rows), is_bad="is_bad", settings=settings)
+    assert rows_of(judged.select("page_id", "template")) == expected
+
+
+def test_a_page_at_every_level_of_an_endless_path_keeps_its_own_template(spark):
+    names = ["a.example" + "/loop" * depth for depth in range(1_000)]
+    judged = filter_urls(pages(spark, [(f"http://{name}", None) for name in names]))
+    assert rows_of(judged.select("page_id", "template")) == list(enumerate(names))
+
+
 def test_similar_branches_merge_and_pool_evidence_that_is_too_weak_alone(spark):
     others = section("a.example/news", 0, 300) + section("b.example/red", 10, 0)
     similar = [page for colour in ("red", "green", "blue") for page in section(f"c.example/{colour}", 10, 0)]

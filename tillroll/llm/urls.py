@@ -1,7 +1,7 @@
 """URL filtering by explicit rules and by a tree of path templates per host, in Spark's own functions.
 
-The tree grows one level at a time, over counts of distinct path shapes and never over the URLs
-themselves, so a host of any size is spread over tasks. Under each node:
+The tree grows from fork to fork until every path has ended, over counts of distinct path shapes and
+never over the URLs themselves, so a host of any size is spread over tasks. Under each node:
 
 * numbers and long identifiers are wildcards from the start;
 * rare segments among many siblings are variable, and become ``*``;
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import or_empty
 from tillroll.llm.url_rules import ALLOW, BLOCK, Rules, with_longest_fit
-from tillroll.operators.frames import derive, summarize
+from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.sources.folders import materialize
 
@@ -35,7 +35,7 @@ class TreeSettings:
     A segment is variable if it has under ``min_support`` URLs and its node ``min_siblings`` branches
     or more. A branch with ``min_labels`` labels merges unless it lies ``significance`` standard
     errors from its siblings. The overall share of bad labels counts as ``prior_weight`` more labels
-    of every template. Beyond ``max_depth`` levels the rest of a path is one segment.
+    of every template.
     """
 
     min_support: int = 5
@@ -44,7 +44,6 @@ class TreeSettings:
     significance: float = 2.58
     prior_weight: float = 4.0
     min_purity: float = 0.8
-    max_depth: int = 5
 
 
 def url_parts(url: Column | str) -> tuple[Column, Column]:
@@ -91,13 +90,15 @@ def filter_urls(
 def path_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template``, ``purity`` and ``is_rejected`` of each ``shape``, given its ``urls``, ``labelled`` and ``bad``.
 
-    A shape is a host followed by segments, each after a slash.
+    A shape is a host followed by any number of segments, each after a slash. A step down the tree
+    handles only the shapes that have segments left.
     """
-    cut = derive(shapes, segments=f"split(shape, '/', {settings.max_depth + 1})")
-    nodes = materialize(derive(cut, template="segments[0]"))
-    depth, overall = nodes.selectExpr("max(size(segments))", "try_divide(sum(bad), sum(labelled))").first()
-    for level in range(1, depth or 0):
-        nodes = materialize(_descend(nodes, level, settings))
+    roots = derive(shapes, template="substring_index(shape, '/', 1)", rest="regexp_extract_all(shape, '/[^/]*', 0)")
+    steps = [materialize(roots)]
+    (overall,) = steps[0].selectExpr("try_divide(sum(bad), sum(labelled))").first()
+    while not (unfinished := steps[-1].where("size(rest) > 0")).isEmpty():
+        steps.append(materialize(_descend(unfinished, settings)))
+    nodes = stack(steps).where("size(rest) = 0")
 
     smoothed = f"try_divide(bad + {settings.prior_weight * (overall or 0)}D, labelled + {settings.prior_weight}D)"
     leaves = derive(summarize(nodes, ["template"], **_TALLIES), purity=smoothed)
@@ -105,10 +106,10 @@ def path_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return materialize(lookup(nodes.select("shape", "template"), judged, "template"))
 
 
-def _descend(nodes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's template by its segment at this level, or by ``*``. Shorter shapes stay as they are."""
-    placed = derive(nodes, branch=f"concat(template, '/', get(segments, {level}))")
-    branches = summarize(placed.where("branch IS NOT NULL"), ["template", "branch"], **_TALLIES)
+def _descend(nodes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from each shape's ``rest`` to its template: one as ``*``, or all up to its branch's next fork."""
+    placed = derive(nodes, branch="concat(template, get(rest, 0))")
+    branches = summarize(placed, ["template", "branch"], **_TALLIES, stride=_stride(settings))
     families = summarize(branches, ["template"], siblings="count(*)", all_labelled="sum(labelled)", all_bad="sum(bad)")
     compared = derive(lookup(branches, families, "template"), share="try_divide(all_bad, all_labelled)")
     # The two-proportion test of a branch against the rest of its family.
@@ -116,12 +117,29 @@ def _descend(nodes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     differs = f"try_divide(abs(bad - labelled * share), sqrt({variance})) >= {settings.significance}"
     is_comparable = f"least(labelled, all_labelled - labelled) >= {settings.min_labels}"
     is_variable = f"urls < {settings.min_support} AND siblings >= {settings.min_siblings}"
-    merged = compared.where(f"if({is_comparable}, ({differs}) IS NOT TRUE, {is_variable})")
-    wildcards = merged.selectExpr("branch", "concat(template, '/*') AS wildcard")
-    extended = derive(lookup(placed, wildcards, "branch", "left"), template="coalesce(wildcard, branch, template)")
+    decided = derive(compared, is_merged=f"if({is_comparable}, ({differs}) IS NOT TRUE, {is_variable})")
+    moves = decided.selectExpr("branch", "is_merged", "if(is_merged, 1, stride) AS stride")
+    extended = derive(
+        lookup(placed, moves, "branch"),
+        template="concat(template, if(is_merged, '/*', array_join(slice(rest, 1, stride), '')))",
+        rest="slice(rest, stride + 1, size(rest))",
+    )
     return extended.select(*nodes.columns)
 
 
+def _stride(settings: TreeSettings) -> str:
+    """An aggregate over a branch's shapes: how many segments keep their names if the first one does.
+
+    A segment without siblings keeps its name, unless the settings ask for no siblings or no labels.
+    The first fork is where the first and the last path part, in sorted order. An end mark that sorts
+    after every segment keeps a path that merely stops early from being the first.
+    """
+    if settings.min_siblings <= 1 or settings.min_labels <= 0:
+        return "1"
+    agreements = "zip_with(min(array_append(rest, 'end')), max(rest), (low, high) -> low <=> high)"
+    return f"int(array_position({agreements}, false)) - 1"
+
+
 def _shape(path: Column) -> Column:
     """The path without empty segments, and with wildcards for identifiers and numbers. A real ``*`` is encoded."""
     for pattern, replacement in ((r"/(?=/|\z)", ""), (_IDENTIFIER, "{id}"), ("[0-9]+", "{n}"), (r"\*", "%2A")):
