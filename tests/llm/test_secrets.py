@@ -77,6 +77,33 @@ def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
     assert not any(found[: len(orderly)]) and sum(found) >= 0.98 * len(keys)
 
 
+def test_keys_in_runs_that_fit_no_encoding_are_found_whole_and_redacted(spark):
+    # Made-up addresses and keys.
+    cases = [
+        ("😀 https://host.example/my-team/", key(1), ""),
+        ("https://host.example/", f"{key(2, 12)}-{key(3, 12)}_{key(4, 12)}", "/edit"),
+        ("backup_", f"{key(5, 12)}/{key(6, 12)}+{key(7, 12)}", "-old"),
+        ("org/downloads/release/archive/notes/" * 3, key(8), "-a-very-long-title-of-a-page" * 3),
+    ]
+    harmless = "https://host.example/downloads/release/archive/2024/my-very-long-variable-name-version-2"
+    rows = documents(spark, [*map("".join, cases), harmless])
+    spans = secrets.fit_scanner(rows).spans("text")
+    *scanned, last = rows_of(rows.select("doc_id", spans, secrets.redact("text", spans, "#")))
+    for (before, token, _), (_, found, redacted) in zip(cases, scanned, strict=True):
+        assert {"kind": "random", "start": len(before), "end": len(before + token)} in found
+        assert token[:6] not in redacted and token[-6:] not in redacted
+        assert len(found) == len({(span["start"], span["end"]) for span in found})
+    assert last == (len(cases), [], harmless)
+
+
+def test_keys_without_a_digit_are_found_and_names_without_one_are_not(spark):
+    # Made-up keys.
+    keys = [key(n, 20, string.ascii_letters + more) for more in ("", "+/", "_-") for n in range(300)]
+    names = ["AbstractSingletonProxyFactoryBean", "Natural_language_processing", "Donaudampfschifffahrtsgesellschaft"]
+    found = [bool(spans) for _, spans in rows_of(secrets.scan_secrets(documents(spark, [*names, *keys])))]
+    assert not any(found[: len(names)]) and sum(found) >= 0.98 * len(keys)
+
+
 def test_scores_of_random_tokens_are_standard_normal_and_each_test_sees_its_own_flaw(spark):
     digits = "0123456789abcdef"
     flawed = {

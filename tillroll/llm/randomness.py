@@ -24,17 +24,26 @@ ENCODINGS = {
     "base64": (string.ascii_uppercase, string.ascii_lowercase, string.digits + "+/"),
     "base64url": (string.ascii_uppercase, string.ascii_lowercase, string.digits + "_-"),
 }
+# A mixed-case key that happens to have no digit is drawn evenly from the rest of its alphabet.
+# It must be told from names made of words, so the commonest letters are a class of their own.
+_LETTERS = (string.ascii_uppercase, "bcfgjkmpqvwxyz", "adehilnorstu")
+_WITHOUT_DIGITS = {
+    "base62_letters": _LETTERS,
+    "base64_letters": (*_LETTERS, "+/"),
+    "base64url_letters": (*_LETTERS, "_-"),
+}
+_ALPHABETS = dict(sorted((ENCODINGS | _WITHOUT_DIGITS).items(), key=lambda named: len("".join(named[1]))))
 
 
 def infer_encoding(token: Column) -> Column:
     """The name of the narrowest encoding that has all of the token's characters; null if none has."""
-    fits = (F.when(~token.rlike(f"[^{''.join(classes)}]"), name) for name, classes in ENCODINGS.items())
+    fits = (F.when(~token.rlike(f"[^{''.join(classes)}]"), name) for name, classes in _ALPHABETS.items())
     return F.coalesce(*fits)
 
 
 def randomness_scores(token: Column, encoding: Column) -> Column:
     """A struct of the scores ``symbols``, ``classes``, ``runs`` and ``serial`` of a token of two characters or more."""
-    known = F.create_map(*(F.lit(part) for name, classes in ENCODINGS.items() for part in (name, list(classes))))
+    known = F.create_map(*(F.lit(part) for name, classes in _ALPHABETS.items() for part in (name, list(classes))))
 
     def with_classes(classes: Column) -> Column:
         return let(F.array_join(classes, ""), lambda alphabet: _scores(token, classes, alphabet))

@@ -1,7 +1,8 @@
 """Finding and redacting credentials, in Spark's own functions and without shuffling any text.
 
-Known shapes are found by pattern. Beyond them, every long token of letters and digits is a
-candidate, and is a secret unless the tests in :mod:`tillroll.llm.randomness` show that it is not
+Known shapes are found by pattern. Beyond them, every long token of letters and digits, or of letters
+in both cases, is a candidate. A run that fits no encoding, such as a path, gives its long parts instead.
+A candidate is a secret unless the tests in :mod:`tillroll.llm.randomness` show that it is not
 random. Dismissing a candidate is the discovery, and Benjamini and Hochberg's procedure bounds the
 expected share of real keys among the dismissed. It runs over the whole corpus, apart for each
 encoding and class of length, since a test can tell far more from a long token than from a short one.
@@ -41,9 +42,11 @@ PATTERNS = (
     SecretPattern("hex", r"[0-9a-f]{24,}"),
 )
 
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-# A whole run of 20 such characters or more, with a digit and a letter among them.
-_CANDIDATE = SecretPattern("random", "(?<!{0})(?={0}{{20}})(?={0}*[0-9])(?={0}*[A-Za-z]){0}+".format(_KEY_CHARACTER))
+# A whole run of 20 characters of a class or more, with a digit and a letter, or letters in both cases, among them.
+_LONG_RUN = "(?<!{0})(?={0}{{20}})(?:(?={0}*[0-9])(?={0}*[A-Za-z])|(?={0}*[A-Z])(?={0}*[a-z])){0}+"
+_RUN = SecretPattern("random", _LONG_RUN.format("[A-Za-z0-9+/_-]"))
+# A key inside a longer run may have either pair of separators among its own characters, or neither.
+_PARTS = [SecretPattern("random", _LONG_RUN.format(f"[A-Za-z0-9{own}]")) for own in ("+/", "_-", "")]
 
 # P-values are rounded up to a grid, so that their histogram has a fixed size. Level n stands for 10 ** (-n / 20).
 _LEVELS_PER_DECADE = 20
@@ -61,19 +64,28 @@ class SecretScanner:
         """The ``kind``, ``start`` and ``end`` of each secret, by start and then in the order of the patterns.
 
         Places are code points from 0, with the end excluded. Spans of different patterns may
-        overlap. A random token is listed unless the patterns' spans cover all of it.
+        overlap, and so may random tokens where a separator can be read as in or outside a key.
+        A random token is listed unless the patterns' spans cover all of it.
         """
         text = or_empty(text)
         levels = F.create_map(*(F.lit(part) for pair in {"": 0, **self.dismissal_levels}.items() for part in pair))
 
         def is_random(candidate: Column) -> Column:
             def stands(test: Column) -> Column:
-                return F.coalesce(test["level"] < levels[test["stratum"]], test["stratum"].isNotNull())
+                return F.coalesce(test["level"] < levels[test["stratum"]], F.lit(True))
 
             return let(_test(candidate["token"]), stands)
 
+        def candidates_in(run: Column) -> Column:
+            def placed(part: Column) -> Column:
+                start, end = (run["start"] + part[edge] for edge in ("start", "end"))
+                return record(start=start, order=run["order"], kind=run["kind"], end=end, token=part["token"])
+
+            return F.transform(_candidates(run["token"]), placed)
+
         def with_random(known: Column) -> Column:
-            random = F.filter(_matches(text, _CANDIDATE, len(self.patterns)), is_random)
+            candidates = F.flatten(F.transform(_matches(text, _RUN, len(self.patterns)), candidates_in))
+            random = F.filter(candidates, is_random)
             return F.sort_array(F.concat(known, let(random, lambda found: _not_inside(found, known))))
 
         known = [_matches(text, pattern, order) for order, pattern in enumerate(self.patterns)]
@@ -88,8 +100,8 @@ def fit_scanner(
     text_column: str = "text",
 ) -> SecretScanner:
     """Test every candidate of every text, and fix each stratum's threshold. One row per stratum is collected."""
-    candidates = F.regexp_extract_all(F.col(text_column), F.lit(_CANDIDATE.regex), 0)
-    tests = documents.select(F.inline(F.transform(candidates, _test))).where("stratum IS NOT NULL")
+    runs = documents.select(F.explode(F.regexp_extract_all(F.col(text_column), F.lit(_RUN.regex), 0)).alias("run"))
+    tests = runs.select(F.inline(F.transform(_candidates(F.col("run"))["token"], _test)))
     stratum = Window.partitionBy("stratum")
     share_as_small = F.sum("count").over(stratum.orderBy(F.desc("level"))) / F.sum("count").over(stratum)
     is_discovery = F.pow(10.0, -F.col("level") / _LEVELS_PER_DECADE) <= false_discovery_rate * share_as_small
@@ -123,8 +135,20 @@ def redact(text: Column | str, spans: Column, marker: str = "[REDACTED]") -> Col
     return let(spans, lambda found: F.when(F.size(found) > 0, let(_coverage(found), rewrite)).otherwise(text))
 
 
+def _candidates(run: Column) -> Column:
+    """The spans to test within a run: all of it if it fits an encoding, or else each long part that does."""
+
+    # On structs, array_distinct would compare every pair.
+    def once_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda part, n: ~part.eqNullSafe(F.get(ordered, n - 1)))
+
+    whole = record(start=F.lit(0), order=F.lit(0), kind=F.lit(_RUN.kind), end=F.length(run), token=run)
+    parts = let(F.sort_array(F.concat(*(_matches(run, pattern, 0) for pattern in _PARTS))), once_each)
+    return F.when(infer_encoding(run).isNotNull(), F.array(whole)).otherwise(parts)
+
+
 def _test(token: Column) -> Column:
-    """A candidate's ``stratum``, null if it fits no encoding, and the ``level`` of its p-value."""
+    """A candidate's ``stratum`` and the ``level`` of its p-value."""
 
     def tested(encoding: Column) -> Column:
         chance = F.greatest(p_value(randomness_scores(token, encoding)), F.lit(_SMALLEST_P))
