@@ -28,7 +28,7 @@ def key(seed: int, length: int = 32, alphabet: str = string.ascii_letters + stri
 
 def plain_spans(text: str) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, regex, group, least) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(regex, text)
         if len(match[group]) >= least
@@ -61,6 +61,15 @@ def test_odd_and_crowded_texts_match_brute_force(spark, tmp_path):
     assert further_spans(spark, store(tmp_path, documents=with_clashing_columns(documents(spark, texts))))
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_only_its_value_is_measured_and_redacted(spark, tmp_path):
+    # Made-up credentials.
+    rows = documents(spark, ["😀 Password = 'hunter22'", "password=short", "token:AKIA" + "A" * 16])
+    scanned = queries.secret_spans(spark, store(tmp_path, documents=rows))
+    assert dict(rows_of(scanned.select("doc_id", "spans"))) == {0: "assign:2:22", 1: "", 2: "assign:0:26,access:6:26"}
+    redacted = rows.select("doc_id", secrets.redact("text", secrets.SecretScanner().spans("text"), "#"))
+    assert [text for _, text in rows_of(redacted)] == ["😀 Password = '#'", "password=short", "token:#"]
+
+
 def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
     keys = [f"7{key(n, 24 + n % 40, ''.join(ENCODINGS[name]))}" for name in list(ENCODINGS)[1:] for n in range(40)]
     orderly = [

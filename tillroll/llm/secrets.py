@@ -22,13 +22,15 @@ from tillroll.llm.randomness import infer_encoding, p_value, randomness_scores
 class SecretPattern:
     """A Java regular expression whose ``group`` is a secret if it has ``min_length`` characters.
 
-    The group must end where the match does, and no match may be empty.
+    The group must end where the match does, and no match may be empty. A span covers the group, or
+    with ``whole_match`` also what leads up to it, such as the name to which a password is assigned.
     """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 PATTERNS = (
@@ -166,9 +168,9 @@ def _matches(text: Column, pattern: SecretPattern, order: int) -> Column:
 
     whole, tokens = (F.regexp_extract_all(text, F.lit(pattern.regex), group) for group in (0, pattern.group))
     steps = F.zip_with(F.split(text, pattern.regex), whole, lambda gap, match: F.length(gap) + F.length(match))
-    spans = F.zip_with(tokens, running_sums(F.array_compact(steps)), span)
-    long_enough = F.filter(spans, lambda found: found["end"] - found["start"] >= pattern.min_length)
-    return F.when(text.rlike(pattern.regex), long_enough).otherwise(_no_matches())
+    spans = F.zip_with(whole if pattern.whole_match else tokens, running_sums(F.array_compact(steps)), span)
+    long_enough = F.zip_with(spans, tokens, lambda found, token: F.when(F.length(token) >= pattern.min_length, found))
+    return F.when(text.rlike(pattern.regex), F.array_compact(long_enough)).otherwise(_no_matches())
 
 
 def _no_matches() -> Column:
