@@ -57,6 +57,15 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def moved_rows(frame: DataFrame) -> int:
+    """Compute the frame, and tell to three digits how many rows were shuffled or broadcast for it."""
+    frame.collect()
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    counts = re.findall(r"(?:Shuffle|Broadcast)QueryStage .*rowCount=([\d.E+]+)", plan)
+    assert counts
+    return round(sum(map(float, counts)))
+
+
 def relation_types(spark: SparkSession, schema: str) -> Counter:
     """How many tables and views a schema holds."""
     return Counter(relation.tableType for relation in spark.catalog.listTables(schema))

@@ -14,13 +14,15 @@ Result = TypeVar("Result")
 _MAX_THREADS = 16
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``action`` on every item and return the results in order.
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = _MAX_THREADS
+) -> list[Result]:
+    """Run ``action`` on every item, up to ``at_once`` of them side by side, and return the results in order.
 
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
     They see its context variables, so their temporary copies are removed with the caller's.
     Every action has ended by the time that the first exception is raised.
     """
-    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

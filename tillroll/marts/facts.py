@@ -125,7 +125,8 @@ def _roll_up(totals: DataFrame, headers: DataFrame, grain: Sequence[str]) -> Dat
     """Add up per-order totals by header columns. An order counts once in a group, its amounts once per copy."""
     sales = summarize(headers.where(IS_SALE), ["order_id", *grain], copies="count(*)")
     weighted = {name: f"sum({name} * copies)" for name in SALES_MEASURES}
-    return summarize(sales.join(totals, "order_id"), grain, order_count="sum(order_count)", **weighted)
+    # Both sides have a row per order. Their stored size hides that, so without the hint Spark might broadcast one.
+    return summarize(sales.join(totals.hint("merge"), "order_id"), grain, order_count="sum(order_count)", **weighted)
 
 
 def _describe(totals: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

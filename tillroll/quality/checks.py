@@ -9,8 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillroll.operators.frames import named
+from tillroll.operators.id_sets import missing_ids
 from tillroll.operators.joins import lookup
 from tillroll.sources.warehouse import Warehouse
 
@@ -48,9 +50,15 @@ def accepted_values(rows: DataFrame, column: str, values: Iterable) -> DataFrame
 
 
 def relationships(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """The rows whose value occurs in no row of the parent."""
-    known = parent.select(named(parent_column).alias(column)).distinct()
-    return lookup(rows.where(named(column).isNotNull()), known, column, "left_anti")
+    """The rows whose value occurs in no row of the parent.
+
+    Ids compress so well that Spark would take millions of them for a small table and broadcast them.
+    So they are joined to the missing ids and not to the known ones.
+    """
+    known = parent.select(named(parent_column).alias(column))
+    if rows.schema[column].dataType == known.schema[column].dataType == LongType():
+        return lookup(rows, missing_ids(rows, known, column), column, "left_semi")
+    return lookup(rows.where(named(column).isNotNull()), known.distinct(), column, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The rows and values behind the failures of the declared checks, in all three layers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +9,19 @@ from tillroll.concurrency import concurrently
 from tillroll.marts.facts import DAILY_GRAIN
 from tillroll.marts.tables import DAILY_SALES
 from tillroll.operators.frames import stack, summarize
+from tillroll.operators.id_sets import missing_ids
 from tillroll.operators.joins import lookup
+from tillroll.operators.sieve import is_large, sift
 from tillroll.quality.checks import Check, Relations
 from tillroll.quality.declared import ALL_CHECKS, checks_on
 from tillroll.quality.suites import relations_for
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import pinned
+from tillroll.sources.folders import pinned, working_copies
 from tillroll.sources.warehouse import Warehouse
 
 _FAILURE = ["relation", "column_name", "check_name", "row_key", "failing_value"]
+# Each relation in progress has its plans and sieves in memory.
+_RELATIONS_AT_ONCE = 4
 
 
 def list_check_failures(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
@@ -32,12 +36,12 @@ def list_check_failures(spark: SparkSession, sources: Sources, schema: str | Non
     def list_failures(relation: str) -> DataFrame:
         checks = checks_on(relation)
         key_checks = [check for check in checks if check.row_test is None]
-        with pinned(spark, stack(_bad_keys(relations, check) for check in key_checks)) as bad_keys:
+        with working_copies(), pinned(spark, stack(_bad_keys(relations, check) for check in key_checks)) as bad_keys:
             rows = warehouse.replace_table(f"failing_{relation}", _failing_rows(relations[relation], checks, bad_keys))
         return rows.selectExpr(f"'{relation}' AS relation", _row_key(relation, rows), "inline(failed_checks)")
 
     with relations_for(Feeds(spark, sources), ALL_CHECKS) as relations:
-        failures = stack(concurrently(spark, list_failures, relations))
+        failures = stack(concurrently(spark, list_failures, relations, _RELATIONS_AT_ONCE))
     is_value = F.col("check_name").isin({check.name for check in ALL_CHECKS if check.counts_values})
     by_row = failures.where(~is_value).selectExpr(*_FAILURE, "1L AS row_count")
     by_value = summarize(failures.where(is_value), failures.drop("row_key").columns, row_count="count(*)")
@@ -49,19 +53,36 @@ def _bad_keys(relations: Relations, check: Check) -> DataFrame:
     if check.name == "unique":
         values = check.violations(relations).select("failing_value")
     else:
-        distinct = relations[check.relation].select(check.column).distinct()
-        values = check.violations({**relations, check.relation: distinct})
+        parents = relations[check.parent].selectExpr(f"{check.parent_column} AS {check.column}")
+        values = missing_ids(relations[check.relation], parents, check.column)
     return values.selectExpr(f"'{check.label}' AS label", f"string({values.columns[0]}) AS _key")
 
 
 def _failing_rows(rows: DataFrame, checks: Sequence[Check], bad_keys: DataFrame) -> DataFrame:
-    """The rows that fail any check, in one pass. ``bad_keys`` is stored, so Spark knows whether it may broadcast it."""
+    """The rows that fail any check. Of a large relation, only those that may hold one of ``bad_keys`` are shuffled."""
+    types, labels = dict(rows.dtypes), {label for (label,) in bad_keys.select("label").distinct().collect()}
+
+    def keys_of(check: Check) -> DataFrame:
+        own = bad_keys.where(f"label = '{check.label}'")
+        return own.selectExpr(f"try_cast(_key AS {types[check.column]}) AS {check.column}")
+
+    keys = {check: keys_of(check) for check in checks if check.label in labels}
+    if not (keys and is_large(rows)):
+        return _with_failed_checks(rows, checks, keys)
+    doubtful, clear = sift(rows, *keys.values())
+    return stack([_with_failed_checks(doubtful, checks, keys), _with_failed_checks(clear, checks, {})])
+
+
+def _with_failed_checks(rows: DataFrame, checks: Sequence[Check], bad_keys: Mapping[Check, DataFrame]) -> DataFrame:
+    """The failing rows, in one pass. The keys are never broadcast, since their stored size hides how many they are."""
     columns, findings = rows.columns, []
     for number, check in enumerate(checks):
         value, fails = F.col(check.column).cast("string"), check.row_test
-        if fails is None:
-            bad = bad_keys.where(f"label = '{check.label}'").selectExpr("_key", f"true AS _fails_{number}")
-            rows, fails = lookup(rows.withColumn("_key", value), bad, "_key", "left"), F.col(f"_fails_{number}")
+        if check in bad_keys:
+            bad = bad_keys[check].selectExpr("*", f"true AS _fails_{number}").hint("merge")
+            rows, fails = lookup(rows, bad, check.column, "left"), F.col(f"_fails_{number}")
+        elif fails is None:
+            fails = F.lit(False)
         names = [F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name")]
         findings.append(F.when(fails, F.struct(*names, value.alias("failing_value"))))
     # Unlike a plain column, a generated one is not computed again for the filter.

@@ -51,6 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
