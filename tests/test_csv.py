@@ -2,12 +2,13 @@
 
 import csv
 import random
+import re
 
 import pytest
 
 from tests import made_up
-from tests.compare import in_order, rows_of
-from tillroll.model import BRANDS
+from tests.compare import in_order, plan_of, rows_of
+from tillroll.model import BRANDS, CUSTOMERS, RETURNS
 from tillroll.plans.loading import load_landed_files
 from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.feeds import Feeds
@@ -36,6 +37,21 @@ def test_every_character_survives_export_and_load(spark, tmp_path):
     assert rows_of(read_csv(spark, BRANDS, f"{tmp_path}/out").drop("loaded_at")) == in_order(rows)
 
 
+def test_plain_and_quoted_records_are_parsed_by_compiled_code(spark, tmp_path):
+    brands = read_brands(spark, tmp_path, HEADER + '1,A,a\n"2","","b ""x"""\n3,""",""",c\n"4",",",\n')
+    assert sorted(brands.collect()) == [(1, "A", "a"), (2, None, 'b "x"'), (3, '","', "c"), (4, ",", None)]
+    assert "lambdafunction" not in plan_of(brands)
+
+
+@pytest.mark.parametrize("source", [CUSTOMERS, RETURNS], ids=lambda source: source.name)
+def test_the_parser_of_a_wide_source_is_short_enough_for_the_jvm_to_optimise(spark, tmp_path, source):
+    (tmp_path / "rows.csv").write_text(f"{','.join(source.columns)}\n{','.join('1' for _ in source.columns)}\n")
+    rows = read_csv(spark, source, str(tmp_path))
+    assert len(rows.collect()) == 1
+    code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_columns_bind_by_name(spark, tmp_path):
     text = "\N{BYTE ORDER MARK}brand_name,sent_by,brand_id,brand_code\r\nNorth,till,007,\r\n"
     assert rows_of(read_brands(spark, tmp_path, text)) == [(7, None, "North")]
