@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import nullcontext
 
 import pyarrow as pa
 import pytest
@@ -10,10 +11,12 @@ from pyarrow import parquet
 from tests.compare import assert_matches_sql, moved_rows, plan_of, rows_of
 from tests.made_up import NEW_YEAR
 from tillroll.marts.tables import DAILY_SALES
-from tillroll.model import ALLOWED_VALUES, SOURCES, VALUE_TYPES, is_id
+from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
 from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
 from tillroll.operators.sieve import sift
+from tillroll.quality import counting, suites
 from tillroll.quality.checks import relationships
+from tillroll.quality.declared import checks_on
 from tillroll.quality.failures import list_check_failures
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.folders import materialize
@@ -44,6 +47,18 @@ def long_history(folder):
     return str(folder)
 
 
+def recorded(monkeypatch, module, name):
+    """A list that gains the first argument of each call that a module makes to one of its functions."""
+    function, frames = getattr(module, name), []
+
+    def record(frame, *arguments, **options):
+        frames.append(frame)
+        return function(frame, *arguments, **options)
+
+    monkeypatch.setattr(module, name, record)
+    return frames
+
+
 def test_repeated_and_missing_ids_are_found_among_dense_sparse_and_extreme_ones(spark):
     chance = random.Random(1)
     pool = [None, -(2**63), 2**63 - 1, *range(-900, 900), *(chance.getrandbits(63) for _ in range(100))]
@@ -74,3 +89,17 @@ def test_sifted_failures_match_their_sql(spark, messy):
 
 def test_a_sales_mart_broadcasts_no_row_per_order(spark, small):
     assert "SortMergeJoin [order_id" in plan_of(DAILY_SALES.rows(Feeds(spark, small)))
+
+
+def test_sifted_check_counts_match_their_sql(spark, messy):
+    assert_matches_sql(suites.run_checks(spark, messy), messy, "check_results")
+
+
+def test_only_doubtful_keys_are_tallied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counting, "working_copies", nullcontext)
+    feeds, tallied = Feeds(spark, long_history(tmp_path)), recorded(monkeypatch, counting, "summarize")
+    relations = {source.raw_name: feeds.raw(source) for source in (ORDERS, ORDER_ITEMS)}
+    checks = [c for c in checks_on(ORDER_ITEMS.raw_name) if c.name == "unique" or c.parent == ORDERS.raw_name]
+    results = counting.count_failures(spark, relations, checks)
+    assert {result.check.name: result.failures for result in results} == {"unique": 10, "relationships": 0}
+    assert tallied[0].count() < ROWS / 10
