@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from contextlib import nullcontext
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -14,13 +15,14 @@ from tillroll.marts.tables import DAILY_SALES
 from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
 from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
 from tillroll.operators.sieve import sift
-from tillroll.quality import counting, suites
+from tillroll.quality import counting, quarantine, suites
 from tillroll.quality.checks import relationships
 from tillroll.quality.declared import checks_on
 from tillroll.quality.failures import list_check_failures
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
+from tillroll.sources.warehouse import Warehouse
 
 ROWS = 20_000
 VALUES = {"whole": "1", "money": "2.00", "date": "2025-01-01"}
@@ -103,3 +105,15 @@ def test_only_doubtful_keys_are_tallied(spark, tmp_path, monkeypatch):
     results = counting.count_failures(spark, relations, checks)
     assert {result.check.name: result.failures for result in results} == {"unique": 10, "relationships": 0}
     assert tallied[0].count() < ROWS / 10
+
+
+@pytest.mark.parametrize("name", ["small", "messy"])
+def test_a_sifted_quarantine_matches_its_sql(spark, data_sets, name):
+    assert_matches_sql(quarantine.quarantine_sources(spark, data_sets[name]), data_sets[name], "quarantine_summary")
+
+
+def test_sound_rows_pass_the_quarantine_in_their_order(spark, tmp_path, schema):
+    screened = quarantine.split_sources(Feeds(spark, long_history(tmp_path)), Warehouse.open(spark, schema))
+    ids = screened[ORDER_ITEMS.raw_name].toArrow()[ORDER_ITEMS.id].to_pylist()
+    assert sorted(ids) == list(range(ROWS)) and screened["rejected_order_items"].count() == 10
+    assert sum(after == before + 1 for before, after in pairwise(ids)) > 0.95 * ROWS
