@@ -11,6 +11,7 @@ from pyarrow import parquet
 
 from tests.compare import assert_matches_sql, moved_rows, plan_of, rows_of
 from tests.made_up import NEW_YEAR
+from tillroll.learning import recommendations
 from tillroll.marts.tables import DAILY_SALES
 from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
 from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
@@ -117,3 +118,11 @@ def test_sound_rows_pass_the_quarantine_in_their_order(spark, tmp_path, schema):
     ids = screened[ORDER_ITEMS.raw_name].toArrow()[ORDER_ITEMS.id].to_pylist()
     assert sorted(ids) == list(range(ROWS)) and screened["rejected_order_items"].count() == 10
     assert sum(after == before + 1 for before, after in pairwise(ids)) > 0.95 * ROWS
+
+
+def test_short_histories_get_the_same_picks_without_a_row_per_candidate(spark, small, monkeypatch):
+    candidates = recorded(monkeypatch, recommendations, "_best")
+    picks = rows_of(recommendations.recommend_products(spark, small))
+    monkeypatch.setattr(recommendations, "_SHORT_HISTORY", 0)
+    assert rows_of(recommendations.recommend_products(spark, small)) == picks != []
+    assert candidates[0].count() < len(picks) < candidates[2].count()

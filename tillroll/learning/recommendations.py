@@ -13,6 +13,7 @@ from tillroll.learning.scoring import report_quality
 from tillroll.operators.frames import count_off, derive, stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import running_totals
+from tillroll.operators.sieve import sift
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import materialize, new_folder, write_table
 from tillroll.staging.current import sold_products
@@ -21,6 +22,8 @@ _PURCHASE = ["customer_id", "product_id"]
 # Position n of a chart is copied about this many times divided by n.
 _TOP_COPIES = 256
 _PROPAGATION_STEPS = 2
+# Up to this many products of a customer are kept in one row. Longer histories are matched by joins.
+_SHORT_HISTORY = 256
 # The chart of all customers together, beside the chart of each taste.
 _EVERYONE = "'everyone'"
 
@@ -44,10 +47,13 @@ def recommend_products(
 
     tastes = write_table(_find_tastes(history), f"{folder}/model/tastes")
     charts = write_table(_charts(history, tastes), f"{folder}/model/charts")
-    candidates = materialize(_unbought_favourites(history, tastes, charts, picks))
-    chosen = write_table(_best(candidates, picks), f"{folder}/recommendations")
+    shortlists = materialize(_shortlists(history, tastes.where(f"bought <= {_SHORT_HISTORY}"), charts, picks))
+    big_buyers = tastes.where(f"bought > {_SHORT_HISTORY}")
+    long_histories, _ = sift(history, big_buyers.select("customer_id"))
+    candidates = materialize(_unbought_favourites(long_histories, big_buyers, charts, picks))
+    chosen = write_table(stack([_ranked(shortlists, "chosen"), _best(candidates, picks)]), f"{folder}/recommendations")
 
-    best_sellers = _best(candidates.where(f"chart = {_EVERYONE}"), picks)
+    best_sellers = stack([_ranked(shortlists, "best_sellers"), _best(candidates.where(f"chart = {_EVERYONE}"), picks)])
     offers = stack([derive(chosen, is_model="true"), derive(best_sellers, is_model="false")])
     taken_up = offers.join(purchases.where("later"), _PURCHASE, "left_semi")
     hits = taken_up.selectExpr("count_if(is_model) AS hits", "count_if(NOT is_model) AS best_seller_hits")
@@ -61,17 +67,21 @@ def _find_tastes(history: DataFrame) -> DataFrame:
     Every product starts as a taste of its own. Customers take the taste that their products vote
     for, products take the taste of their buyers, and so on. A product's vote counts by how clearly
     it belongs to one taste, so a carrier bag that everyone buys has next to no say.
+
+    All steps form one plan, so that they share the shuffles of the history.
     """
     customer_count = history.select("customer_id").distinct().count()
     shared_but_not_by_all = f"log1p(count(*)) * ln({customer_count + 1} / count(*))"
     products = derive(summarize(history, ["product_id"], clarity=shared_but_not_by_all), taste="product_id")
 
     def customers_by(products: DataFrame) -> DataFrame:
-        return _elect(lookup(history, products, "product_id"), "customer_id", "liking * clarity")
+        votes = lookup(history, products, "product_id").selectExpr("customer_id", "taste", "liking * clarity AS vote")
+        # A customer votes once per product, so hardly any votes could be added up before the shuffle.
+        return _elect(votes.repartition("customer_id"), "customer_id", "vote")
 
     for _ in range(_PROPAGATION_STEPS):
         customers = customers_by(products).select("customer_id", "taste")
-        products = materialize(_elect(lookup(history, customers, "customer_id"), "product_id", "liking"))
+        products = _elect(lookup(history, customers, "customer_id"), "product_id", "liking")
     return customers_by(products).selectExpr("customer_id", "taste", "ballots AS bought")
 
 
@@ -96,6 +106,34 @@ def _charts(history: DataFrame, tastes: DataFrame) -> DataFrame:
     return ranked.select("chart", "position", "product_id", "score")
 
 
+def _shortlists(history: DataFrame, tastes: DataFrame, charts: DataFrame, picks: int) -> DataFrame:
+    """One row per customer with a short history: their ``chosen`` products and their unbought ``best_sellers``.
+
+    The head of a chart travels as one row, so no row is shuffled per customer and position. Any product
+    of a taste's chart outscores all best sellers, which therefore only fill the list up.
+    """
+    entries = "sort_array(collect_list(struct(position, product_id, score)))"
+    heads = summarize(charts.where(f"position <= {_SHORT_HISTORY + picks}"), ["chart"], head=entries)
+    common = heads.where(f"chart = {_EVERYONE}").selectExpr("head AS common_head")
+    owners = summarize(
+        history.join(tastes, "customer_id"), ["customer_id", "string(taste) AS chart"], owned="collect_list(product_id)"
+    )
+
+    def unbought(head: str) -> str:
+        within_reach = f"slice({head}, 1, size(owned) + {picks})"
+        return f"slice(filter({within_reach}, entry -> NOT array_contains(owned, entry.product_id)), 1, {picks})"
+
+    readers = lookup(owners, heads.hint("merge"), "chart").crossJoin(common.hint("broadcast"))
+    lists = derive(readers, favourites=unbought("head"), best_sellers=unbought("common_head"))
+    others = "filter(best_sellers, entry -> NOT array_contains(favourites.product_id, entry.product_id))"
+    return lists.selectExpr("customer_id", f"slice(favourites || {others}, 1, {picks}) AS chosen", "best_sellers")
+
+
+def _ranked(shortlists: DataFrame, column: str) -> DataFrame:
+    entries = shortlists.selectExpr("customer_id", f"posexplode({column}) AS (place, entry)")
+    return entries.selectExpr("customer_id", "place + 1L AS pick_rank", "entry.product_id", "entry.score")
+
+
 def _unbought_favourites(history: DataFrame, tastes: DataFrame, charts: DataFrame, picks: int) -> DataFrame:
     """The top of each customer's two charts, less what they own.
 
