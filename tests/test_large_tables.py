@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from contextlib import nullcontext
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pyarrow as pa
 import pytest
@@ -14,6 +14,8 @@ from tests.made_up import NEW_YEAR
 from tillroll.learning import recommendations
 from tillroll.marts.tables import DAILY_SALES
 from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
+from tillroll.operators.baskets import neighbour_counts, ordinary_links, with_sizes
+from tillroll.operators.graphs import page_rank
 from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
 from tillroll.operators.sieve import sift
 from tillroll.quality import counting, quarantine, suites
@@ -126,3 +128,22 @@ def test_short_histories_get_the_same_picks_without_a_row_per_candidate(spark, s
     monkeypatch.setattr(recommendations, "_SHORT_HISTORY", 0)
     assert rows_of(recommendations.recommend_products(spark, small)) == picks != []
     assert candidates[0].count() < len(picks) < candidates[2].count()
+
+
+def test_sifted_links_give_the_same_neighbours(spark):
+    chance = random.Random(2)
+    baskets = [chance.sample(range(120), size) for size in [2, 3] * 100 + [9, 12, 30]]
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    sized = materialize(with_sizes(small_frame(spark, rows, "basket bigint, item bigint")))
+    counts = neighbour_counts(materialize(ordinary_links(sized, ordinary_size=3)), sized.where("size > 3"))
+    pairs = {pair for basket in baskets for pair in permutations(basket, 2)}
+    assert dict(rows_of(counts)) == Counter(item for item, _ in pairs)
+
+
+def test_an_iteration_of_page_rank_moves_a_few_rows_per_node_however_many_tasks_there_are(spark):
+    nodes = spark.range(300).selectExpr("id AS item", "299L AS total_weight")
+    pairs = spark.range(300 * 300, numPartitions=16).selectExpr("id DIV 300 AS item", "id % 300 AS other")
+    links = pairs.where("item <> other").selectExpr("*", "1L AS weight")
+    scores = page_rank(nodes, links, small_frame(spark, [], "basket bigint, item bigint"), iterations=1)
+    assert moved_rows(scores) <= 4 * 300
+    assert dict(rows_of(scores)) == pytest.approx(dict.fromkeys(range(300), 1 / 300))
