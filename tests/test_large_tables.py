@@ -18,6 +18,7 @@ from tillroll.operators.baskets import neighbour_counts, ordinary_links, with_si
 from tillroll.operators.graphs import page_rank
 from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
 from tillroll.operators.sieve import sift
+from tillroll.plans.loading import control_totals
 from tillroll.quality import counting, quarantine, suites
 from tillroll.quality.checks import relationships
 from tillroll.quality.declared import checks_on
@@ -147,3 +148,13 @@ def test_an_iteration_of_page_rank_moves_a_few_rows_per_node_however_many_tasks_
     scores = page_rank(nodes, links, small_frame(spark, [], "basket bigint, item bigint"), iterations=1)
     assert moved_rows(scores) <= 4 * 300
     assert dict(rows_of(scores)) == pytest.approx(dict.fromkeys(range(300), 1 / 300))
+
+
+def test_control_totals_are_exact_without_a_shuffled_row_per_id(spark, tmp_path):
+    totals, expected = control_totals(spark, long_history(tmp_path)), []
+    for source in SOURCES:
+        table = parquet.read_table(tmp_path / f"{source.raw_name}.parquet", columns=list(source.columns))
+        for column, values in table.to_pydict().items():
+            expected.append((source.raw_name, column, len(values), 0, len(set(values)), len("".join(map(str, values)))))
+    assert rows_of(totals) == sorted(expected)
+    assert moved_rows(totals) < ROWS + sum(distinct for _, column, _, _, distinct, _ in expected if not is_id(column))

@@ -6,6 +6,7 @@ from tillroll.concurrency import concurrently
 from tillroll.functions.measures import unit_total
 from tillroll.model import SOURCES, Source
 from tillroll.operators.frames import stack, summarize
+from tillroll.operators.id_sets import bit_of, word_of
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.deliveries import judge_lines, loaded_rows, rejected_lines
 from tillroll.sources.feeds import Feeds, Sources
@@ -13,6 +14,9 @@ from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
 from tillroll.sources.warehouse import Warehouse
 
+# Each source column, by table and name, with a number that is cheaper to group by.
+_PLACES = {name: place for place, name in enumerate((s.raw_name, column) for s in SOURCES for column in s.columns)}
+
 
 def export_sources(spark: SparkSession, sources: Sources, folder: str) -> None:
     """Write each source to ``<folder>/<source>.csv``, a layout that every job accepts as its sources."""
@@ -29,20 +33,29 @@ def load_sources(spark: SparkSession, sources: Sources, schema: str | None = Non
 
 
 def control_totals(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Exact rows, nulls, distinct values and bytes per source column, to compare the two ends of a transfer."""
+    """Exact rows, nulls, distinct values and bytes per source column, to compare the two ends of a transfer.
+
+    Texts are grouped by value. Ids, which are most of the distinct values, are counted as bits of their words.
+    """
     feeds = Feeds(spark, sources)
-    names = [(source.raw_name, column) for source in SOURCES for column in source.columns]
-    columns = small_frame(spark, names, "table_name string, column_name string")
-    cells = stack(_cells(feeds.raw(source), source) for source in SOURCES)
-    values = summarize(cells, [*columns.columns, "value"], frequency="count(*)")
-    return summarize(
-        stack([columns, values]),
-        columns.columns,
+    numbered = [(place, *name) for name, place in _PLACES.items()]
+    columns = small_frame(spark, numbered, "place int, table_name string, column_name string")
+    groups = summarize(
+        stack(_cells(feeds.raw(source), source) for source in SOURCES),
+        ["word", "text", "place"],
+        frequency="count(*)",
+        different="bit_count(bit_or(bit))",
+        bytes="sum(bytes)",
+    )
+    totals = summarize(
+        stack([columns.select("place"), groups]),
+        ["place"],
         row_count=unit_total("frequency"),
-        null_count=unit_total("if(value IS NULL, frequency, 0)"),
-        distinct_count="count(value)",
-        byte_count=unit_total("frequency * octet_length(value)"),
+        null_count=unit_total("if(bytes IS NULL, frequency, 0)"),
+        distinct_count=unit_total("if(bytes IS NULL, 0, different)"),
+        byte_count=unit_total("bytes"),
     )
+    return columns.join(totals, "place").drop("place")
 
 
 def load_landed_files(spark: SparkSession, sources: Sources, schema: str | None = None) -> DataFrame:
@@ -62,8 +75,15 @@ def load_landed_files(spark: SparkSession, sources: Sources, schema: str | None
 
 
 def _cells(raw: DataFrame, source: Source) -> DataFrame:
-    """One row for each cell of a raw table: ``table_name``, ``column_name`` and the ``value`` as text."""
-    cells = ", ".join(f"'{column}', string({column})" for column in source.columns)
-    return raw.selectExpr(
-        f"'{source.raw_name}' AS table_name", f"stack({len(source.columns)}, {cells}) AS (column_name, value)"
-    )
+    """One row for each cell of a raw table: its column's ``place``, its id or ``text``, and its ``bytes`` as text."""
+    types = dict(raw.dtypes)
+
+    def cell(column: str) -> str:
+        text = f"string({column})"
+        value = f"{word_of(column)}, {bit_of(column)}, ''"
+        if types.get(column) != "bigint":
+            value = f"0L, 1L, {text}"
+        return f"{_PLACES[source.raw_name, column]}, {value}, octet_length({text})"
+
+    cells = ", ".join(map(cell, source.columns))
+    return raw.selectExpr(f"stack({len(source.columns)}, {cells}) AS (place, word, bit, text, bytes)")
