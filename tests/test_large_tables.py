@@ -27,6 +27,7 @@ from tillroll.sources.feeds import Feeds
 from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
 from tillroll.sources.warehouse import Warehouse
+from tillroll.staging.current import current, current_columns, current_rows
 
 ROWS = 20_000
 VALUES = {"whole": "1", "money": "2.00", "date": "2025-01-01"}
@@ -158,3 +159,16 @@ def test_control_totals_are_exact_without_a_shuffled_row_per_id(spark, tmp_path)
             expected.append((source.raw_name, column, len(values), 0, len(set(values)), len("".join(map(str, values)))))
     assert rows_of(totals) == sorted(expected)
     assert moved_rows(totals) < ROWS + sum(distinct for _, column, _, _, distinct, _ in expected if not is_id(column))
+
+
+@pytest.mark.parametrize("source", [ORDERS, ORDER_ITEMS], ids=lambda source: source.name)
+def test_sifting_leaves_the_current_rows_as_they_are(spark, messy, source):
+    feeds = Feeds(spark, messy)
+    expected = current_rows(feeds.raw(source), source)
+    assert rows_of(current(feeds, source)) == rows_of(expected)
+    assert rows_of(current_columns(feeds, source, source.columns[1:3])) == rows_of(expected.select(*source.columns[:3]))
+
+
+def test_lines_that_came_once_are_current_without_a_shuffle(spark, tmp_path):
+    lines = current(Feeds(spark, long_history(tmp_path)), ORDER_ITEMS)
+    assert moved_rows(lines) < ROWS / 10 and lines.count() == ROWS

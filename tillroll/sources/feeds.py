@@ -52,6 +52,10 @@ class Feeds:
         """A further table of the schema or mapping that holds the raw ones, if there is one of that name."""
         return self._sources[name] if self._folder is None and name in self._sources else None
 
+    def are_stored(self) -> bool:
+        """Whether the raw tables are read from files or a schema, and not from DataFrames that may be costly."""
+        return not isinstance(self._sources, Mapping)
+
     def lie_in(self, warehouse: Warehouse) -> bool:
         """Whether these are the raw tables of that very schema."""
         return isinstance(self._sources, Warehouse) and self._sources.name.lower() == warehouse.name.lower()

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from tillroll.functions.measures import wide_units
 from tillroll.functions.typed import typed
 from tillroll.model import CUSTOMERS, INVENTORY, IS_SALE, ORDER_ITEMS, ORDERS, RETURNS, Source
-from tillroll.operators.frames import derive, summarize
+from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup
+from tillroll.operators.sieve import is_large, sift_repeats
 from tillroll.operators.versions import newest
 from tillroll.sources.feeds import Feeds
 from tillroll.staging.views import stage
@@ -53,7 +54,7 @@ def current_rows(raw: DataFrame, source: Source) -> DataFrame:
 def current(feeds: Feeds, source: Source) -> DataFrame:
     """The current rows of a source."""
     stored = feeds.stored(snapshot_name(source.name))
-    return current_rows(feeds.raw(source), source) if stored is None else stored
+    return _resolve(feeds, source) if stored is None else stored
 
 
 def current_columns(feeds: Feeds, source: Source, columns: Sequence[str]) -> DataFrame:
@@ -64,10 +65,19 @@ def current_columns(feeds: Feeds, source: Source, columns: Sequence[str]) -> Dat
     rows = feeds.stored(snapshot_name(source.name))
     if rows is None:
         unread = source.columns[max(map(source.columns.index, [source.id, *columns])) + 1 :]
-        rows = current_rows(derive(feeds.raw(source), **dict.fromkeys(unread, "string(NULL)")), source)
+        rows = _resolve(feeds, source, unread)
     return rows.select(source.id, *columns)
 
 
+def _resolve(feeds: Feeds, source: Source, unread: Sequence[str] = ()) -> DataFrame:
+    """Work out the current rows. In a large table, a row whose id came only once is neither sorted nor shuffled."""
+    raw = derive(feeds.raw(source), **dict.fromkeys(unread, "string(NULL)"))
+    if not (feeds.are_stored() and is_large(raw)):
+        return current_rows(raw, source)
+    resent, single = sift_repeats(raw, source.id)
+    return stack([current_rows(resent, source), stage(single, source)])
+
+
 def with_current(rows: DataFrame, feeds: Feeds, source: Source, *columns: str, how: str = "inner") -> DataFrame:
     """Add columns, each ``name`` or ``name AS alias``, of the current row that each row's foreign key names."""
     parents = current_columns(feeds, source, [column.split()[0] for column in columns])
