@@ -20,6 +20,7 @@ from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
 from tillroll.operators.sieve import sift
 from tillroll.plans.loading import control_totals
 from tillroll.quality import counting, quarantine, suites
+from tillroll.quality.audits import audit_primary_keys
 from tillroll.quality.checks import relationships
 from tillroll.quality.declared import checks_on
 from tillroll.quality.failures import list_check_failures
@@ -172,3 +173,14 @@ def test_sifting_leaves_the_current_rows_as_they_are(spark, messy, source):
 def test_lines_that_came_once_are_current_without_a_shuffle(spark, tmp_path):
     lines = current(Feeds(spark, long_history(tmp_path)), ORDER_ITEMS)
     assert moved_rows(lines) < ROWS / 10 and lines.count() == ROWS
+
+
+def test_the_key_audit_counts_only_doubtful_ids(spark, tmp_path):
+    offenders = audit_primary_keys(spark, long_history(tmp_path))
+    assert moved_rows(offenders) < ROWS / 10
+    assert rows_of(offenders.groupBy("row_id").count()) == [(n, 2 * len(SOURCES)) for n in range(10)]
+
+
+def test_the_sifted_key_audit_reports_every_row_without_an_id(spark, messy):
+    found = audit_primary_keys(spark, messy).where("rule = 'missing_key'").count()
+    assert found == sum(parquet.read_table(f"{messy}/{s.raw_name}.parquet")[s.id].null_count for s in SOURCES) > 0
