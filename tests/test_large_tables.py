@@ -28,7 +28,8 @@ from tillroll.sources.feeds import Feeds
 from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
 from tillroll.sources.warehouse import Warehouse
-from tillroll.staging.current import current, current_columns, current_rows
+from tillroll.staging.current import current, current_columns, current_rows, returned_lines
+from tillroll.staging.snapshot import snapshot_current_rows
 
 ROWS = 20_000
 VALUES = {"whole": "1", "money": "2.00", "date": "2025-01-01"}
@@ -184,3 +185,15 @@ def test_the_key_audit_counts_only_doubtful_ids(spark, tmp_path):
 def test_the_sifted_key_audit_reports_every_row_without_an_id(spark, messy):
     found = audit_primary_keys(spark, messy).where("rule = 'missing_key'").count()
     assert found == sum(parquet.read_table(f"{messy}/{s.raw_name}.parquet")[s.id].null_count for s in SOURCES) > 0
+
+
+def test_lines_that_no_return_names_are_not_shuffled(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    folder, returns = long_history(tmp_path), tmp_path / "raw_returns.parquet"
+    parquet.write_table(parquet.read_table(returns).slice(0, 100), returns)
+    lines = returned_lines(Feeds(spark, folder))
+    assert moved_rows(lines) < ROWS / 10 and rows_of(lines.select(ORDER_ITEMS.id)) == list(zip(range(100)))
+
+
+def test_a_sifted_snapshot_matches_its_sql(spark, messy):
+    assert_matches_sql(snapshot_current_rows(spark, messy), messy, "snapshot_sizes")

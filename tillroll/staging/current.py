@@ -15,7 +15,7 @@ from tillroll.functions.typed import typed
 from tillroll.model import CUSTOMERS, INVENTORY, IS_SALE, ORDER_ITEMS, ORDERS, RETURNS, Source
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup
-from tillroll.operators.sieve import is_large, sift_repeats
+from tillroll.operators.sieve import is_large, sift, sift_repeats
 from tillroll.operators.versions import newest
 from tillroll.sources.feeds import Feeds
 from tillroll.staging.views import stage
@@ -111,8 +111,10 @@ def sold_products(feeds: Feeds) -> DataFrame:
 @_unless_in_snapshot
 def returned_lines(feeds: Feeds) -> DataFrame:
     """The current lines that some return row names. Narrowing down first spares sorting out all the others."""
-    named = feeds.raw(RETURNS).select("order_item_id")
-    return current_rows(lookup(feeds.raw(ORDER_ITEMS), named.distinct(), "order_item_id", "left_semi"), ORDER_ITEMS)
+    lines, named = feeds.raw(ORDER_ITEMS), feeds.raw(RETURNS).select("order_item_id")
+    if feeds.are_stored() and is_large(lines):
+        lines, _ = sift(lines, named)
+    return current_rows(lookup(lines, named.distinct(), "order_item_id", "left_semi"), ORDER_ITEMS)
 
 
 def order_totals(lines: DataFrame, **measures: str) -> DataFrame:
