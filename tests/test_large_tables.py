@@ -21,7 +21,7 @@ from tillroll.operators.sieve import sift
 from tillroll.plans.loading import control_totals
 from tillroll.quality import counting, quarantine, suites
 from tillroll.quality.audits import audit_primary_keys
-from tillroll.quality.checks import relationships
+from tillroll.quality.checks import relationships, unique
 from tillroll.quality.declared import checks_on
 from tillroll.quality.failures import list_check_failures
 from tillroll.sources.feeds import Feeds
@@ -197,3 +197,8 @@ def test_lines_that_no_return_names_are_not_shuffled(spark, tmp_path, configure)
 
 def test_a_sifted_snapshot_matches_its_sql(spark, messy):
     assert_matches_sql(snapshot_current_rows(spark, messy), messy, "snapshot_sizes")
+
+
+def test_uniqueness_is_checked_without_a_count_per_id(spark):
+    repeated = unique(materialize(spark.range(ROWS).union(spark.range(2)).union(spark.range(1))), "id")
+    assert moved_rows(repeated) < ROWS / 10 and rows_of(repeated) == [(0, 3), (1, 2)]

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType
 from tillroll.operators.frames import named
 from tillroll.operators.id_sets import missing_ids
 from tillroll.operators.joins import lookup
+from tillroll.operators.sieve import sift_repeats
 from tillroll.sources.warehouse import Warehouse
 
 Relations = Mapping[str, DataFrame] | Warehouse
@@ -38,7 +39,8 @@ def non_negative(rows: DataFrame, column: str) -> DataFrame:
 
 def unique(rows: DataFrame, column: str) -> DataFrame:
     """Each ``failing_value`` that occurs more than once, with its ``row_count``."""
-    return _value_counts(rows.where(named(column).isNotNull()), column).where("row_count > 1")
+    doubtful, _ = sift_repeats(rows, column)
+    return _value_counts(doubtful.where(named(column).isNotNull()), column).where("row_count > 1")
 
 
 def accepted_values(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
