@@ -24,6 +24,7 @@ from tillroll.quality.audits import audit_primary_keys
 from tillroll.quality.checks import relationships, unique
 from tillroll.quality.declared import checks_on
 from tillroll.quality.failures import list_check_failures
+from tillroll.reports import shelves
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
@@ -202,3 +203,11 @@ def test_a_sifted_snapshot_matches_its_sql(spark, messy):
 def test_uniqueness_is_checked_without_a_count_per_id(spark):
     repeated = unique(materialize(spark.range(ROWS).union(spark.range(2)).union(spark.range(1))), "id")
     assert moved_rows(repeated) < ROWS / 10 and rows_of(repeated) == [(0, 3), (1, 2)]
+
+
+def test_shelf_days_are_counted_without_a_shuffled_row_for_each(spark, small, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stored = recorded(monkeypatch, shelves, "materialize")
+    shelves.estimate_shelf_losses(spark, small, last_day="2036-05-24")
+    periods = stored[-1]
+    assert moved_rows(periods) < sum(period.days for period in periods.collect()) / 10

@@ -6,7 +6,7 @@ from tillroll.functions.text import literal
 from tillroll.functions.typed import typed
 from tillroll.marts.facts import IS_AVAILABLE
 from tillroll.model import SHELF_LOG, SHELF_SALES
-from tillroll.operators.frames import derive, summarize
+from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.versions import newest
 from tillroll.reports.shortfall import shortfall
 from tillroll.sources.feeds import Feeds, Sources
@@ -25,17 +25,26 @@ def estimate_shelf_losses(
     short days are not lost. The columns are those of :func:`shortfall`.
     """
     feeds = Feeds(spark, sources)
-    lines = current(feeds, SHELF_SALES)
-    sales = summarize(lines, [*SHELF, "sale_date AS day"], units="sum(quantity)", net="sum(net_amount)")
-    days = _tracked_days(feeds, first_day, last_day).join(sales, [*SHELF, "day"], "left")
-    keys = [*SHELF, "is_short", "weekday(day) AS weekday"]
-    periods = materialize(summarize(days, keys, days="count(*)", units="coalesce(sum(units), 0)", net_sales="sum(net)"))
+    periods = materialize(_periods(materialize(_spells(feeds, first_day, last_day)), current(feeds, SHELF_SALES)))
     weights = ", ".join(f"{weight!r}D" for weight in _weekday_weights(periods.where("NOT is_short")))
     return shortfall(derive(periods, exposure=f"days * array({weights})[weekday]"))
 
 
-def _tracked_days(feeds: Feeds, first_day: str, last_day: str) -> DataFrame:
-    """Each ``day`` of the period from a pair's first entry on, and whether it ``is_short``."""
+def _periods(spells: DataFrame, lines: DataFrame) -> DataFrame:
+    """The days and sales per pair, weekday and state of stock. A spell's days are counted without being listed."""
+    first_week = derive(spells, day="explode(sequence(starts, least(ends, starts + 6)))")
+    days = derive(first_week, days="datediff(ends, day) DIV 7 + 1")
+    sales = lines.selectExpr(*SHELF, "sale_date AS day", "quantity", "net_amount")
+    # Stored spells are so small on disk that without the hint Spark might broadcast millions of them.
+    sold = sales.join(spells.hint("merge"), SHELF).where("day BETWEEN starts AND ends")
+    keys = [*SHELF, "is_short", "weekday(day) AS weekday"]
+    return summarize(
+        stack([days, sold]), keys, days="sum(days)", units="coalesce(sum(quantity), 0)", net_sales="sum(net_amount)"
+    )
+
+
+def _spells(feeds: Feeds, first_day: str, last_day: str) -> DataFrame:
+    """For each entry that holds within the period, the days on which that ``starts`` and ``ends``, and ``is_short``."""
     dated = derive(feeds.raw(SHELF_LOG), changed_on=typed("change_date")).dropna(subset=[*SHELF, "changed_on"])
     entries = stage(newest(dated, [*SHELF, "changed_on"], SHELF_LOG.version_order), SHELF_LOG)
     next_change = "lead(change_date) OVER (PARTITION BY store_id, product_id ORDER BY change_date)"
@@ -44,8 +53,7 @@ def _tracked_days(feeds: Feeds, first_day: str, last_day: str) -> DataFrame:
         starts=f"greatest(change_date, DATE {literal(first_day)})",
         ends=f"least({next_change} - 1, DATE {literal(last_day)})",
     )
-    each_day = "explode(sequence(starts, ends)) AS day"
-    return spells.where("starts <= ends").selectExpr(*SHELF, f"NOT {IS_AVAILABLE} AS is_short", each_day)
+    return spells.where("starts <= ends").selectExpr(*SHELF, f"NOT {IS_AVAILABLE} AS is_short", "starts", "ends")
 
 
 def _weekday_weights(stocked: DataFrame) -> list[float]:
