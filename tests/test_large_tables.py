@@ -12,7 +12,7 @@ from pyarrow import parquet
 from tests.compare import assert_matches_sql, moved_rows, plan_of, rows_of
 from tests.made_up import NEW_YEAR
 from tillroll.learning import recommendations
-from tillroll.marts.tables import DAILY_SALES
+from tillroll.marts.tables import DAILY_SALES, INVENTORY_AVAILABILITY
 from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
 from tillroll.operators.baskets import neighbour_counts, ordinary_links, with_sizes
 from tillroll.operators.graphs import page_rank
@@ -211,3 +211,15 @@ def test_shelf_days_are_counted_without_a_shuffled_row_for_each(spark, small, co
     shelves.estimate_shelf_losses(spark, small, last_day="2036-05-24")
     periods = stored[-1]
     assert moved_rows(periods) < sum(period.days for period in periods.collect()) / 10
+
+
+def test_stock_rows_are_not_shuffled_to_meet_small_tables(spark, tmp_path, tidy, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    tables = {source.raw_name: Feeds(spark, tidy).raw(source) for source in SOURCES}
+    tables["raw_inventory"] = spark.read.parquet(f"{long_history(tmp_path)}/raw_inventory.parquet")
+    assert "Exchange hashpartitioning" not in plan_of(INVENTORY_AVAILABILITY.rows(Feeds(spark, tables)))
+
+
+def test_tables_are_stored_tightly(spark):
+    (file,) = Warehouse.open(spark).replace_table("ids", spark.range(ROWS, numPartitions=1)).inputFiles()
+    assert file.endswith(".zstd.parquet")

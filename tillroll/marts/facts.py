@@ -69,8 +69,10 @@ def inventory_availability(
     inventory: DataFrame, stores: DataFrame, products: DataFrame, brands: DataFrame
 ) -> DataFrame:
     """Every stock snapshot row with its store, the store's brand, its product and an in-stock flag."""
-    shops = stores.join(brands, "brand_id")
-    described = inventory.join(shops, "store_id").join(products.drop("brand_id"), "product_id")
+    # Only the join to the products may need a shuffle, so it comes while the rows are narrow. Stores and brands
+    # are joined one by one: Spark takes their join to be as large as their product, and would not broadcast it.
+    stocked = inventory.join(products.drop("brand_id"), "product_id")
+    described = stocked.join(stores, "store_id").join(brands, "brand_id")
     return described.selectExpr(
         "inventory_id",
         "snapshot_date",

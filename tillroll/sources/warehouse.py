@@ -12,6 +12,7 @@ from tillroll.sources.folders import absolute, is_local, names_in, new_folder, u
 
 _INCOMING = "__incoming"
 _OUTGOING = "__outgoing"
+_FORMAT = "parquet OPTIONS (compression 'zstd')"
 
 
 def identifier(name: str) -> str:
@@ -133,7 +134,7 @@ class Warehouse:
     def _declare(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         columns = ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet {layout}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) USING {_FORMAT} {layout}")
 
     def _add_to_partition(self, table: str, partition: Mapping[str, str], rows: DataFrame) -> None:
         place = ", ".join(f"{identifier(column)} = {literal(value)}" for column, value in partition.items())
