@@ -19,7 +19,7 @@ from tillroll.operators.graphs import page_rank
 from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
 from tillroll.operators.sieve import sift
 from tillroll.plans.loading import control_totals
-from tillroll.quality import counting, quarantine, suites
+from tillroll.quality import counting, quarantine, stored_marts, suites
 from tillroll.quality.audits import audit_primary_keys
 from tillroll.quality.checks import relationships, unique
 from tillroll.quality.declared import checks_on
@@ -223,3 +223,13 @@ def test_stock_rows_are_not_shuffled_to_meet_small_tables(spark, tmp_path, tidy,
 def test_tables_are_stored_tightly(spark):
     (file,) = Warehouse.open(spark).replace_table("ids", spark.range(ROWS, numPartitions=1)).inputFiles()
     assert file.endswith(".zstd.parquet")
+
+
+def test_a_mart_is_compared_exactly_in_shares_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.frames._ROWS_PER_TASK", 1_000)
+    rows = spark.range(ROWS).selectExpr("id", "nullif(id % 3, 0) AS units")
+    stored = materialize(rows.where("id > 0").union(rows.where("id = 3")))
+    differences = stored_marts._differences(stored, rows)
+    assert "HashAggregate" not in plan_of(differences).partition("Exchange")[2]
+    assert differences.rdd.getNumPartitions() > 2 * ROWS / 1_000
+    assert rows_of(differences) == [(0, None, -1), (3, None, 1)]
