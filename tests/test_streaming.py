@@ -224,3 +224,14 @@ def test_no_working_copy_outlives_its_batch(spark, tmp_path):
     made_up.write_file(tmp_path / "inbox" / name / "first.parquet", name, made_up.tidy_tables()[name])
     Copying(spark, f"{tmp_path}/job").catch_up(f"{tmp_path}/inbox")
     assert copied_files and not any(exists(spark, path) for path in copied_files)
+
+
+def test_line_ids_are_remembered_as_bits_and_repeats_count_on_their_own_day(spark, tmp_path):
+    job, ends = LineQuality(spark, f"{tmp_path}/job", made_up.write(tmp_path / "tables", {})), [-(2**63), 2**63 - 1]
+    batches = [{2: [5, 5, 700, *ends], 1: [*range(-64, 640), None]}, {3: [5, 701, 701, *ends], 4: [701, 702]}]
+    for number, days in enumerate(batches):
+        rows = [(line, 1, 1, "1", "1", "0", datetime(2025, 1, day)) for day, lines in days.items() for line in lines]
+        made_up.write_file(tmp_path / "inbox" / "raw_order_items" / f"{number}.parquet", "raw_order_items", rows)
+        job.catch_up(f"{tmp_path}/inbox")
+    assert rows_of(job.result().selectExpr("day(load_date)", "repeat_count")) == [(1, 0), (2, 2), (3, 4), (4, 1)]
+    assert spark.read.parquet(f"{tmp_path}/job/seen_ids").count() == 18

@@ -20,6 +20,11 @@ def bit_of(value: str) -> str:
     return f"shiftleft(1L, int({value} & 63))"
 
 
+def id_words(rows: DataFrame, column: str, *groups: str) -> DataFrame:
+    """The distinct non-null ids of each group, as the ``bits`` of each ``word``."""
+    return summarize(_bits(rows, column, *groups), ["word", *groups], bits="bit_or(bit)")
+
+
 def missing_ids(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """Exactly the distinct non-null ids that ``rows`` has and ``parents`` lacks. No join is involved."""
     both = stack([_bits(rows, column), _bits(parents, column).withColumnRenamed("bit", "known")])
@@ -37,9 +42,9 @@ def maybe_repeated_ids(rows: DataFrame, column: str) -> DataFrame:
     return _listed(summarize(_bits(rows, column), ["word"], bits=suspects), column)
 
 
-def _bits(rows: DataFrame, column: str) -> DataFrame:
+def _bits(rows: DataFrame, column: str, *kept: str) -> DataFrame:
     value = quoted(column)
-    return rows.where(f"{value} IS NOT NULL").selectExpr(f"{word_of(value)} AS word", f"{bit_of(value)} AS bit")
+    return rows.where(f"{value} IS NOT NULL").selectExpr(f"{word_of(value)} AS word", f"{bit_of(value)} AS bit", *kept)
 
 
 def _listed(words: DataFrame, column: str) -> DataFrame:

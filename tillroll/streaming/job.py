@@ -11,16 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.concurrency import concurrently
 from tillroll.operators.arrivals import even_loads
-from tillroll.operators.frames import stack, summarize
+from tillroll.operators.frames import stack
 from tillroll.sources.feeds import Feeds, Sources
 from tillroll.sources.folders import discard, exists, make_folder, move, new_folder, pinned, working_copies
 from tillroll.sources.records import Journal
 
-# Over the rows of one key in a batch from with_key_tallies: whether no earlier batch had the key.
-IS_NEW_KEY = "max(rows_to_date) = count_if(rows_to_date IS NULL)"
-
 # A stream copies the session's settings as it starts, so streams that borrow them must start in turn.
 _STARTING = Lock()
+# A task that writes only a few partitions keeps a file open for each, instead of sorting its rows in memory.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
 
 
 class StreamJob(ABC):
@@ -124,7 +123,8 @@ class StreamJob(ABC):
             writer = tables[name].write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("part").parquet(f"{backlog}/{name}")
 
-        concurrently(self.spark, cut, tables)
+        with _default_settings(self.spark, _UNSORTED_WRITES):
+            concurrently(self.spark, cut, tables)
 
     def _with_parts(self, history: Sequence[DataFrame], batches: int) -> list[DataFrame]:
         """The history, with the number of the ``part`` to which each row belongs."""
@@ -135,20 +135,10 @@ class StreamJob(ABC):
 
         A stream may run for months, so no temporary copy outlives its batch.
         """
-        with working_copies(), pinned(self.spark, batch) as rows:
+        with working_copies(), pinned(self.spark, batch) as rows, _default_settings(self.spark, _UNSORTED_WRITES):
             self.apply(rows, batch_id)
 
 
-def with_key_tallies(stream: DataFrame, key: str) -> DataFrame:
-    """The stream's rows, and in each batch one more row per key in it that holds ``rows_to_date``.
-
-    A key is new exactly if its batch holds all its rows to date. This finds first sightings as
-    ``dropDuplicates`` would, but counts within each task first, so a hot key cannot swamp one
-    partition of the state. It needs the update output mode.
-    """
-    return stack([stream, summarize(stream, [key], rows_to_date="count(*)")])
-
-
 def _state_settings(keeps_running: bool) -> dict[str, str]:
     store = "spark.sql.streaming.stateStore"
     return {

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.typed import has_unreadable_value
 from tillroll.model import ORDER_ITEMS, ORDERS, PRODUCTS
-from tillroll.operators.frames import stack, summarize
+from tillroll.operators.frames import derive, stack, summarize
+from tillroll.operators.id_sets import id_words, missing_ids
 from tillroll.operators.joins import lookup, near_ids
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import pinned
-from tillroll.sources.partitioned import PartitionedLog, PartitionedTable, by_month, by_year
+from tillroll.sources.folders import materialize, pinned
+from tillroll.sources.partitioned import PartitionedLog, PartitionedTable, Partitioning, by_month, by_year
 from tillroll.staging.views import stage
-from tillroll.streaming.job import IS_NEW_KEY, StreamJob, with_key_tallies
+from tillroll.streaming.job import StreamJob
 
 # Each daily count, with what one delivered row adds to it.
 _QUALITY_COUNTS = {
@@ -21,10 +22,12 @@ _QUALITY_COUNTS = {
     "missing_id_count": "order_item_id IS NULL",
     "repeat_count": "order_item_id IS NOT NULL",
     "unreadable_count": "is_unreadable",
-    "unknown_product_count": "product_id IS NOT NULL AND is_known IS NULL",
+    "unknown_product_count": "is_unknown IS NOT NULL",
     "negative_net_count": "is_negative",
 }
 _QUALITY_DDL = f"load_date date, {', '.join(f'{name} bigint' for name in _QUALITY_COUNTS)}, batch_id bigint"
+_SEEN_DDL = "word bigint, bits bigint"
+_SEEN_BLOCKS = Partitioning("block", "int(shiftright(word, 18) & 63)")
 
 _ALERTS_DDL = "order_item_id bigint, order_id bigint, loaded_at timestamp_ntz"
 _HEADERS_DDL = "order_id bigint, day date, first_at timestamp_ntz, last_at timestamp_ntz"
@@ -35,12 +38,11 @@ _WAIT = "INTERVAL 24 HOURS"
 class LineQuality(StreamJob):
     """Keeps ``<folder>/line_quality``: per day of arrival, the rows and the faults among them.
 
-    ``tables`` holds the products. The state remembers every line id, so a repeat is seen however
-    long after the first row it comes.
+    ``tables`` holds the products. ``<folder>/seen_ids`` remembers every line id as one bit, so a
+    repeat is seen however long after the first row it comes.
     """
 
     inputs = {ORDER_ITEMS.raw_name: ORDER_ITEMS.raw_ddl}
-    output_mode = "update"
 
     @property
     def table(self) -> PartitionedTable:
@@ -48,24 +50,35 @@ class LineQuality(StreamJob):
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         findings = ["date(loaded_at) AS load_date", f"{has_unreadable_value(ORDER_ITEMS)} AS is_unreadable"]
-        judged = stage(lines, ORDER_ITEMS, keep=findings).selectExpr(
+        return stage(lines, ORDER_ITEMS, keep=findings).selectExpr(
             "order_item_id", "product_id", "load_date", "is_unreadable", "(net_amount < 0) IS TRUE AS is_negative"
         )
-        return with_key_tallies(judged, "order_item_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        products = self._lookups().raw(PRODUCTS).selectExpr("product_id", "true AS is_known").distinct()
-        lines = lookup(batch.where("rows_to_date IS NULL"), products, "product_id", "left")
+        unknown = materialize(missing_ids(batch, self._lookups().raw(PRODUCTS), "product_id"))
+        lines = lookup(batch, derive(unknown, is_unknown="true"), "product_id", "left")
         faults = lines.selectExpr("load_date", *(f"bigint({adds}) AS {name}" for name, adds in _QUALITY_COUNTS.items()))
         # Every row with an id was counted as a repeat. The first row of each new id is taken off again.
-        ids = summarize(batch, ["order_item_id"], is_new=IS_NEW_KEY, load_date="min(load_date)")
-        firsts = ids.where("is_new AND order_item_id IS NOT NULL").selectExpr("load_date", "-1L AS repeat_count")
+        firsts = self._first_sightings(batch, batch_id).selectExpr("load_date", "-bigint(new_ids) AS repeat_count")
         with pinned(self.spark, _add_counts(faults, firsts)) as changes:
             self.table.merge_once(changes, _add_counts, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_id")
 
+    def _first_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Remember the batch's ids, and count per word and day the ``new_ids`` that no earlier batch or day had."""
+        seen = PartitionedLog(self.spark, f"{self.folder}/seen_ids", _SEEN_DDL, _SEEN_BLOCKS)
+        arrived = materialize(id_words(batch, "order_item_id", "load_date"))
+        seen.append(summarize(arrived, ["word"], bits="bit_or(bits)"), batch_id)
+        earlier = near_ids(seen.read_batches().where(f"batch <> '{batch_id}'"), arrived, "word")
+        before = """bit_or(bits) OVER (
+            PARTITION BY word ORDER BY batch IS NULL, load_date NULLS LAST
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )"""
+        counted = derive(stack([earlier, arrived]), new_ids=f"bit_count(bits & ~coalesce({before}, 0L))")
+        return counted.where("batch IS NULL")
+
 
 class UnmatchedLines(StreamJob):
     """Appends to ``<folder>/alerts`` each line whose order header did not arrive within 24 hours of it.
