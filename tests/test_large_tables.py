@@ -16,7 +16,8 @@ from tillroll.marts.tables import DAILY_SALES, INVENTORY_AVAILABILITY
 from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
 from tillroll.operators.baskets import neighbour_counts, ordinary_links, with_sizes
 from tillroll.operators.graphs import page_rank
-from tillroll.operators.id_sets import maybe_repeated_ids, missing_ids
+from tillroll.operators.id_sets import id_words, maybe_repeated_ids, missing_ids
+from tillroll.operators.joins import rows_in_words
 from tillroll.operators.sieve import sift
 from tillroll.plans.loading import control_totals
 from tillroll.quality import counting, quarantine, stored_marts, suites
@@ -233,3 +234,10 @@ def test_a_mart_is_compared_exactly_in_shares_of_bounded_size(spark, monkeypatch
     assert "HashAggregate" not in plan_of(differences).partition("Exchange")[2]
     assert differences.rdd.getNumPartitions() > 2 * ROWS / 1_000
     assert rows_of(differences) == [(0, None, -1), (3, None, 1)]
+
+
+def test_words_select_exactly_the_rows_of_their_ids(spark):
+    wanted = [-(2**63), -65, -1, 0, 63, 2**63 - 1]
+    ids = [None, -(2**63), 2**63 - 1, 2**63 - 2, 63, *range(-200, 200)]
+    table, chosen = (small_frame(spark, zip(values), "id bigint") for values in (ids, [*wanted, 0, None]))
+    assert rows_of(rows_in_words(table, materialize(id_words(chosen, "id")), "id")) == sorted(zip([*wanted, 63]))

@@ -1,12 +1,13 @@
 """Streams that crash, resume, or get their rows out of order."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.compare import assert_matches_sql, data_files, rows_of
+from tests.compare import assert_matches_sql, data_files, plan_of, rows_of
 from tillroll.marts.tables import DAILY_SALES, RETURN_RATES
 from tillroll.model import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, SOURCES, STORES
 from tillroll.sources.feeds import Feeds
@@ -235,3 +236,11 @@ def test_line_ids_are_remembered_as_bits_and_repeats_count_on_their_own_day(spar
         job.catch_up(f"{tmp_path}/inbox")
     assert rows_of(job.result().selectExpr("day(load_date)", "repeat_count")) == [(1, 0), (2, 2), (3, 4), (4, 1)]
     assert spark.read.parquet(f"{tmp_path}/job/seen_ids").count() == 18
+
+
+def test_a_live_mart_tells_batches_apart_by_folder_and_not_row_by_row(spark, tidy, tmp_path):
+    job = LiveReturnRates(spark, str(tmp_path), tidy)
+    first = job._all_rows(ORDERS, 0).where("batch = '0'")
+    assert re.search(r"PartitionFilters: \[[^\]]*batch", plan_of(first))
+    assert first.count() == Feeds(spark, tidy).raw(ORDERS).count()
+    assert job._all_rows(ORDERS, 1).where("batch = '1'").isEmpty()

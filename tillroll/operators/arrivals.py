@@ -25,9 +25,15 @@ def even_loads(tables: Sequence[DataFrame], count: int) -> list[DataFrame]:
     if start is None:
         return [derive(table, part="0") for table in tables]
     elapsed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{start}', loaded_at)"
-    queued = [derive(table, _turn=f"{elapsed} + pmod(xxhash64(*), 1024) / 1024") for table in tables]
+    turn = f"{elapsed} + pmod(xxhash64(*), 1024) / 1024"
     shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
-    turns = stack(table.select("_turn") for table in queued)
+    turns = stack(table.selectExpr(f"{turn} AS _turn") for table in tables)
     (ends,) = turns.selectExpr(f"percentile_approx(_turn, array({shares}), 100)").first()
-    part = " + ".join(["0", *(f"int(_turn > {end!r}D)" for end in ends[:-1])])
-    return [derive(table, part=part).drop("_turn") for table in queued]
+
+    def is_beyond(end: float) -> str:
+        """Only a row at the very instant of a border needs its turn worked out again."""
+        border = f"timestampadd(MICROSECOND, {int(end)}L, TIMESTAMP_NTZ '{start}')"
+        return f"int(loaded_at > {border} OR loaded_at = {border} AND {turn} > {end!r}D)"
+
+    part = " + ".join(["0", *map(is_beyond, ends[:-1])])
+    return [derive(table, part=part) for table in tables]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tillroll.functions.text import quoted
-from tillroll.operators.frames import summarize
+from tillroll.operators.frames import derive, summarize
+from tillroll.operators.id_sets import bit_of, word_of
 
 # One-to-one functions for the two kinds of key, ids and text. Other keys are matched as they are.
 _KEY_IMAGES = {(LongType(), LongType()): "~", (StringType(), StringType()): "binary"}
@@ -47,6 +48,14 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     return lookup(near_ids(table, wanted, column), wanted.select(column).distinct(), column, "left_semi")
 
 
+def rows_in_words(table: DataFrame, words: DataFrame, column: str) -> DataFrame:
+    """Like :func:`rows_with_ids` for stored ``id_words``, which can be broadcast up to 64 times as many ids."""
+    ends = words.selectExpr(f"explode(array(shiftleft(word, 6), shiftleft(word, 6) + 63)) AS {column}")
+    near = derive(near_ids(table, ends, column), _word=word_of(column))
+    matched = lookup(near, words.selectExpr("word AS _word", "bits AS _bits"), "_word")
+    return matched.where(f"(_bits & {bit_of(column)}) <> 0").drop("_word", "_bits")
+
+
 def _covering_ranges(ids: DataFrame, column: str) -> str:
     """A filter that lets all the ids through and leaves out the widest gaps between them."""
     blocks = summarize(ids, [f"{column} DIV {_IDS_PER_BLOCK}"], low=f"min({column})", high=f"max({column})")

@@ -22,10 +22,18 @@ _MAX_BLOCKS = 1024
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a partition column, and the whole number that it takes for a row."""
+    """The name of a partition column, and the whole number that it takes for a row.
+
+    If ``is_gathered``, a partition's rows come together already, and are written without a shuffle.
+    """
 
     column: str
     expression: str
+    is_gathered: bool = False
+
+
+# For rows that are stored as a feed brought them.
+BY_ARRIVAL = Partitioning("year", "year(loaded_at)", is_gathered=True)
 
 
 def by_year(moment: str) -> Partitioning:
@@ -86,9 +94,11 @@ class _PartitionedFolder:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones. Other partitions are not even listed."""
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*self._paths(partitions))
+
+    def _paths(self, partitions: Collection[int] | None) -> list[str]:
         wanted = [name for number, name in self._folders().items() if partitions is None or number in partitions]
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(wanted)))
+        return [f"{self.path}/{name}" for name in sorted(wanted)]
 
     def _folders(self) -> dict[int, str]:
         return {int(name.split("=")[1]): name for name in names_in(self.spark, self.path) if "=" in name}
@@ -103,7 +113,8 @@ class _PartitionedFolder:
         """The rows as they are stored, and their partition column. Rebalancing gives files of a good size."""
         partitioning = self._partitioning(rows)
         placed = derive(rows.to(self.schema), **{partitioning.column: partitioning.expression})
-        return placed.hint("rebalance", partitioning.column), partitioning.column
+        arranged = placed if partitioning.is_gathered else placed.hint("rebalance", partitioning.column)
+        return arranged, partitioning.column
 
     def _overwrite(self, rows: DataFrame, *partition_columns: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -120,7 +131,11 @@ class PartitionedLog(_PartitionedFolder):
 
     def read_batches(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Like :meth:`read`, with the name of each row's ``batch``. A filter on that skips whole files."""
-        return derive(self.read(partitions), batch="regexp_extract(_metadata.file_path, '/batch=([^/]*)/[^/]*$')")
+        paths = self._paths(partitions)
+        if not paths:
+            return derive(self.read(partitions=()), batch="string(NULL)")
+        reader = self.spark.read.schema(StructType([*self.schema]).add("batch", "string")).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names, "batch")
 
 
 class PartitionedTable(_PartitionedFolder):

@@ -11,11 +11,12 @@ from tillroll.concurrency import concurrently
 from tillroll.marts import facts
 from tillroll.model import BRANDS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, STORES, Source
 from tillroll.operators.frames import derive, stack, summarize
-from tillroll.operators.joins import near_ids, rows_with_ids
+from tillroll.operators.id_sets import id_words
+from tillroll.operators.joins import rows_in_words, rows_with_ids
 from tillroll.sources.copies import FeedCopy
 from tillroll.sources.feeds import Feeds, Sources
-from tillroll.sources.folders import pinned
-from tillroll.sources.partitioned import ByIdBlock, PartitionedLog, PartitionedTable, by_month, by_year
+from tillroll.sources.folders import materialize, pinned
+from tillroll.sources.partitioned import BY_ARRIVAL, ByIdBlock, PartitionedLog, PartitionedTable, by_month
 from tillroll.staging.current import SALES_MEASURES
 from tillroll.staging.views import stage, staged
 from tillroll.streaming.job import StreamJob
@@ -41,13 +42,21 @@ class _LiveMart(StreamJob):
 
     runs_at_every_start = True
 
+    def _keep(self, new_lines: DataFrame, looked_up: list[Source], batch_id: int) -> list[DataFrame]:
+        """Store what the batch brings, and return all lines and all rows of each looked-up table."""
+
+        def keep(source: Source) -> DataFrame:
+            return self._all_lines(new_lines, batch_id) if source is ORDER_ITEMS else self._all_rows(source, batch_id)
+
+        return concurrently(self.spark, keep, [ORDER_ITEMS, *looked_up])
+
     def _all_lines(self, new_lines: DataFrame, batch_id: int) -> DataFrame:
-        log = PartitionedLog(self.spark, f"{self.folder}/lines", _LINES_DDL, by_year("loaded_at"))
+        log = PartitionedLog(self.spark, f"{self.folder}/lines", _LINES_DDL, BY_ARRIVAL)
         log.append(new_lines.where("order_id IS NOT NULL"), batch_id)
         return log.read_batches()
 
     def _all_rows(self, source: Source, batch_id: int) -> DataFrame:
-        copy = FeedCopy(self.spark, f"{self.folder}/{source.name}", source.raw_ddl, by_year("loaded_at"))
+        copy = FeedCopy(self.spark, f"{self.folder}/{source.name}", source.raw_ddl, BY_ARRIVAL)
         copy.take_in(self._lookups().raw(source), batch_id)
         return stage(copy.read_batches(), source, keep=["batch"])
 
@@ -70,10 +79,7 @@ class LiveDailySales(_LiveMart):
         return stage(lines, ORDER_ITEMS, keep=["loaded_at"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def keep(source: Source) -> DataFrame:
-            return self._all_lines(batch, batch_id) if source is ORDER_ITEMS else self._all_rows(source, batch_id)
-
-        lines, orders, stores, brands = concurrently(self.spark, keep, [ORDER_ITEMS, ORDERS, STORES, BRANDS])
+        lines, orders, stores, brands = self._keep(batch, [ORDERS, STORES, BRANDS], batch_id)
         is_new = f"batch = '{batch_id}'"
         changed_stores = stack([stores.where(is_new), stores.join(brands.where(is_new), "brand_id", "left_semi")])
         changed = [batch, orders.where(is_new), rows_with_ids(orders, changed_stores, "store_id")]
@@ -109,13 +115,12 @@ class LiveReturnRates(_LiveMart):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_lines, returns, is_new = batch.where("NOT is_return"), batch.where("is_return"), f"batch = '{batch_id}'"
-        earlier_lines = self._all_lines(new_lines, batch_id).where(f"NOT {is_new}")
-        orders = self._all_rows(ORDERS, batch_id)
+        lines, orders = self._keep(new_lines, [ORDERS], batch_id)
         new_orders = orders.where(is_new)
-        additions = [
-            facts.product_movements(new_lines, near_ids(orders, new_lines, "order_id"), returns),
-            facts.product_movements(near_ids(earlier_lines, new_orders, "order_id"), new_orders, returns.limit(0)),
-        ]
+        additions = [facts.product_movements(new_lines, _of_orders_in(orders, new_lines), returns)]
+        if batch_id and not new_orders.isEmpty():
+            earlier_lines = _of_orders_in(lines.where(f"NOT {is_new}"), new_orders)
+            additions.append(facts.product_movements(earlier_lines, new_orders, returns.limit(0)))
         movements = PartitionedTable(self.spark, f"{self.folder}/movements", _MOVEMENTS_DDL, ByIdBlock("product_id"))
         with pinned(self.spark, stack(additions)) as changes:
             movements.merge_once(changes, _add_movements, batch_id)
@@ -137,6 +142,10 @@ def stream_return_rates(spark: SparkSession, sources: Sources, folder: str | Non
     return LiveReturnRates(spark, folder, sources).backfill(feeds.raw(ORDER_ITEMS), feeds.raw(RETURNS))
 
 
+def _of_orders_in(table: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows_in_words(table, materialize(id_words(rows, "order_id")), "order_id")
+
+
 def _add_daily_sales(stored: DataFrame, additions: DataFrame) -> DataFrame:
     sums = {name: f"sum({name})" for name in _DAILY_MEASURES}
     return facts.present_daily_sales(summarize(stack([stored, additions]), [*facts.DAILY_GRAIN, "brand_name"], **sums))
