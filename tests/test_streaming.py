@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.compare import assert_matches_sql, data_files, plan_of, rows_of
+from tillroll.marts import facts
 from tillroll.marts.tables import DAILY_SALES, RETURN_RATES
 from tillroll.model import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS, SOURCES, STORES
 from tillroll.sources.feeds import Feeds
@@ -244,3 +245,19 @@ def test_a_live_mart_tells_batches_apart_by_folder_and_not_row_by_row(spark, tid
     assert re.search(r"PartitionFilters: \[[^\]]*batch", plan_of(first))
     assert first.count() == Feeds(spark, tidy).raw(ORDERS).count()
     assert job._all_rows(ORDERS, 1).where("batch = '1'").isEmpty()
+
+
+def test_daily_sales_are_taken_back_only_for_orders_that_had_lines_before(spark, tidy, tmp_path, monkeypatch):
+    job, feeds = LiveDailySales(spark, str(tmp_path), tidy), Feeds(spark, tidy)
+    daily_sales, headers_read = facts.daily_sales, []
+
+    def record(lines, orders, *others):
+        headers_read.append([order for (order,) in rows_of(orders.select("order_id"))])
+        return daily_sales(lines, orders, *others)
+
+    monkeypatch.setattr(facts, "daily_sales", record)
+    lines = job.prepare(feeds.raw(ORDER_ITEMS))
+    job.apply(lines.where("order_item_id = 1"), 0)
+    job.apply(lines.where("order_item_id > 1"), 1)
+    assert headers_read == [[1], [1, 2, 3, 4, 5, 6], [1]]
+    assert rows_of(job.result()) == rows_of(DAILY_SALES.rows(feeds))

@@ -83,13 +83,16 @@ class LiveDailySales(_LiveMart):
         is_new = f"batch = '{batch_id}'"
         changed_stores = stack([stores.where(is_new), stores.join(brands.where(is_new), "brand_id", "left_semi")])
         changed = [batch, orders.where(is_new), rows_with_ids(orders, changed_stores, "store_id")]
-        with pinned(self.spark, stack(rows.select("order_id") for rows in changed).distinct()) as touched:
-            now = concurrently(self.spark, lambda rows: rows_with_ids(rows, touched, "order_id"), [lines, orders])
-            now += [stores, brands]
-            before = facts.daily_sales(*(rows.where(f"NOT {is_new}") for rows in now))
-            taken_back = derive(before, **{name: f"-{name}" for name in _DAILY_MEASURES})
-            with pinned(self.spark, stack([facts.daily_sales(*now), taken_back])) as changes:
-                self.table.merge_once(changes, _add_daily_sales, batch_id)
+        touched = materialize(id_words(stack(rows.select("order_id") for rows in changed), "order_id"))
+        earlier_lines = materialize(rows_in_words(lines.where(f"NOT {is_new}"), touched, "order_id"))
+        counted = stack([batch, earlier_lines])
+        additions = [facts.daily_sales(counted, _of_orders_in(orders, counted), stores, brands)]
+        if not earlier_lines.isEmpty():
+            looked_up = [_of_orders_in(orders, earlier_lines), stores, brands]
+            before = facts.daily_sales(earlier_lines, *(rows.where(f"NOT {is_new}") for rows in looked_up))
+            additions.append(derive(before, **{name: f"-{name}" for name in _DAILY_MEASURES}))
+        with pinned(self.spark, stack(additions)) as changes:
+            self.table.merge_once(changes, _add_daily_sales, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_id")
