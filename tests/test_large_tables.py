@@ -1,14 +1,17 @@
 """The paths that large tables take give the same results, and move few rows. Here every table counts as large."""
 
 import random
+import re
 from collections import Counter
 from contextlib import nullcontext
+from decimal import Decimal
 from itertools import pairwise, permutations
 
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
+from tests import made_up
 from tests.compare import assert_matches_sql, moved_rows, plan_of, rows_of
 from tests.made_up import NEW_YEAR
 from tillroll.learning import recommendations
@@ -241,3 +244,22 @@ def test_words_select_exactly_the_rows_of_their_ids(spark):
     ids = [None, -(2**63), 2**63 - 1, 2**63 - 2, 63, *range(-200, 200)]
     table, chosen = (small_frame(spark, zip(values), "id bigint") for values in (ids, [*wanted, 0, None]))
     assert rows_of(rows_in_words(table, materialize(id_words(chosen, "id")), "id")) == sorted(zip([*wanted, 63]))
+
+
+def outsize_sales(spark, folder):
+    """Made-up lines of one order that was sent twice, with their exact units and net sales."""
+    lines = [(10**18 - 1, 10**10 - 1, 1), (-(10**17) - 7, 123_456_789, 10**10 - 1), (1, 10**9, 0), (-3, 199, -5)]
+    texts = [f"1,1,100,{units},{Decimal(price) / 100},{Decimal(discount) / 100}" for units, price, discount in lines]
+    tables = made_up.tidy_tables() | {
+        "raw_order_items": made_up.parse(ORDER_ITEMS, *texts, "2,1,100,,,"),
+        "raw_orders": made_up.parse(ORDERS, *["1,1,10,store,2024-05-01,completed"] * 2),
+    }
+    cents = 2 * sum(units * price - discount for units, price, discount in lines)
+    return Feeds(spark, made_up.write(folder, tables)), (2 * sum(line[0] for line in lines), Decimal(f"{cents}e-2"))
+
+
+def test_daily_sales_add_up_lines_as_plain_numbers_and_stay_exact(spark, tmp_path):
+    feeds, totals = outsize_sales(spark, tmp_path)
+    mart = DAILY_SALES.rows(feeds)
+    assert not re.search(r"partial_sum\((gross|net)_amount", plan_of(mart))
+    assert rows_of(mart.select("unit_count", "net_sales")) == [totals]

@@ -5,15 +5,16 @@ multiplies it. The sales marts never build the multiplied rows. They count each
 weight the sums with that count, so an order sent a million times costs one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillroll.functions.measures import MONEY, money_or_zero, rounded_ratio, wide_units
+from tillroll.functions.wide_sums import WideSum, summed
 from tillroll.model import IS_SALE
 from tillroll.operators.frames import derive, stack, summarize
 from tillroll.operators.joins import lookup
-from tillroll.staging.current import SALES_MEASURES, order_totals
+from tillroll.staging.current import SALES_MEASURES
 
 DAILY_GRAIN = ["order_date", "brand_id", "channel"]
 DAILY_SALES_DDL = """
@@ -24,6 +25,9 @@ PRODUCT_COLUMNS = ["product_id", "sku", "product_name", "category", "brand_id",
 PRODUCT_MEASURES = ["units_sold", "units_returned", "net_sales", "return_amount"]
 IS_AVAILABLE = "coalesce(quantity_available > 0, false)"
 
+# Each total with the column that it adds up.
+_SALES = {WideSum(name, is_money=column != "quantity"): column for name, column in SALES_MEASURES.items()}
+
 
 def daily_sales(order_items: DataFrame, orders: DataFrame, stores: DataFrame, brands: DataFrame) -> DataFrame:
     """Orders, units, gross, discount and net sales per date, store's brand and channel."""
@@ -31,7 +35,7 @@ def daily_sales(order_items: DataFrame, orders: DataFrame, stores: DataFrame, br
 
 
 def daily_totals(totals: DataFrame, orders: DataFrame, stores: DataFrame, brands: DataFrame) -> DataFrame:
-    """Roll per-order ``totals`` (the sales measures and an ``order_count`` of 0 or 1) up to the daily grain."""
+    """Roll per-order ``totals`` (the cut sales measures and an ``order_count`` of 0 or 1) up to the daily grain."""
     headers = orders.join(stores.select("store_id", "brand_id"), "store_id")
     return _describe(_roll_up(totals, headers, DAILY_GRAIN), brands, "brand_id", ["brand_name"])
 
@@ -119,16 +123,26 @@ def present_return_rates(movements: DataFrame, products: DataFrame, brands: Data
     return derive(filled, return_rate=rounded_ratio("units_returned", "units_sold", 4))
 
 
+def _cut(rows: DataFrame, totals: Mapping[WideSum, str], *keys: str) -> DataFrame:
+    parts = [f"{part} AS {name}" for total, column in totals.items() for name, part in total.cut(column).items()]
+    return rows.selectExpr(*keys, *parts)
+
+
 def _counted_once(order_items: DataFrame) -> DataFrame:
-    return derive(order_totals(order_items), order_count="1L")
+    return derive(summarize(_cut(order_items, _SALES, "order_id"), ["order_id"], **summed(*_SALES)), order_count="1L")
 
 
 def _roll_up(totals: DataFrame, headers: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Add up per-order totals by header columns. An order counts once in a group, its amounts once per copy."""
     sales = summarize(headers.where(IS_SALE), ["order_id", *grain], copies="count(*)")
-    weighted = {name: f"sum({name} * copies)" for name in SALES_MEASURES}
     # Both sides have a row per order. Their stored size hides that, so without the hint Spark might broadcast one.
-    return summarize(sales.join(totals.hint("merge"), "order_id"), grain, order_count="sum(order_count)", **weighted)
+    sold = sales.join(totals.hint("merge"), "order_id")
+    alike = summarize(sold, [*grain, "copies"], order_count="sum(order_count)", **summed(*_SALES))
+    return summarize(alike, grain, order_count="sum(order_count)", **_weighted(*_SALES))
+
+
+def _weighted(*totals: WideSum) -> dict[str, str]:
+    return {total.name: f"sum({total.whole} * copies)" for total in totals}
 
 
 def _describe(totals: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
