@@ -57,6 +57,12 @@ def test_only_text_of_the_right_shape_is_read(spark, value_type):
     assert evaluate(spark, read_as(value_type, "text"), READINGS[value_type]) == READINGS[value_type]
 
 
+@pytest.mark.parametrize("value_type", READINGS)
+def test_text_that_only_resembles_a_usual_form_is_unreadable(spark, value_type):
+    texts = ["/", ":", "\t", ".50", "1.e2", "١.٥٠", "1.50\t", "2025-01-05\n", "2025-01-05T", "2025-13-01"]
+    assert evaluate(spark, read_as(value_type, "text"), texts) == dict.fromkeys(texts)
+
+
 def test_csv_fields_are_unquoted_and_misused_quotes_give_null(spark):
     assert evaluate(spark, csv_fields("text"), CSV_LINES) == CSV_LINES
 

@@ -15,7 +15,7 @@ from tests import made_up
 from tests.compare import assert_matches_sql, moved_rows, plan_of, rows_of
 from tests.made_up import NEW_YEAR
 from tillroll.learning import recommendations
-from tillroll.marts.tables import DAILY_SALES, INVENTORY_AVAILABILITY
+from tillroll.marts.tables import DAILY_SALES, INVENTORY_AVAILABILITY, RETURN_RATES
 from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
 from tillroll.operators.baskets import neighbour_counts, ordinary_links, with_sizes
 from tillroll.operators.graphs import page_rank
@@ -263,3 +263,10 @@ def test_daily_sales_add_up_lines_as_plain_numbers_and_stay_exact(spark, tmp_pat
     mart = DAILY_SALES.rows(feeds)
     assert not re.search(r"partial_sum\((gross|net)_amount", plan_of(mart))
     assert rows_of(mart.select("unit_count", "net_sales")) == [totals]
+
+
+def test_return_rates_weight_totals_and_not_each_line_and_stay_exact(spark, tmp_path):
+    feeds, totals = outsize_sales(spark, tmp_path)
+    mart = RETURN_RATES.rows(feeds)
+    assert not re.search(r"net_amount#\d+ \* cast\(copies", plan_of(mart))
+    assert rows_of(mart.where("product_id = 100").select("units_sold", "net_sales")) == [totals]

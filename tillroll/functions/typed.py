@@ -12,12 +12,19 @@ _FORMATS = {
     "money": ("[+-]?[0-9]+(?:[.][0-9]+)?", "decimal(10,2)"),
     "date": ("(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date"),
 }
+# Cheaper tests for the usual ways to write a value. Whatever passes one also has the shape above.
+_USUAL_FORMS = {
+    "whole": "octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'",
+    "money": r"{text} RLIKE r'^\d+\.\d\d\z'",
+    "date": r"{text} RLIKE r'^2\d\d\d-\d\d-\d\d\z'",
+}
 
 
 def read_as(value_type: str, text: str) -> str:
     """The expression ``text`` read as ``whole``, ``money`` or ``date``; spaces around it are ignored."""
     shape, spark_type = _FORMATS[value_type]
-    return rf"CASE WHEN {text} RLIKE r'^ *{shape} *\z' THEN try_cast({text} AS {spark_type}) END"
+    is_usual = _USUAL_FORMS[value_type].format(text=text)
+    return rf"CASE WHEN {is_usual} OR {text} RLIKE r'^ *{shape} *\z' THEN try_cast({text} AS {spark_type}) END"
 
 
 def typed(column: str) -> str:

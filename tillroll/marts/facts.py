@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.measures import MONEY, money_or_zero, rounded_ratio, wide_units
+from tillroll.functions.measures import MONEY, money_or_zero, rounded_ratio
 from tillroll.functions.wide_sums import WideSum, summed
 from tillroll.model import IS_SALE
 from tillroll.operators.frames import derive, stack, summarize
@@ -27,6 +27,8 @@ IS_AVAILABLE = "coalesce(quantity_available > 0, false)"
 
 # Each total with the column that it adds up.
 _SALES = {WideSum(name, is_money=column != "quantity"): column for name, column in SALES_MEASURES.items()}
+_SOLD = {WideSum("units_sold", is_money=False): "quantity", WideSum("net_sales"): "net_amount"}
+_RETURNED = {WideSum("units_returned", is_money=False): "quantity_returned", WideSum("return_amount"): "return_amount"}
 
 
 def daily_sales(order_items: DataFrame, orders: DataFrame, stores: DataFrame, brands: DataFrame) -> DataFrame:
@@ -106,11 +108,13 @@ def return_rates(
 def product_movements(order_items: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Per product, what was sold and what came back. Returns count whatever became of their order."""
     sales = summarize(orders.where(IS_SALE), ["order_id"], copies="count(*)")
-    sold = lookup(order_items, sales, "order_id").selectExpr(
-        "product_id", f"{wide_units('quantity')} * copies AS units_sold", "net_amount * copies AS net_sales"
-    )
-    returned = returns.selectExpr("product_id", "quantity_returned AS units_returned", "return_amount")
-    return summarize(stack([sold, returned]), ["product_id"], **{name: f"sum({name})" for name in PRODUCT_MEASURES})
+    sold = _cut(lookup(order_items, sales, "order_id"), _SOLD, "product_id", "copies")
+    returned = _cut(returns, _RETURNED, "product_id", "1L AS copies")
+    alike = [
+        summarize(rows, ["product_id", "copies"], **summed(*totals))
+        for rows, totals in ((sold, _SOLD), (returned, _RETURNED))
+    ]
+    return summarize(stack(alike), ["product_id"], **_weighted(*_SOLD, *_RETURNED))
 
 
 def present_return_rates(movements: DataFrame, products: DataFrame, brands: DataFrame) -> DataFrame:
