@@ -28,7 +28,7 @@ from tillroll.quality.audits import audit_primary_keys
 from tillroll.quality.checks import relationships, unique
 from tillroll.quality.declared import checks_on
 from tillroll.quality.failures import list_check_failures
-from tillroll.reports import shelves
+from tillroll.reports import baskets, shelves
 from tillroll.sources.feeds import Feeds
 from tillroll.sources.folders import materialize
 from tillroll.sources.records import small_frame
@@ -270,3 +270,10 @@ def test_return_rates_weight_totals_and_not_each_line_and_stay_exact(spark, tmp_
     mart = RETURN_RATES.rows(feeds)
     assert not re.search(r"net_amount#\d+ \* cast\(copies", plan_of(mart))
     assert rows_of(mart.where("product_id = 100").select("units_sold", "net_sales")) == [totals]
+
+
+def test_baskets_are_made_distinct_in_shares_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.frames._ROWS_PER_TASK", 1_000)
+    memberships = baskets._memberships(Feeds(spark, long_history(tmp_path)))
+    shares = [share for _, share in rows_of(memberships.groupBy("_metadata.file_name").count())]
+    assert max(shares) < 1_200 and sum(shares) == baskets._basket_total(memberships) == ROWS
