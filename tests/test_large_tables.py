@@ -17,7 +17,7 @@ from tests.made_up import NEW_YEAR
 from tillroll.learning import recommendations
 from tillroll.marts.tables import DAILY_SALES, INVENTORY_AVAILABILITY, RETURN_RATES
 from tillroll.model import ALLOWED_VALUES, ORDERS, ORDER_ITEMS, SOURCES, VALUE_TYPES, is_id
-from tillroll.operators.baskets import neighbour_counts, ordinary_links, with_sizes
+from tillroll.operators.baskets import _extend, neighbour_counts, ordinary_links, with_sizes
 from tillroll.operators.graphs import page_rank
 from tillroll.operators.id_sets import id_words, maybe_repeated_ids, missing_ids
 from tillroll.operators.joins import rows_in_words
@@ -277,3 +277,17 @@ def test_baskets_are_made_distinct_in_shares_of_bounded_size(spark, tmp_path, mo
     memberships = baskets._memberships(Feeds(spark, long_history(tmp_path)))
     shares = [share for _, share in rows_of(memberships.groupBy("_metadata.file_name").count())]
     assert max(shares) < 1_200 and sum(shares) == baskets._basket_total(memberships) == ROWS
+
+
+def test_baskets_are_sized_in_shares_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.frames._ROWS_PER_TASK", 1_000)
+    sized = with_sizes(spark.range(ROWS + 1).selectExpr("id DIV 2 AS basket", "id AS item"))
+    assert re.search(r"partial_count.*\n.*hashpartitioning\(basket#\d+L, 21\)", plan_of(sized))
+    assert rows_of(sized.groupBy("size").count()) == [(2, ROWS)]
+
+
+def test_sets_grow_in_shares_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.frames._ROWS_PER_TASK", 1_000)
+    found = spark.range(ROWS).selectExpr("id DIV 2 AS basket", "2L AS size", "id AS item_1", "0L AS headroom")
+    pairs = _extend(materialize(found), ["item_1", "item_2"], ROWS)
+    assert pairs.rdd.getNumPartitions() == 41 and pairs.where("item_2 = item_1 + 1").count() == ROWS / 2
