@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import product
 from threading import Lock
 from typing import ClassVar
 
@@ -18,8 +19,6 @@ from tillroll.sources.records import Journal
 
 # A stream copies the session's settings as it starts, so streams that borrow them must start in turn.
 _STARTING = Lock()
-# A task that writes only a few partitions keeps a file open for each, instead of sorting its rows in memory.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
 
 
 class StreamJob(ABC):
@@ -117,14 +116,15 @@ class StreamJob(ABC):
         return Feeds(self.spark, self.tables)
 
     def _cut_into_parts(self, history: Sequence[DataFrame], batches: int, backlog: str) -> None:
+        """Each part is written by itself, since a partitioned write would sort every input split in memory."""
         tables = dict(zip(self.inputs, self._with_parts(history, batches), strict=True))
 
-        def cut(name: str) -> None:
-            writer = tables[name].write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("part").parquet(f"{backlog}/{name}")
+        def cut(piece: tuple[str, int]) -> None:
+            name, part = piece
+            rows = tables[name].where(f"part = {part}").drop("part")
+            rows.write.mode("overwrite").parquet(f"{backlog}/{name}/part={part}")
 
-        with _default_settings(self.spark, _UNSORTED_WRITES):
-            concurrently(self.spark, cut, tables)
+        concurrently(self.spark, cut, product(tables, range(batches)))
 
     def _with_parts(self, history: Sequence[DataFrame], batches: int) -> list[DataFrame]:
         """The history, with the number of the ``part`` to which each row belongs."""
@@ -135,7 +135,7 @@ class StreamJob(ABC):
 
         A stream may run for months, so no temporary copy outlives its batch.
         """
-        with working_copies(), pinned(self.spark, batch) as rows, _default_settings(self.spark, _UNSORTED_WRITES):
+        with working_copies(), pinned(self.spark, batch) as rows:
             self.apply(rows, batch_id)
 
 
