@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plain_sql import statement
+from tillroll.sources.folders import unique_name
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -66,6 +67,23 @@ def moved_rows(frame: DataFrame) -> int:
     return round(sum(map(float, counts)))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and tell how many rows its Spark jobs read from files."""
+    context, tag = spark.sparkContext, unique_name("counted")
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    total = sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    assert total
+    return total
+
+
 def relation_types(spark: SparkSession, schema: str) -> Counter:
     """How many tables and views a schema holds."""
     return Counter(relation.tableType for relation in spark.catalog.listTables(schema))

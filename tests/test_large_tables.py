@@ -12,7 +12,7 @@ import pytest
 from pyarrow import parquet
 
 from tests import made_up
-from tests.compare import assert_matches_sql, moved_rows, plan_of, rows_of
+from tests.compare import assert_matches_sql, moved_rows, plan_of, rows_of, rows_read
 from tests.made_up import NEW_YEAR
 from tillroll.learning import recommendations
 from tillroll.marts.tables import DAILY_SALES, INVENTORY_AVAILABILITY, RETURN_RATES
@@ -22,11 +22,12 @@ from tillroll.operators.graphs import page_rank
 from tillroll.operators.id_sets import id_words, maybe_repeated_ids, missing_ids
 from tillroll.operators.joins import rows_in_words
 from tillroll.operators.sieve import sift
+from tillroll.plans import build
 from tillroll.plans.loading import control_totals
 from tillroll.quality import counting, quarantine, stored_marts, suites
 from tillroll.quality.audits import audit_primary_keys
-from tillroll.quality.checks import relationships, unique
-from tillroll.quality.declared import checks_on
+from tillroll.quality.checks import Check, relationships, unique
+from tillroll.quality.declared import ALL_CHECKS, RAW_TWINS, SOURCE_CHECKS, checks_on
 from tillroll.quality.failures import list_check_failures
 from tillroll.reports import baskets, shelves
 from tillroll.sources.feeds import Feeds
@@ -291,3 +292,48 @@ def test_sets_grow_in_shares_of_bounded_size(spark, monkeypatch):
     found = spark.range(ROWS).selectExpr("id DIV 2 AS basket", "2L AS size", "id AS item_1", "0L AS headroom")
     pairs = _extend(materialize(found), ["item_1", "item_2"], ROWS)
     assert pairs.rdd.getNumPartitions() == 41 and pairs.where("item_2 = item_1 + 1").count() == ROWS / 2
+
+
+def many_lines(folder, *faulty):
+    """The made-up tidy tables with ``ROWS`` more sound order lines, and any faulty ones."""
+    lines = [f"{line},1,100,1,5.00,0.00" for line in range(100, 100 + ROWS)]
+    return made_up.write(folder, made_up.tidy_tables(order_items=[*lines, *faulty]))
+
+
+def test_sound_keys_are_checked_in_one_scan(spark, tmp_path):
+    folder, checks = many_lines(tmp_path), [check for check in SOURCE_CHECKS if check.row_test is None]
+    assert ROWS < rows_read(spark, lambda: suites.run_checks(spark, folder, checks)) < 1.2 * ROWS
+
+
+def test_screened_keys_are_counted_exactly_among_null_repeated_sparse_and_no_ids(spark):
+    ids = [None, None, -(2**63), -(2**63), 2**63 - 1, 5, 5, 5, 6, *[10**12] * 4]
+    relations = {
+        "parents": small_frame(spark, zip(ids), "id bigint"),
+        "children": small_frame(spark, [(1, 5, 5), (2, 7, 1), (3, 7, None), (None, None, 6)], "id int, a long, b int"),
+        "nobody": small_frame(spark, [], "id bigint"),
+    }
+    expected = {
+        Check("parents", "id", "unique"): 3,
+        Check("children", "id", "unique"): 0,
+        Check("nobody", "id", "unique"): 0,
+        Check("children", "a", "relationships", parent="parents", parent_column="id"): 2,
+        Check("children", "b", "relationships", parent="parents", parent_column="id"): 1,
+        Check("children", "b", "relationships", parent="children", parent_column="id"): 2,
+        Check("children", "a", "relationships", parent="nobody", parent_column="id"): 3,
+        Check("nobody", "id", "relationships", parent="parents", parent_column="id"): 0,
+    }
+    stored = {name: materialize(rows) for name, rows in relations.items()}
+    assert counting._count_bad_keys(relations, list(expected)) == expected
+    assert counting._count_bad_keys(stored, list(expected)) == expected
+
+
+def test_a_build_counts_the_same_values_once(spark, tmp_path, schema):
+    folder = many_lines(tmp_path)
+    assert rows_read(spark, lambda: build.build(spark, folder, schema, raise_on_failure=True)) < 7.2 * ROWS
+
+
+def test_a_staging_check_finds_what_its_raw_twin_does(spark, messy):
+    checks = [check for check in ALL_CHECKS if check in RAW_TWINS or check in RAW_TWINS.values()]
+    found = {".".join(label): failures for *label, failures, _ in rows_of(suites.run_checks(spark, messy, checks))}
+    assert [found[check.label] for check in RAW_TWINS] == [found[twin.label] for twin in RAW_TWINS.values()]
+    assert len(RAW_TWINS) == 33 and sum(found.values()) > 0
