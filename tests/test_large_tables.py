@@ -337,3 +337,20 @@ def test_a_staging_check_finds_what_its_raw_twin_does(spark, messy):
     found = {".".join(label): failures for *label, failures, _ in rows_of(suites.run_checks(spark, messy, checks))}
     assert [found[check.label] for check in RAW_TWINS] == [found[twin.label] for twin in RAW_TWINS.values()]
     assert len(RAW_TWINS) == 33 and sum(found.values()) > 0
+
+
+def test_failures_of_a_table_and_its_view_come_from_one_scan(spark, tmp_path, schema):
+    folder = many_lines(tmp_path, "1,1,100,1,5.00,0.00", "8,99,100,1,5.00,0.00", "9,1,999,1,5.00,9.00")
+    assert rows_read(spark, lambda: list_check_failures(spark, folder, schema)) < 5.3 * ROWS
+    assert_matches_sql(Warehouse(spark, schema)["check_failures"], folder, "check_failures")
+
+
+def test_each_layer_stores_its_own_failing_rows_with_nulls_and_repeats(spark, tmp_path, schema):
+    # Made-up lines: one sent three times, two without an id, one without an order, and one that cannot be typed.
+    lines = [*["8,1,100,1,5.00,0"] * 3, *[",1,100,1,5.00,0"] * 2, "9,,100,1,5.00,0", "10,1,100,two,5.00,0"]
+    folder = made_up.write(tmp_path, made_up.tidy_tables(order_items=lines))
+    assert_matches_sql(list_check_failures(spark, folder, schema), folder, "check_failures")
+    raw, typed = (Warehouse(spark, schema)[f"failing_{layer}_order_items"] for layer in ("raw", "stg"))
+    assert Counter(rows_of(raw.drop("failed_checks"))) == Counter(made_up.parse(ORDER_ITEMS, *lines[:-1]))
+    assert typed.columns == [*ORDER_ITEMS.columns, "gross_amount", "net_amount", "failed_checks"]
+    assert rows_of(typed.select("order_item_id", "quantity")) == [*[(None, 1)] * 2, *[(8, 1)] * 3, (10, None)]

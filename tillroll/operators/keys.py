list_check_failures: find a table's and its view's failures together

Symptom: Listing the failures read every source row 13 times or more, and did all its work on keys twice, for the raw table and again for its staging view.
Evidence: On the large input, finding the bad keys of the 6.0 million order lines read 20.7 million rows for the raw table and the same again for the view. Each then read the lines twice more to pick its failing rows.
Fix: The ids of all tables are screened once. One more scan of a raw table keeps the rows that fail there or in its view, and both tables of failing rows are written from those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3725 -> 2347 s, shuffle 6.36 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 4.85 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 15795 -> 10798 s, shuffle 40.39 -> 37.35 GB, spill 0.85 -> 0.85 GB, read 60.61 -> 28.91 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 3132 -> 2753 s, shuffle 6.13 -> 6.45 GB, spill 0.12 -> 0.36 GB, read 9.98 -> 5.06 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 944 -> 1577 MB.

@@ -29,6 +29,11 @@ class Suspects:
     ids: DataFrame
     counts: Mapping[tuple[int, str], int]
 
+    def of(self, family: int, fault: str) -> DataFrame:
+        """Each ``value`` of one family that has the fault."""
+        ids = self.ids.where(f"family = {family} AND fault = '{fault}'").select("value")
+        return ids if (family, fault) in self.counts else ids.limit(0)
+
 
 def find_suspects(tables: Mapping[str, DataFrame], families: Families) -> Suspects:
     """Read each table once, and put both questions to the tally of its ids."""

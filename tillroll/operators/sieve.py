@@ -4,6 +4,7 @@ The sieve is a Bloom filter. It catches every wanted row and a few more, which t
 then clears. Its size is bounded: with very many keys it catches more rows, but it never loses one.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -30,17 +31,21 @@ def is_large(rows: DataFrame) -> bool:
     return all(file.endswith(".parquet") for file in files) and any(size >= _LARGE_BYTES for size in accumulate(sizes))
 
 
-def sift(rows: DataFrame, *wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, *wanted: DataFrame, counts: Sequence[int] = (), rest_where: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may hold a wanted key or a null in its place, and the rows that certainly hold neither.
 
-    Each of ``wanted`` is stored and has one column, named and typed as in ``rows``. Both sides read
-    ``rows`` anew, so those must not change in between.
+    Each of ``wanted`` is stored and has one column, named and typed as in ``rows``. ``counts`` are
+    their sizes, if those are known already. Both sides read ``rows`` anew, so those must not change
+    in between. With the condition ``rest_where``, the second side keeps only the rows that meet it,
+    and both sides are stored from a single scan.
     """
     tests, added = [], []
     for number, keys in enumerate(wanted):
         (column,) = map(quoted, keys.columns)
         tests.append(f"{column} IS NULL")
-        if key_count := keys.count():
+        if key_count := (counts[number] if counts else keys.count()):
             block, lane, mask = _places(column, min(key_count // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS))
             placed = keys.selectExpr(f"{block} AS block", f"{lane} AS lane", f"{mask} AS bits")
             words = ", ".join(f"bit_or(if(lane = {n}, bits, 0L))" for n in range(16))
@@ -49,6 +54,9 @@ def sift(rows: DataFrame, *wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
             tests.append(f"(~_words_{number}[{lane}] & {mask}) <=> 0L")
             added += sieve.columns
     is_caught = F.expr(" OR ".join(tests) or "false")
+    if rest_where:
+        kept = rows.withColumn("_is_caught", is_caught).where(f"_is_caught OR ({rest_where})")
+        rows, is_caught, added = materialize(kept.drop(*added)), F.col("_is_caught"), ["_is_caught"]
     return rows.where(is_caught).drop(*added), rows.where(~is_caught).drop(*added)
 
 
