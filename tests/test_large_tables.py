@@ -354,3 +354,26 @@ def test_each_layer_stores_its_own_failing_rows_with_nulls_and_repeats(spark, tm
     assert Counter(rows_of(raw.drop("failed_checks"))) == Counter(made_up.parse(ORDER_ITEMS, *lines[:-1]))
     assert typed.columns == [*ORDER_ITEMS.columns, "gross_amount", "net_amount", "failed_checks"]
     assert rows_of(typed.select("order_item_id", "quantity")) == [*[(None, 1)] * 2, *[(8, 1)] * 3, (10, None)]
+
+
+def test_the_quarantine_finds_all_suspect_ids_of_a_source_in_one_scan(spark, tmp_path, schema):
+    # Made-up lines: resent, resent with a fault, without an id, without an order, with unknown keys, and negative.
+    resent = ["1,1,100,2,10.00,0.00", "2,1,101,x,1.00,1.00"]
+    folder = many_lines(tmp_path, *resent, ",1,100,1,5.00,0", "8,,100,1,5.00,0", "9,99,999,1,5.00,0", "10,1,100,-1,5,0")
+    feeds, warehouse = Feeds(spark, folder), Warehouse.open(spark, schema)
+    assert rows_read(spark, lambda: quarantine.split_sources(feeds, warehouse)) < 4.3 * ROWS
+    rejected = rows_of(warehouse["rejected_order_items"].select("order_item_id", "outcome"))
+    assert rejected == [
+        (None, "missing"),
+        (1, "superseded"),
+        (2, "superseded"),
+        (2, "unreadable"),
+        (8, "missing"),
+        (9, "orphan"),
+        (10, "negative"),
+    ]
+    assert warehouse[ORDER_ITEMS.raw_name].count() == ROWS + 6
+
+
+def test_a_sifted_quarantine_takes_empty_sources(spark, empty):
+    assert_matches_sql(quarantine.quarantine_sources(spark, empty), empty, "quarantine_summary")
