@@ -329,7 +329,7 @@ def test_screened_keys_are_counted_exactly_among_null_repeated_sparse_and_no_ids
 
 def test_a_build_counts_the_same_values_once(spark, tmp_path, schema):
     folder = many_lines(tmp_path)
-    assert rows_read(spark, lambda: build.build(spark, folder, schema, raise_on_failure=True)) < 7.2 * ROWS
+    assert rows_read(spark, lambda: build.build(spark, folder, schema, raise_on_failure=True)) < 6.2 * ROWS
 
 
 def test_a_staging_check_finds_what_its_raw_twin_does(spark, messy):
@@ -341,7 +341,7 @@ def test_a_staging_check_finds_what_its_raw_twin_does(spark, messy):
 
 def test_failures_of_a_table_and_its_view_come_from_one_scan(spark, tmp_path, schema):
     folder = many_lines(tmp_path, "1,1,100,1,5.00,0.00", "8,99,100,1,5.00,0.00", "9,1,999,1,5.00,9.00")
-    assert rows_read(spark, lambda: list_check_failures(spark, folder, schema)) < 5.3 * ROWS
+    assert rows_read(spark, lambda: list_check_failures(spark, folder, schema)) < 4.3 * ROWS
     assert_matches_sql(Warehouse(spark, schema)["check_failures"], folder, "check_failures")
 
 
@@ -377,3 +377,8 @@ def test_the_quarantine_finds_all_suspect_ids_of_a_source_in_one_scan(spark, tmp
 
 def test_a_sifted_quarantine_takes_empty_sources(spark, empty):
     assert_matches_sql(quarantine.quarantine_sources(spark, empty), empty, "quarantine_summary")
+
+
+def test_the_daily_and_the_store_mart_add_up_the_lines_once(spark, tmp_path):
+    folder = many_lines(tmp_path)
+    assert rows_read(spark, lambda: suites.run_mart_checks(spark, folder)) < 2.2 * ROWS
