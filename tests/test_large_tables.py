@@ -332,6 +332,11 @@ def test_a_build_counts_the_same_values_once(spark, tmp_path, schema):
     assert rows_read(spark, lambda: build.build(spark, folder, schema, raise_on_failure=True)) < 6.2 * ROWS
 
 
+def test_a_build_checks_typed_values_in_the_scan_of_their_raw_table(spark, tmp_path, schema):
+    folder = many_lines(tmp_path)
+    assert rows_read(spark, lambda: build.build(spark, folder, schema)) < 5.2 * ROWS
+
+
 def test_a_staging_check_finds_what_its_raw_twin_does(spark, messy):
     checks = [check for check in ALL_CHECKS if check in RAW_TWINS or check in RAW_TWINS.values()]
     found = {".".join(label): failures for *label, failures, _ in rows_of(suites.run_checks(spark, messy, checks))}
