list_check_failures: pick failing rows in one scan of every table

Symptom: A CSV source of any size, or a Parquet table under 8 MB, was read and typed twice to find its failing rows, and shuffled whole for each key check.
Evidence: On the small input, picking 13,757 of the 603,510 order lines read 1,215,428 rows and shuffled 55 MB.
Fix: Every table with suspect keys is now sifted first, as large Parquet tables already were. It is read once, and only the rows that may hold a bad key are joined.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3725 -> 2347 s, shuffle 6.36 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 4.85 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 15795 -> 10798 s, shuffle 40.39 -> 37.35 GB, spill 0.85 -> 0.85 GB, read 60.61 -> 28.91 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 3132 -> 2753 s, shuffle 6.13 -> 6.45 GB, spill 0.12 -> 0.36 GB, read 9.98 -> 5.06 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 944 -> 1577 MB.

@@ -15,7 +15,7 @@ from tillroll.model import SOURCES, is_id
 from tillroll.operators.frames import stack, summarize
 from tillroll.operators.joins import lookup
 from tillroll.operators.keys import Suspects, find_suspects
-from tillroll.operators.sieve import is_large, sift
+from tillroll.operators.sieve import sift
 from tillroll.quality.checks import Check, Relations, key_families
 from tillroll.quality.declared import ALL_CHECKS, RAW_TWINS, checks_on
 from tillroll.quality.suites import relations_for
@@ -76,7 +76,7 @@ def list_check_failures(spark: SparkSession, sources: Sources, schema: str | Non
 def _failing_rows(relations: Relations, relation: str, suspects: Suspects) -> DataFrame:
     """The rows that fail any check, here or in a view that shares the scan, with a mark for each key check.
 
-    Of a large relation, only the rows that may hold a bad key are shuffled.
+    The relation is read once, whatever its size or format, and only rows that may hold a bad key are shuffled.
     """
     rows = _with_own_faults(relations[relation], relation)
     types, keys, counts = dict(rows.dtypes), {}, []
@@ -87,7 +87,7 @@ def _failing_rows(relations: Relations, relation: str, suspects: Suspects) -> Da
             counts.append(count)
 
     doubtful, clear = rows, rows.limit(0)
-    if keys and is_large(rows):
+    if keys:
         doubtful, clear = sift(rows, *keys.values(), counts=counts, rest_where="_has_own_fault")
     # An id is so far only suspected of being repeated, but all its rows are among the doubtful ones.
     unsure = [check for check in keys if check.name == "unique" and check in _ID_PLACES]
